@@ -12,7 +12,7 @@ from tillhouse.functions.arithmetic import ratio
 from tillhouse.functions.dates import month_number
 from tillhouse.operators.time_series import (
     calendar_frame,
-    with_calendar_sums,
+    with_calendar_aggregates,
     with_exponential_smoothing,
 )
 from tillhouse.plans.warehouse import Warehouse
@@ -57,13 +57,12 @@ def daily_revenue_trend(warehouse: Warehouse, start: date, end: date) -> DataFra
 
 def rolling_calendar_revenue(warehouse: Warehouse) -> DataFrame:
     """Daily revenue with its sum and daily average over exactly seven calendar days."""
-    sums = {"rolling_7_day_revenue": F.col("daily_revenue"), "days_with_sales": F.lit(1)}
-    return with_calendar_sums(daily_revenue(warehouse), sums, "sale_date", WEEK).withColumns(
-        {
-            "days_with_sales": F.col("days_with_sales").cast("int"),
-            "rolling_7_day_avg": ratio("rolling_7_day_revenue", F.lit(WEEK)),
-        }
-    )
+    aggregates = {
+        "rolling_7_day_revenue": F.sum("daily_revenue"),
+        "days_with_sales": F.count("*").cast("int"),
+        "rolling_7_day_avg": ratio(F.sum("daily_revenue"), F.lit(WEEK)),
+    }
+    return with_calendar_aggregates(daily_revenue(warehouse), aggregates, "sale_date", 1 - WEEK, 0)
 
 
 def demand_spikes(warehouse: Warehouse, factor: int = 2) -> DataFrame:

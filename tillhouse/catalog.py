@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics import queries as analytics
+from tillhouse.models import queries as models
 from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
 
@@ -14,7 +15,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every `queries` module. Each takes a session and a folder."""
     return {
         name: function
-        for module in (plans, quality, analytics)
+        for module in (plans, quality, analytics, models)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

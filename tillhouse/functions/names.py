@@ -1,6 +1,11 @@
-"""Refer safely to columns whose names come from data, such as CSV headers."""
+"""Put names and text that come from data, such as CSV headers, safely into SQL expressions."""
 
 
 def quoted(name: str) -> str:
     """The name in backticks, so that Spark reads dots and spaces as part of it."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """The text as a SQL string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

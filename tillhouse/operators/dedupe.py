@@ -12,7 +12,7 @@ _COPIES_PER_CHUNK = 10_000
 
 def count_copies(rows: DataFrame, count_as: str = "copies") -> DataFrame:
     """One row per distinct row, with the number of its copies. Null equals null."""
-    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(count_as))
+    return rows.groupBy(*map(quoted, rows.columns)).count().toDF(*rows.columns, count_as)
 
 
 def expand_copies(rows: DataFrame, count_column: str = "copies") -> DataFrame:

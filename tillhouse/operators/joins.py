@@ -27,7 +27,7 @@ def lookup_join(
     for key in keys:
         if left[key] != right[key]:
             raise TypeError(f"join key {key} is {left[key]} on one side and {right[key]} on the other")
-    key_hash = F.xxhash64(*map(quoted, keys))
+    key_hash = F.expr(f"xxhash64({', '.join(map(quoted, keys))})")
     return (
         rows.withColumn(_KEY_HASH, key_hash)
         .join(lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)

@@ -20,13 +20,14 @@ def require_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def flag_missing(rows: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     """For each column, add a flag of the given name that is 1 where it is null, else 0."""
-    return rows.withColumns(
-        {flag: F.isnull(quoted(name)).cast("int") for name, flag in flags.items()}
-    )
+    added = [f"int({quoted(name)} IS NULL) AS {quoted(flag)}" for name, flag in flags.items()]
+    return rows.selectExpr("*", *added) if added else rows
 
 
 def fill_missing(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Replace each column's nulls by a constant or an expression, keeping the column's type."""
+    if not values:
+        return rows
     types = dict(rows.dtypes)
     return rows.withColumns(
         {

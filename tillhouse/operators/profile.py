@@ -5,28 +5,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import sum_or_zero
-from tillhouse.functions.names import quoted
+from tillhouse.functions.names import quoted, text_literal
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.operators.dedupe import count_copies
 from tillhouse.operators.frames import Tables, union_all
 from tillhouse.operators.integrity import ForeignKey, orphan_keys
-from tillhouse.operators.missing import any_missing, require_values
+from tillhouse.operators.missing import require_values
 
 WHOLE_TABLE = "*"
 CHECK = ["table_name", "check_name", "column_name"]
 
 
-def _measure(rows: DataFrame, checks: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """Evaluate aggregates in one pass and return one row for each."""
-    results = [
-        F.struct(F.lit(check), F.lit(column), count) for (check, column), count in checks.items()
-    ]
-    return (
-        rows.agg(F.array(*results).alias("results"))
-        .select(F.inline("results"))
-        .toDF("check_name", "column_name", "n")
+def _measure(counted: DataFrame, checks: Mapping[tuple[str, str], str]) -> DataFrame:
+    """Sum one SQL expression per (check, column) in a single pass, and return a row for each."""
+    results = ", ".join(
+        f"{text_literal(check)}, {text_literal(column)}, coalesce(sum({rows}), 0)"
+        for (check, column), rows in checks.items()
     )
+    return counted.selectExpr(f"stack({len(checks)}, {results}) AS (check_name, column_name, n)")
+
+
+def _rows_missing(columns: Sequence[str]) -> str:
+    return f"IF({' OR '.join(f'{quoted(name)} IS NULL' for name in columns)}, _copies, 0)"
 
 
 def profile_table(
@@ -41,29 +41,23 @@ def profile_table(
     `null_pks` if there is a primary key, and `invalid_fk` for each foreign key. A duplicate is
     every row after the first of its kind, and null equals null.
     """
-    copies = F.col("_copies")
-    surplus = sum_or_zero(copies - 1)
-
-    def rows_missing(columns: Sequence[str]) -> Column:
-        return sum_or_zero(F.when(any_missing(columns), copies))
-
     row_checks = {
-        ("rows", WHOLE_TABLE): sum_or_zero(copies),
-        ("duplicate_rows", WHOLE_TABLE): surplus,
-        **{("nulls", name): rows_missing([name]) for name in rows.columns},
+        ("rows", WHOLE_TABLE): "_copies",
+        ("duplicate_rows", WHOLE_TABLE): "_copies - 1",
+        **{("nulls", name): _rows_missing([name]) for name in rows.columns},
     }
     reports = [_measure(count_copies(rows, "_copies"), row_checks)]
     if primary_key:
         label = ",".join(primary_key)
         key_checks = {
-            ("duplicate_pks", label): surplus,
-            ("null_pks", label): rows_missing(primary_key),
+            ("duplicate_pks", label): "_copies - 1",
+            ("null_pks", label): _rows_missing(primary_key),
         }
         keys = count_copies(rows.select(*map(quoted, primary_key)), "_copies")
         reports.append(_measure(keys, key_checks))
     for key in foreign_keys:
         unmatched = orphan_keys(rows, parents[key.parent], key)
-        reports.append(_measure(unmatched, {("invalid_fk", key.label): sum_or_zero("n_rows")}))
+        reports.append(_measure(unmatched, {("invalid_fk", key.label): "n_rows"}))
     return union_all(reports)
 
 

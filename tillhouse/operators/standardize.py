@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,10 @@ def lower_column_names(rows: DataFrame) -> DataFrame:
     return rows if lowered == rows.columns else rows.toDF(*lowered)
 
 
-def _convert(value: Column, source: DataType, target: DataType, repair_numbers: bool) -> Column:
+@cache
+def _conversion(name: str, source: DataType, target: DataType, repair_numbers: bool) -> Column:
+    """The expression is the same for every table and slow to assemble, so it is built once."""
+    value = F.col(quoted(name))
     if isinstance(target, StringType):
         return clean_text(value if source == target else value.cast(target))
     if not isinstance(source, StringType):
@@ -44,7 +48,7 @@ def standardize(
     rows = lower_column_names(rows)
     return rows.withColumns(
         {
-            name: _convert(F.col(quoted(name)), rows.schema[name].dataType, target, repair_numbers)
+            name: _conversion(name, rows.schema[name].dataType, target, repair_numbers)
             for name, target in types.items()
         }
     )

@@ -16,21 +16,23 @@ def calendar_frame(series: Sequence[str], day: str, first: int, last: int) -> Wi
     return Window.partitionBy(*series).orderBy(F.unix_date(day)).rangeBetween(first, last)
 
 
-def with_calendar_sums(
-    daily: DataFrame, sums: Mapping[str, Column], day: str, days: int
+def with_calendar_aggregates(
+    daily: DataFrame, aggregates: Mapping[str, Column], day: str, first: int, last: int
 ) -> DataFrame:
-    """Add sums over each date and the `days - 1` calendar days before it, for a single series.
+    """Add aggregates over the dates from `first` to `last` days after each date of a single series.
 
-    A window would need the whole series in one task. Instead each date hands its values to the
-    dates whose sums include it, and those are added up by an ordinary aggregation.
+    A window would need the whole series in one task. Instead each date hands its row to the dates
+    whose frames include it, and an ordinary aggregation does the rest.
     """
-    own_row = F.max(F.when(F.col("_days_ahead") == 0, F.struct(*daily.columns)))
+    if not first <= 0 <= last:
+        raise ValueError("the frame must include the date itself")
+    own_row = F.max(F.when(F.col("_offset") == 0, F.struct(*daily.columns)))
     return (
-        daily.withColumn("_days_ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .groupBy(F.date_add(day, "_days_ahead"))
-        .agg(own_row.alias("_row"), *[F.sum(value).alias(name) for name, value in sums.items()])
-        .where(F.isnotnull("_row"))
-        .select("_row.*", *sums)
+        daily.selectExpr("*", f"explode(sequence({first}, {last})) AS _offset")
+        .groupBy(F.date_sub(day, "_offset"))
+        .agg(own_row.alias("_row"), *[value.alias(name) for name, value in aggregates.items()])
+        .where("_row IS NOT NULL")
+        .select("_row.*", *aggregates)
     )
 
 

@@ -88,17 +88,22 @@ def sale_features(
     )
 
 
-def store_features(stores: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each store's region, revenue and rank in the region. Stores without lines rank last."""
-    revenue = lines.groupBy("store_id").agg(F.sum("total_revenue").alias("total_store_revenue"))
+def rank_stores(stores: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add each store's region, its row of `totals`, and its rank there by `total_store_revenue`."""
     best_first = Window.partitionBy("store_region").orderBy(F.desc_nulls_last("total_store_revenue"))
     return (
         with_region(stores)
-        .join(revenue, "store_id", "left")
+        .join(totals, "store_id", "left")
         .withColumn("rank_by_region", F.rank().over(best_first))
     )
 
 
+def store_features(stores: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each store's region, revenue and rank in the region. Stores without lines rank last."""
+    revenue = F.sum("total_revenue").alias("total_store_revenue")
+    return rank_stores(stores, lines.groupBy("store_id").agg(revenue))
+
+
 def lead_lines(lines: DataFrame) -> DataFrame:
     """The line that stands for each sale: the earliest, and among those the first by product."""
     return keep_smallest(lines, ["sale_id"], order=["sale_date", "product_id"])

@@ -45,6 +45,7 @@ class Table:
             the one that is smallest in this column order is kept.
         key: Columns that identify a Silver row. The first is the table's own id.
         required: Columns without which a row is rejected.
+        dimension: Whether the table describes things and not events, and so is often small.
         flags: For a column, the name of the 0/1 flag that records it as missing.
         defaults: For a column, the value that stands in when it is missing.
         median_filled: Columns whose missing values become the column's median.
@@ -56,6 +57,7 @@ class Table:
     columns: Mapping[str, DataType]
     key: tuple[str, ...]
     required: tuple[str, ...]
+    dimension: bool = False
     flags: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
     median_filled: tuple[str, ...] = ()
@@ -84,6 +86,7 @@ CATEGORY = Table(
     columns={"category_id": TEXT, "category_name": TEXT},
     key=("category_id",),
     required=("category_id",),
+    dimension=True,
 )
 
 PRODUCTS = Table(
@@ -97,6 +100,7 @@ PRODUCTS = Table(
     },
     key=("product_id",),
     required=("product_id",),
+    dimension=True,
     flags={"launch_date": "missing_launch_date_flag"},
     defaults={"product_name": UNKNOWN},
     median_filled=("price",),
@@ -109,6 +113,7 @@ STORES = Table(
     columns={"store_id": TEXT, "store_name": TEXT, "city": TEXT, "country": TEXT},
     key=("store_id",),
     required=("store_id",),
+    dimension=True,
     defaults={"store_name": UNKNOWN, "country": UNKNOWN},
     features={
         "store_region": TEXT,

@@ -15,6 +15,10 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         .config("spark.sql.files.openCostInBytes", "256k")
         # Recording the Python call site of every column costs more than planning the query.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One query compiles about as many classes as the default cache holds, and queries share most.
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

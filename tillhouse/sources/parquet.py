@@ -3,16 +3,33 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import LazyTables, Tables
 from tillhouse.schema import LANDED_LINES_SCHEMA, SALES_UPDATES_SCHEMA, STAR
+from tillhouse.sources import files
+
+_ONE_TASK_BYTES = 2 * 1024 * 1024
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType, dimension: bool = False) -> DataFrame:
+    """Read a table under its declared schema.
+
+    A `dimension` whose files are so small that one task would scan them anyway is marked as one
+    partition. Spark then groups it in place instead of scheduling a shuffle stage for every step.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    if dimension and files.size_in_bytes(spark, path) <= _ONE_TASK_BYTES:
+        return rows.coalesce(1)
+    return rows
 
 
 def read_raw_star(spark: SparkSession, folder: str) -> Tables:
     """The five raw exports, stored as `raw_<table>.parquet` with every column as text."""
 
     def read(name: str) -> DataFrame:
-        return spark.read.schema(STAR[name].bronze_schema).parquet(f"{folder}/raw_{name}.parquet")
+        table = STAR[name]
+        return read_table(spark, f"{folder}/raw_{name}.parquet", table.bronze_schema, table.dimension)
 
     return LazyTables(STAR, read)
 
