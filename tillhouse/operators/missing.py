@@ -15,7 +15,7 @@ def any_missing(columns: Sequence[str]) -> Column:
 
 def require_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that have a value in all of the columns. `any_missing` selects the others."""
-    return rows.dropna(subset=[quoted(name) for name in columns])
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
 def flag_missing(rows: DataFrame, flags: Mapping[str, str]) -> DataFrame:
