@@ -31,7 +31,9 @@ def write_parquet(path: Path, schema: StructType, rows: list[tuple]) -> None:
 def executed_plan(table: DataFrame) -> str:
     """Run the table and return the plan that adaptive execution ended with."""
     table.collect()
-    return table._jdf.queryExecution().executedPlan().toString().rpartition("== Initial Plan ==")[0]
+    plans = table._jdf.queryExecution().executedPlan().toString()
+    # Subqueries have initial plans too, but only the whole query's starts at the left margin.
+    return plans.partition("\n+- == Initial Plan ==")[0]
 
 
 def data_files(folder: Path | str) -> dict[str, int]:
