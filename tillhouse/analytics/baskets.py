@@ -33,9 +33,10 @@ def category_attach_rate(warehouse: Warehouse) -> DataFrame:
     """How often a basket with one category also holds another, and the lift over chance."""
     pairs = category_cooccurrence(warehouse.lines("category_id").where("quantity > 0"))
     own_baskets = F.max(F.expr("IF(category_id = attached_category_id, n_both, NULL)"))
+    all_pairs = Window.partitionBy()
     attach_rate = ratio("n_both", "n_baskets")
     return (
-        pairs.withColumn("n_all", pairs.agg(F.sum("n_led")).scalar())
+        pairs.withColumn("n_all", F.sum("n_led").over(all_pairs))
         .withColumn("n_baskets", own_baskets.over(Window.partitionBy("category_id")))
         .withColumn("n_attached", own_baskets.over(Window.partitionBy("attached_category_id")))
         .where("category_id <> attached_category_id")

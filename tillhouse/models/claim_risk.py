@@ -7,7 +7,7 @@ there is (a gamma-Poisson model). Fitting takes only grouped counts, for any num
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.warranty import sale_outcomes
@@ -23,22 +23,23 @@ _FACTORS = ("category_id", "product_id", "store_id")
 _CATEGORY_VARIANCE = 1.0
 
 
-def _variance_between(groups: DataFrame) -> Column:
+def _variance_between(groups: DataFrame) -> float:
     """How much the groups' true factors vary, beyond counting noise. No single group dominates."""
     weight = F.expr("1 / pow(1 + expected, 2)")
     excess = F.sum(weight * F.expr("pow(failures - expected, 2) - failures"))
     variance = ratio(excess, F.sum(weight * F.expr("pow(expected, 2)")))
-    return groups.agg(F.greatest(variance, F.lit(0.0))).scalar()
+    return groups.agg(F.greatest(variance, F.lit(0.0))).first()[0]
 
 
 def _fit_factor(training: DataFrame, column: str) -> DataFrame:
-    groups = training.groupBy(column).agg(
+    """Per value of the column: its `factor` on the risk so far, and its plain failure `rate`."""
+    counted = training.groupBy(column).agg(
         F.sum("label").alias("failures"), F.sum("risk").alias("expected"), F.avg("label").alias("rate")
     )
-    variance = F.lit(_CATEGORY_VARIANCE) if column == "category_id" else _variance_between(groups)
-    return groups.withColumn("variance", variance).selectExpr(
-        column, "(1 + variance * failures) / (1 + variance * expected) AS factor", "rate"
-    )
+    groups = materialize(counted, "risk-groups")
+    variance = _CATEGORY_VARIANCE if column == "category_id" else _variance_between(groups)
+    factor = (1 + variance * F.col("failures")) / (1 + variance * F.col("expected"))
+    return groups.select(column, factor.alias("factor"), "rate")
 
 
 def _apply_factor(sales: DataFrame, factors: DataFrame, column: str) -> DataFrame:
@@ -56,7 +57,7 @@ def score_sales(training: DataFrame, sales: DataFrame) -> DataFrame:
     sales = sales.withColumn("risk", F.lit(overall_rate))
     fitted = {}
     for column in _FACTORS:
-        fitted[column] = materialize(_fit_factor(training, column), "risk-factors")
+        fitted[column] = _fit_factor(training, column)
         training = _apply_factor(training, fitted[column], column)
         sales = _apply_factor(sales, fitted[column], column)
 

@@ -1,11 +1,14 @@
-"""Remove repeated rows and keys with a result that doesn't depend on row order or partitioning."""
+"""Remove repeated rows and keys. Each task reduces its own share of a hot key before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import quoted
+from tillhouse.operators.frames import shuffle_partitions
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -21,7 +24,7 @@ def expand_copies(rows: DataFrame, count_column: str = "copies") -> DataFrame:
     chunk_starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK))
     chunk_size = F.least(copies - F.col("_start"), F.lit(_COPIES_PER_CHUNK)).cast("int")
     # The chunks are tiny until expanded, so adaptive execution must not be free to merge them.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return (
         rows.where(copies > 0)
         .withColumn("_start", F.explode(chunk_starts))
@@ -36,7 +39,7 @@ def keep_smallest(
 ) -> DataFrame:
     """Keep one whole row per key: the smallest by `order`, then by the other columns, nulls last.
 
-    This is an aggregation, so each task reduces its own share of a hot key before the shuffle.
+    The choice depends neither on row order nor on partitioning, so a retried task repeats it.
     `count_as` names an extra column for the number of rows that had the key.
     """
     compared = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in key]
@@ -47,3 +50,20 @@ def keep_smallest(
         measures.append(F.count("*").alias(count_as))
         output.append(quoted(count_as))
     return rows.groupBy(*map(quoted, key)).agg(*measures).selectExpr(*output)
+
+
+def keep_first_arrival(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass on one whole row per key of a stream, from the micro-batch that first brings the key.
+
+    On a stream, `dropDuplicates` sends every copy of a key to the task that holds the key's state.
+    Dropping the copies within each Arrow batch first leaves that task one in thousands.
+    """
+    key = list(key)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)

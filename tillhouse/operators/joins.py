@@ -1,13 +1,36 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import quoted
+from tillhouse.operators.frames import shuffle_partitions
 
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
+
+
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    """Whether the table's estimated size is within the session's broadcast threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], salts: int, how: str = "inner"
+) -> DataFrame:
+    """Join with the rows of each key spread over `salts` tasks, which all get the key's `other` rows.
+
+    This is for streams, where adaptive execution can't split a hot key. `how` must not keep
+    unmatched rows of `other`. A row's salt follows from its values, so a retry gives the same one.
+    """
+    spread = rows.withColumn(_SALT, F.pmod(F.hash(*map(quoted, rows.columns)), salts))
+    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # Spark's size estimate doesn't see the copies, so it must not be free to broadcast them.
+    return spread.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def lookup_join(
@@ -15,10 +38,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows that may crowd on a few keys to a table that has each key at most once.
 
-    Nothing is hinted: Spark broadcasts a side only if it is under the session's size threshold,
-    and otherwise shuffles and lets adaptive execution split the partitions of hot keys. Spark
-    declines that split if the lookup side is already partitioned by the key, or if a later step
-    would reuse the join's partitioning. Joining on a hash of the key as well rules out both.
+    Spark broadcasts a side only if it is under the session's size threshold. Beyond that:
+
+    * A table is shuffled, and adaptive execution splits the partitions of hot keys. Spark declines
+      that split if the lookup side is already partitioned by the key, or if a later step would
+      reuse the join's partitioning. Joining on a hash of the key as well rules out both.
+    * A stream is salted. The square root of the number of partitions balances the work left in
+      the hottest task against the cost of copying the lookup table.
 
     The key columns must have the same types on both sides.
     """
@@ -27,6 +53,11 @@ def lookup_join(
     for key in keys:
         if left[key] != right[key]:
             raise TypeError(f"join key {key} is {left[key]} on one side and {right[key]} on the other")
+
+    if rows.isStreaming and not _fits_a_broadcast(lookup):
+        salts = math.ceil(math.sqrt(shuffle_partitions(rows.sparkSession)))
+        return salted_join(rows, lookup, keys, salts, how)
+
     key_hash = F.expr(f"xxhash64({', '.join(map(quoted, keys))})")
     return (
         rows.withColumn(_KEY_HASH, key_hash)

@@ -11,6 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
+from pyspark.sql.window import WindowSpec
+
+from tillhouse.operators.frames import shuffle_partitions
 
 MIN_SLICE_ROWS = 200_000
 _MAX_SLICES = 100_000
@@ -30,9 +33,9 @@ def range_slices(
     Runs a count and draws a sample whose size depends only on the number of slices. The
     expression suits any table with these columns, so `rows` can be a cheap stand-in for it.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_rows = rows.count()
-    slice_rows = max(min_slice_rows, n_rows / min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES))
+    most_slices = min(shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES)
+    slice_rows = max(min_slice_rows, n_rows / most_slices)
     if n_rows <= slice_rows:
         return None
 
@@ -62,6 +65,16 @@ def range_slices(
     )
 
 
+def _trailing_sum(value: str, in_order: WindowSpec, length: int) -> Column:
+    """The difference of two running sums. A sliding frame would be added up anew for every row."""
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    too_early = in_order.rowsBetween(Window.unboundedPreceding, -length)
+    return F.when(
+        F.count(value).over(so_far) > F.count(value).over(too_early),
+        F.sum(value).over(so_far) - F.zeroifnull(F.sum(value).over(too_early)),
+    )
+
+
 def with_trailing_sum(
     rows: DataFrame,
     name: str,
@@ -73,13 +86,14 @@ def with_trailing_sum(
 ) -> DataFrame:
     """Add the sum of `value` over each row and up to `length - 1` rows before it in its group.
 
-    `order` must be unique within a group. `slices` is any expression that never falls along
-    that order, such as the one from `range_slices`; None keeps each group in one piece.
+    `value` must be exact, so an integer or a decimal, and `order` unique within a group. `slices`
+    is any expression that never falls along that order, such as the one from `range_slices`; None
+    keeps each group in one piece.
     """
     reach = length - 1
     if slices is None or reach == 0:
-        frame = Window.partitionBy(*group).orderBy(*order).rowsBetween(-reach, 0)
-        return rows.withColumn(name, F.sum(value).over(frame))
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        return rows.withColumn(name, _trailing_sum(value, in_order, length))
 
     sliced = rows.withColumn(_SLICE, slices)
     in_slice = Window.partitionBy(*group, _SLICE)
@@ -97,7 +111,7 @@ def with_trailing_sum(
     )
     return (
         sliced.unionByName(lent, allowMissingColumns=True)
-        .withColumn(name, F.sum(value).over(in_slice.orderBy(*order).rowsBetween(-reach, 0)))
+        .withColumn(name, _trailing_sum(value, in_slice.orderBy(*order), length))
         .where(F.isnull("_lent"))
         .drop(_SLICE, "_lent")
     )

@@ -12,7 +12,7 @@ from tillhouse.functions.labels import label_by_membership, label_by_sign, label
 from tillhouse.operators.dedupe import keep_smallest
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ordered import range_slices, with_trailing_sum
-from tillhouse.schema import SALES
+from tillhouse.schema import SALES, TOTAL_AMOUNT
 
 # Dollar amounts that a line's revenue, or a product's price, must exceed to earn each label.
 REVENUE_BUCKETS = {"high": 3000, "medium": 750, "low": 0}
@@ -84,7 +84,7 @@ def sale_features(
         "total_revenue",
         label_by_sign(F.col("quantity"), "sale", "return").alias("txn_type"),
         revenue_bucket(F.col("total_revenue"), revenue_buckets).alias("rev_bucket"),
-        "rolling_7_day_rev",
+        F.col("rolling_7_day_rev").cast(TOTAL_AMOUNT),
     )
 
 

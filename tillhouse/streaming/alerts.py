@@ -1,9 +1,13 @@
 """Raise an alert as soon as a claim and its sale, in either order, show an early failure."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.dedupe import keep_first_arrival
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.missing import require_values
 from tillhouse.operators.standardize import standardize
 from tillhouse.plans.features import EARLY_FAILURE_DAYS
@@ -17,22 +21,30 @@ _ALERTS_SCHEMA = (
 
 
 def _distinct_complete(raw: DataFrame, table: Table, columns: list[str]) -> DataFrame:
-    return require_values(standardize(raw, table.columns).select(*columns), columns).dropDuplicates()
+    complete = require_values(standardize(raw, table.columns).select(*columns), columns)
+    return keep_first_arrival(complete, columns)
 
 
+@dataclass(frozen=True)
 class EarlyFailureAlertJob(StreamJob):
     """Join two streams by sale, and alert once per claim and product of the sale.
 
     Either side may be any amount late, so there is no watermark and both stay in the state. Repeats
     are removed before the join, which makes every match unique.
+
+    Attributes:
+        salts: How many tasks share the lines of one sale; each claim is stored that often. The
+            state depends on it, so it must stay the same when the job is restarted.
     """
 
+    salts: int = 8
+
     def start(self, raw_sales: DataFrame, raw_claims: DataFrame) -> StreamingQuery:
         """Consume a stream of raw sale rows and a stream of raw claims."""
         sales = _distinct_complete(raw_sales, SALES, ["sale_id", "product_id", "sale_date"])
         claims = _distinct_complete(raw_claims, WARRANTY, ["claim_id", "sale_id", "claim_date"])
         alerts = (
-            claims.join(sales, "sale_id")
+            salted_join(sales, claims, ["sale_id"], self.salts)
             .select("claim_id", "sale_id", "product_id", "sale_date", "claim_date")
             .withColumn("days_to_claim", F.datediff("claim_date", "sale_date"))
             .where(F.col("days_to_claim").between(1, EARLY_FAILURE_DAYS))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.dedupe import keep_first_arrival
 from tillhouse.operators.frames import Tables
 from tillhouse.plans.cleaning import enforce_foreign_keys, fill_gaps
 from tillhouse.plans.corrections import LINE_KEY, keyed_lines
@@ -19,7 +20,7 @@ class SilverSalesJob(StreamJob):
     def start(self, raw_sales: DataFrame, dimensions: Tables) -> StreamingQuery:
         """Consume a stream of raw sale rows, checked against static Silver products and stores."""
         valid = enforce_foreign_keys(SALES, keyed_lines(raw_sales), dimensions)
-        lines = fill_gaps(SALES, valid.dropDuplicates(LINE_KEY))
+        lines = fill_gaps(SALES, keep_first_arrival(valid, LINE_KEY))
         writer = lines.writeStream.format("parquet").option("path", self._path("sales"))
         return self._launch(writer, large_state=True)
 
