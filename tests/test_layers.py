@@ -11,7 +11,9 @@ from tillhouse.plans import layers, queries
 from tillhouse.plans.cleaning import Cleaning
 from tillhouse.plans.warehouse import DerivedWarehouse
 from tillhouse.quality import reconciliation, references
+from tillhouse.quality.profiles import ValidationFailed
 from tillhouse.schema import STAR
+from tillhouse.sources.csv_exports import read_csv_star
 from tillhouse.sources.lake import BRONZE, GOLD, QUARANTINE, SILVER, Lake, UnfinishedLayer
 from tillhouse.sources.parquet import read_raw_star
 
@@ -136,6 +138,26 @@ def test_a_table_of_the_wrong_shape_is_not_stored(spark, frame, tmp_path):
         Lake(spark, str(tmp_path)).write(SILVER, "category", frame("category_id string", []))
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_bronze_keeps_the_text_of_malformed_records(spark, tmp_path, multiline):
+    exports, lake = small_star.write_csv_exports(tmp_path / "exports"), Lake(spark, str(tmp_path / "lake"))
+    # A made-up export with one field too many and one too few.
+    (tmp_path / "exports" / "category.csv").write_text("category_id,category_name\na,TV,Audio\nb\nc,Desk\n")
+    layers.build_bronze(read_csv_star(spark, exports, multiline), lake)
+    bronze = lake.read(BRONZE)
+    assert rows_of(bronze["category"]) == [("a", "TV", "a,TV,Audio"), ("b", None, "b"), ("c", "Desk", None)]
+    assert rows_of(reconciliation.malformed_records(bronze), "table_name") == [("category",)] * 2
+
+
+def test_silver_that_fails_its_final_validation_cannot_be_read(spark, small_folder, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path))
+    monkeypatch.setattr(layers, "enforce_foreign_keys", lambda table, rows, parents: rows)
+    with pytest.raises(ValidationFailed, match="products invalid_fk:category_id=2; sales invalid_fk:store"):
+        layers.build_silver(read_raw_star(spark, small_folder), lake)
+    with pytest.raises(UnfinishedLayer):
+        lake.read(SILVER)
+
+
 def test_a_run_that_fails_in_silver_resumes_without_the_exports(spark, small_lake, tmp_path, monkeypatch):
     exports, lake = small_star.write_csv_exports(tmp_path / "exports"), Lake(spark, str(tmp_path / "lake"))
     main(["build", exports, lake.root, "--as-of", "2020-01-01"])

@@ -3,15 +3,16 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of
 from tillhouse.operators.integrity import ForeignKey
 from tillhouse.operators.profile import (
+    PROFILE_SCHEMA,
     column_statistics,
     compare_profiles,
     estimate_columns,
     key_conflicts,
     profile_table,
+    profile_tables,
     verdicts,
 )
 
-PROFILE = "table_name string, check_name string, column_name string, n bigint"
 NAN = float("nan")
 
 
@@ -33,6 +34,26 @@ def test_profile_counts_nulls_and_nans_as_equal_to_themselves(frame):
     ]
 
 
+def test_several_references_to_one_key_are_counted_apart(frame):
+    tables = {
+        "tills": frame("shop string, till bigint, spare int", [("a", 1, 2), ("a", 2, 9), ("a", None, 1)]),
+        "shifts": frame("site string, at int", [("a", 1), ("b", 1), ("b", 1), ("a", None)]),
+    }
+    till = ("shop", "till")
+    references = {
+        "tills": [ForeignKey(("shop", "spare"), "tills", till)],
+        "shifts": [ForeignKey(("site", "at"), "tills", till), ForeignKey(("site",), "tills", ("shop",))],
+    }
+    profile = profile_tables(tables, {"tills": till}, references)
+    assert rows_of(profile.where("check_name IN ('duplicate_pks', 'null_pks', 'invalid_fk')")) == [
+        ("shifts", "invalid_fk", "site", 2),
+        ("shifts", "invalid_fk", "site,at", 3),
+        ("tills", "duplicate_pks", "shop,till", 0),
+        ("tills", "invalid_fk", "shop,spare", 1),
+        ("tills", "null_pks", "shop,till", 1),
+    ]
+
+
 def test_an_empty_table_gets_zeros(frame):
     empty = frame("id string", [])
     profile = profile_table(empty, ["id"], [ForeignKey(("id",), "self")], {"self": empty})
@@ -43,15 +64,15 @@ def test_an_empty_table_gets_zeros(frame):
 
 def test_invalid_foreign_keys_alone_cause_a_warning(frame):
     profile = frame(
-        PROFILE,
+        PROFILE_SCHEMA,
         [("a", "rows", "*", 9), ("a", "nulls", "x", 0), ("b", "rows", "*", 9), ("b", "invalid_fk", "x", 2)],
     )
     assert rows_of(verdicts(profile)) == [("a", "ALL CLEAR", 0, ""), ("b", "WARNING", 1, "invalid_fk:x=2")]
 
 
 def test_comparison_keeps_checks_that_only_one_side_has(frame):
-    before = frame(PROFILE, [("a", "nulls", "x", 5), ("a", "nulls", "y", 1)])
-    after = frame(PROFILE, [("a", "nulls", "x", 2)])
+    before = frame(PROFILE_SCHEMA, [("a", "nulls", "x", 5), ("a", "nulls", "y", 1)])
+    after = frame(PROFILE_SCHEMA, [("a", "nulls", "x", 2)])
     assert rows_of(compare_profiles(before, after)) == [
         ("a", "nulls", "x", 5, 2, -3),
         ("a", "nulls", "y", 1, None, None),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import ordered, rows_of
 from tillhouse.concurrency import run_together
 from tillhouse.plans import landing
-from tillhouse.schema import CATEGORY, LANDED_LINES_SCHEMA, SALES
+from tillhouse.schema import CATEGORY, LANDED_LINES_SCHEMA, PRODUCTS, SALES
 from tillhouse.sources import files
 from tillhouse.sources.csv_exports import read_csv, write_csv
 from tillhouse.sources.landing_folder import read_landing_folder
@@ -69,6 +69,21 @@ def test_a_later_delivery_may_add_and_reorder_columns(frame, tmp_path):
     assert rows_of(tables["sales"], "sale_id", "quantity", "channel") == [("s1", "1", None), ("s2", "2", "web")]
 
 
+def test_a_price_holds_until_a_later_list_changes_it(frame):
+    header = "product_id,price,product_name,category_id,launch_date"
+    lists = [["P,on request", "p,10", "p,99"], ["p,$10.00"], ["q,5"], ["p,12"], ["p,10", "q,"]]
+    lines = landed(
+        frame, **{f"products_{n}": [header, *[f"{row},,," for row in rows]] for n, rows in enumerate(lists)}
+    )
+    parsed = landing.parse_feed(lines, landing.check_headers(lines), PRODUCTS)
+    assert rows_of(landing.price_history(parsed)) == [
+        ("p", 1, 10, None, "products_0", "products_3"),
+        ("p", 2, 12, 10, "products_3", "products_4"),
+        ("p", 3, 10, 12, "products_4", None),
+        ("q", 1, 5, None, "products_2", None),
+    ]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "commit.json")
     files.publish_text(spark, path, "fïrst")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.trends import WEEK
 from tillhouse.functions.arithmetic import ratio
-from tillhouse.functions.dates import month_number
+from tillhouse.functions.dates import WEEK_DAYS, month_number
 from tillhouse.operators.ordered import range_slices, with_running_totals
 from tillhouse.operators.time_series import calendar_frame
 from tillhouse.plans.warehouse import Warehouse
@@ -66,8 +65,8 @@ def product_returns(warehouse: Warehouse) -> DataFrame:
 
 def product_momentum(warehouse: Warehouse) -> DataFrame:
     """Per product and day with lines: the last seven calendar days against the seven before."""
-    this_week = calendar_frame(["product_id"], "sale_date", 1 - WEEK, 0)
-    week_before = this_week.rangeBetween(1 - 2 * WEEK, -WEEK)
+    this_week = calendar_frame(["product_id"], "sale_date", 1 - WEEK_DAYS, 0)
+    week_before = this_week.rangeBetween(1 - 2 * WEEK_DAYS, -WEEK_DAYS)
     return (
         warehouse.product_totals("sale_date")
         .where("sale_date IS NOT NULL")

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, products, report, revenue, stores, trends, warranty
+from tillhouse.analytics import baskets, growth, products, report, revenue, stores, trends, warranty
 from tillhouse.operators.standardize import decimals_as_doubles
 from tillhouse.plans.layers import finished_lake
 from tillhouse.plans.warehouse import DEFAULT_AS_OF, StoredWarehouse, open_warehouse
@@ -76,6 +76,16 @@ def monthly_category_growth(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_as_doubles(trends.monthly_category_growth(open_warehouse(spark, folder)))
 
 
+def like_for_like_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast does each region grow without the help of newly opened stores?"""
+    return decimals_as_doubles(growth.like_for_like_growth(open_warehouse(spark, folder)))
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Did a category's yearly revenue change through its range, its volume or its mix?"""
+    return decimals_as_doubles(growth.revenue_bridge(open_warehouse(spark, folder)))
+
+
 def smoothed_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's daily revenue with the noise smoothed out, as input for planning."""
     return decimals_as_doubles(trends.smoothed_store_revenue(open_warehouse(spark, folder)))
@@ -106,9 +116,9 @@ def approx_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.regional_variety(open_warehouse(spark, folder))
 
 
-def region_top_stores(spark: SparkSession, folder: str) -> DataFrame:
-    """The three best and the three weakest stores of every region."""
-    return decimals_as_doubles(stores.best_and_weakest_stores(open_warehouse(spark, folder)))
+def region_top_stores(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The best stores of every region as benchmarks, and the weakest as candidates for help."""
+    return decimals_as_doubles(stores.best_and_weakest_stores(open_warehouse(spark, folder), k))
 
 
 def store_revenue_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,9 +136,9 @@ def unmapped_countries(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_as_doubles(stores.unmapped_countries(open_warehouse(spark, folder)))
 
 
-def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The twenty products with the highest revenue."""
-    return decimals_as_doubles(products.top_products(open_warehouse(spark, folder)))
+def top_products(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The products with the highest revenue, and in how many stores each was sold."""
+    return decimals_as_doubles(products.top_products(open_warehouse(spark, folder), k))
 
 
 def product_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,6 +186,11 @@ def repair_status_mix(spark: SparkSession, folder: str) -> DataFrame:
     return warranty.repair_status_mix(open_warehouse(spark, folder))
 
 
+def repeat_claims(spark: SparkSession, folder: str, within_days: int = warranty.REPEAT_DAYS) -> DataFrame:
+    """After which repair outcomes does the customer soon come back with another claim?"""
+    return warranty.repeat_claims(open_warehouse(spark, folder), within_days)
+
+
 def claim_survival_curve(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -186,3 +201,8 @@ def claim_survival_curve(
 def recall_signals(spark: SparkSession, folder: str) -> DataFrame:
     """The products whose early failures are too many to be chance."""
     return warranty.recall_signals(open_warehouse(spark, folder))
+
+
+def store_failure_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stores see more early failures than the categories they sell would explain?"""
+    return warranty.store_failure_signals(open_warehouse(spark, folder))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import as_double, ratio, sum_or_zero
+from tillhouse.functions.arithmetic import as_double, ratio, sum_if
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.features import REVENUE_BUCKETS, revenue_bucket
@@ -32,7 +32,7 @@ def revenue_bucket_mix(warehouse: Warehouse) -> DataFrame:
     """Per price tier: its lines in each revenue bucket, and its share of all revenue."""
     bucket = revenue_bucket(F.expr("quantity * price"))
     counts = [
-        sum_or_zero(F.when(F.col("bucket") == label, F.col("n_lines"))).alias(f"n_{label}")
+        sum_if(F.col("bucket") == label, "n_lines").alias(f"n_{label}")
         for label in (*REVENUE_BUCKETS, "negative", "unbucketed")
     ]
     all_tiers = Window.partitionBy()

@@ -1,6 +1,7 @@
 SELECT
     sale_id,
     sale_date,
+    store_id,
     l.product_id,
     category_id,
     quantity,

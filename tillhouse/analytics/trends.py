@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import ratio
-from tillhouse.functions.dates import month_number
+from tillhouse.functions.dates import WEEK_DAYS, YEAR_MONTHS, month_number
 from tillhouse.operators.time_series import (
     calendar_frame,
     with_calendar_aggregates,
@@ -17,8 +17,6 @@ from tillhouse.operators.time_series import (
 )
 from tillhouse.plans.warehouse import Warehouse
 
-WEEK = 7
-
 
 def daily_revenue(warehouse: Warehouse, *by: str) -> DataFrame:
     """Revenue per date with lines, split by any columns of the line, its product or its store."""
@@ -45,7 +43,7 @@ def daily_revenue_trend(warehouse: Warehouse, start: date, end: date) -> DataFra
 
     Days without lines take no place in the sum, and days before `start` feed the first sums.
     """
-    trading_week = Window.orderBy("sale_date").rowsBetween(1 - WEEK, 0)
+    trading_week = Window.orderBy("sale_date").rowsBetween(1 - WEEK_DAYS, 0)
     return (
         daily_revenue(warehouse)
         .where(F.col("sale_date") < end)
@@ -60,14 +58,14 @@ def rolling_calendar_revenue(warehouse: Warehouse) -> DataFrame:
     aggregates = {
         "rolling_7_day_revenue": F.sum("daily_revenue"),
         "days_with_sales": F.count("*").cast("int"),
-        "rolling_7_day_avg": ratio(F.sum("daily_revenue"), F.lit(WEEK)),
+        "rolling_7_day_avg": ratio(F.sum("daily_revenue"), F.lit(WEEK_DAYS)),
     }
-    return with_calendar_aggregates(daily_revenue(warehouse), aggregates, "sale_date", 1 - WEEK, 0)
+    return with_calendar_aggregates(daily_revenue(warehouse), aggregates, "sale_date", 1 - WEEK_DAYS, 0)
 
 
 def demand_spikes(warehouse: Warehouse, factor: int = 2) -> DataFrame:
     """Days on which a region earned more than `factor` times its average of the week before."""
-    week_before = calendar_frame(["store_region"], "sale_date", -WEEK, -1)
+    week_before = calendar_frame(["store_region"], "sale_date", -WEEK_DAYS, -1)
     earlier, days = F.col("earlier_revenue"), F.col("earlier_days")
     return (
         daily_revenue(warehouse, "store_region")
@@ -96,7 +94,8 @@ def monthly_category_growth(warehouse: Warehouse) -> DataFrame:
     return (
         monthly_revenue(warehouse, "category_id")
         .withColumn("month", month_number("month_start"))
-        .withColumns({"prev_month_revenue": revenue_before(1), "prev_year_revenue": revenue_before(12)})
+        .withColumn("prev_month_revenue", revenue_before(1))
+        .withColumn("prev_year_revenue", revenue_before(YEAR_MONTHS))
         .withColumns(
             {
                 "month_growth": growth_over("prev_month_revenue"),
@@ -107,7 +106,7 @@ def monthly_category_growth(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def smoothed_store_revenue(warehouse: Warehouse, span_days: int = WEEK) -> DataFrame:
+def smoothed_store_revenue(warehouse: Warehouse, span_days: int = WEEK_DAYS) -> DataFrame:
     """Each store's daily revenue, smoothed exponentially over its days with lines."""
     return with_exponential_smoothing(
         daily_revenue(warehouse, "store_id"),

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import ratio
+from tillhouse.functions.dates import YEAR_DAYS
 from tillhouse.operators.joins import lookup_join
 from tillhouse.plans.features import EARLY_FAILURE_DAYS, lead_lines
 from tillhouse.plans.warehouse import Warehouse
 
-YEAR_DAYS = 365
+# A second claim within this many days suggests that the first didn't solve the problem.
+REPEAT_DAYS = 90
+
+
+def claims_with_category(warehouse: Warehouse) -> DataFrame:
+    """The claims with the category_id of their product."""
+    categories = warehouse.products.select("product_id", "category_id")
+    return lookup_join(warehouse.claims, categories, "product_id")
 
 
 def sale_outcomes(warehouse: Warehouse, *attributes: str) -> DataFrame:
@@ -89,9 +97,8 @@ def repair_status_mix(warehouse: Warehouse) -> DataFrame:
 
     The median is taken over a count per number of days, which the calendar keeps small.
     """
-    categories = warehouse.products.select("product_id", "category_id")
     per_day = (
-        lookup_join(warehouse.claims, categories, "product_id")
+        claims_with_category(warehouse)
         .groupBy("category_id", "repair_status", "days_to_claim")
         .agg(F.count("*").alias("claims"), F.sum("is_early_failure").alias("early"))
     )
@@ -104,6 +111,28 @@ def repair_status_mix(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def repeat_claims(warehouse: Warehouse, within_days: int = REPEAT_DAYS) -> DataFrame:
+    """Per category and repair status, how many dated claims were soon followed by another.
+
+    The second claim must be on the same sale and on a later day. The window that finds it holds
+    one row per date, however often a sale was claimed.
+    """
+    next_claim = F.lead("claim_date").over(Window.partitionBy("sale_id").orderBy("claim_date"))
+    followed = (
+        warehouse.filed_claims.select("sale_id", "claim_date")
+        .distinct()
+        .withColumn("days_to_next", F.datediff(next_claim, "claim_date"))
+        .where(F.col("days_to_next") <= within_days)
+    )
+    dated = claims_with_category(warehouse).where("claim_date IS NOT NULL")
+    return (
+        lookup_join(dated, followed, ["sale_id", "claim_date"], "left")
+        .groupBy("category_id", "repair_status")
+        .agg(F.count("*").alias("n_claims"), F.count("days_to_next").alias("n_repeated"))
+        .withColumn("repeat_rate", ratio("n_repeated", "n_claims"))
+    )
+
+
 def life_table(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Per category and age in days: how many purchases leave observation, and how many by failing.
 
@@ -153,3 +182,29 @@ def recall_signals(warehouse: Warehouse, min_early_sales: int = 3, min_z: float
         )
         .where((early >= min_early_sales) & (F.col("z_score") > min_z))
     )
+
+
+def store_failure_signals(warehouse: Warehouse) -> DataFrame:
+    """Each store's early failures against those that its mix of categories would explain.
+
+    A store that sells many fragile things isn't blamed for that. A high `z_score` points to the
+    store itself: its storage, its handling or how readily it accepts claims.
+    """
+    category = Window.partitionBy("category_id")
+    category_rate = ratio(F.sum("early").over(category), F.sum("sales").over(category))
+    early, expected = F.sum("early"), F.expr("sum(sales * rate)")
+    spread = F.expr("sqrt(sum(sales * rate * (1 - rate)))")
+    return (
+        sale_outcomes(warehouse, "store_id", "category_id")
+        .groupBy("store_id", "category_id")
+        .agg(F.count("*").alias("sales"), F.count_if("failed_early").alias("early"))
+        .withColumn("rate", category_rate)
+        .groupBy("store_id")
+        .agg(
+            F.sum("sales").alias("n_sales"),
+            early.alias("early_sales"),
+            expected.alias("expected_early"),
+            ratio(early, expected).alias("failure_ratio"),
+            ratio(early - expected, spread).alias("z_score"),
+        )
+    )

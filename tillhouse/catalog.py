@@ -1,23 +1,35 @@
-"""All ready-made queries by name, for the command line."""
+"""All ready-made queries and streaming jobs by name, for the command line."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics import queries as analytics
 from tillhouse.models import queries as models
 from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
+from tillhouse.streaming import jobs
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every `queries` module. Each takes a session and a folder."""
+def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
         name: function
-        for module in (plans, quality, analytics, models)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The functions of every `queries` module. Each takes a session and a folder."""
+    return _public_functions(plans, quality, analytics, models)
+
+
+def all_streams() -> dict[str, Callable[..., StreamingQuery]]:
+    """The functions that start a streaming job. Each takes a session and the job's folders."""
+    return _public_functions(jobs)

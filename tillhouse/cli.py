@@ -1,54 +1,107 @@
-"""The command line: build a lake from CSV exports, list the queries, or run one."""
+"""Build a retail lake, apply corrections to it, query it, or run a streaming job beside it."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.catalog import all_queries
+from tillhouse.catalog import all_queries, all_streams
 from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.profile import verdicts
+from tillhouse.plans.deliveries import apply_deliveries
 from tillhouse.plans.layers import build_lake, read_profiles
+from tillhouse.quality.reconciliation import malformed_records
+from tillhouse.schema import SALES_UPDATES_SCHEMA
 from tillhouse.session import local_session
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import BRONZE, Lake
+from tillhouse.sources.parquet import read_table
 
-_OPTION_TYPES = {date: date.fromisoformat, int: int, str: str}
+# How the text of an argument is read, by the type of its parameter. Anything else stays text.
+_ARGUMENT_TYPES = {date: date.fromisoformat, int: int, float: float}
+_MAX_REPORT_ROWS = 1000
 
 
-def _options(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    """A query's parameters after the session and the folder."""
-    return list(inspect.signature(query).parameters.values())[2:]
+def _print_report(report: DataFrame) -> None:
+    report.show(_MAX_REPORT_ROWS, truncate=False)
+
+
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    """The function's parameters after the session."""
+    return list(inspect.signature(function).parameters.values())[1:]
+
+
+def _call_chosen_function(spark: SparkSession, arguments: argparse.Namespace):
+    names = [parameter.name for parameter in _parameters(arguments.function)]
+    return arguments.function(spark, **{name: getattr(arguments, name) for name in names})
 
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
     lake = Lake(spark, arguments.lake)
     written = build_lake(
-        arguments.exports, lake, arguments.as_of, arguments.resume, arguments.quarantine
+        arguments.exports,
+        lake,
+        arguments.as_of,
+        resume=arguments.resume,
+        quarantine=arguments.quarantine,
+        multiline=not arguments.single_line,
     )
     print(f"layers written: {', '.join(written) or 'none'}")
+    print(f"malformed CSV records: {malformed_records(lake.read(BRONZE)).count()}")
     status = verdicts(union_labelled(read_profiles(lake), "stage"), by=["stage", "table_name"])
-    status.orderBy(status.stage.desc(), "table_name").show(truncate=False)
+    _print_report(status.orderBy(status.stage.desc(), "table_name"))
+
+
+def _correct(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    updates = read_table(spark, arguments.updates, SALES_UPDATES_SCHEMA)
+    months = apply_deliveries(Lake(spark, arguments.lake), updates, arguments.target)
+    _print_report(months.where("rewritten").orderBy("sale_year", "sale_month"))
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    query = all_queries()[arguments.name]
-    options = {option.name: getattr(arguments, option.name) for option in _options(query)}
-    result = query(spark, arguments.folder, **options)
+    result = _call_chosen_function(spark, arguments)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(arguments.rows, truncate=40)
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _call_chosen_function(spark, arguments).awaitTermination()
+
+
+def _add_functions(
+    command: argparse.ArgumentParser, functions: Mapping[str, Callable]
+) -> list[argparse.ArgumentParser]:
+    """Add a subcommand per function. Parameters with a default become its options."""
+    choices = command.add_subparsers(required=True, metavar="NAME")
+    added = []
+    for name, function in functions.items():
+        description = inspect.getdoc(function)
+        choice = choices.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=inspect.getmodule(function).__doc__,
+        )
+        choice.set_defaults(function=function)
+        for parameter in _parameters(function):
+            read = _ARGUMENT_TYPES.get(parameter.annotation, str)
+            if parameter.default is parameter.empty:
+                choice.add_argument(parameter.name, type=read)
+            else:
+                option = f"--{parameter.name.replace('_', '-')}"
+                choice.add_argument(option, type=read, default=parameter.default, help="default: %(default)s")
+        added.append(choice)
+    return added
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
-    parser.add_argument(
-        "--local", type=int, metavar="CORES", help="use a session tuned for this one machine"
-    )
-    commands = parser.add_subparsers(required=True)
+    parser.add_argument("--local", type=int, metavar="CORES", help="use a session tuned for this one machine")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     build = commands.add_parser("build", help="take CSV exports through Bronze and Silver to Gold")
     build.add_argument("exports", help="folder with one <table>.csv per table")
@@ -56,23 +109,26 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--as-of", type=date.fromisoformat, required=True, help="date for product ages")
     build.add_argument("--resume", action="store_true", help="keep the layers that are finished")
     build.add_argument("--quarantine", action="store_true", help="store rejected rows with reasons")
+    build.add_argument(
+        "--single-line", action="store_true", help="no value holds a line break, so large files can be split"
+    )
     build.set_defaults(run=_build)
 
+    correct = commands.add_parser("correct", help="apply late and corrected sale lines without a rebuild")
+    correct.add_argument("lake", help="folder of a finished lake")
+    correct.add_argument("updates", help="Parquet table of raw sale lines with a batch_no")
+    correct.add_argument("target", help="folder for the versioned Silver sales and the monthly Gold sales")
+    correct.set_defaults(run=_correct)
+
     query = commands.add_parser("query", help="run a query; 'query --help' lists them")
     query.set_defaults(run=_query)
-    names = query.add_subparsers(dest="name", required=True, metavar="NAME")
-    for name, function in all_queries().items():
-        command = names.add_parser(name, help=function.__doc__, description=function.__doc__)
-        command.add_argument("folder", help="raw Parquet exports; reports and models also take a lake")
-        command.add_argument("--output", help="write the whole result to this new Parquet folder")
-        command.add_argument("--rows", type=int, default=20, help="rows to print without --output")
-        for option in _options(function):
-            command.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                type=_OPTION_TYPES[option.annotation],
-                default=option.default,
-                help="default: %(default)s",
-            )
+    for choice in _add_functions(query, all_queries()):
+        choice.add_argument("--output", help="write the whole result to this new Parquet folder")
+        choice.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+
+    stream = commands.add_parser("stream", help="run a streaming job; 'stream --help' lists them")
+    stream.set_defaults(run=_stream)
+    _add_functions(stream, all_streams())
     return parser
 
 

@@ -4,9 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def as_double(value: Column | str) -> Column:
     """The column, given by name or as an expression, in double precision."""
-    return (F.col(value) if isinstance(value, str) else value).cast("double")
+    return _column(value).cast("double")
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -22,6 +26,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sum_if(condition: Column, value: Column | str) -> Column:
+    """An aggregate sum over the rows that meet the condition, 0 if there are none."""
+    return sum_or_zero(F.when(condition, _column(value)))
+
+
 def rounded_percent(part: Column, whole: Column) -> Column:
     """One count as a percentage of another, to one decimal with exact halves rounded up.
 

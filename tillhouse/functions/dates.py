@@ -5,6 +5,10 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEK_DAYS = 7
+YEAR_DAYS = 365
+YEAR_MONTHS = 12
+
 
 def month_number(day: Column | str) -> Column:
     """A number that grows by one with each calendar month, for differences and range frames."""

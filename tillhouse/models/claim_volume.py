@@ -10,15 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.warranty import claims_with_category
 from tillhouse.functions.arithmetic import ratio, sum_or_zero
-from tillhouse.functions.dates import month_number
+from tillhouse.functions.dates import YEAR_MONTHS, month_number
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup_join
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.scratch import materialize
 
-YEAR_MONTHS = 12
-
 
 def _monthly_counts(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Purchases per category and month, and claims per category, month and `age` of their sale."""
@@ -29,8 +27,7 @@ def _monthly_counts(warehouse: Warehouse, cutoff: date) -> DataFrame:
     purchases = warehouse.product_totals(
         month("sale_date").alias("month"), purchases=F.count_if(F.col("quantity") > 0)
     ).select("category_id", "month", "purchases")
-    categories = warehouse.products.select("product_id", "category_id")
-    claims = lookup_join(warehouse.claims, categories, "product_id").select(
+    claims = claims_with_category(warehouse).select(
         "category_id",
         month("claim_date").alias("month"),
         (month("claim_date") - month(F.date_sub("claim_date", "days_to_claim"))).alias("age"),

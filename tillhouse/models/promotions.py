@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import ratio, sum_or_zero
+from tillhouse.functions.arithmetic import ratio, sum_if
 from tillhouse.models.trading_days import category_days, trading_days
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.scratch import materialize
@@ -43,7 +43,7 @@ def _assign_roles(days: DataFrame) -> DataFrame:
 
 
 def _in_role(role: str, value: str) -> Column:
-    return sum_or_zero(F.when(F.col("role") == role, F.col(value)))
+    return sum_if(F.col("role") == role, value)
 
 
 def promotion_impact(warehouse: Warehouse, promotion_days: DataFrame | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.warranty import YEAR_DAYS
 from tillhouse.functions.arithmetic import ratio
+from tillhouse.functions.dates import YEAR_DAYS
 
 MIN_FAILURES = 10
 

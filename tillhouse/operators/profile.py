@@ -1,5 +1,6 @@
-"""Measure the quality of any table. Each report is itself a DataFrame, to be stored or compared."""
+"""Measure the quality of any table. Each report is a DataFrame, to be stored or compared."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,24 +10,96 @@ from tillhouse.functions.names import quoted, text_literal
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.operators.dedupe import count_copies
 from tillhouse.operators.frames import Tables, union_all
-from tillhouse.operators.integrity import ForeignKey, orphan_keys
+from tillhouse.operators.integrity import ForeignKey
 from tillhouse.operators.missing import require_values
 
 WHOLE_TABLE = "*"
 CHECK = ["table_name", "check_name", "column_name"]
+PROFILE_SCHEMA = "table_name string, check_name string, column_name string, n bigint"
 
+# For each (table, check, column), the SQL for what one group of equal rows adds to its count.
+_Checks = dict[tuple[str, str, str], str]
 
-def _measure(counted: DataFrame, checks: Mapping[tuple[str, str], str]) -> DataFrame:
-    """Sum one SQL expression per (check, column) in a single pass, and return a row for each."""
+
+def _measure(groups: DataFrame, checks: _Checks) -> DataFrame:
+    """Add up all checks in a single pass, and return a row for each."""
     results = ", ".join(
-        f"{text_literal(check)}, {text_literal(column)}, coalesce(sum({rows}), 0)"
-        for (check, column), rows in checks.items()
+        f"{', '.join(map(text_literal, check))}, coalesce(sum({share}), 0)"
+        for check, share in checks.items()
+    )
+    return groups.selectExpr(f"stack({len(checks)}, {results}) AS ({', '.join(CHECK)}, n)")
+
+
+def _any_null(columns: Sequence[str]) -> str:
+    return " OR ".join(f"{quoted(name)} IS NULL" for name in columns)
+
+
+def _check_rows(name: str, rows: DataFrame) -> DataFrame:
+    checks = {
+        (name, "rows", WHOLE_TABLE): "_copies",
+        (name, "duplicate_rows", WHOLE_TABLE): "_copies - 1",
+    }
+    for column in rows.columns:
+        checks[name, "nulls", column] = f"IF({_any_null([column])}, _copies, 0)"
+    return _measure(count_copies(rows, "_copies"), checks)
+
+
+def _check_key(
+    tables: Tables,
+    name: str,
+    key: Sequence[str],
+    is_primary: bool,
+    references: Sequence[tuple[str, ForeignKey]],
+) -> DataFrame:
+    """Check a key and all references to it by counting, per value, its rows in each table."""
+    holders = [(name, key), *[(child, reference.columns) for child, reference in references]]
+    values = union_all(
+        tables[holder].selectExpr(*map(quoted, columns), str(number)).toDF(*key, "_holder")
+        for number, (holder, columns) in enumerate(holders)
+    )
+    census = values.groupBy(*map(quoted, key)).agg(
+        *[F.expr(f"count_if(_holder = {number}) AS _in_{number}") for number in range(len(holders))]
     )
-    return counted.selectExpr(f"stack({len(checks)}, {results}) AS (check_name, column_name, n)")
 
+    checks: _Checks = {}
+    if is_primary:
+        checks[name, "duplicate_pks", ",".join(key)] = "greatest(_in_0 - 1, 0)"
+        checks[name, "null_pks", ",".join(key)] = f"IF({_any_null(key)}, _in_0, 0)"
+    has_no_parent = f"_in_0 = 0 OR {_any_null(key)}"
+    for number, (child, reference) in enumerate(references, start=1):
+        checks[child, "invalid_fk", reference.label] = f"IF({has_no_parent}, _in_{number}, 0)"
+    return _measure(census, checks)
+
+
+def profile_tables(
+    tables: Tables,
+    primary_keys: Mapping[str, Sequence[str]],
+    foreign_keys: Mapping[str, Sequence[ForeignKey]],
+    other_parents: Tables | None = None,
+) -> DataFrame:
+    """Count the faults of related tables, zeros included, as rows of `PROFILE_SCHEMA`.
 
-def _rows_missing(columns: Sequence[str]) -> str:
-    return f"IF({' OR '.join(f'{quoted(name)} IS NULL' for name in columns)}, _copies, 0)"
+    The checks are `rows`, `nulls` for each column, `duplicate_rows`, `duplicate_pks` and
+    `null_pks` for a primary key, and `invalid_fk` for each foreign key. A duplicate is every row
+    after the first of its kind, and null equals null. Everything is an aggregation and nothing a
+    join, so neither a large parent nor a hot key needs special care.
+
+    Args:
+        primary_keys: The key columns of each table that has any.
+        foreign_keys: The references of each table that has any.
+        other_parents: Tables that are referred to but not profiled themselves.
+    """
+    primary = [(name, tuple(key)) for name, key in primary_keys.items() if key]
+    references = defaultdict(list, {key: [] for key in primary})
+    for child, keys in foreign_keys.items():
+        for key in keys:
+            references[key.parent, key.parent_columns or key.columns].append((child, key))
+
+    related = {**(other_parents or {}), **tables}
+    reports = [_check_rows(name, rows) for name, rows in tables.items()]
+    for (name, key), children in references.items():
+        reports.append(_check_key(related, name, key, (name, key) in primary, children))
+    return union_all(reports)
 
 
 def profile_table(
@@ -35,30 +108,9 @@ def profile_table(
     foreign_keys: Sequence[ForeignKey] = (),
     parents: Tables | None = None,
 ) -> DataFrame:
-    """Count a table's faults, zeros included, as rows of (check_name, column_name, n).
-
-    The checks are `rows`, `nulls` for each column, `duplicate_rows`, `duplicate_pks` and
-    `null_pks` if there is a primary key, and `invalid_fk` for each foreign key. A duplicate is
-    every row after the first of its kind, and null equals null.
-    """
-    row_checks = {
-        ("rows", WHOLE_TABLE): "_copies",
-        ("duplicate_rows", WHOLE_TABLE): "_copies - 1",
-        **{("nulls", name): _rows_missing([name]) for name in rows.columns},
-    }
-    reports = [_measure(count_copies(rows, "_copies"), row_checks)]
-    if primary_key:
-        label = ",".join(primary_key)
-        key_checks = {
-            ("duplicate_pks", label): "_copies - 1",
-            ("null_pks", label): _rows_missing(primary_key),
-        }
-        keys = count_copies(rows.select(*map(quoted, primary_key)), "_copies")
-        reports.append(_measure(keys, key_checks))
-    for key in foreign_keys:
-        unmatched = orphan_keys(rows, parents[key.parent], key)
-        reports.append(_measure(unmatched, {("invalid_fk", key.label): "n_rows"}))
-    return union_all(reports)
+    """The checks of `profile_tables` for a single table, as (check_name, column_name, n)."""
+    profile = profile_tables({"": rows}, {"": primary_key}, {"": foreign_keys}, parents)
+    return profile.drop("table_name")
 
 
 def compare_profiles(before: DataFrame, after: DataFrame) -> DataFrame:

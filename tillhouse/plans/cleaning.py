@@ -12,7 +12,7 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.medians import exact_median
 from tillhouse.operators.missing import any_missing, fill_missing, flag_missing, require_values
 from tillhouse.operators.standardize import standardize
-from tillhouse.schema import STAR, Table
+from tillhouse.schema import SALES, STAR, Table
 
 Median = Callable[[DataFrame, str], Column]
 
@@ -35,6 +35,10 @@ def enforce_foreign_keys(table: Table, rows: DataFrame, parents: Tables) -> Data
     return rows
 
 
+def _step(rule: Callable[[Table, DataFrame], DataFrame], before: Tables) -> Tables:
+    return LazyTables(STAR, lambda name: rule(STAR[name], before[name]))
+
+
 class Cleaning:
     """The five tables after each step from Bronze to Silver.
 
@@ -48,16 +52,28 @@ class Cleaning:
         silver: Those whose parents are in Silver too.
     """
 
-    def __init__(self, bronze: Tables):
-        def step(rule: Callable[[Table, DataFrame], DataFrame], before: Tables) -> Tables:
-            return LazyTables(STAR, lambda name: rule(STAR[name], before[name]))
-
-        self.standardized = step(lambda table, rows: standardize(rows, table.columns), bronze)
-        self.deduplicated = step(deduplicate, self.standardized)
-        self.filled = step(fill_gaps, self.deduplicated)
-        self.silver = step(
-            lambda table, rows: enforce_foreign_keys(table, rows, self.silver), self.filled
-        )
+    def __init__(self, bronze: Tables, claimed_sales_only: bool = False):
+        """Define the steps for the five Bronze tables.
+
+        Args:
+            claimed_sales_only: Leave out the sales that no claim names. The rules treat each sale
+                on its own, so a job about claims gets the same answer from a fraction of the rows.
+        """
+        self._claimed_sales_only = claimed_sales_only
+        self.standardized = _step(self._standardize, bronze)
+        self.deduplicated = _step(deduplicate, self.standardized)
+        self.filled = _step(fill_gaps, self.deduplicated)
+        self.silver = _step(self._drop_orphans, self.filled)
+
+    def _standardize(self, table: Table, raw: DataFrame) -> DataFrame:
+        rows = standardize(raw, table.columns).select(*table.columns)
+        if self._claimed_sales_only and table is SALES:
+            claimed = self.standardized["warranty"].select("sale_id").distinct()
+            return lookup_join(rows, claimed, "sale_id", "left_semi")
+        return rows
+
+    def _drop_orphans(self, table: Table, rows: DataFrame) -> DataFrame:
+        return enforce_foreign_keys(table, rows, self.silver)
 
 
 def judge_keys(table: Table, standardized: DataFrame, parents: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import sum_or_zero
+from tillhouse.functions.arithmetic import sum_if, sum_or_zero
 from tillhouse.operators.frames import Tables, small_frame, union_all
 from tillhouse.operators.standardize import require_schema
 from tillhouse.plans.corrections import LINE_COLUMNS, LINE_KEY, clean_updates, latest_lines
@@ -122,7 +122,7 @@ class SalesHistory:
             "version_no int, batch_no bigint",
         )
         counts = [
-            sum_or_zero(F.when(F.col("effect") == effect, F.col("lines"))).alias(f"n_{effect}")
+            sum_if(F.col("effect") == effect, "lines").alias(f"n_{effect}")
             for effect in ("loaded", "inserted", "changed", "unchanged")
         ]
         so_far = Window.orderBy("version_no")

@@ -1,7 +1,8 @@
 """Entry points for the layer tables and the jobs that store them.
 
-Each takes a session and a folder of raw Parquet exports. Jobs that write do so in scratch space
-and return a result measured on what they wrote. Amounts come out as doubles.
+Each takes a session and a folder of raw Parquet exports. A job that writes does so under `target`,
+or without one in scratch space, and returns a result measured on what it wrote. Amounts come out
+as doubles.
 """
 
 import uuid
@@ -18,7 +19,7 @@ from tillhouse.plans.cleaning import Cleaning, enforce_foreign_keys, fill_gaps
 from tillhouse.plans.history import SalesHistory
 from tillhouse.plans.warehouse import DEFAULT_AS_OF, DerivedWarehouse, open_warehouse
 from tillhouse.quality import reconciliation
-from tillhouse.schema import PRODUCTS, SALES
+from tillhouse.schema import PRODUCTS, SALES, Table
 from tillhouse.sources.lake import BRONZE, GOLD, QUARANTINE, SILVER, Lake
 from tillhouse.sources.parquet import read_landed_lines, read_raw_star, read_sales_updates, write_table
 from tillhouse.sources.scratch import scratch_folder
@@ -28,6 +29,21 @@ def _clean(spark: SparkSession, folder: str) -> Cleaning:
     return Cleaning(read_raw_star(spark, folder))
 
 
+def _output(spark: SparkSession, target: str | None) -> str:
+    return target or scratch_folder(spark, "output")
+
+
+def _parse_landed(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
+    lines = read_landed_lines(spark, folder)
+    return landing.parse_feed(lines, landing.accepted_headers(lines), feed)
+
+
+def _merged_history(spark: SparkSession, folder: str, cleaning: Cleaning) -> SalesHistory:
+    history = SalesHistory.create(cleaning.silver["sales"], scratch_folder(spark, "sales-history"))
+    history.merge(read_sales_updates(spark, folder), cleaning.silver)
+    return history
+
+
 def standardize_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw sale row with trimmed lower-case ids, a real date and a whole-number quantity."""
     return _clean(spark, folder).standardized["sales"]
@@ -69,7 +85,7 @@ def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_warranty(spark: SparkSession, folder: str) -> DataFrame:
     """One clean row per warranty claim whose sale is in Silver."""
-    return _clean(spark, folder).silver["warranty"]
+    return Cleaning(read_raw_star(spark, folder), claimed_sales_only=True).silver["warranty"]
 
 
 def gold_products(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -92,25 +108,27 @@ def gold_warranty(spark: SparkSession, folder: str) -> DataFrame:
     return open_warehouse(spark, folder).warranty
 
 
-def silver_build(spark: SparkSession, folder: str) -> DataFrame:
+def silver_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Profile, clean and store the Silver layer, and account for every input row."""
-    bronze, lake = read_raw_star(spark, folder), Lake.temporary(spark)
+    bronze, lake = read_raw_star(spark, folder), Lake(spark, _output(spark, target))
     layers.build_silver(bronze, lake)
     return reconciliation.silver_accounting(Cleaning(bronze).standardized, lake.read(SILVER))
 
 
-def gold_build(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def gold_build(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
     """Build the Gold layer from a stored Silver layer, and return its control totals."""
-    return reconciliation.gold_control_totals(layers.finished_lake(spark, folder, as_of).read(GOLD))
+    lake = Lake(spark, _output(spark, target))
+    layers.build_from_raw(folder, lake, as_of)
+    return reconciliation.gold_control_totals(lake.read(GOLD))
 
 
-def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def sales_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store Silver sales, and keep and return every rejected row with the reason."""
-    cleaning = _clean(spark, folder)
-    _, quarantine = layers.write_with_quarantine(
-        SALES, cleaning.standardized["sales"], cleaning.silver, Lake.temporary(spark)
-    )
-    return quarantine
+    cleaning, lake = _clean(spark, folder), Lake(spark, _output(spark, target))
+    _, rejected = layers.write_with_quarantine(SALES, cleaning.standardized["sales"], cleaning.silver, lake)
+    return rejected
 
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,18 +137,21 @@ def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return headers.drop("feed", "header", "header_line_no")
 
 
-def csv_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def csv_sales_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load landed sales files into Bronze by their headers, setting corrupt lines aside."""
-    lines, lake = read_landed_lines(spark, folder), Lake.temporary(spark)
-    parsed = landing.parse_feed(lines, landing.accepted_headers(lines), SALES)
-    return landing.store_parsed(parsed, lake.path(BRONZE, "sales"), lake.path(QUARANTINE, "sales"))
+    lake = Lake(spark, _output(spark, target))
+    paths = [lake.path(area, "landed_sales") for area in (BRONZE, QUARANTINE)]
+    return landing.store_parsed(_parse_landed(spark, folder, SALES), *paths)
 
 
 def csv_products_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Each product as it first appears in the landed price lists."""
-    lines = read_landed_lines(spark, folder)
-    parsed = landing.parse_feed(lines, landing.accepted_headers(lines), PRODUCTS)
-    return decimals_as_doubles(landing.first_occurrences(parsed, PRODUCTS))
+    return decimals_as_doubles(landing.first_occurrences(_parse_landed(spark, folder, PRODUCTS), PRODUCTS))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price that a product has had in the landed price lists, with the lists it held for."""
+    return decimals_as_doubles(landing.price_history(_parse_landed(spark, folder, PRODUCTS)))
 
 
 def csv_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,9 +162,9 @@ def csv_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     return landing.column_coverage(headers, tables)
 
 
-def gold_sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def gold_sales_by_month(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store Gold sales in year and month folders, and return the totals of each folder."""
-    path = scratch_folder(spark, "sales-by-month")
+    path = f"{_output(spark, target)}/sales_by_month"
     layouts.write_by_month(open_warehouse(spark, folder).sales, path)
     return decimals_as_doubles(layouts.month_totals(layouts.read_by_month(spark, path)))
 
@@ -159,16 +180,10 @@ def sales_bucketed_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_as_doubles(layouts.catalogue_totals(sales, products))
 
 
-def sales_star_export(spark: SparkSession, folder: str) -> DataFrame:
+def sales_star_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish one wide table of sale lines with their product, store and claim facts."""
     wide = decimals_as_doubles(layouts.wide_sales(open_warehouse(spark, folder)))
-    return write_table(wide, scratch_folder(spark, "wide-sales"))
-
-
-def _merged_history(spark: SparkSession, folder: str, cleaning: Cleaning) -> SalesHistory:
-    history = SalesHistory.create(cleaning.silver["sales"], scratch_folder(spark, "sales-history"))
-    history.merge(read_sales_updates(spark, folder), cleaning.silver)
-    return history
+    return write_table(wide, f"{_output(spark, target)}/wide_sales")
 
 
 def sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,9 +198,9 @@ def sales_versions(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_as_doubles(history.audit(cleaning.silver["products"]))
 
 
-def gold_month_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def gold_month_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Apply corrections to month-by-month Gold sales, and show each month before and after."""
-    cleaning, path = _clean(spark, folder), scratch_folder(spark, "sales-by-month")
+    cleaning, path = _clean(spark, folder), f"{_output(spark, target)}/sales_by_month"
     layouts.write_by_month(DerivedWarehouse(cleaning).sales, path)
     updates = read_sales_updates(spark, folder)
     return decimals_as_doubles(corrections.refresh_months(path, updates, cleaning.silver))

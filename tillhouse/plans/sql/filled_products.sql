@@ -1,15 +1,6 @@
-WITH chosen AS (
-    SELECT *
-    FROM typed_products
-    WHERE product_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY product_id
-        ORDER BY product_name NULLS LAST, category_id NULLS LAST, launch_date NULLS LAST,
-            price NULLS LAST
-    ) = 1
-),
-middle AS (
-    SELECT (round(median((price * 100)::BIGINT))::BIGINT * 0.01)::DECIMAL(12, 2) AS price FROM chosen
+WITH middle AS (
+    SELECT (round(median((price * 100)::BIGINT))::BIGINT * 0.01)::DECIMAL(12, 2) AS price
+    FROM chosen_products
 )
 SELECT
     product_id,
@@ -18,4 +9,4 @@ SELECT
     launch_date,
     coalesce(price, (SELECT price FROM middle)) AS price,
     (launch_date IS NULL)::INTEGER AS missing_launch_date_flag
-FROM chosen
+FROM chosen_products

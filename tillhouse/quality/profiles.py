@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import Tables, union_all, union_labelled
 from tillhouse.operators.integrity import ForeignKey, orphan_keys
-from tillhouse.operators.profile import WHOLE_TABLE, estimate_columns, key_conflicts, profile_table
-from tillhouse.schema import STAR
+from tillhouse.operators.profile import WHOLE_TABLE, estimate_columns, key_conflicts, profile_tables
+from tillhouse.schema import STAR, Table
+
+
+class ValidationFailed(ValueError):
+    """Cleaned tables still have a fault that cleaning should have removed."""
 
 
 def profile_star(tables: Tables) -> DataFrame:
@@ -17,13 +21,35 @@ def profile_star(tables: Tables) -> DataFrame:
     Only source columns are profiled, so profiles of different layers line up row by row. Ids are
     single columns here, and their nulls are counted with those of the other columns.
     """
-    profiles = {
-        name: profile_table(
-            tables[name].select(*table.columns), [table.id_column], table.foreign_keys, tables
-        )
-        for name, table in STAR.items()
-    }
-    return union_labelled(profiles, "table_name").where("check_name <> 'null_pks'")
+    profile = profile_tables(
+        {name: tables[name].select(*table.columns) for name, table in STAR.items()},
+        {name: [table.id_column] for name, table in STAR.items()},
+        {name: table.foreign_keys for name, table in STAR.items()},
+    )
+    return profile.where("check_name <> 'null_pks'")
+
+
+def require_clean(profile: DataFrame) -> None:
+    """Raise `ValidationFailed` if a result of `profile_star` shows a fault that Silver rules out.
+
+    Missing dates, cities and category names are allowed, and so is a repeated id where the key has
+    a second column.
+    """
+
+    def is_ruled_out(table: Table, check_name: str, column_name: str) -> bool:
+        if check_name == "nulls":
+            return column_name in (*table.required, *table.defaults)
+        if check_name == "duplicate_pks":
+            return table.key == (column_name,)
+        return check_name in ("duplicate_rows", "invalid_fk")
+
+    faults = [
+        f"{table_name} {check_name}:{column_name}={n}"
+        for table_name, check_name, column_name, n in profile.collect()
+        if n > 0 and is_ruled_out(STAR[table_name], check_name, column_name)
+    ]
+    if faults:
+        raise ValidationFailed("; ".join(sorted(faults)))
 
 
 def profile_schema(
@@ -32,12 +58,8 @@ def profile_schema(
     foreign_keys: Mapping[str, Sequence[ForeignKey]],
 ) -> DataFrame:
     """Profile any set of tables as stored. Primary keys may span columns and are reported as '*'."""
-    profiles = {
-        name: profile_table(rows, primary_keys.get(name, ()), foreign_keys.get(name, ()), tables)
-        for name, rows in tables.items()
-    }
     about_primary_key = F.col("check_name").isin("duplicate_pks", "null_pks")
-    return union_labelled(profiles, "table_name").withColumn(
+    return profile_tables(tables, primary_keys, foreign_keys).withColumn(
         "column_name", F.when(about_primary_key, WHOLE_TABLE).otherwise(F.col("column_name"))
     )
 

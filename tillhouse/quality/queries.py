@@ -7,9 +7,9 @@ from tillhouse.operators.integrity import ForeignKey
 from tillhouse.operators.profile import compare_profiles, verdicts
 from tillhouse.operators.standardize import decimals_as_doubles
 from tillhouse.plans.cleaning import Cleaning
-from tillhouse.plans.layers import build_silver, read_profiles
+from tillhouse.plans.layers import build_silver, read_profiles, read_quarantine
 from tillhouse.plans.warehouse import open_warehouse
-from tillhouse.quality import profiles, references, spellings
+from tillhouse.quality import plausibility, profiles, reconciliation, references, spellings
 from tillhouse.sources.lake import SILVER, Lake
 from tillhouse.sources.parquet import read_raw_star
 
@@ -56,6 +56,13 @@ def quality_status(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts(stages, by=["stage", "table_name"])
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the rejected rows of all five tables, and count them by reason."""
+    lake = Lake.temporary(spark)
+    build_silver(read_raw_star(spark, folder), lake, profile=False, quarantine=True)
+    return reconciliation.rejection_reasons(lake.read(SILVER), read_quarantine(lake))
+
+
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A cheap profile of every column: exact null counts and estimated distinct counts."""
     return profiles.estimate_star(_standardized(spark, folder))
@@ -87,7 +94,8 @@ def foreign_key_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw claim, marked with whether its sale is valid, dropped, unknown or missing."""
-    return references.claims_with_sale_status(Cleaning(read_raw_star(spark, folder)))
+    cleaning = Cleaning(read_raw_star(spark, folder), claimed_sales_only=True)
+    return references.claims_with_sale_status(cleaning)
 
 
 def cascade_loss(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +106,24 @@ def cascade_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_order_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows whose dates contradict: sales before the launch and claims before the sale."""
-    return references.dates_out_of_order(open_warehouse(spark, folder))
+    return plausibility.dates_out_of_order(open_warehouse(spark, folder))
+
+
+def inconsistent_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose lines disagree on date or store, a sign of reused receipt numbers."""
+    return plausibility.inconsistent_sales(open_warehouse(spark, folder))
+
+
+def imputation_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each category's revenue rests on filled prices, or lacks a quantity or a date."""
+    return decimals_as_doubles(plausibility.imputation_impact(Cleaning(read_raw_star(spark, folder))))
+
+
+def store_reporting_gaps(
+    spark: SparkSession, folder: str, min_expected_lines: float = plausibility.MIN_EXPECTED_LINES
+) -> DataFrame:
+    """Periods in which a store was too silent to be chance, so its exports may be missing."""
+    return plausibility.reporting_gaps(open_warehouse(spark, folder), min_expected_lines)
 
 
 def parse_failure_report(spark: SparkSession, folder: str) -> DataFrame:

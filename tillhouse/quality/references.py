@@ -12,7 +12,6 @@ from tillhouse.operators.frames import Tables, small_frame, union_all
 from tillhouse.operators.integrity import ForeignKey, ForeignKeyViolation, flag_parent, require_parents
 from tillhouse.operators.joins import lookup_join
 from tillhouse.plans.cleaning import Cleaning
-from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import PRODUCTS, STAR
 
 _GATE_SCHEMA = (
@@ -54,18 +53,14 @@ def claims_with_sale_status(cleaning: Cleaning) -> DataFrame:
             cleaning.silver["sales"].select("sale_id", F.lit(True).alias("in_silver")),
         ]
     )
-    claimed_sales = (
-        lookup_join(sightings, claims.select("sale_id").distinct(), "sale_id")
-        .groupBy("sale_id")
-        .agg(F.bool_or("in_silver").alias("in_silver"))
-    )
+    sales = sightings.groupBy("sale_id").agg(F.bool_or("in_silver").alias("in_silver"))
     status = (
         F.when(F.isnull("sale_id"), "missing")
         .when(F.isnull("in_silver"), "unknown")
         .when(F.col("in_silver"), "valid")
         .otherwise("dropped")
     )
-    return lookup_join(claims, claimed_sales, "sale_id", "left").select(
+    return lookup_join(claims, sales, "sale_id", "left").select(
         *claims.columns, status.alias("sale_status")
     )
 
@@ -107,24 +102,3 @@ def missing_category_losses(cleaning: Cleaning) -> DataFrame:
         .groupBy("category_id")
         .agg(*[sum_or_zero(name).alias(name) for name in figures])
     )
-
-
-def dates_out_of_order(warehouse: Warehouse) -> DataFrame:
-    """Lines sold before their product's launch, and claims made before their sale."""
-    sales = warehouse.lines("launch_date").selectExpr(
-        "'sale_before_launch' AS violation",
-        "sale_id",
-        "product_id",
-        "CAST(NULL AS STRING) AS claim_id",
-        "sale_date AS event_date",
-        "datediff(launch_date, sale_date) AS days_early",
-    )
-    claims = warehouse.claims.selectExpr(
-        "'claim_before_sale' AS violation",
-        "sale_id",
-        "product_id",
-        "claim_id",
-        "claim_date AS event_date",
-        "-days_to_claim AS days_early",
-    )
-    return sales.unionByName(claims).where("days_early > 0")

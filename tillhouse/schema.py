@@ -31,6 +31,9 @@ TOTAL_AMOUNT = DecimalType(33, 2)
 
 UNKNOWN = "unknown"
 
+# The column that keeps the text of a CSV record whose fields don't fit its header.
+CORRUPT_RECORD = "corrupt_record"
+
 
 def _struct(columns: Mapping[str, DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])

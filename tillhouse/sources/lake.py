@@ -2,15 +2,16 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import LazyTables, Tables
 from tillhouse.operators.standardize import require_schema
-from tillhouse.schema import STAR
+from tillhouse.schema import CORRUPT_RECORD, STAR, TEXT
 from tillhouse.sources import files
-from tillhouse.sources.parquet import write_table
+from tillhouse.sources.parquet import read_table, write_table
 from tillhouse.sources.scratch import scratch_folder
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
@@ -24,7 +25,11 @@ class UnfinishedLayer(RuntimeError):
 
 def _schema(layer: str, name: str) -> StructType:
     table = STAR[name]
-    return {BRONZE: table.bronze_schema, SILVER: table.silver_schema, GOLD: table.gold_schema}[layer]
+    return {
+        BRONZE: table.bronze_schema.add(CORRUPT_RECORD, TEXT),
+        SILVER: table.silver_schema,
+        GOLD: table.gold_schema,
+    }[layer]
 
 
 class Lake:
@@ -45,17 +50,18 @@ class Lake:
 
     def write(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table, after checking its columns, and return it as read from storage."""
-        return write_table(require_schema(rows, _schema(layer, name)), self.path(layer, name))
+        write_table(require_schema(rows, _schema(layer, name)), self.path(layer, name))
+        return self._read_table(layer, name)
 
     def read(self, layer: str) -> Tables:
         """The five tables of a finished layer."""
         if not self.is_finished(layer):
             raise UnfinishedLayer(f"{self.root} has no finished {layer} layer")
+        return LazyTables(STAR, partial(self._read_table, layer))
 
-        def read_table(name: str) -> DataFrame:
-            return self.spark.read.schema(_schema(layer, name)).parquet(self.path(layer, name))
-
-        return LazyTables(STAR, read_table)
+    def _read_table(self, layer: str, name: str) -> DataFrame:
+        path = self.path(layer, name)
+        return read_table(self.spark, path, _schema(layer, name), STAR[name].dimension)
 
     def is_finished(self, layer: str, settings: str | None = None) -> bool:
         """Whether the layer was built to its end, and with these settings if any are given."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.analytics.trends import WEEK
+from tillhouse.functions.dates import WEEK_DAYS
 from tillhouse.operators.dedupe import keep_smallest
 from tillhouse.operators.frames import Tables, union_all
 from tillhouse.operators.joins import lookup_join
@@ -80,7 +80,7 @@ class DailyRevenueJob(StreamJob):
             )
             daily = totals.where("sale_date IS NOT NULL").withColumnRenamed("total_revenue", "daily_revenue")
             rolling = {"rolling_7_day_revenue": F.sum("daily_revenue")}
-            snapshots.write(epoch, with_calendar_aggregates(daily, rolling, "sale_date", 1 - WEEK, 0))
+            snapshots.write(epoch, with_calendar_aggregates(daily, rolling, "sale_date", 1 - WEEK_DAYS, 0))
 
         return self._launch(lines.writeStream.foreachBatch(update))
 
