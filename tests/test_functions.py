@@ -1,5 +1,6 @@
 """The malformed dates, numbers and CSV lines here are made up for the tests."""
 
+import statistics
 from decimal import Decimal
 from itertools import product
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
 from tests.helpers import day
-from tillhouse.functions.arithmetic import ratio, rounded_percent
+from tillhouse.functions.arithmetic import pooled_stddev, ratio, rounded_percent
 from tillhouse.functions.csv_fields import split_csv_line
 from tillhouse.functions.dates import month_number, years_since
 from tillhouse.functions.labels import label_by_membership, label_by_sign, label_by_threshold
@@ -86,6 +87,24 @@ def test_percentages_round_exact_halves_up(check):
     check(lambda part: rounded_percent(part, F.lit(2000)), {1: 0.1, 57: 2.9, 58: 2.9, 4001: 200.1}, "bigint")
 
 
+@pytest.mark.parametrize(
+    "groups",
+    [
+        [[1, 2, 6], [10], [-4, -4]],
+        [[0.1] * 3, [0.1] * 7, [0.1]],
+        [[1e9, 1e9 + 2], [1e9 + 5] * 3, [1e9 - 1]],
+        [[1e15], [3, 4] * 5000],
+    ],
+    ids=["plain", "constant", "far from zero", "one outlier"],
+)
+def test_pooled_standard_deviation_keeps_its_digits(frame, groups):
+    summaries = [(len(group), statistics.mean(group), statistics.pvariance(group)) for group in groups]
+    rows = frame("size bigint, mean double, variance double", [*summaries, (5, None, None)])
+    (pooled,) = rows.agg(pooled_stddev(*map(F.col, rows.columns))).first()
+    values = [value for group in groups for value in group]
+    assert pooled == pytest.approx(statistics.stdev(values), rel=1e-7, abs=0)
+
+
 def test_calendar_differences_ignore_days(check):
     ages = {day("2023-12-31"): 1, day("2024-12-31"): 0, day("2025-01-01"): -1, None: None}
     check(lambda launch: years_since(launch, day("2024-01-01")), ages, "date")

@@ -12,7 +12,7 @@ from tillhouse.plans.cleaning import Cleaning
 from tillhouse.plans.warehouse import DerivedWarehouse
 from tillhouse.quality import reconciliation, references
 from tillhouse.quality.profiles import ValidationFailed
-from tillhouse.schema import STAR
+from tillhouse.schema import SALES, STAR
 from tillhouse.sources.csv_exports import read_csv_star
 from tillhouse.sources.lake import BRONZE, GOLD, QUARANTINE, SILVER, Lake, UnfinishedLayer
 from tillhouse.sources.parquet import read_raw_star
@@ -35,7 +35,7 @@ def test_the_approximate_median_fills_only_the_gaps(spark, small_folder):
 
 
 def test_sale_features(small_lake):
-    columns = ["sale_id", "quantity_missing_flag", "total_revenue", "txn_type", "rev_bucket", "rolling_7_day_rev"]
+    columns = ["sale_id", "quantity_missing_flag", *SALES.features]
     assert rows_of(small_lake.read(GOLD)["sales"], *columns) == [
         ("s-1", 0, 2000, "sale", "medium", 2000),
         ("s-1", 0, 2000, "sale", "medium", 4000),
@@ -93,7 +93,8 @@ def test_every_rejected_row_of_every_table_is_in_quarantine(spark, small_lake):
 
 
 def test_every_input_row_is_accounted_for(small_lake, small_cleaning):
-    assert rows_of(reconciliation.silver_accounting(small_cleaning.standardized, small_lake.read(SILVER))) == [
+    accounts = reconciliation.silver_accounting(small_cleaning.standardized, small_lake.read(SILVER))
+    assert rows_of(accounts) == [
         ("category", 4, 1, 0, 0, 3),
         ("products", 7, 1, 1, 2, 3),
         ("sales", 9, 1, 1, 2, 5),

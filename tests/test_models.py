@@ -100,7 +100,8 @@ def test_demand_forecast_follows_the_weekdays_and_never_sees_held_out_days(spark
     history = trade("2024-06-03", 184, weekly_rhythm) + [("bulk", "2024-09-02", "st-1", "p-1", "99999999")]
     unseen = trade("2024-12-04", 5, lambda date: 500) + [("undated", None, "st-1", "p-2", "5")]
     plain = queries.demand_forecast(spark, small_star.write_exports(tmp_path / "a", sales=history))
-    disturbed = queries.demand_forecast(spark, small_star.write_exports(tmp_path / "b", sales=history + unseen))
+    with_unseen = small_star.write_exports(tmp_path / "b", sales=history + unseen)
+    disturbed = queries.demand_forecast(spark, with_unseen)
     forecasts = rows_of(plain, "sale_date", "forecast_revenue")
     assert forecasts == rows_of(disturbed, "sale_date", "forecast_revenue")
     assert forecasts == [(date, pytest.approx(1000 * weekly_rhythm(date), rel=0.02)) for date, _ in forecasts]
@@ -109,7 +110,8 @@ def test_demand_forecast_follows_the_weekdays_and_never_sees_held_out_days(spark
 
 
 def test_claim_forecast_foresees_a_large_cohort_and_never_sees_held_out_claims(spark, tmp_path):
-    sales = trade("2022-01-01", 1000, lambda date: (date.day == 15) * (50 if str(date) == "2024-09-15" else 10))
+    large_cohort = day("2024-09-15")
+    sales = trade("2022-01-01", 1000, lambda date: (date.day == 15) * (50 if date == large_cohort else 10))
     claims = [(f"c-{sale_id}", str(day(date) + timedelta(60)), sale_id, None) for sale_id, date, *_ in sales]
     known = [claim for claim in claims if claim[1] < "2024-10-01"]
     for name, warranty, actual in [("all", claims, [10, 50, 0]), ("known", known, [0, 0, 0])]:
@@ -192,7 +194,8 @@ def test_each_lever_finds_the_store_that_needs_it(spark, tmp_path):
             for n in range(40)
         ],
     )
-    assert rows_of(queries.revenue_optimization(spark, folder), "store_id", "lever", "subject", "estimated_gain") == [
+    suggestions = queries.revenue_optimization(spark, folder)
+    assert rows_of(suggestions, "store_id", "lever", "subject", "estimated_gain") == [
         ("no-cases", "bundle", "cat-2", 2000),
         ("no-cases", "range", "case", 1000),
         ("sells-cheap", "price", None, 36_000),

@@ -69,8 +69,8 @@ def test_running_totals_with_many_ties(frame, min_slice_rows):
 
 
 def test_calendar_frames_skip_gaps_without_a_single_partition(frame):
-    days = [(day("2023-01-01"), 1), (day("2023-01-07"), 10), (day("2023-01-08"), 100), (day("2023-02-01"), None)]
-    daily = frame("day date, value int", days)
+    values = {"2023-01-01": 1, "2023-01-07": 10, "2023-01-08": 100, "2023-02-01": None}
+    daily = frame("day date, value int", [(day(date), value) for date, value in values.items()])
     week = with_calendar_aggregates(daily, {"week": F.sum("value")}, "day", -6, 0)
     assert [row[2] for row in rows_of(week)] == [1, 11, 110, None]
     assert "SinglePartition" not in executed_plan(week)

@@ -80,10 +80,8 @@ def test_comparison_keeps_checks_that_only_one_side_has(frame):
 
 
 def test_conflicts_are_told_from_copies(frame):
-    rows = frame(
-        "id int, b int, a int",
-        [(1, 1, None), (1, 1, None), (2, 1, 1), (2, 2, None), (2, 2, None), (3, 1, 1), (None, 1, 1), (None, 2, 2)],
-    )
+    copies, conflict = [(1, 1, None), (1, 1, None)], [(2, 1, 1), (2, 2, None), (2, 2, None)]
+    rows = frame("id int, b int, a int", [*copies, *conflict, (3, 1, 1), (None, 1, 1), (None, 2, 2)])
     assert rows_of(key_conflicts(rows, ["id"])) == [(1, 2, 1, ""), (2, 3, 2, "a,b")]
 
 

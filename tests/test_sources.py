@@ -53,7 +53,9 @@ def test_a_corrupt_line_does_not_affect_its_neighbours(spark, frame, tmp_path):
     lines = landed(frame, sales_1=[SALES_HEADER, 'a,"open,c,d,e', "", 'A ,"",c,"x,y",', "too,few"])
     parsed = landing.parse_feed(lines, landing.check_headers(lines), SALES)
     landing.store_parsed(parsed, str(tmp_path / "bronze"), str(tmp_path / "quarantine"))
-    assert rows_of(spark.read.parquet(str(tmp_path / "bronze"))) == [("sales_1", 4, "A ", None, "c", "x,y", None)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "bronze"))) == [
+        ("sales_1", 4, "A ", None, "c", "x,y", None)
+    ]
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == [
         ("sales_1", 2, 'a,"open,c,d,e'),
         ("sales_1", 5, "too,few"),
@@ -62,11 +64,15 @@ def test_a_corrupt_line_does_not_affect_its_neighbours(spark, frame, tmp_path):
 
 def test_a_later_delivery_may_add_and_reorder_columns(frame, tmp_path):
     first = landed(frame, sales_1=[SALES_HEADER, "s1,d,st,p,1"])
-    second = landed(frame, sales_2=["Channel,quantity,product_id,store_id,sale_date,SALE_ID", "web,2,p,st,d,s2"])
+    other_header = "Channel,quantity,product_id,store_id,sale_date,SALE_ID"
+    second = landed(frame, sales_2=[other_header, "web,2,p,st,d,s2"])
     for lines in (first, second):
         tables = landing.append_evolving(lines, landing.check_headers(lines), str(tmp_path))
     assert list(tables) == ["sales"]
-    assert rows_of(tables["sales"], "sale_id", "quantity", "channel") == [("s1", "1", None), ("s2", "2", "web")]
+    assert rows_of(tables["sales"], "sale_id", "quantity", "channel") == [
+        ("s1", "1", None),
+        ("s2", "2", "web"),
+    ]
 
 
 def test_a_price_holds_until_a_later_list_changes_it(frame):
@@ -110,5 +116,8 @@ def test_a_cluster_never_falls_back_to_local_disk(spark):
 
 def test_jobs_run_together_keep_their_order_and_the_callers_properties(spark):
     spark.sparkContext.setLocalProperty("purpose", "nightly")
-    jobs = [lambda: spark.range(3).agg(F.sum("id")).first()[0], lambda: spark.sparkContext.getLocalProperty("purpose")]
+    jobs = [
+        lambda: spark.range(3).agg(F.sum("id")).first()[0],
+        lambda: spark.sparkContext.getLocalProperty("purpose"),
+    ]
     assert run_together(spark, jobs) == [3, "nightly"]

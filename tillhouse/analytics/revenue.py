@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import as_double, ratio, sum_if
+from tillhouse.functions.arithmetic import as_double, pooled_stddev, ratio, sum_if
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.features import REVENUE_BUCKETS, revenue_bucket
@@ -14,13 +14,15 @@ from tillhouse.plans.warehouse import Warehouse
 
 def category_revenue(warehouse: Warehouse) -> DataFrame:
     """Total revenue per category, with the mean and standard deviation per line; best first."""
+    price = as_double("price")
+    mean, variance = ratio("units", "n_lines") * price, F.col("quantity_variance") * price * price
     totals = (
-        warehouse.lines("category_id")
+        warehouse.product_totals(quantity_variance=F.var_pop("quantity"))
         .groupBy("category_id")
         .agg(
-            F.sum("total_revenue").alias("total_revenue"),
-            ratio(F.sum("total_revenue"), F.count("total_revenue")).alias("avg_txn_revenue"),
-            F.stddev_samp("total_revenue").alias("revenue_volatility"),
+            F.sum("revenue").alias("total_revenue"),
+            ratio(F.sum("revenue"), F.sum("n_lines")).alias("avg_txn_revenue"),
+            pooled_stddev(F.col("n_lines"), mean, variance).alias("revenue_volatility"),
         )
     )
     return warehouse.category.join(totals, "category_id").orderBy(

@@ -1,8 +1,9 @@
 SELECT
     store_region,
     side,
-    (rank() OVER (PARTITION BY store_region, side ORDER BY if(side = 'top', -1, 1) * total_store_revenue))::INTEGER
-        AS place,
+    (rank() OVER (
+        PARTITION BY store_region, side ORDER BY if(side = 'top', -1, 1) * total_store_revenue
+    ))::INTEGER AS place,
     store_id,
     store_name,
     total_store_revenue

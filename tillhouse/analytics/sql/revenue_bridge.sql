@@ -1,5 +1,10 @@
 WITH years AS (
-    SELECT category_id, product_id, year(sale_date) AS sale_year, sum(quantity) AS units, sum(revenue) AS amount
+    SELECT
+        category_id,
+        product_id,
+        year(sale_date) AS sale_year,
+        sum(quantity) AS units,
+        sum(revenue) AS amount
     FROM priced_lines
     WHERE sale_date IS NOT NULL
     GROUP BY ALL

@@ -10,6 +10,7 @@ from tillhouse.functions.dates import YEAR_DAYS
 from tillhouse.operators.joins import lookup_join
 from tillhouse.plans.features import EARLY_FAILURE_DAYS, lead_lines
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources.scratch import materialize
 
 # A second claim within this many days suggests that the first didn't solve the problem.
 REPEAT_DAYS = 90
@@ -95,19 +96,29 @@ def claim_cohorts(warehouse: Warehouse) -> DataFrame:
 def repair_status_mix(warehouse: Warehouse) -> DataFrame:
     """Each category's claims by repair status, with the exact median of the days to claim.
 
-    The median is taken over a count per number of days, which the calendar keeps small.
+    The median is taken over a count per number of days, which the calendar keeps small. Statuses are
+    free text and can be as many as the claims, so a category's total is joined and not windowed.
     """
-    per_day = (
+    per_status = (
         claims_with_category(warehouse)
         .groupBy("category_id", "repair_status", "days_to_claim")
         .agg(F.count("*").alias("claims"), F.sum("is_early_failure").alias("early"))
+        .groupBy("category_id", "repair_status")
+        .agg(
+            F.sum("claims").alias("n_claims"),
+            F.sum("early").alias("early_failures"),
+            F.percentile("days_to_claim", 0.5, F.col("claims")).alias("median_days_to_claim"),
+        )
     )
-    in_category = F.sum(F.sum("claims")).over(Window.partitionBy("category_id"))
-    return per_day.groupBy("category_id", "repair_status").agg(
-        F.sum("claims").alias("n_claims"),
-        ratio(F.sum("claims"), in_category).alias("claim_share"),
-        F.sum("early").alias("early_failures"),
-        F.percentile("days_to_claim", 0.5, F.col("claims")).alias("median_days_to_claim"),
+    statuses = materialize(per_status, "repair-statuses")
+    categories = statuses.groupBy("category_id").agg(F.sum("n_claims").alias("in_category"))
+    return lookup_join(statuses, categories, "category_id").select(
+        "category_id",
+        "repair_status",
+        "n_claims",
+        ratio("n_claims", "in_category").alias("claim_share"),
+        "early_failures",
+        "median_days_to_claim",
     )
 
 

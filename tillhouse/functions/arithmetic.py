@@ -37,3 +37,16 @@ def rounded_percent(part: Column, whole: Column) -> Column:
     The rounding is done in whole numbers, so no floating-point error can tip a half.
     """
     return F.call_function("div", part * 2000 + whole, whole * 2) / 10
+
+
+def pooled_stddev(size: Column, mean: Column, variance: Column) -> Column:
+    """An aggregate: the sample standard deviation of values that are known only group by group.
+
+    Each row gives one group's size, mean and population variance. The spread between the groups is
+    taken from centred products, since a difference of plain sums of squares would lose its digits.
+    """
+    n_values = F.sum(F.when(mean.isNotNull(), size))
+    overall_mean = ratio(F.sum(size * mean), n_values)
+    within = F.sum(size * variance)
+    between = F.regr_sxy(size * mean, mean) - overall_mean * F.regr_sxy(size, mean)
+    return F.sqrt(ratio(within + F.greatest(between, F.lit(0.0)), n_values - 1))

@@ -33,7 +33,9 @@ def _assign_roles(days: DataFrame) -> DataFrame:
         .select(*_PROMOTION, "sale_date", "weekday_factor", role.otherwise("control").alias("role"))
     )
     affected = labelled.where("role <> 'control'")
-    nearby = F.sequence(F.date_sub("promotion_start", CONTROL_DAYS), F.date_add("promotion_end", CONTROL_DAYS))
+    nearby = F.sequence(
+        F.date_sub("promotion_start", CONTROL_DAYS), F.date_add("promotion_end", CONTROL_DAYS)
+    )
     controls = (
         affected.where("sale_date = promotion_start")
         .select(*_PROMOTION, F.explode(nearby).alias("sale_date"))

@@ -52,11 +52,10 @@ def keep_smallest(
     return rows.groupBy(*map(quoted, key)).agg(*measures).selectExpr(*output)
 
 
-def keep_first_arrival(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass on one whole row per key of a stream, from the micro-batch that first brings the key.
+def thin_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep only the first row of each key within every Arrow batch, without a shuffle or any state.
 
-    On a stream, `dropDuplicates` sends every copy of a key to the task that holds the key's state.
-    Dropping the copies within each Arrow batch first leaves that task one in thousands.
+    Of a key that crowds the input, about one row in thousands remains.
     """
     key = list(key)
 
@@ -66,4 +65,12 @@ def keep_first_arrival(stream: DataFrame, key: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(key)
+    return rows.mapInArrow(thin, rows.schema)
+
+
+def keep_first_arrival(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass on one whole row per key of a stream, from the micro-batch that first brings the key.
+
+    On its own, `dropDuplicates` would send every copy of a key to the task that holds its state.
+    """
+    return thin_repeats(stream, key).dropDuplicates(list(key))

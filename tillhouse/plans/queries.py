@@ -171,12 +171,11 @@ def gold_sales_by_month(spark: SparkSession, folder: str, target: str | None = N
 
 def sales_bucketed_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Store sales and products bucketed alike, and return each product's totals from them."""
+    output, buckets = scratch_folder(spark, "bucketed"), spark.sparkContext.defaultParallelism
     sales, products = layouts.write_bucketed_by_product(
-        open_warehouse(spark, folder),
-        scratch_folder(spark, "bucketed"),
-        table_prefix=f"tillhouse_{uuid.uuid4().hex}",
-        buckets=spark.sparkContext.defaultParallelism,
+        open_warehouse(spark, folder), output, f"tillhouse_{uuid.uuid4().hex}", buckets
     )
+    sales = layouts.split_if_lopsided(sales, f"{output}/sales", buckets)
     return decimals_as_doubles(layouts.catalogue_totals(sales, products))
 
 

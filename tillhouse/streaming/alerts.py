@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.dedupe import keep_first_arrival
+from tillhouse.operators.dedupe import keep_first_arrival, thin_repeats
 from tillhouse.operators.joins import salted_join
 from tillhouse.operators.missing import require_values
 from tillhouse.operators.standardize import standardize
@@ -14,23 +14,25 @@ from tillhouse.plans.features import EARLY_FAILURE_DAYS
 from tillhouse.schema import SALES, WARRANTY, Table
 from tillhouse.streaming.runner import StreamJob
 
+_SALE = ["sale_id", "product_id", "sale_date"]
+_CLAIM = ["claim_id", "sale_id", "claim_date"]
 _ALERTS_SCHEMA = (
     "claim_id string, sale_id string, product_id string, sale_date date, claim_date date, "
     "days_to_claim int"
 )
 
 
-def _distinct_complete(raw: DataFrame, table: Table, columns: list[str]) -> DataFrame:
-    complete = require_values(standardize(raw, table.columns).select(*columns), columns)
-    return keep_first_arrival(complete, columns)
+def _matchable(raw: DataFrame, table: Table, columns: list[str]) -> DataFrame:
+    return require_values(standardize(raw, table.columns).select(*columns), columns)
 
 
 @dataclass(frozen=True)
 class EarlyFailureAlertJob(StreamJob):
     """Join two streams by sale, and alert once per claim and product of the sale.
 
-    Either side may be any amount late, so there is no watermark and both stay in the state. Repeats
-    are removed before the join, which makes every match unique.
+    Either side may be any amount late, so there is no watermark and both stay in the state. Repeated
+    sale rows are only thinned before the join. What remains of them is removed from the alerts, which
+    are far fewer to remember.
 
     Attributes:
         salts: How many tasks share the lines of one sale; each claim is stored that often. The
@@ -41,13 +43,14 @@ class EarlyFailureAlertJob(StreamJob):
 
     def start(self, raw_sales: DataFrame, raw_claims: DataFrame) -> StreamingQuery:
         """Consume a stream of raw sale rows and a stream of raw claims."""
-        sales = _distinct_complete(raw_sales, SALES, ["sale_id", "product_id", "sale_date"])
-        claims = _distinct_complete(raw_claims, WARRANTY, ["claim_id", "sale_id", "claim_date"])
+        sales = thin_repeats(_matchable(raw_sales, SALES, _SALE), _SALE)
+        claims = keep_first_arrival(_matchable(raw_claims, WARRANTY, _CLAIM), _CLAIM)
         alerts = (
             salted_join(sales, claims, ["sale_id"], self.salts)
             .select("claim_id", "sale_id", "product_id", "sale_date", "claim_date")
             .withColumn("days_to_claim", F.datediff("claim_date", "sale_date"))
             .where(F.col("days_to_claim").between(1, EARLY_FAILURE_DAYS))
+            .dropDuplicates()
         )
         writer = alerts.writeStream.format("parquet").option("path", self._path("alerts"))
         return self._launch(writer, large_state=True)

@@ -5,8 +5,6 @@ the keys it touches the winning line is worked out without and with the new rows
 the old winners and gain the new ones, so arrival order and batching don't affect the result.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,22 +30,17 @@ _RANKING_SCHEMA = (
 _BEFORE_FIRST_EPOCH = -1
 
 
-def _revise_totals(
-    totals: DataFrame,
-    earlier: DataFrame,
-    arrived: DataFrame,
-    winning_lines: Callable[[DataFrame], DataFrame],
-    products: DataFrame,
-    by: str,
-) -> DataFrame:
-    """Update totals of (by, n_lines, total_revenue) for rows that arrived after the earlier ones."""
+def _contenders(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows that compete for the arrived keys: with `sign` -1 before this batch, and 1 after it."""
     rivals = lookup_join(earlier, arrived.select(*LINE_KEY), LINE_KEY, "left_semi")
-    swaps = [
-        winning_lines(rivals).withColumn("n_lines", F.lit(-1)),
-        winning_lines(union_all([rivals, arrived])).withColumn("n_lines", F.lit(1)),
-    ]
-    changes = features.with_revenue(union_all(swaps), products).selectExpr(
-        by, "n_lines", "IF(n_lines > 0, total_revenue, -total_revenue) AS total_revenue"
+    before_and_after = rivals.withColumn("sign", F.explode(F.lit([-1, 1])))
+    return before_and_after.unionByName(arrived.withColumn("sign", F.lit(1)))
+
+
+def _revise_totals(totals: DataFrame, winners: DataFrame, products: DataFrame, by: str) -> DataFrame:
+    """Add signed lines to totals of (by, n_lines, total_revenue). A total without lines goes."""
+    changes = features.with_revenue(winners, products).selectExpr(
+        by, "sign AS n_lines", "IF(sign > 0, total_revenue, -total_revenue) AS total_revenue"
     )
     return (
         totals.unionByName(changes)
@@ -68,16 +61,11 @@ class DailyRevenueJob(StreamJob):
 
         def update(batch: DataFrame, epoch: int) -> None:
             arrived = log.write(epoch, keep_smallest(batch, LINE_KEY))
-            totals = _revise_totals(
-                snapshots.latest(before=epoch).selectExpr(
-                    "sale_date", "n_lines", "daily_revenue AS total_revenue"
-                ),
-                log.all_epochs().where(F.col("epoch") < epoch).drop("epoch"),
-                arrived,
-                lambda rows: clean_each_batch(rows, dimensions, batch=[]),
-                dimensions["products"],
-                by="sale_date",
+            winners = clean_each_batch(_contenders(log.before(epoch), arrived), dimensions, ["sign"])
+            previous = snapshots.latest(before=epoch).selectExpr(
+                "sale_date", "n_lines", "daily_revenue AS total_revenue"
             )
+            totals = _revise_totals(previous, winners, dimensions["products"], by="sale_date")
             daily = totals.where("sale_date IS NOT NULL").withColumnRenamed("total_revenue", "daily_revenue")
             rolling = {"rolling_7_day_revenue": F.sum("daily_revenue")}
             snapshots.write(epoch, with_calendar_aggregates(daily, rolling, "sale_date", 1 - WEEK_DAYS, 0))
@@ -104,13 +92,12 @@ class StoreRankingJob(StreamJob):
 
         def update(batch: DataFrame, epoch: int) -> None:
             arrived = log.write(epoch, keep_smallest(batch, [*LINE_KEY, "batch_no"]))
+            earlier = union_all([log.before(epoch), silver["sales"]]).select(*updates.columns)
+            cleaned = clean_each_batch(_contenders(earlier, arrived), silver, ["sign", "batch_no"])
             previous = snapshots.latest(before=epoch)
-            earlier = union_all([log.all_epochs().where(F.col("epoch") < epoch), silver["sales"]])
             totals = _revise_totals(
                 previous.selectExpr("store_id", "n_lines", "total_store_revenue AS total_revenue"),
-                earlier.select(*updates.columns),
-                arrived,
-                lambda rows: latest_lines(clean_each_batch(rows, silver, ["batch_no"]), LINE_KEY),
+                latest_lines(cleaned, [*LINE_KEY, "sign"]),
                 silver["products"],
                 by="store_id",
             )
