@@ -33,6 +33,12 @@ def test_number_repair_can_be_turned_off(frame):
     assert rows_of(standardize(raw, {"units": INTEGER}, repair_numbers=False)) == [(100,), (None,)]
 
 
+def test_types_by_name_and_further_date_formats(frame):
+    raw = frame("day string, price string", [("2023/01/05", "USD 2.5"), ("06-01-2023", "3"), ("soon", "")])
+    typed = standardize(raw, {"day": "date", "price": "float"}, date_formats=["yyyy/MM/dd"])
+    assert rows_of(typed) == [(day("2023-01-05"), 2.5), (day("2023-01-06"), 3), (None, None)]
+
+
 def test_names_that_differ_only_in_case_are_refused(frame):
     with pytest.raises(ValueError, match="price"):
         lower_column_names(frame("a int, b int", []).toDF("Price", "PRICE"))

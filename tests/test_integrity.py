@@ -1,9 +1,12 @@
+from graphlib import CycleError
+
 import pytest
 
 from tests.helpers import rows_of
 from tillhouse.operators.integrity import (
     ForeignKey,
     ForeignKeyViolation,
+    cascade,
     drop_orphans,
     flag_parent,
     orphan_keys,
@@ -47,3 +50,13 @@ def test_the_strict_check_raises_or_passes_the_table_on(child, parent):
     assert raised.value.n_invalid == 4
     clean = child.where("id <= 2")
     assert require_parents(clean, parent, KEY) is clean
+
+
+def test_a_dropped_row_takes_its_children_with_it(frame, child, parent):
+    tables = {"notes": frame("id int", [(1,), (3,), (7,)]), "shifts": child, "tills": parent}
+    references = {"notes": [ForeignKey(("id",), "shifts")], "shifts": [KEY]}
+    intact = cascade(tables, references)
+    assert rows_of(intact["notes"]) == [(1,)]
+    assert intact["tills"] is parent
+    with pytest.raises(CycleError):
+        cascade(tables, {**references, "tills": [ForeignKey(("till_no",), "notes", ("id",))]})

@@ -1,5 +1,7 @@
 """Turn text typed by people into values. Bad input gives null and never fails a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
@@ -24,15 +26,15 @@ def is_day_first(text: Column) -> Column:
     return text.rlike(r"^\d\d-\d\d-(?!0000)\d{4}\z")
 
 
-def parse_date(text: Column) -> Column:
-    """Read yyyy-MM-dd or dd-MM-yyyy. Other shapes and impossible days give null.
+def parse_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """Read yyyy-MM-dd, dd-MM-yyyy or one of the other formats. Anything else gives null.
 
-    Checking the shape and casting is about three times faster than trying one format after
-    the other, where every miss throws an exception inside the JVM.
+    The two usual formats are told by their shape and cast. That is about three times faster than
+    trying one format after the other, where every miss throws an exception inside the JVM.
     """
     year_moved_to_front = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2))
     iso_text = F.when(is_year_first(text), text).when(is_day_first(text), year_moved_to_front)
-    return iso_text.try_cast("date")
+    return F.coalesce(iso_text.try_cast("date"), *[F.try_to_date(text, other) for other in other_formats])
 
 
 def has_stray_characters(text: Column) -> Column:

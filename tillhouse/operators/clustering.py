@@ -1,4 +1,8 @@
-"""K-means with a result that depends only on the rows, not on a seed or on their partitioning."""
+"""K-means with a result that depends only on the rows, not on a seed or on their partitioning.
+
+MLlib's KMeans draws its first centres partition by partition, so even with a fixed seed the same rows
+can give other clusters after the number of files or executors has changed.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,12 +1,15 @@
 """Check and enforce foreign keys. A key with a null in it never has a parent."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import sum_or_zero
 from tillhouse.functions.names import quoted
+from tillhouse.operators.frames import LazyTables, Tables
 from tillhouse.operators.joins import lookup_join
 
 
@@ -27,6 +30,7 @@ class ForeignKey:
 
     @property
     def label(self) -> str:
+        """The key's name in reports and messages."""
         return ",".join(self.columns)
 
 
@@ -64,6 +68,23 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: ForeignKey) -> DataFr
     return _join_parent(child, parent, key, "left_semi")
 
 
+def cascade(tables: Tables, foreign_keys: Mapping[str, Sequence[ForeignKey]]) -> Tables:
+    """The tables without orphans, where a dropped row takes its own children with it.
+
+    Raises `graphlib.CycleError` if tables refer to each other in a circle.
+    """
+    TopologicalSorter({name: [key.parent for key in keys] for name, keys in foreign_keys.items()}).prepare()
+
+    def without_orphans(name: str) -> DataFrame:
+        rows = tables[name]
+        for key in foreign_keys.get(name, ()):
+            rows = drop_orphans(rows, intact[key.parent], key)
+        return rows
+
+    intact = LazyTables(tables, without_orphans)
+    return intact
+
+
 def orphans(child: DataFrame, parent: DataFrame, key: ForeignKey) -> DataFrame:
     """The child rows that `drop_orphans` leaves out."""
     return _join_parent(child, parent, key, "left_anti")

@@ -1,7 +1,9 @@
 """Find sets of items that many baskets share, by pattern growth on DataFrames.
 
 Each frequent set keeps, per basket that contains it, only the items that can still extend it.
-Items, baskets and candidate sets all stay in distributed tables.
+Items, baskets and candidate sets all stay in distributed tables. MLlib's FPGrowth isn't used because
+it collects the frequent items, which here are most of the catalogue, and recurses once per item of
+the longest basket.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -1,7 +1,7 @@
 """Give a table's columns their standard names and types."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -22,33 +22,42 @@ def lower_column_names(rows: DataFrame) -> DataFrame:
 
 
 @cache
-def _conversion(name: str, source: DataType, target: DataType, repair_numbers: bool) -> Column:
+def _conversion(
+    name: str, source: DataType, target: DataType | str, repair_numbers: bool, date_formats: tuple[str, ...]
+) -> Column:
     """The expression is the same for every table and slow to assemble, so it is built once."""
     value = F.col(quoted(name))
+    target = DataType.fromDDL(target) if isinstance(target, str) else target
     if isinstance(target, StringType):
         return clean_text(value if source == target else value.cast(target))
     if not isinstance(source, StringType):
         return value.try_cast(target)
     if isinstance(target, DateType):
-        return parse_date(value)
+        return parse_date(value, date_formats)
     if isinstance(target, NumericType) and repair_numbers:
         return extract_number(value, target)
     return safe_cast(value, target)
 
 
 def standardize(
-    rows: DataFrame, types: Mapping[str, DataType], repair_numbers: bool = True
+    rows: DataFrame,
+    types: Mapping[str, DataType | str],
+    repair_numbers: bool = True,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Lower-case the column names and convert the listed columns, keeping every row.
 
-    Text is trimmed and lower-cased, dates are read in either accepted format, and what can't be
-    converted becomes null. With `repair_numbers`, units and currency signs around a number are
-    ignored; without, they make it null.
+    Text is trimmed and lower-cased, and what can't be converted becomes null.
+
+    Args:
+        types: The type of each column, as a `DataType` or by its name, such as 'date'.
+        repair_numbers: Ignore units and currency signs around a number. Otherwise they make it null.
+        date_formats: Spark date patterns to accept besides yyyy-MM-dd and dd-MM-yyyy.
     """
     rows = lower_column_names(rows)
     return rows.withColumns(
         {
-            name: _conversion(name, rows.schema[name].dataType, target, repair_numbers)
+            name: _conversion(name, rows.schema[name].dataType, target, repair_numbers, tuple(date_formats))
             for name, target in types.items()
         }
     )

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import expand_copies, keep_smallest
 from tillhouse.operators.frames import LazyTables, Tables, union_all
-from tillhouse.operators.integrity import drop_orphans, flag_parent
+from tillhouse.operators.integrity import cascade, drop_orphans, flag_parent
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.medians import exact_median
 from tillhouse.operators.missing import any_missing, fill_missing, flag_missing, require_values
 from tillhouse.operators.standardize import standardize
-from tillhouse.schema import SALES, STAR, Table
+from tillhouse.schema import FOREIGN_KEYS, SALES, STAR, Table
 
 Median = Callable[[DataFrame, str], Column]
 
@@ -63,7 +63,7 @@ class Cleaning:
         self.standardized = _step(self._standardize, bronze)
         self.deduplicated = _step(deduplicate, self.standardized)
         self.filled = _step(fill_gaps, self.deduplicated)
-        self.silver = _step(self._drop_orphans, self.filled)
+        self.silver = cascade(self.filled, FOREIGN_KEYS)
 
     def _standardize(self, table: Table, raw: DataFrame) -> DataFrame:
         rows = standardize(raw, table.columns).select(*table.columns)
@@ -72,9 +72,6 @@ class Cleaning:
             return lookup_join(rows, claimed, "sale_id", "left_semi")
         return rows
 
-    def _drop_orphans(self, table: Table, rows: DataFrame) -> DataFrame:
-        return enforce_foreign_keys(table, rows, self.silver)
-
 
 def judge_keys(table: Table, standardized: DataFrame, parents: Tables) -> DataFrame:
     """The row chosen for each key, with the key's number of `copies` and a `reason` to reject it.

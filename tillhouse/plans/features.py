@@ -1,6 +1,6 @@
 """The rules that turn Silver rows into Gold rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,9 +46,9 @@ def product_features(
     )
 
 
-def with_region(stores: DataFrame) -> DataFrame:
+def with_region(stores: DataFrame, regions: Mapping[str, Sequence[str]] = REGIONS) -> DataFrame:
     """Add each store's sales region, null for a country that belongs to none."""
-    return stores.withColumn("store_region", label_by_membership(F.col("country"), REGIONS))
+    return stores.withColumn("store_region", label_by_membership(F.col("country"), regions))
 
 
 def with_revenue(sales: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:

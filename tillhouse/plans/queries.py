@@ -1,8 +1,8 @@
 """Entry points for the layer tables and the jobs that store them.
 
-Each takes a session and a folder of raw Parquet exports. A job that writes does so under `target`,
-or without one in scratch space, and returns a result measured on what it wrote. Amounts come out
-as doubles.
+Each takes a session and a folder of raw Parquet exports; a lake will do where only the five tables
+are needed. A job that writes does so under `target`, or without one in scratch space, and returns a
+result measured on what it wrote. Amounts come out as doubles.
 """
 
 import uuid
@@ -20,13 +20,13 @@ from tillhouse.plans.history import SalesHistory
 from tillhouse.plans.warehouse import DEFAULT_AS_OF, DerivedWarehouse, open_warehouse
 from tillhouse.quality import reconciliation
 from tillhouse.schema import PRODUCTS, SALES, Table
-from tillhouse.sources.lake import BRONZE, GOLD, QUARANTINE, SILVER, Lake
-from tillhouse.sources.parquet import read_landed_lines, read_raw_star, read_sales_updates, write_table
+from tillhouse.sources.lake import BRONZE, GOLD, QUARANTINE, SILVER, Lake, open_bronze
+from tillhouse.sources.parquet import read_landed_lines, read_sales_updates, write_table
 from tillhouse.sources.scratch import scratch_folder
 
 
 def _clean(spark: SparkSession, folder: str) -> Cleaning:
-    return Cleaning(read_raw_star(spark, folder))
+    return Cleaning(open_bronze(spark, folder))
 
 
 def _output(spark: SparkSession, target: str | None) -> str:
@@ -85,7 +85,7 @@ def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_warranty(spark: SparkSession, folder: str) -> DataFrame:
     """One clean row per warranty claim whose sale is in Silver."""
-    return Cleaning(read_raw_star(spark, folder), claimed_sales_only=True).silver["warranty"]
+    return Cleaning(open_bronze(spark, folder), claimed_sales_only=True).silver["warranty"]
 
 
 def gold_products(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -110,7 +110,7 @@ def gold_warranty(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Profile, clean and store the Silver layer, and account for every input row."""
-    bronze, lake = read_raw_star(spark, folder), Lake(spark, _output(spark, target))
+    bronze, lake = open_bronze(spark, folder), Lake(spark, _output(spark, target))
     layers.build_silver(bronze, lake)
     return reconciliation.silver_accounting(Cleaning(bronze).standardized, lake.read(SILVER))
 

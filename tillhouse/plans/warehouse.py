@@ -11,8 +11,7 @@ from tillhouse.operators.joins import lookup_join
 from tillhouse.plans import features
 from tillhouse.plans.cleaning import Cleaning
 from tillhouse.schema import SALES, STORES
-from tillhouse.sources.lake import GOLD, Lake
-from tillhouse.sources.parquet import read_raw_star
+from tillhouse.sources.lake import GOLD, Lake, open_bronze
 
 # The reporting date that jobs use unless told otherwise. It is never taken from the clock.
 DEFAULT_AS_OF = date(2024, 12, 31)
@@ -145,11 +144,11 @@ class DerivedWarehouse(Warehouse):
 
 
 def open_warehouse(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> Warehouse:
-    """Open a lake with a finished Gold layer, or else a folder of raw Parquet exports.
+    """Open a lake's finished Gold layer, or else derive one from Bronze or from raw Parquet exports.
 
-    `as_of` dates the product ages derived from raw exports; a lake has them stored.
+    `as_of` dates the product ages that are derived; a stored layer keeps the date it was built with.
     """
     lake = Lake(spark, folder)
     if lake.is_finished(GOLD):
         return StoredWarehouse(lake)
-    return DerivedWarehouse(Cleaning(read_raw_star(spark, folder)), as_of)
+    return DerivedWarehouse(Cleaning(open_bronze(spark, folder)), as_of)

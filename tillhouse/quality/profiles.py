@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import Tables, union_all, union_labelled
 from tillhouse.operators.integrity import ForeignKey, orphan_keys
 from tillhouse.operators.profile import WHOLE_TABLE, estimate_columns, key_conflicts, profile_tables
-from tillhouse.schema import STAR, Table
+from tillhouse.schema import FOREIGN_KEYS, STAR, Table
 
 
 class ValidationFailed(ValueError):
@@ -24,7 +24,7 @@ def profile_star(tables: Tables) -> DataFrame:
     profile = profile_tables(
         {name: tables[name].select(*table.columns) for name, table in STAR.items()},
         {name: [table.id_column] for name, table in STAR.items()},
-        {name: table.foreign_keys for name, table in STAR.items()},
+        FOREIGN_KEYS,
     )
     return profile.where("check_name <> 'null_pks'")
 

@@ -1,4 +1,7 @@
-"""Entry points for the quality reports. Each takes a session and a folder of raw Parquet exports."""
+"""Entry points for the quality reports.
+
+Each takes a session and a folder, which is either a lake or a folder of raw Parquet exports.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +13,7 @@ from tillhouse.plans.cleaning import Cleaning
 from tillhouse.plans.layers import build_silver, read_profiles, read_quarantine
 from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.quality import plausibility, profiles, reconciliation, references, spellings
-from tillhouse.sources.lake import SILVER, Lake
-from tillhouse.sources.parquet import read_raw_star
+from tillhouse.sources.lake import SILVER, Lake, open_bronze
 
 # A wholesale order book in the TPC-H layout, whose lines have a two-column key.
 ORDER_BOOK_PRIMARY_KEYS = {
@@ -30,12 +32,12 @@ ORDER_BOOK_FOREIGN_KEYS = {
 
 
 def _standardized(spark: SparkSession, folder: str) -> Tables:
-    return Cleaning(read_raw_star(spark, folder)).standardized
+    return Cleaning(open_bronze(spark, folder)).standardized
 
 
 def _profiles_of_a_build(spark: SparkSession, folder: str) -> Tables:
     lake = Lake.temporary(spark)
-    build_silver(read_raw_star(spark, folder), lake)
+    build_silver(open_bronze(spark, folder), lake)
     return read_profiles(lake)
 
 
@@ -59,7 +61,7 @@ def quality_status(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the rejected rows of all five tables, and count them by reason."""
     lake = Lake.temporary(spark)
-    build_silver(read_raw_star(spark, folder), lake, profile=False, quarantine=True)
+    build_silver(open_bronze(spark, folder), lake, profile=False, quarantine=True)
     return reconciliation.rejection_reasons(lake.read(SILVER), read_quarantine(lake))
 
 
@@ -86,7 +88,7 @@ def duplicate_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Which foreign keys would stop a strict load, before and after cleaning."""
-    bronze, lake = read_raw_star(spark, folder), Lake.temporary(spark)
+    bronze, lake = open_bronze(spark, folder), Lake.temporary(spark)
     build_silver(bronze, lake, profile=False)
     stages = {"standardized": Cleaning(bronze).standardized, "silver": lake.read(SILVER)}
     return references.gate_outcomes(spark, stages)
@@ -94,13 +96,13 @@ def foreign_key_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw claim, marked with whether its sale is valid, dropped, unknown or missing."""
-    cleaning = Cleaning(read_raw_star(spark, folder), claimed_sales_only=True)
+    cleaning = Cleaning(open_bronze(spark, folder), claimed_sales_only=True)
     return references.claims_with_sale_status(cleaning)
 
 
 def cascade_loss(spark: SparkSession, folder: str) -> DataFrame:
     """What each missing category costs: its products, their sales and those sales' claims."""
-    cleaning = Cleaning(read_raw_star(spark, folder))
+    cleaning = Cleaning(open_bronze(spark, folder))
     return decimals_as_doubles(references.missing_category_losses(cleaning))
 
 
@@ -116,7 +118,7 @@ def inconsistent_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def imputation_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each category's revenue rests on filled prices, or lacks a quantity or a date."""
-    return decimals_as_doubles(plausibility.imputation_impact(Cleaning(read_raw_star(spark, folder))))
+    return decimals_as_doubles(plausibility.imputation_impact(Cleaning(open_bronze(spark, folder))))
 
 
 def store_reporting_gaps(
@@ -128,9 +130,9 @@ def store_reporting_gaps(
 
 def parse_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """How raw dates and numbers are written, and how many of them typing turns into nulls."""
-    return spellings.parse_outcomes(read_raw_star(spark, folder))
+    return spellings.parse_outcomes(open_bronze(spark, folder))
 
 
 def safe_cast_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """What a cast without repair makes of every raw price and quantity."""
-    return spellings.unrepaired_numbers(read_raw_star(spark, folder))
+    return spellings.unrepaired_numbers(open_bronze(spark, folder))

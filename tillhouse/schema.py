@@ -69,18 +69,22 @@ class Table:
 
     @property
     def id_column(self) -> str:
+        """The table's own id."""
         return self.key[0]
 
     @property
     def bronze_schema(self) -> StructType:
+        """The source columns, all as text."""
         return _struct(dict.fromkeys(self.columns, TEXT))
 
     @property
     def silver_schema(self) -> StructType:
+        """The typed source columns and the flags."""
         return _struct({**self.columns, **dict.fromkeys(self.flags.values(), INTEGER)})
 
     @property
     def gold_schema(self) -> StructType:
+        """The Silver columns and the features."""
         return StructType(self.silver_schema.fields + _struct(self.features).fields)
 
 
@@ -165,6 +169,7 @@ WARRANTY = Table(
 
 # Parents come before their children.
 STAR = {table.name: table for table in (CATEGORY, PRODUCTS, STORES, SALES, WARRANTY)}
+FOREIGN_KEYS = {name: table.foreign_keys for name, table in STAR.items()}
 
 # Late and corrected sale lines, each with the number of the delivery that brought it.
 SALES_UPDATES_SCHEMA = SALES.bronze_schema.add("batch_no", LongType())

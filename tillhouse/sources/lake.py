@@ -11,7 +11,7 @@ from tillhouse.operators.frames import LazyTables, Tables
 from tillhouse.operators.standardize import require_schema
 from tillhouse.schema import CORRUPT_RECORD, STAR, TEXT
 from tillhouse.sources import files
-from tillhouse.sources.parquet import read_table, write_table
+from tillhouse.sources.parquet import read_raw_star, read_table, write_table
 from tillhouse.sources.scratch import scratch_folder
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
@@ -80,3 +80,9 @@ class Lake:
                 files.write_text(self.spark, self.path(outdated, "_STATE"), "unfinished\n")
         yield
         files.write_text(self.spark, self.path(layer, "_STATE"), f"finished\n{settings}")
+
+
+def open_bronze(spark: SparkSession, folder: str) -> Tables:
+    """The five uncleaned tables: a lake's finished Bronze layer, or else raw Parquet exports."""
+    lake = Lake(spark, folder)
+    return lake.read(BRONZE) if lake.is_finished(BRONZE) else read_raw_star(spark, folder)
