@@ -120,6 +120,28 @@ def test_claim_forecast_foresees_a_large_cohort_and_never_sees_held_out_claims(s
         assert forecast == list(zip(actual, [10, 10, 10], [10, 50, 10], strict=True))
 
 
+def test_one_sale_that_is_claimed_over_and_over_does_not_inflate_the_forecast(spark, tmp_path):
+    sales = trade("2020-01-01", 1700, lambda date: 10 * (date.day == 15))
+    claims = [
+        (claim_id, date, sales[0][0], None)
+        for claim_id, date, *_ in trade("2023-07-01", 550, lambda date: 100 * (date.day == 20))
+    ]
+    folder = small_star.write_exports(tmp_path, sales=sales, warranty=claims)
+    forecasts = rows_of(queries.claim_volume_forecast(spark, folder), "actual_claims", "forecast_claims")
+    assert forecasts == [(100, pytest.approx(100, rel=0.05))] * 3
+
+
+def test_a_model_that_failed_its_rehearsals_gives_way_to_the_baseline(spark, tmp_path):
+    def booming(date) -> int:
+        return (date.day == 15) * 100 * (date.month**2 if date.year == 2024 else 1)
+
+    steady = trade("2022-01-01", 1070, lambda date: 100 * (date.day == 15))
+    claims = [(sale_id, str(day(date) + timedelta(30)), sale_id, None) for sale_id, date, *_ in steady]
+    folder = small_star.write_exports(tmp_path, sales=trade("2022-01-01", 1070, booming), warranty=claims)
+    forecasts = rows_of(queries.claim_volume_forecast(spark, folder), "actual_claims", "forecast_claims")
+    assert forecasts == [(100, pytest.approx(100, rel=0.05))] * 3
+
+
 @pytest.mark.parametrize(
     ("query", "measure"), [(queries.demand_forecast, "revenue"), (queries.claim_volume_forecast, "claims")]
 )
@@ -165,12 +187,22 @@ def test_promotion_uplift_is_net_of_purchases_brought_forward(spark, frame, tmp_
     warehouse = open_warehouse(spark, small_star.write_exports(tmp_path, sales=sales))
     (found,) = rows_of(promotion_impact(warehouse))
     assert found[:3] == (day("2024-03-08"), day("2024-03-09"), "cat-1")
-    assert found[3:] == pytest.approx((210_000, 60_000, 150_000, 15_000, 135_000))
+    assert found[3:] == pytest.approx((210_000, 60_000, 150_000, 15_000, 135_000, 0), abs=0.01)
 
     (flop,) = promotion_impact(warehouse, frame("sale_date date", [(day("2024-01-20"),)])).collect()
     assert (flop.promotion_revenue, flop.net_uplift) == pytest.approx((40_000, 0), abs=0.01)
 
 
+def test_promotions_without_any_effect_stay_within_their_error_bars(spark, frame, tmp_path):
+    chance = random.Random(4)
+    sales = trade("2020-01-01", 1800, lambda date: chance.randint(1, 9))
+    warehouse = open_warehouse(spark, small_star.write_exports(tmp_path, sales=sales))
+    placebos = frame("sale_date date", [(day("2020-02-01") + timedelta(30 * n),) for n in range(58)])
+    scores = [row.net_uplift / row.standard_error for row in promotion_impact(warehouse, placebos).collect()]
+    assert len(scores) == 58
+    assert abs(np.mean(scores)) < 0.4 and 0.7 < np.std(scores) < 1.3
+
+
 def test_each_lever_finds_the_store_that_needs_it(spark, tmp_path):
     products = [
         ("dear", "", "cat-1", None, "1000"),

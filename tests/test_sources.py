@@ -12,7 +12,7 @@ from tillhouse.concurrency import run_together
 from tillhouse.plans import landing
 from tillhouse.schema import CATEGORY, LANDED_LINES_SCHEMA, PRODUCTS, SALES
 from tillhouse.sources import files
-from tillhouse.sources.csv_exports import read_csv, write_csv
+from tillhouse.sources.csv_exports import read_csv, read_export, write_csv
 from tillhouse.sources.landing_folder import read_landing_folder
 from tillhouse.sources.scratch import scratch_folder
 
@@ -34,6 +34,18 @@ def test_an_export_with_other_columns_is_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path / "category.csv"), CATEGORY.bronze_schema).collect()
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_export_columns_are_found_by_name(spark, tmp_path, multiline):
+    export = tmp_path / "category.csv"
+    export.write_text("Category_Name,note,CATEGORY_ID\nPhone,new,cat-1\nTV,,cat-2,?\n", encoding="utf-8-sig")
+    assert rows_of(read_export(spark, str(export), CATEGORY, multiline)) == [
+        ("cat-1", "Phone", None),
+        ("cat-2", "TV", "TV,,cat-2,?"),
+    ]
+    with pytest.raises(ValueError, match="lacks the columns product_id, product_name, launch_date, price"):
+        read_export(spark, str(export), PRODUCTS, multiline)
+
+
 def test_lines_are_numbered_across_the_tasks_that_share_a_file(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 2000)
     contents = {"big file+1%.csv": [f"line {n}" * (n % 3) for n in range(3000)], "small.csv": ["only"]}

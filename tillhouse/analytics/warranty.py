@@ -100,7 +100,7 @@ def repair_status_mix(warehouse: Warehouse) -> DataFrame:
     free text and can be as many as the claims, so a category's total is joined and not windowed.
     """
     per_status = (
-        claims_with_category(warehouse)
+        claims_with_category(warehouse.of_claimed_sales())
         .groupBy("category_id", "repair_status", "days_to_claim")
         .agg(F.count("*").alias("claims"), F.sum("is_early_failure").alias("early"))
         .groupBy("category_id", "repair_status")
@@ -135,7 +135,7 @@ def repeat_claims(warehouse: Warehouse, within_days: int = REPEAT_DAYS) -> DataF
         .withColumn("days_to_next", F.datediff(next_claim, "claim_date"))
         .where(F.col("days_to_next") <= within_days)
     )
-    dated = claims_with_category(warehouse).where("claim_date IS NOT NULL")
+    dated = claims_with_category(warehouse.of_claimed_sales()).where("claim_date IS NOT NULL")
     return (
         lookup_join(dated, followed, ["sale_id", "claim_date"], "left")
         .groupBy("category_id", "repair_status")

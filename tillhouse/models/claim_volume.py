@@ -17,88 +17,147 @@ from tillhouse.operators.frames import union_all
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.scratch import materialize
 
+# The model is run per category, from the real cut-off and from ones that lie some months back.
+_RUN = ["category_id", "months_back"]
 
-def _monthly_counts(warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """Purchases per category and month, and claims per category, month and `age` of their sale."""
-
-    def month(day: Column | str) -> Column:
-        return month_number(day) - month_number(F.lit(cutoff))
-
-    purchases = warehouse.product_totals(
-        month("sale_date").alias("month"), purchases=F.count_if(F.col("quantity") > 0)
-    ).select("category_id", "month", "purchases")
-    claims = claims_with_category(warehouse).select(
-        "category_id",
-        month("claim_date").alias("month"),
-        (month("claim_date") - month(F.date_sub("claim_date", "days_to_claim"))).alias("age"),
-        F.lit(1).alias("claims"),
+# One date counts for at most this many usual days. More points to sales that were given a wrong date.
+_MOST_CREDIBLE_DAYS = 10
+
+
+def _month(day: Column | str, cutoff: date) -> Column:
+    return month_number(day) - month_number(F.lit(cutoff))
+
+
+def _purchases(warehouse: Warehouse, cutoff: date) -> DataFrame:
+    """The credible number of purchases per category and day before the cut-off, with its month."""
+    bought = F.count_if(F.col("quantity") > 0)
+    usual_day = F.percentile(F.nullifzero(bought), 0.5).over(Window.partitionBy("category_id"))
+    return (
+        warehouse.lines("category_id")
+        .where(F.col("sale_date") < cutoff)
+        .groupBy("category_id", "sale_date")
+        .agg(F.least(bought, usual_day * _MOST_CREDIBLE_DAYS).alias("purchases"))
+        .withColumn("month", _month("sale_date", cutoff))
+    )
+
+
+def _claims(warehouse: Warehouse, cutoff: date) -> DataFrame:
+    """Per sale and month: its claims, whether its first is among them, and the sale's `age` by then."""
+    claim_month = _month("claim_date", cutoff)
+    age = claim_month - _month(F.date_sub("claim_date", "days_to_claim"), cutoff)
+    is_first = F.col("month") == F.min("month").over(Window.partitionBy("sale_id"))
+    return (
+        claims_with_category(warehouse)
+        .groupBy("category_id", "sale_id", claim_month.alias("month"), age.alias("age"))
+        .agg(F.count("*").alias("claims"))
+        .withColumn("first_claims", is_first.cast("int"))
     )
+
+
+def _monthly_counts(warehouse: Warehouse, cutoff: date) -> DataFrame:
+    """Purchases per category and month, and claims per category, month and age."""
     return (
-        union_all([purchases, claims])
+        union_all([_purchases(warehouse, cutoff), _claims(warehouse, cutoff)])
         .groupBy("category_id", "month", "age")
-        .agg(F.sum("purchases").alias("purchases"), F.sum("claims").alias("claims"))
+        .agg(*[F.sum(name).alias(name) for name in ("purchases", "claims", "first_claims")])
     )
 
 
 def _claim_rates(known: DataFrame) -> DataFrame:
-    """Claims per purchase at each age, among the purchases old enough to have reached it."""
-    oldest_first = Window.partitionBy("category_id").orderBy(F.desc("age"))
+    """First claims per purchase at each age, among the purchases old enough to have reached it."""
+    oldest_first = Window.partitionBy(*_RUN).orderBy(F.desc("age"))
     return (
         known.withColumn("age", F.expr("IF(purchases IS NULL, age, -1 - month)"))
         .where("age >= 0")
-        .groupBy("category_id", "age")
-        .agg(ratio(F.sum("claims"), F.sum(F.sum("purchases")).over(oldest_first)).alias("rate"))
+        .groupBy(*_RUN, "age")
+        .agg(ratio(F.sum("first_claims"), F.sum(F.sum("purchases")).over(oldest_first)).alias("rate"))
     )
 
 
+def _for_each_month(rows: DataFrame, horizon_months: int) -> DataFrame:
+    """Repeat every row for the last known year and the horizon."""
+    return rows.selectExpr("*", f"explode(sequence({-YEAR_MONTHS}, {horizon_months - 1})) AS month")
+
+
 def _expected_claims(known: DataFrame, horizon_months: int) -> DataFrame:
     """What the rates give for the last year and the horizon. Future sales repeat last year's."""
-    purchases = known.where("purchases IS NOT NULL").select("category_id", "month", "purchases")
+    purchases = known.where("purchases IS NOT NULL").select(*_RUN, "month", "purchases")
     repeated = purchases.withColumn("month", F.col("month") + YEAR_MONTHS).where("month >= 0")
     cohorts = purchases.unionByName(repeated).withColumnRenamed("month", "cohort")
     return (
-        _claim_rates(known)
-        .selectExpr("*", f"explode(sequence({-YEAR_MONTHS}, {horizon_months - 1})) AS month")
+        _for_each_month(_claim_rates(known), horizon_months)
         .withColumn("cohort", F.expr("month - age"))
-        .join(cohorts, ["category_id", "cohort"])
-        .selectExpr("category_id", "month", "rate * purchases AS expected")
+        .join(cohorts, [*_RUN, "cohort"])
+        .selectExpr(*_RUN, "month", "rate * purchases AS expected")
+    )
+
+
+def _predict(counts: DataFrame, horizon_months: int) -> DataFrame:
+    """Per run and month of the horizon: the real `claims`, the `baseline` and the `model`.
+
+    First claims are scaled by how the last twelve months typically compared with the rates, which
+    also covers those whose age isn't known. Further claims on a sale go on at their recent mean.
+    """
+    month, run = F.col("month"), Window.partitionBy(*_RUN)
+
+    def recent_mean(value: str) -> Column:
+        return F.avg(F.when(month < 0, F.expr(value))).over(run)
+
+    known = counts.where(month < 0)
+    runs = known.where("purchases IS NOT NULL").select(*_RUN).distinct()
+    figures = union_all([counts.drop("age", "purchases"), _expected_claims(known, horizon_months)])
+    typical_miss = F.percentile(F.when(month < 0, ratio("first_claims", "expected")), 0.5).over(run)
+    model = F.col("expected") * typical_miss + recent_mean("claims - first_claims")
+    return (
+        _for_each_month(runs, horizon_months)
+        .join(figures, [*_RUN, "month"], "left")
+        .groupBy(*_RUN, "month")
+        .agg(*[sum_or_zero(name).alias(name) for name in ("claims", "first_claims", "expected")])
+        .withColumn("baseline", recent_mean("claims"))
+        .withColumn("model", F.coalesce(model, "baseline"))
+        .where(month >= 0)
     )
 
 
+def _trust() -> Column:
+    """How much of the model's departure from the baseline came true in the category's rehearsals.
+
+    This is a least-squares weight from 0 to 1. It stays near 1 unless the model was wrong by more
+    than counting noise, whose variance is about the count itself.
+    """
+
+    def rehearsed(value: Column) -> Column:
+        return F.sum(F.when(F.col("months_back") > 0, value)).over(Window.partitionBy("category_id"))
+
+    baseline = F.col("baseline")
+    foreseen, happened = F.col("model") - baseline, F.col("claims") - baseline
+    weight = ratio(rehearsed(foreseen * happened + baseline), rehearsed(foreseen * foreseen + baseline))
+    return F.greatest(F.least(weight, F.lit(1.0)), F.lit(0.0))
+
+
 def forecast_claims(warehouse: Warehouse, cutoff: date, horizon_months: int = 3) -> DataFrame:
     """Per category and month from `cutoff` on: the forecast, a naive baseline and the real count.
 
-    Only sales and claims dated before the cut-off are learned from. The forecast is scaled by how
-    the last twelve months typically compared with the model, which also covers claims whose age
-    isn't known. The baseline is the mean of those months.
+    Only sales and claims dated before the cut-off are learned from. The baseline is the mean of the
+    last twelve months. The model is also rehearsed from two earlier cut-offs, and where it did badly
+    the forecast moves toward the baseline.
     """
     if cutoff.day != 1 or not 1 <= horizon_months <= YEAR_MONTHS:
         raise ValueError("forecasts start on the first of a month and reach up to a year ahead")
-    counts = materialize(_monthly_counts(warehouse, cutoff), "claim-counts")
-    month = F.col("month")
-    known = counts.where(month < 0)
-    months = (
-        known.where("purchases IS NOT NULL")
-        .select("category_id")
-        .distinct()
-        .selectExpr("*", f"explode(sequence({-YEAR_MONTHS}, {horizon_months - 1})) AS month")
+    counts = (
+        materialize(_monthly_counts(warehouse, cutoff), "claim-counts")
+        .withColumn("months_back", F.explode(F.lit([0, horizon_months, 2 * horizon_months])))
+        .withColumn("month", F.expr("month + months_back"))
     )
-    figures = union_all([counts.drop("age", "purchases"), _expected_claims(known, horizon_months)])
-
-    category = Window.partitionBy("category_id")
-    typical_miss = F.percentile(F.when(month < 0, ratio("claims", "expected")), 0.5).over(category)
-    baseline = F.avg(F.when(month < 0, F.col("claims"))).over(category)
     return (
-        months.join(figures, ["category_id", "month"], "left")
-        .groupBy("category_id", "month")
-        .agg(sum_or_zero("claims").alias("claims"), sum_or_zero("expected").alias("expected"))
-        .withColumns({"baseline_claims": baseline, "correction": typical_miss})
-        .where(month >= 0)
+        _predict(counts, horizon_months)
+        .withColumn("trust", _trust())
+        .where("months_back = 0")
         .select(
             "category_id",
-            F.add_months(F.lit(cutoff), month).alias("month_start"),
+            F.add_months(F.lit(cutoff), "month").alias("month_start"),
             F.col("claims").alias("actual_claims"),
-            "baseline_claims",
-            F.expr("round(coalesce(expected * correction, baseline_claims), 3) AS forecast_claims"),
+            F.col("baseline").alias("baseline_claims"),
+            F.expr("round(baseline + trust * (model - baseline), 3) AS forecast_claims"),
         )
     )

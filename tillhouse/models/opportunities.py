@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import category_cooccurrence
-from tillhouse.functions.arithmetic import as_double, ratio
+from tillhouse.functions.arithmetic import as_double, pooled_stddev, ratio
 from tillhouse.models.trading_days import ORDINARY_UNITS
 from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.joins import lookup_join
@@ -39,15 +39,27 @@ def _purchases(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _rate_stores(purchases: DataFrame) -> DataFrame:
+def _category_totals(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy("store_id", *_PEERS).agg(
+        F.count("*").alias("lines"),
+        F.sum("units").alias("units"),
+        F.expr("sum(units * price) AS revenue"),
+        F.avg("price").alias("price"),
+        F.var_pop("price").alias("price_variance"),
+        F.min("sale_date").alias("first_day"),
+        F.max("sale_date").alias("last_day"),
+    )
+
+
+def _rate_stores(categories: DataFrame) -> DataFrame:
     """A store is weak if it earns less per day of its trading life than the region's median store."""
     region = Window.partitionBy("store_region")
-    days_open = F.datediff(F.max("sale_date"), F.min("sale_date")) + 1
+    days_open = F.datediff(F.max("last_day"), F.min("first_day")) + 1
     return (
-        purchases.groupBy("store_region", "store_id")
+        categories.groupBy("store_region", "store_id")
         .agg(
-            F.count("*").alias("store_lines"),
-            F.round(ratio(F.expr("sum(units * price)"), days_open), 2).alias("per_day"),
+            F.sum("lines").alias("store_lines"),
+            F.round(ratio(F.sum("revenue"), days_open), 2).alias("per_day"),
         )
         .withColumn("weak", F.col("per_day") < F.percentile("per_day", 0.5).over(region))
     )
@@ -105,26 +117,25 @@ def _range_gaps(purchases: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def _peer_categories(purchases: DataFrame) -> DataFrame:
+def _peer_categories(categories: DataFrame) -> DataFrame:
+    lines, price = F.col("lines"), F.col("price")
     return (
-        purchases.where("NOT weak")
+        categories.where("NOT weak")
         .groupBy(*_PEERS)
         .agg(
-            F.avg("price").alias("peer_price"),
-            F.stddev_pop("price").alias("price_spread"),
-            F.expr("avg(units * price) AS line_revenue"),
+            ratio(F.sum(lines * price), F.sum(lines)).alias("peer_price"),
+            pooled_stddev(lines, price, F.col("price_variance")).alias("price_spread"),
+            ratio(F.sum("revenue"), F.sum(lines)).alias("line_revenue"),
         )
     )
 
 
-def _price_gaps(purchases: DataFrame) -> DataFrame:
+def _price_gaps(categories: DataFrame) -> DataFrame:
     """Categories in which a weak store sells clearly cheaper products than its peers."""
     gap = F.expr("peer_price - price")
     return (
-        purchases.where("weak")
-        .groupBy("store_id", *_PEERS)
-        .agg(F.count("*").alias("lines"), F.sum("units").alias("units"), F.avg("price").alias("price"))
-        .join(_peer_categories(purchases), _PEERS)
+        categories.where("weak")
+        .join(_peer_categories(categories), _PEERS)
         .where(gap * F.sqrt("lines") > F.col("price_spread") * MIN_DEVIATIONS)
         .select(
             _suggestion(
@@ -134,12 +145,11 @@ def _price_gaps(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _bundle_gaps(purchases: DataFrame) -> DataFrame:
+def _bundle_gaps(pairs: DataFrame, categories: DataFrame) -> DataFrame:
     """Categories that a weak store's baskets add to another clearly less often than its peers' do."""
     pair = ["category_id", "attached_category_id"]
-    pairs = category_cooccurrence(purchases, by=["store_region", "store_id", "weak"])
     own_baskets = F.max(F.expr("IF(category_id = attached_category_id, n_both, NULL)"))
-    attached_revenue = _peer_categories(purchases).selectExpr(
+    attached_revenue = _peer_categories(categories).selectExpr(
         "store_region", "category_id AS attached_category_id", "line_revenue"
     )
     peer_rates = (
@@ -180,12 +190,17 @@ def store_opportunities(warehouse: Warehouse, k: int = 3) -> DataFrame:
             Each product has one price everywhere, so the data can't show what repricing would do.
     """
     purchases = materialize(_purchases(warehouse), "purchases")
-    stores = materialize(_rate_stores(purchases), "rated-stores")
-    rated = lookup_join(purchases, stores.select("store_id", "weak"), "store_id")
+    categories = materialize(_category_totals(purchases), "store-categories")
+    pairs = materialize(category_cooccurrence(purchases, by=["store_region", "store_id"]), "store-pairs")
+    stores = materialize(_rate_stores(categories), "rated-stores")
+
+    def rated(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, stores.select("store_id", "weak"), "store_id")
+
     levers = {
-        "range": _range_gaps(rated, stores),
-        "bundle": _bundle_gaps(rated),
-        "price": _price_gaps(rated),
+        "range": _range_gaps(rated(purchases), stores),
+        "bundle": _bundle_gaps(rated(pairs), rated(categories)),
+        "price": _price_gaps(rated(categories)),
     }
     best_first = Window.partitionBy("store_id", "lever").orderBy(
         F.desc("estimated_gain"), "category_id", "subject"

@@ -48,6 +48,14 @@ def _in_role(role: str, value: str) -> Column:
     return sum_if(F.col("role") == role, value)
 
 
+def _standard_error() -> Column:
+    """The noise in a net uplift: that of the affected days, and that of the level they are held against."""
+    scatter = F.greatest(F.expr("control_squares - usual_revenue * control_revenue"), F.lit(0.0))
+    daily_variance = ratio(scatter, F.col("n_controls") - 1)
+    affected_days = F.expr("promotion_days + aftermath_days")
+    return F.sqrt(daily_variance * affected_days * (1 + ratio(affected_days, "control_days")))
+
+
 def promotion_impact(warehouse: Warehouse, promotion_days: DataFrame | None = None) -> DataFrame:
     """Per promotion and category: the uplift over ordinary days, less the dip that follows.
 
@@ -56,7 +64,8 @@ def promotion_impact(warehouse: Warehouse, promotion_days: DataFrame | None = No
     misses the ones that flopped and counts peaks with other causes, so read it as an upper bound.
 
     Expected revenue comes from the control days on both sides, which cancels trend and season, and
-    is scaled to the weekdays at hand. Bulk orders count only up to an ordinary size.
+    is scaled to the weekdays at hand. Bulk orders count only up to an ordinary size. A `net_uplift`
+    of less than twice its `standard_error` may well be chance.
     """
     daily = materialize(category_days(warehouse), "category-days")
     days = trading_days(daily)
@@ -68,14 +77,20 @@ def promotion_impact(warehouse: Warehouse, promotion_days: DataFrame | None = No
     roles = materialize(_assign_roles(days), "promotion-days")
 
     exposure = roles.groupBy(*_PROMOTION).agg(
-        *[_in_role(role, "weekday_factor").alias(f"{role}_days") for role in _ROLES]
+        *[_in_role(role, "weekday_factor").alias(f"{role}_days") for role in _ROLES],
+        F.count_if(F.col("role") == "control").alias("n_controls"),
     )
     return (
         roles.join(daily, "sale_date")
+        .withColumn("square", F.expr("pow(ordinary_revenue, 2) / weekday_factor"))
         .groupBy(*_PROMOTION, "category_id")
-        .agg(*[_in_role(role, "ordinary_revenue").alias(f"{role}_revenue") for role in _ROLES])
+        .agg(
+            *[_in_role(role, "ordinary_revenue").alias(f"{role}_revenue") for role in _ROLES],
+            _in_role("control", "square").alias("control_squares"),
+        )
         .join(exposure, _PROMOTION)
         .withColumn("usual_revenue", ratio("control_revenue", "control_days"))
+        .withColumn("standard_error", _standard_error())
         .selectExpr(
             *_PROMOTION,
             "category_id",
@@ -84,5 +99,6 @@ def promotion_impact(warehouse: Warehouse, promotion_days: DataFrame | None = No
             "promotion_revenue - expected_revenue AS gross_uplift",
             "usual_revenue * aftermath_days - aftermath_revenue AS brought_forward",
             "gross_uplift - brought_forward AS net_uplift",
+            "standard_error",
         )
     )

@@ -32,27 +32,23 @@ def _log_score(name: str, score: DataFrame) -> None:
     logger.info("%s: %s on %d held-out rows is %s, baseline %s", name, metric, n_rows, model, baseline)
 
 
+def _judged(forecast: DataFrame, measure: str) -> DataFrame:
+    """Store a forecast and log its error, unless nothing has happened yet in the time it covers."""
+    stored = materialize(forecast, "forecast")
+    actual, model, baseline = (f"{kind}_{measure}" for kind in ("actual", "forecast", "baseline"))
+    if not stored.where(stored[actual] != 0).isEmpty():
+        _log_score(f"forecast of {measure}", evaluation.absolute_errors(stored, actual, model, baseline))
+    return stored
+
+
 def demand_forecast(spark: SparkSession, folder: str, cutoff: date = date(2024, 12, 4)) -> DataFrame:
     """Each category's daily revenue for the four weeks from the cut-off, forecast and actual."""
-    forecast = materialize(demand.forecast_revenue(open_warehouse(spark, folder), cutoff), "forecast")
-    _log_score(
-        "demand forecast",
-        evaluation.absolute_errors(forecast, "actual_revenue", "forecast_revenue", "baseline_revenue"),
-    )
-    return forecast
+    return _judged(demand.forecast_revenue(open_warehouse(spark, folder), cutoff), "revenue")
 
 
-def claim_volume_forecast(
-    spark: SparkSession, folder: str, cutoff: date = date(2024, 10, 1)
-) -> DataFrame:
+def claim_volume_forecast(spark: SparkSession, folder: str, cutoff: date = date(2024, 10, 1)) -> DataFrame:
     """Each category's warranty claims for the three months from the cut-off, forecast and actual."""
-    warehouse = open_warehouse(spark, folder)
-    forecast = materialize(claim_volume.forecast_claims(warehouse, cutoff), "forecast")
-    _log_score(
-        "claim volume forecast",
-        evaluation.absolute_errors(forecast, "actual_claims", "forecast_claims", "baseline_claims"),
-    )
-    return forecast
+    return _judged(claim_volume.forecast_claims(open_warehouse(spark, folder), cutoff), "claims")
 
 
 def claim_risk_model(

@@ -52,25 +52,30 @@ class Cleaning:
         silver: Those whose parents are in Silver too.
     """
 
-    def __init__(self, bronze: Tables, claimed_sales_only: bool = False):
-        """Define the steps for the five Bronze tables.
-
-        Args:
-            claimed_sales_only: Leave out the sales that no claim names. The rules treat each sale
-                on its own, so a job about claims gets the same answer from a fraction of the rows.
-        """
-        self._claimed_sales_only = claimed_sales_only
+    def __init__(self, bronze: Tables, only_lines_of: DataFrame | None = None):
+        self._bronze = bronze
+        self._only_lines_of = only_lines_of
         self.standardized = _step(self._standardize, bronze)
         self.deduplicated = _step(deduplicate, self.standardized)
         self.filled = _step(fill_gaps, self.deduplicated)
         self.silver = cascade(self.filled, FOREIGN_KEYS)
 
+    def narrowed_to(self, ids: DataFrame) -> "Cleaning":
+        """The cleaning of only those sale rows whose sale_id, or product_id, is in a table of such ids.
+
+        Either is part of a line's key, so rows that compete stay together and give the same lines.
+        """
+        return Cleaning(self._bronze, only_lines_of=ids)
+
+    def of_claimed_sales(self) -> "Cleaning":
+        """The cleaning without the sales that no claim names. All claims come out the same."""
+        return self.narrowed_to(self.standardized["warranty"].select("sale_id").distinct())
+
     def _standardize(self, table: Table, raw: DataFrame) -> DataFrame:
-        rows = standardize(raw, table.columns).select(*table.columns)
-        if self._claimed_sales_only and table is SALES:
-            claimed = self.standardized["warranty"].select("sale_id").distinct()
-            return lookup_join(rows, claimed, "sale_id", "left_semi")
-        return rows
+        rows = standardize(raw, table.columns)
+        if table is SALES and self._only_lines_of is not None:
+            rows = lookup_join(rows, self._only_lines_of, self._only_lines_of.columns, "left_semi")
+        return rows.select(*table.columns)
 
 
 def judge_keys(table: Table, standardized: DataFrame, parents: Tables) -> DataFrame:

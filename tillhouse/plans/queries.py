@@ -85,7 +85,7 @@ def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_warranty(spark: SparkSession, folder: str) -> DataFrame:
     """One clean row per warranty claim whose sale is in Silver."""
-    return Cleaning(open_bronze(spark, folder), claimed_sales_only=True).silver["warranty"]
+    return _clean(spark, folder).of_claimed_sales().silver["warranty"]
 
 
 def gold_products(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -49,6 +49,10 @@ class Warehouse(ABC):
     def _lines_before_product_join(self) -> DataFrame:
         """The sale lines, possibly along with some that a join to `products` will drop."""
 
+    def of_claimed_sales(self) -> "Warehouse":
+        """A warehouse with the same `claims`, which may save work by leaving out unclaimed sales."""
+        return self
+
     def product_totals(self, *by: Column | str, **measures: Column) -> DataFrame:
         """Per product and grouping: n_lines, units, revenue, the measures and all product columns.
 
@@ -132,6 +136,9 @@ class DerivedWarehouse(Warehouse):
         of_product, of_store = _split_attributes(attributes)
         return features.with_revenue(self._in_known_stores(of_store), self.products, *of_product)
 
+    def of_claimed_sales(self) -> Warehouse:
+        return DerivedWarehouse(self._cleaning.of_claimed_sales(), self._as_of)
+
     def _lines_before_product_join(self) -> DataFrame:
         return self._in_known_stores([])
 

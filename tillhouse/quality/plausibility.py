@@ -10,8 +10,8 @@ from tillhouse.plans.cleaning import Cleaning
 from tillhouse.plans.warehouse import DerivedWarehouse, Warehouse
 from tillhouse.sources.scratch import materialize
 
-# A store that should have sent this many lines stays silent by chance about once in a thousand times.
-MIN_EXPECTED_LINES = 7.0
+# A store that should have made this many sales stays silent by chance about once in a thousand times.
+MIN_EXPECTED_SALES = 7.0
 
 
 def dates_out_of_order(warehouse: Warehouse) -> DataFrame:
@@ -70,26 +70,31 @@ def imputation_impact(cleaning: Cleaning) -> DataFrame:
     )
 
 
-def reporting_gaps(warehouse: Warehouse, min_expected_lines: float = MIN_EXPECTED_LINES) -> DataFrame:
-    """Runs of days on which a store sent no lines although it very probably traded.
+def reporting_gaps(warehouse: Warehouse, min_expected_sales: float = MIN_EXPECTED_SALES) -> DataFrame:
+    """Runs of days on which a store reported no sale although it very probably made some.
 
-    A store is expected to have its usual share of the lines that the whole chain had on those days,
-    so holidays and quiet seasons raise no alarm, and nor does a short silence of a small store.
-    Every window here holds at most one row per date.
+    A store is expected to have its usual share of the sales that the whole chain made on those days,
+    so holidays and quiet seasons raise no alarm, and nor does a short silence of a small store. Sales
+    are counted and not lines, which come in clumps. Every window here holds at most one row per date.
     """
-    dated = warehouse.lines().where("sale_date IS NOT NULL")
-    store_days = materialize(dated.groupBy("store_id", "sale_date").count(), "store-days")
+    sales_per_day = (
+        warehouse.lines()
+        .where("sale_date IS NOT NULL")
+        .groupBy("store_id", "sale_date")
+        .agg(F.count_distinct("sale_id").alias("n_sales"))
+    )
+    store_days = materialize(sales_per_day, "store-days")
     chain_days = (
         store_days.groupBy("sale_date")
-        .agg(F.sum("count").alias("chain_lines"))
-        .withColumn("chain_through", F.sum("chain_lines").over(Window.orderBy("sale_date")))
-        .selectExpr("sale_date", "chain_through - chain_lines AS chain_before", "chain_through")
+        .agg(F.sum("n_sales").alias("chain_sales"))
+        .withColumn("chain_through", F.sum("chain_sales").over(Window.orderBy("sale_date")))
+        .selectExpr("sale_date", "chain_through - chain_sales AS chain_before", "chain_through")
     )
 
     store = Window.partitionBy("store_id")
     by_date = store.orderBy("sale_date")
     chain_while_open = F.max("chain_through").over(store) - F.min("chain_before").over(store)
-    usual_share = ratio(F.sum("count").over(store), chain_while_open)
+    usual_share = ratio(F.sum("n_sales").over(store), chain_while_open)
     chain_in_gap = F.col("chain_before") - F.lag("chain_through").over(by_date)
     last_seen = F.lag("sale_date").over(by_date)
     return (
@@ -99,7 +104,7 @@ def reporting_gaps(warehouse: Warehouse, min_expected_lines: float = MIN_EXPECTE
             F.date_add(last_seen, 1).alias("gap_start"),
             F.date_sub("sale_date", 1).alias("gap_end"),
             (F.datediff("sale_date", last_seen) - 1).alias("n_days"),
-            (usual_share * chain_in_gap).alias("expected_lines"),
+            (usual_share * chain_in_gap).alias("expected_sales"),
         )
-        .where((F.col("n_days") > 0) & (F.col("expected_lines") >= min_expected_lines))
+        .where((F.col("n_days") > 0) & (F.col("expected_sales") >= min_expected_sales))
     )

@@ -1,6 +1,7 @@
 """Entry points for the quality reports.
 
-Each takes a session and a folder, which is either a lake or a folder of raw Parquet exports.
+Each takes a session and a folder, which is either a lake with all three layers or a folder of raw
+Parquet exports.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,8 @@ ORDER_BOOK_FOREIGN_KEYS = {
 }
 
 
-def _standardized(spark: SparkSession, folder: str) -> Tables:
-    return Cleaning(open_bronze(spark, folder)).standardized
+def _clean(spark: SparkSession, folder: str) -> Cleaning:
+    return Cleaning(open_bronze(spark, folder))
 
 
 def _profiles_of_a_build(spark: SparkSession, folder: str) -> Tables:
@@ -43,7 +44,7 @@ def _profiles_of_a_build(spark: SparkSession, folder: str) -> Tables:
 
 def quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, repeated rows, repeated ids and invalid foreign keys in the five exports."""
-    return profiles.profile_star(_standardized(spark, folder))
+    return profiles.profile_star(_clean(spark, folder).standardized)
 
 
 def quality_before_after(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +68,7 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A cheap profile of every column: exact null counts and estimated distinct counts."""
-    return profiles.estimate_star(_standardized(spark, folder))
+    return profiles.estimate_star(_clean(spark, folder).standardized)
 
 
 def composite_key_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,12 +79,12 @@ def composite_key_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """The foreign key values that have no parent, and how many rows each affects."""
-    return profiles.orphan_values(_standardized(spark, folder))
+    return profiles.orphan_values(_clean(spark, folder).standardized)
 
 
 def duplicate_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every repeated key, telling harmless copies from rows that disagree."""
-    return profiles.repeated_keys(_standardized(spark, folder))
+    return profiles.repeated_keys(_clean(spark, folder).standardized)
 
 
 def foreign_key_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,14 +97,12 @@ def foreign_key_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw claim, marked with whether its sale is valid, dropped, unknown or missing."""
-    cleaning = Cleaning(open_bronze(spark, folder), claimed_sales_only=True)
-    return references.claims_with_sale_status(cleaning)
+    return references.claims_with_sale_status(_clean(spark, folder))
 
 
 def cascade_loss(spark: SparkSession, folder: str) -> DataFrame:
     """What each missing category costs: its products, their sales and those sales' claims."""
-    cleaning = Cleaning(open_bronze(spark, folder))
-    return decimals_as_doubles(references.missing_category_losses(cleaning))
+    return decimals_as_doubles(references.missing_category_losses(_clean(spark, folder)))
 
 
 def date_order_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,14 +117,14 @@ def inconsistent_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def imputation_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each category's revenue rests on filled prices, or lacks a quantity or a date."""
-    return decimals_as_doubles(plausibility.imputation_impact(Cleaning(open_bronze(spark, folder))))
+    return decimals_as_doubles(plausibility.imputation_impact(_clean(spark, folder)))
 
 
 def store_reporting_gaps(
-    spark: SparkSession, folder: str, min_expected_lines: float = plausibility.MIN_EXPECTED_LINES
+    spark: SparkSession, folder: str, min_expected_sales: float = plausibility.MIN_EXPECTED_SALES
 ) -> DataFrame:
     """Periods in which a store was too silent to be chance, so its exports may be missing."""
-    return plausibility.reporting_gaps(open_warehouse(spark, folder), min_expected_lines)
+    return plausibility.reporting_gaps(open_warehouse(spark, folder), min_expected_sales)
 
 
 def parse_failure_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,11 +46,11 @@ def claims_with_sale_status(cleaning: Cleaning) -> DataFrame:
     The status is 'missing' without a sale id, 'valid' if the sale is in Silver, 'dropped' if
     cleaning removed all its lines, and 'unknown' if it was never exported.
     """
-    claims = cleaning.standardized["warranty"]
+    claims, claimed = cleaning.standardized["warranty"], cleaning.of_claimed_sales()
     sightings = union_all(
         [
-            cleaning.standardized["sales"].select("sale_id", F.lit(False).alias("in_silver")),
-            cleaning.silver["sales"].select("sale_id", F.lit(True).alias("in_silver")),
+            claimed.standardized["sales"].select("sale_id", F.lit(False).alias("in_silver")),
+            claimed.silver["sales"].select("sale_id", F.lit(True).alias("in_silver")),
         ]
     )
     sales = sightings.groupBy("sale_id").agg(F.bool_or("in_silver").alias("in_silver"))
@@ -65,36 +65,38 @@ def claims_with_sale_status(cleaning: Cleaning) -> DataFrame:
     )
 
 
+def _lines_of(cleaning: Cleaning, products: DataFrame) -> DataFrame:
+    """The lines that these products have in known stores, with the products' columns."""
+    known_stores = cleaning.silver["stores"].select("store_id")
+    lines = lookup_join(cleaning.filled["sales"], known_stores, "store_id")
+    return lookup_join(lines, products, "product_id")
+
+
+def _lost_claims(cleaning: Cleaning, products: DataFrame) -> DataFrame:
+    """The claims of every sale that has lost lines and no surviving one, once per category to blame."""
+    claims = cleaning.filled["warranty"].groupBy("sale_id").agg(F.count("*").alias("claims_lost"))
+    lines = _lines_of(cleaning.of_claimed_sales(), products)
+    surviving_sales = lines.where("survives").select("sale_id").distinct()
+    to_blame = lines.where("NOT survives").select("sale_id", "category_id").distinct()
+    return lookup_join(to_blame, claims.join(surviving_sales, "sale_id", "left_anti"), "sale_id")
+
+
 def missing_category_losses(cleaning: Cleaning) -> DataFrame:
     """Per missing category: the products, lines, revenue and claims that Silver loses through it.
 
-    Lines in unknown stores are left out, since they would be lost anyway. A claim is lost if its
-    sale has a lost line and no surviving one.
+    Lines in unknown stores are left out, since they would be lost anyway. Only the lines of lost
+    products and of claimed sales are cleaned for this.
     """
     (category_key,) = PRODUCTS.foreign_keys
     products = flag_parent(
         cleaning.filled["products"], cleaning.silver["category"], category_key, "survives"
     ).select("product_id", "category_id", "price", "survives")
-    known_stores = cleaning.silver["stores"].select("store_id")
-    lines = lookup_join(
-        lookup_join(cleaning.filled["sales"], known_stores, "store_id"), products, "product_id"
-    )
-
-    claims = cleaning.filled["warranty"].groupBy("sale_id").agg(F.count("*").alias("claims_lost"))
-    claimed = (
-        lookup_join(lines, claims, "sale_id")
-        .select("sale_id", "category_id", "survives", "claims_lost")
-        .distinct()
-    )
-    surviving_sales = claimed.where("survives").select("sale_id").distinct()
-    lost_claims = lookup_join(claimed.where("NOT survives"), surviving_sales, "sale_id", "left_anti")
-
+    lost_products = products.where("NOT survives")
+    lost_lines = _lines_of(cleaning.narrowed_to(lost_products.select("product_id")), lost_products)
     losses = [
-        products.where("NOT survives").selectExpr("category_id", "1 AS products_lost"),
-        lines.where("NOT survives").selectExpr(
-            "category_id", "1 AS lines_lost", "quantity * price AS revenue_lost"
-        ),
-        lost_claims.select("category_id", "claims_lost"),
+        lost_products.selectExpr("category_id", "1 AS products_lost"),
+        lost_lines.selectExpr("category_id", "1 AS lines_lost", "quantity * price AS revenue_lost"),
+        _lost_claims(cleaning, products).select("category_id", "claims_lost"),
     ]
     figures = ["products_lost", "lines_lost", "revenue_lost", "claims_lost"]
     return (

@@ -1,19 +1,22 @@
 WITH store_days AS (
-    SELECT store_id, sale_date, count(*) AS n FROM silver_sales WHERE sale_date IS NOT NULL GROUP BY ALL
+    SELECT store_id, sale_date, count(DISTINCT sale_id) AS n
+    FROM silver_sales
+    WHERE sale_date IS NOT NULL
+    GROUP BY ALL
 ),
 chain_days AS (
     SELECT sale_date, sum(n) AS n FROM store_days GROUP BY ALL
 ),
 lives AS (
-    SELECT store_id, sum(n) AS own_lines, min(sale_date) AS opened, max(sale_date) AS closed
+    SELECT store_id, sum(n) AS own_sales, min(sale_date) AS opened, max(sale_date) AS closed
     FROM store_days
     GROUP BY ALL
 ),
 shares AS (
-    SELECT store_id, own_lines::DOUBLE / sum(n)::DOUBLE AS usual_share
+    SELECT store_id, own_sales::DOUBLE / sum(n)::DOUBLE AS usual_share
     FROM lives
     JOIN chain_days ON sale_date BETWEEN opened AND closed
-    GROUP BY store_id, own_lines
+    GROUP BY store_id, own_sales
 ),
 gaps AS (
     SELECT
@@ -27,9 +30,9 @@ SELECT
     gap_start,
     gap_end,
     (gap_end - gap_start + 1)::INTEGER AS n_days,
-    usual_share * sum(n)::DOUBLE AS expected_lines
+    usual_share * sum(n)::DOUBLE AS expected_sales
 FROM gaps
 JOIN shares USING (store_id)
 JOIN chain_days ON sale_date BETWEEN gap_start AND gap_end
 GROUP BY store_id, gap_start, gap_end, usual_share
-HAVING expected_lines >= 7
+HAVING expected_sales >= 7
