@@ -44,3 +44,13 @@ def test_a_report_on_stored_gold_prunes_columns_and_pushes_its_filter_down(spark
 
 def test_a_profile_needs_no_join(small_cleaning):
     assert "Join" not in executed_plan(profile_star(small_cleaning.standardized))
+
+
+@pytest.mark.parametrize(("threshold", "first_step"), [("10m", "Join LeftSemi"), ("-1", "min(struct")])
+def test_unclaimed_sales_are_dropped_early_only_if_that_takes_no_shuffle(
+    small_cleaning, set_conf, threshold, first_step
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
+    lines = small_cleaning.of_claimed_sales().deduplicated["sales"]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Join LeftSemi|min\(struct", plan)[-1] == first_step

@@ -19,7 +19,7 @@ class ForeignKey:
 
     Attributes:
         parent_columns: The parent's names for the key, if they differ from the child's.
-        parent_is_larger: Narrow the parent to the child's keys before shuffling it. This pays
+        parent_is_larger: Narrow the parent's keys to those that the child has. This pays
             when a small fact table refers to a large one.
     """
 
@@ -52,10 +52,10 @@ def _parent_keys(child: DataFrame, parent: DataFrame, key: ForeignKey) -> DataFr
             value = F.col(quoted(name))
             converted = value.try_cast(child_type)
             keys = keys.where(converted == value).withColumn(name, converted)
-    if key.parent_is_larger:
-        wanted = child.select(*map(quoted, key.columns)).distinct()
-        keys = lookup_join(keys, wanted, key.columns, "left_semi")
-    return keys.distinct()
+    if not key.parent_is_larger:
+        return keys.distinct()
+    wanted = child.select(*map(quoted, key.columns)).distinct()
+    return keys.distinct().join(wanted, list(key.columns), "left_semi")
 
 
 def _join_parent(child: DataFrame, parent: DataFrame, key: ForeignKey, how: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tillhouse.operators.frames import shuffle_partitions
 
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
+_MIN_SALTS = 16
 
 
 def _fits_a_broadcast(table: DataFrame) -> bool:
@@ -46,6 +47,7 @@ def lookup_join(
     * A stream is salted. The square root of the number of partitions balances the work left in
       the hottest task against the cost of copying the lookup table.
 
+    Reduce exact copies in `rows` first: they compress so well that their partition doesn't look hot.
     The key columns must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -55,7 +57,7 @@ def lookup_join(
             raise TypeError(f"join key {key} is {left[key]} on one side and {right[key]} on the other")
 
     if rows.isStreaming and not _fits_a_broadcast(lookup):
-        salts = math.ceil(math.sqrt(shuffle_partitions(rows.sparkSession)))
+        salts = max(_MIN_SALTS, math.isqrt(shuffle_partitions(rows.sparkSession)))
         return salted_join(rows, lookup, keys, salts, how)
 
     key_hash = F.expr(f"xxhash64({', '.join(map(quoted, keys))})")
@@ -64,3 +66,16 @@ def lookup_join(
         .join(lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
         .drop(_KEY_HASH)
     )
+
+
+def reduce_matching(rows: DataFrame, keys: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of `reduce(rows)` that match a table of distinct keys, by which `reduce` must group.
+
+    If the keys fit a broadcast, the other rows are dropped first and never shuffled. Otherwise the
+    reduction comes first, so that the copies of a hot key are combined before any shuffle.
+    """
+
+    def matching(table: DataFrame) -> DataFrame:
+        return lookup_join(table, keys, keys.columns, "left_semi").selectExpr(*map(quoted, table.columns))
+
+    return reduce(matching(rows)) if _fits_a_broadcast(keys) else matching(reduce(rows))

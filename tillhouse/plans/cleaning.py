@@ -1,22 +1,27 @@
 """The rules that turn Bronze rows into Silver rows. Nothing here runs a job."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.operators.dedupe import expand_copies, keep_smallest
-from tillhouse.operators.frames import LazyTables, Tables, union_all
-from tillhouse.operators.integrity import cascade, drop_orphans, flag_parent
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.dedupe import keep_smallest
+from tillhouse.operators.frames import LazyTables, Tables
+from tillhouse.operators.integrity import cascade, drop_orphans
+from tillhouse.operators.joins import reduce_matching
 from tillhouse.operators.medians import exact_median
-from tillhouse.operators.missing import any_missing, fill_missing, flag_missing, require_values
+from tillhouse.operators.missing import fill_missing, flag_missing, require_values
 from tillhouse.operators.standardize import standardize
 from tillhouse.schema import FOREIGN_KEYS, SALES, STAR, Table
 
 Median = Callable[[DataFrame, str], Column]
 
 
+def standard_form(table: Table, raw: DataFrame) -> DataFrame:
+    """Every row, under the table's declared columns and types."""
+    return standardize(raw, table.columns).selectExpr(*table.columns)
+
+
 def deduplicate(table: Table, standardized: DataFrame, count_as: str | None = None) -> DataFrame:
     """Drop rows that lack a required value, then keep the smallest row of every key."""
     return keep_smallest(require_values(standardized, table.required), table.key, count_as=count_as)
@@ -55,15 +60,15 @@ class Cleaning:
     def __init__(self, bronze: Tables, only_lines_of: DataFrame | None = None):
         self._bronze = bronze
         self._only_lines_of = only_lines_of
-        self.standardized = _step(self._standardize, bronze)
-        self.deduplicated = _step(deduplicate, self.standardized)
+        self.standardized = _step(standard_form, bronze)
+        self.deduplicated = _step(self._deduplicate, self.standardized)
         self.filled = _step(fill_gaps, self.deduplicated)
         self.silver = cascade(self.filled, FOREIGN_KEYS)
 
     def narrowed_to(self, ids: DataFrame) -> "Cleaning":
-        """The cleaning of only those sale rows whose sale_id, or product_id, is in a table of such ids.
+        """The same cleaning with only the lines whose sale_id, or product_id, is in a table of such ids.
 
-        Either is part of a line's key, so rows that compete stay together and give the same lines.
+        Either is part of a line's key, so the other rows can be dropped even before deduplication.
         """
         return Cleaning(self._bronze, only_lines_of=ids)
 
@@ -71,52 +76,7 @@ class Cleaning:
         """The cleaning without the sales that no claim names. All claims come out the same."""
         return self.narrowed_to(self.standardized["warranty"].select("sale_id").distinct())
 
-    def _standardize(self, table: Table, raw: DataFrame) -> DataFrame:
-        rows = standardize(raw, table.columns)
+    def _deduplicate(self, table: Table, standardized: DataFrame) -> DataFrame:
         if table is SALES and self._only_lines_of is not None:
-            rows = lookup_join(rows, self._only_lines_of, self._only_lines_of.columns, "left_semi")
-        return rows.select(*table.columns)
-
-
-def judge_keys(table: Table, standardized: DataFrame, parents: Tables) -> DataFrame:
-    """The row chosen for each key, with the key's number of `copies` and a `reason` to reject it.
-
-    The reason names the first missing parent, such as 'orphan_store', and is null for a good row.
-    """
-    judged = deduplicate(table, standardized, count_as="copies")
-    judged = judged.withColumn("reason", F.lit(None).cast("string"))
-    for key in table.foreign_keys:
-        orphaned = F.when(~F.col("_has_parent"), f"orphan_{key.label.removesuffix('_id')}")
-        judged = (
-            flag_parent(judged, parents[key.parent], key, "_has_parent")
-            .withColumn("reason", F.coalesce("reason", orphaned))
-            .drop("_has_parent")
-        )
-    return judged
-
-
-def rejected_rows(table: Table, standardized: DataFrame, judged: DataFrame) -> DataFrame:
-    """Every standardized row that doesn't reach Silver, with its reason.
-
-    `judged` comes from `judge_keys`. Only rows of repeated keys are regrouped: they are counted,
-    the chosen row is taken off its count once, and what remains is written out again.
-    """
-    contested = judged.where("copies > 1")
-    rivals = lookup_join(
-        require_values(standardized, table.required),
-        contested.select(*table.key),
-        table.key,
-        "left_semi",
-    )
-    outvoted = (
-        rivals.select(*table.columns, F.lit(1).alias("copies"))
-        .unionByName(contested.select(*table.columns, F.lit(-1).alias("copies")))
-        .groupBy(*table.columns)
-        .agg(F.sum("copies").alias("copies"))
-    )
-    rejected = [
-        standardized.where(any_missing(table.required)).withColumn("reason", F.lit("null_key")),
-        expand_copies(outvoted).withColumn("reason", F.lit("repeated_key")),
-        judged.where("reason IS NOT NULL"),
-    ]
-    return union_all(rejected).select(*table.columns, "reason")
+            return reduce_matching(standardized, self._only_lines_of, partial(deduplicate, table))
+        return deduplicate(table, standardized)

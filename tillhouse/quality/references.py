@@ -1,6 +1,7 @@
 """Reports on broken references between tables, and on what they cost."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,16 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_together
 from tillhouse.functions.arithmetic import sum_or_zero
 from tillhouse.operators.frames import Tables, small_frame, union_all
-from tillhouse.operators.integrity import ForeignKey, ForeignKeyViolation, flag_parent, require_parents
+from tillhouse.operators.integrity import (
+    ForeignKey,
+    ForeignKeyViolation,
+    flag_parent,
+    orphans,
+    require_parents,
+)
 from tillhouse.operators.joins import lookup_join
 from tillhouse.plans.cleaning import Cleaning
-from tillhouse.schema import PRODUCTS, STAR
+from tillhouse.schema import PRODUCTS, STAR, WARRANTY
 
 _GATE_SCHEMA = (
     "stage string, table_name string, column_name string, n_invalid bigint, passed boolean, "
@@ -46,38 +53,33 @@ def claims_with_sale_status(cleaning: Cleaning) -> DataFrame:
     The status is 'missing' without a sale id, 'valid' if the sale is in Silver, 'dropped' if
     cleaning removed all its lines, and 'unknown' if it was never exported.
     """
-    claims, claimed = cleaning.standardized["warranty"], cleaning.of_claimed_sales()
-    sightings = union_all(
-        [
-            claimed.standardized["sales"].select("sale_id", F.lit(False).alias("in_silver")),
-            claimed.silver["sales"].select("sale_id", F.lit(True).alias("in_silver")),
-        ]
-    )
-    sales = sightings.groupBy("sale_id").agg(F.bool_or("in_silver").alias("in_silver"))
+    (sale_key,) = WARRANTY.foreign_keys
+    claims = cleaning.standardized["warranty"]
+    claims = flag_parent(claims, cleaning.standardized["sales"], sale_key, "exported")
+    surviving_sales = cleaning.of_claimed_sales().silver["sales"]
+    claims = flag_parent(claims, surviving_sales, replace(sale_key, parent_is_larger=False), "in_silver")
     status = (
         F.when(F.isnull("sale_id"), "missing")
-        .when(F.isnull("in_silver"), "unknown")
         .when(F.col("in_silver"), "valid")
-        .otherwise("dropped")
-    )
-    return lookup_join(claims, sales, "sale_id", "left").select(
-        *claims.columns, status.alias("sale_status")
+        .when(F.col("exported"), "dropped")
+        .otherwise("unknown")
     )
+    return claims.select(*WARRANTY.columns, status.alias("sale_status"))
 
 
-def _lines_of(cleaning: Cleaning, products: DataFrame) -> DataFrame:
-    """The lines that these products have in known stores, with the products' columns."""
+def _lost_lines(cleaning: Cleaning, lost_products: DataFrame) -> DataFrame:
+    """The lines that the lost products have in known stores, with the products' columns."""
     known_stores = cleaning.silver["stores"].select("store_id")
     lines = lookup_join(cleaning.filled["sales"], known_stores, "store_id")
-    return lookup_join(lines, products, "product_id")
+    return lookup_join(lines, lost_products, "product_id")
 
 
-def _lost_claims(cleaning: Cleaning, products: DataFrame) -> DataFrame:
+def _lost_claims(cleaning: Cleaning, lost_products: DataFrame) -> DataFrame:
     """The claims of every sale that has lost lines and no surviving one, once per category to blame."""
-    claims = cleaning.filled["warranty"].groupBy("sale_id").agg(F.count("*").alias("claims_lost"))
-    lines = _lines_of(cleaning.of_claimed_sales(), products)
-    surviving_sales = lines.where("survives").select("sale_id").distinct()
-    to_blame = lines.where("NOT survives").select("sale_id", "category_id").distinct()
+    claimed = cleaning.of_claimed_sales()
+    claims = claimed.filled["warranty"].groupBy("sale_id").agg(F.count("*").alias("claims_lost"))
+    surviving_sales = claimed.silver["sales"].select("sale_id").distinct()
+    to_blame = _lost_lines(claimed, lost_products).select("sale_id", "category_id").distinct()
     return lookup_join(to_blame, claims.join(surviving_sales, "sale_id", "left_anti"), "sale_id")
 
 
@@ -87,16 +89,12 @@ def missing_category_losses(cleaning: Cleaning) -> DataFrame:
     Lines in unknown stores are left out, since they would be lost anyway. Only the lines of lost
     products and of claimed sales are cleaned for this.
     """
-    (category_key,) = PRODUCTS.foreign_keys
-    products = flag_parent(
-        cleaning.filled["products"], cleaning.silver["category"], category_key, "survives"
-    ).select("product_id", "category_id", "price", "survives")
-    lost_products = products.where("NOT survives")
-    lost_lines = _lines_of(cleaning.narrowed_to(lost_products.select("product_id")), lost_products)
+    lost_products = orphans(cleaning.filled["products"], cleaning.silver["category"], *PRODUCTS.foreign_keys)
+    lost_lines = _lost_lines(cleaning.narrowed_to(lost_products.select("product_id")), lost_products)
     losses = [
         lost_products.selectExpr("category_id", "1 AS products_lost"),
         lost_lines.selectExpr("category_id", "1 AS lines_lost", "quantity * price AS revenue_lost"),
-        _lost_claims(cleaning, products).select("category_id", "claims_lost"),
+        _lost_claims(cleaning, lost_products).select("category_id", "claims_lost"),
     ]
     figures = ["products_lost", "lines_lost", "revenue_lost", "claims_lost"]
     return (
