@@ -4,6 +4,9 @@ Each watches a folder for new files, and keeps its tables and its checkpoint und
 it again with the same target resumes it. An `inbox` receives Parquet files of raw rows, and a `lake`
 supplies the finished Silver layer that they are checked against. With an `interval` such as
 '1 minute' a job keeps running; without one it works off what has arrived and stops.
+
+Results hold for the products and stores that a job started with, so after a new build of the lake,
+start it on a new target.
 """
 
 from pyspark.sql import SparkSession
