@@ -139,6 +139,15 @@ def test_a_table_of_the_wrong_shape_is_not_stored(spark, frame, tmp_path):
         Lake(spark, str(tmp_path)).write(SILVER, "category", frame("category_id string", []))
 
 
+def test_one_table_of_a_finished_layer_is_never_replaced_alone(spark, small_folder, small_lake):
+    silver_files = data_files(small_lake.path(SILVER, "sales"))
+    quarantine_files = data_files(small_lake.path(QUARANTINE, "sales"))
+    with pytest.raises(FileExistsError, match="finished layer"):
+        queries.sales_quarantine(spark, small_folder, target=small_lake.root)
+    assert data_files(small_lake.path(SILVER, "sales")) == silver_files
+    assert data_files(small_lake.path(QUARANTINE, "sales")) == quarantine_files
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_bronze_keeps_the_text_of_malformed_records(spark, tmp_path, multiline):
     exports, lake = small_star.write_csv_exports(tmp_path / "exports"), Lake(spark, str(tmp_path / "lake"))

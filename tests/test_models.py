@@ -131,6 +131,15 @@ def test_one_sale_that_is_claimed_over_and_over_does_not_inflate_the_forecast(sp
     assert forecasts == [(100, pytest.approx(100, rel=0.05))] * 3
 
 
+def test_a_flood_of_sales_on_one_date_counts_for_ten_days_only(spark, tmp_path):
+    sales = trade("2023-01-01", 730, lambda date: 2)
+    claims = [(sale_id, str(day(date) + timedelta(61)), sale_id, None) for sale_id, date, *_ in sales]
+    misdated = [(f"old-{n}", "2024-09-20", "st-1", "p-1", "1") for n in range(1000)]
+    folder = small_star.write_exports(tmp_path, sales=sales + misdated, warranty=claims)
+    excess = queries.claim_volume_forecast(spark, folder).selectExpr("sum(forecast_claims - actual_claims)")
+    assert 0 < excess.first()[0] <= 10 * 2
+
+
 def test_a_model_that_failed_its_rehearsals_gives_way_to_the_baseline(spark, tmp_path):
     def booming(date) -> int:
         return (date.day == 15) * 100 * (date.month**2 if date.year == 2024 else 1)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.functions.arithmetic import sum_or_zero
+from tillhouse.operators.dedupe import count_copies, expand_copies
 from tillhouse.operators.frames import Tables, small_frame, union_all
 from tillhouse.operators.integrity import (
     ForeignKey,
@@ -54,7 +55,7 @@ def claims_with_sale_status(cleaning: Cleaning) -> DataFrame:
     cleaning removed all its lines, and 'unknown' if it was never exported.
     """
     (sale_key,) = WARRANTY.foreign_keys
-    claims = cleaning.standardized["warranty"]
+    claims = count_copies(cleaning.standardized["warranty"])
     claims = flag_parent(claims, cleaning.standardized["sales"], sale_key, "exported")
     surviving_sales = cleaning.of_claimed_sales().silver["sales"]
     claims = flag_parent(claims, surviving_sales, replace(sale_key, parent_is_larger=False), "in_silver")
@@ -64,7 +65,7 @@ def claims_with_sale_status(cleaning: Cleaning) -> DataFrame:
         .when(F.col("exported"), "dropped")
         .otherwise("unknown")
     )
-    return claims.select(*WARRANTY.columns, status.alias("sale_status"))
+    return expand_copies(claims).select(*WARRANTY.columns, status.alias("sale_status"))
 
 
 def _lost_lines(cleaning: Cleaning, lost_products: DataFrame) -> DataFrame:

@@ -49,7 +49,12 @@ class Lake:
         return f"{self.root}/{area}/{name}"
 
     def write(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Replace one table, after checking its columns, and return it as read from storage."""
+        """Replace one table, after checking its columns, and return it as read from storage.
+
+        The tables of a finished layer belong together, so they change only within `building`.
+        """
+        if self.is_finished(layer):
+            raise FileExistsError(f"{self.path(layer, name)} is part of a finished layer")
         write_table(require_schema(rows, _schema(layer, name)), self.path(layer, name))
         return self._read_table(layer, name)
 
