@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import bounds_of
 from tillhouse.llm.chat_template import Flattener, Text, TokenRates, typed_part
 from tillhouse.llm.documents import text_of
-from tillhouse.llm.tasks import Batches, Columns, chunks, in_lists, map_partitions, rows_in
+from tillhouse.llm.tasks import Batches, Columns, chunks, in_portions, map_partitions, rows_in
 from tillhouse.llm.tokens import Encoder
 
 SEGMENT_TURNS = 1024
-_SEGMENTS_AT_ONCE = 1000
 _FORMATTED = """conv_id long, segment long, n_turns long, text string,
     loss_spans array<struct<start: long, stop: long>>,
     attachments array<struct<placeholder: string, position: long, type: string, uri: string, n_tokens: long>>,
@@ -61,7 +60,7 @@ def format_conversations(
             yield *key, n_turns, flattener
 
     def format_partition(batches: Batches) -> Iterator[Columns]:
-        for segments in in_lists(flatten(batches), _SEGMENTS_AT_ONCE):
+        for segments in in_portions(flatten(batches), lambda segment: segment[-1].length):
             *leading, flattened = zip(*segments)
             _, bounds = encoder.value.encode(pa.array([text for one in flattened for text in one.plain]))
             plain_tokens = np.diff(bounds[bounds_of([len(one.plain) for one in flattened])])

@@ -117,7 +117,7 @@ class Flattener:
     def __init__(self, rates: TokenRates, learnt_roles: Iterable[str]):
         self._rates, self._learnt_roles = rates, set(learnt_roles)
         self._written: list[str] = []
-        self._length = 0
+        self.length = 0
         self._unwritten: list[str] = []
         self._learning = False
         self.loss_spans: list[tuple[int, int]] = []
@@ -158,23 +158,23 @@ class Flattener:
     def _attach(self, kind: str, uri: str | None, tokens: int | None) -> None:
         self._finish_text()
         placeholder, tokens = f"<|{kind}_{len(self.attachments)}|>", tokens or self._rates.unmeasured
-        self.attachments.append((placeholder, self._length, kind, uri, tokens))
+        self.attachments.append((placeholder, self.length, kind, uri, tokens))
         self._write_control(placeholder, tokens)
 
     def _finish_text(self) -> None:
         """Neighbouring text parts are escaped together, since a control string could straddle them."""
         text, self._unwritten = escape("".join(self._unwritten)), []
         if text and self._learning:
-            self.loss_spans.append((self._length, self._length + len(text)))
+            self.loss_spans.append((self.length, self.length + len(text)))
         self._write_plain(text)
 
     def _write_plain(self, text: str) -> None:
         self._written.append(text)
-        self._length += len(text)
+        self.length += len(text)
         self.plain[-1] += text
 
     def _write_control(self, control: str, tokens: int) -> None:
         self._written.append(control)
-        self._length += len(control)
+        self.length += len(control)
         self.other_tokens += tokens
         self.plain.append("")

@@ -23,7 +23,7 @@ from tillhouse.llm.documents import id_and_text, kept_rows, text_bytes, text_has
 from tillhouse.llm.gray_index import GrayIndex, gray_rank
 from tillhouse.llm.histogram_sort import KeyHistogram, count_below
 from tillhouse.llm.storage import stored
-from tillhouse.llm.tasks import Batches, Columns, in_lists, map_partitions, map_rows
+from tillhouse.llm.tasks import Batches, Columns, map_partitions, map_rows
 from tillhouse.operators.joins import lookup_join
 
 RANGE_ENTRIES = 100_000
@@ -39,9 +39,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     width = min(shingle_words, len(words))
     shingles = map(b" ".join, zip(*(islice(words, skipped, None) for skipped in range(width))))
-    votes = np.zeros(64, np.int64)
-    for digests in in_lists(map(xxh64_digest, shingles, repeat(_SEED)), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8)).reshape(-1, 64)
+    hashes, votes = map(xxh64_digest, shingles, repeat(_SEED)), np.zeros(64, np.int64)
+    while digests := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
         votes += bits.sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(2 * votes > len(words) - width + 1).tobytes(), "big", signed=True)
 

@@ -4,7 +4,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 Columns = Sequence
 
 CHUNK_BYTES = 2 << 20
-_OUTPUT_ROWS = 2000
+_PORTION_ROWS = 2000
 _SUM_SLICE = 4096
 _supplied = weakref.WeakSet()
 
@@ -43,11 +43,17 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def in_lists(items: Iterable, size: int) -> Iterator[list]:
-    """The items in consecutive lists of at most `size`."""
-    remaining = iter(items)
-    while some := list(islice(remaining, size)):
-        yield some
+def in_portions(items: Iterable, size_of: Callable[..., int]) -> Iterator[list]:
+    """The items in consecutive lists of bounded length and of about `CHUNK_BYTES` at most."""
+    portion, size = [], 0
+    for item in items:
+        portion.append(item)
+        size += size_of(item)
+        if size >= CHUNK_BYTES or len(portion) == _PORTION_ROWS:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
 
 
 def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Batches:
@@ -94,9 +100,13 @@ def rows_in(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in batch.columns))
 
 
+def _text_size(row: tuple) -> int:
+    return sum(len(value) for value in row if isinstance(value, (bytes, str)))
+
+
 def as_columns(rows: Iterable[tuple]) -> Iterator[Columns]:
-    """Rows regrouped as columns, a bounded number at a time."""
-    return (list(zip(*some)) for some in in_lists(rows, _OUTPUT_ROWS))
+    """Rows regrouped as columns, one portion at a time."""
+    return (list(zip(*portion)) for portion in in_portions(rows, _text_size))
 
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
