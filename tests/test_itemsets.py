@@ -1,7 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillhouse.operators import itemsets
 from tillhouse.operators.itemsets import frequent_itemsets
 
 
@@ -18,21 +20,22 @@ def mine_by_hand(baskets: list[set], minimum: int) -> dict[tuple, int]:
     return found
 
 
-def mine(frame, baskets: list[set], minimum: int, **options) -> dict[tuple, int]:
+def mine(frame, baskets: list[set], minimum: int) -> dict[tuple, int]:
     rows = frame("sale int, product int", [(n, item) for n, items in enumerate(baskets) for item in items])
-    found = frequent_itemsets(rows, "sale", "product", minimum, **options).collect()
+    found = frequent_itemsets(rows, "sale", "product", minimum).collect()
     assert all(row.support == row.n_baskets / len(baskets) for row in found)
     assert len({tuple(row["items"]) for row in found}) == len(found)
     return {tuple(row["items"]): row.n_baskets for row in found}
 
 
-@pytest.mark.parametrize("long_basket", [3, 500])
-def test_all_frequent_sets_are_found_with_exact_counts(frame, long_basket):
+@pytest.mark.parametrize("items_per_slice", [2, 100])
+def test_all_frequent_sets_are_found_with_exact_counts(frame, monkeypatch, items_per_slice):
+    monkeypatch.setattr(itemsets, "_ITEMS_PER_SLICE", items_per_slice)
     chance = random.Random(2)
     baskets = [set(chance.sample(range(11), chance.randint(1, 7))) for _ in range(90)]
     expected = mine_by_hand(baskets, 6)
     assert max(map(len, expected)) >= 4
-    assert mine(frame, baskets, 6, long_basket=long_basket) == expected
+    assert mine(frame, baskets, 6) == expected
 
 
 def test_a_giant_basket_counts_without_being_expanded(frame):
@@ -42,6 +45,19 @@ def test_a_giant_basket_counts_without_being_expanded(frame):
     assert found == {(1, 2): 4, (1, 3): 3, (2, 3): 3, (1, 2, 3): 3}
 
 
+def test_a_giant_basket_of_frequent_items_is_not_paired_up(frame):
+    pairs = [{item, item + 1} for item in range(0, 30_000, 2)]
+    assert mine(frame, [set(range(30_000)), *pairs], 2) == {tuple(sorted(pair)): 2 for pair in pairs}
+
+
+def test_tasks_share_the_pairs_of_any_number_of_long_baskets(spark):
+    contents = spark.range(80_000).selectExpr("id div 2000 AS basket", "id % 2000 AS item", "40 AS n", "2000 AS size")
+    work = itemsets._meetings(contents, n_spared=10).groupBy("basket", F.spark_partition_id()).count()
+    most, total = work.agg(F.max("count"), F.sum("count")).first()
+    pairs_per_basket = 2000 * 1999 // 2
+    assert total == 30 * pairs_per_basket and most < 0.7 * pairs_per_basket
+
+
 @pytest.mark.parametrize("baskets", [[], [{1}, {1}], [{1, 2}]])
 def test_nothing_frequent(frame, baskets):
     assert mine(frame, baskets, 2) == {}

@@ -1,125 +1,81 @@
-"""Find sets of items that many baskets share, by pattern growth on DataFrames.
+"""Find sets of items that many baskets share, level by level on DataFrames.
 
-Each frequent set keeps, per basket that contains it, only the items that can still extend it.
-Items, baskets and candidate sets all stay in distributed tables. MLlib's FPGrowth isn't used because
-it collects the frequent items, which here are most of the catalogue, and recurses once per item of
-the longest basket.
+Everything is a row per basket and item or set, so no basket is ever gathered in one place. MLlib's
+FPGrowth isn't used because it collects the frequent items, which here are most of the catalogue,
+and recurses once per item of the longest basket.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import ratio
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import shuffle_partitions, union_all
 from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.scratch import materialize
 
-LONG_BASKET = 500
-_MASK_BITS = 63
+_ITEMS_PER_SLICE = 100
 
 
-def _census(contents: DataFrame, long_basket: int) -> DataFrame:
-    """One row per long basket, and one with a null id that counts all the others."""
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    return sizes.groupBy(F.when(F.col("size") > long_basket, F.col("basket")).alias("basket")).agg(
-        F.count("*").alias("baskets"), F.max("size").alias("size")
-    )
-
+def _promising(contents: DataFrame, min_baskets: int) -> DataFrame:
+    """The rows of the items that have company in enough baskets, with that number `n` and the basket's `size`."""
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where("size >= 2")
+    in_company = lookup_join(contents, sizes, "basket")
+    counts = in_company.groupBy("item").agg(F.count("*").alias("n"))
+    return lookup_join(in_company, counts.where(F.col("n") >= min_baskets), "item")
 
-def _assign_bits(census: DataFrame, n_bits: int) -> DataFrame:
-    longest_first = [F.desc("size"), F.asc("basket")]
-    place = F.row_number().over(Window.orderBy(*longest_first))
-    return (
-        census.where("basket IS NOT NULL")
-        .orderBy(*longest_first)
-        .limit(n_bits)
-        .withColumn("place", place)
-        .selectExpr("basket", "shiftleft(1L, place - 1) AS bit")
-    )
 
+def _meetings(contents: DataFrame, n_spared: int) -> DataFrame:
+    """Each `item` with every commoner one (`next`) of a basket, except in its `n_spared` longest baskets.
 
-def _distinct_baskets(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """The baskets that have no bit, cut down to their frequent items, with equal ones counted.
-
-    Items are sorted rarest first, so a best-seller is only ever the end of a set and never the
-    start of a large search.
+    A long basket's items are dealt into slices before they are paired, so tasks share its work.
     """
-    frequent = (
-        contents.groupBy("item")
-        .agg(F.count("*").alias("n"), F.zeroifnull(F.bit_or("bit")).alias("mask"))
-        .where(F.col("n") >= min_baskets)
-    )
-    return (
-        lookup_join(contents.where("bit IS NULL"), materialize(frequent, "frequent-items"), "item")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "item", "mask"))).alias("rest"))
-        .where("size(rest) >= 2")
-        .groupBy("rest")
-        .agg(F.count("*").alias("weight"))
-        .withColumn("chosen", F.slice("rest", 1, 0))
+    longest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    spared = contents.withColumn("place", F.row_number().over(longest_first)).where(F.col("place") <= n_spared)
+    firsts = contents.join(spared, ["basket", "item"], "left_anti").withColumn(
+        "slice", F.pmod(F.hash("item"), F.ceil(F.col("size") / _ITEMS_PER_SLICE))
     )
+    others = contents.selectExpr("basket", "item AS next", "n AS n_next")
+    seconds = firsts.select("basket", "slice").distinct().join(others, "basket")
 
-
-def _choose_next(search: DataFrame) -> DataFrame:
-    """Move each remaining item in turn into the chosen set; only later items remain after it."""
-    return (
-        search.where("size(rest) >= 2")
-        .selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (position, next)")
-        .selectExpr(
-            "array_append(chosen, next) AS chosen",
-            "slice(rest, position + 2, size(rest)) AS rest",
-            "weight",
-        )
-    )
-
-
-def _frequent_extensions(search: DataFrame, min_baskets: int) -> DataFrame:
-    def shared_bits(bits: Column, entry: Column) -> Column:
-        return bits.bitwiseAND(entry["mask"])
-
-    in_long_baskets = F.bit_count(F.aggregate("chosen", F.col("next.mask"), shared_bits))
+    # The slices are tiny until paired, so adaptive execution must not be free to merge them.
+    task, partitions = ["basket", "slice"], shuffle_partitions(contents.sparkSession)
     return (
-        search.select("chosen", F.explode("rest").alias("next"), "weight")
-        .groupBy("chosen", "next")
-        .agg((F.sum("weight") + in_long_baskets).alias("n_baskets"))
-        .where(F.col("n_baskets") >= min_baskets)
+        firsts.repartition(partitions, *task)
+        .join(seconds.repartition(partitions, *task).hint("merge"), task)
+        .where("n < n_next OR n = n_next AND item < next")
+        .select("basket", "item", "next")
     )
 
 
-def frequent_itemsets(
-    rows: DataFrame, basket: str, item: str, min_baskets: int, long_basket: int = LONG_BASKET
-) -> DataFrame:
+def frequent_itemsets(rows: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:
     """Every set of two or more items found in at least `min_baskets` baskets, with exact counts.
 
     `rows` holds each (basket, item) once, without nulls. The result has `items` (sorted),
     `n_baskets` and `support`, the share of all baskets.
 
-    The longest baskets above `long_basket` items are never expanded. Fewer than `min_baskets` of
-    them are set aside, so every frequent set still shows up in some other basket. Each gets one
-    bit in a mask on its items, and the bits that a set's items share complete its count.
+    A frequent pair still meets half as often as required if its rarer item sits out that many of its
+    baskets. So candidates are found without each item's longest baskets, and then counted in all of
+    them. Sets grow from rarer to commoner items, which keeps a best-seller from starting a search.
     """
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
-    contents = materialize(rows.select(basket, item).toDF("basket", "item"), "basket-contents")
-    census = materialize(_census(contents, long_basket), "basket-census")
-    bits = _assign_bits(census, min(min_baskets - 1, _MASK_BITS))
-    baskets = _distinct_baskets(contents.join(F.broadcast(bits), "basket", "left"), min_baskets)
-
-    found = []
-    search = _choose_next(materialize(baskets, "baskets"))
-    while True:
-        found.append(materialize(_frequent_extensions(search, min_baskets), "itemsets"))
-        options = found[-1].groupBy("chosen").agg(F.collect_list("next").alias("options"))
-        options = options.where("size(options) >= 2")
-        if options.isEmpty():
-            break
-        narrowed = lookup_join(search, options, "chosen").selectExpr(
-            "chosen", "array_intersect(rest, options) AS rest", "weight"
-        )
-        search = _choose_next(materialize(narrowed.where("size(rest) >= 2"), "baskets"))
+    everything = materialize(rows.select(basket, item).toDF("basket", "item"), "basket-contents")
+    contents = materialize(_promising(everything, min_baskets), "promising-items")
+    n_spared = min_baskets // 2
+    met = _meetings(contents, n_spared).groupBy("item", "next").count()
+    steps = met.where(F.col("count") >= min_baskets - n_spared).drop("count")
+
+    found, held = [], contents.selectExpr("basket", "array(item) AS items", "item")
+    while not found or not found[-1].isEmpty():
+        tried = held.join(steps, "item").selectExpr("basket", "array_append(items, next) AS items", "next AS item")
+        grown = materialize(tried.join(contents, ["basket", "item"], "left_semi"), "itemset-baskets")
+        counted = grown.groupBy("items").agg(F.count("*").alias("n_baskets"))
+        found.append(materialize(counted.where(F.col("n_baskets") >= min_baskets), "itemsets"))
+        steps = found[0].selectExpr("items[0] AS item", "items[1] AS next")
+        held = lookup_join(grown, found[-1].select("items"), "items", "left_semi")
 
     return union_all(found).select(
-        F.expr("sort_array(array_append(chosen.item, next.item)) AS items"),
+        F.sort_array("items").alias("items"),
         "n_baskets",
-        ratio("n_baskets", census.agg(F.sum("baskets")).scalar()).alias("support"),
+        ratio("n_baskets", everything.agg(F.count_distinct("basket")).scalar()).alias("support"),
     )
