@@ -52,15 +52,18 @@ def keep_smallest(
     return rows.groupBy(*map(quoted, key)).agg(*measures).selectExpr(*output)
 
 
-def thin_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def thin_repeats(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Keep only the first row of each key within every Arrow batch, without a shuffle or any state.
 
-    Of a key that crowds the input, about one row in thousands remains.
+    Of a key that crowds the input, about one row in thousands remains. With an `order`, first means
+    smallest by those columns, nulls last.
     """
     key = list(key)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if order:
+                batch = batch.sort_by([(name, "ascending") for name in order])
             numbered = pa.table(batch).append_column("_row", pa.array(np.arange(batch.num_rows)))
             firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())

@@ -63,9 +63,12 @@ def store_ranking(
 
 
 def early_failures(
-    spark: SparkSession, sales_inbox: str, claims_inbox: str, target: str, interval: str | None = None
+    spark: SparkSession, sales_inbox: str, claims_inbox: str, target: str, interval: str | None = None, salts: int = 8
 ) -> StreamingQuery:
-    """Raise an alert as soon as a claim and its sale show a failure in under 90 days."""
+    """Raise an alert as soon as a claim and its sale show a failure in under 90 days.
+
+    `salts` tasks share the lines of one sale. Keep it the same when the job is started again.
+    """
     sales = watch_parquet(spark, sales_inbox, SALES.bronze_schema)
     claims = watch_parquet(spark, claims_inbox, WARRANTY.bronze_schema)
-    return EarlyFailureAlertJob(spark, target, interval).start(sales, claims)
+    return EarlyFailureAlertJob(spark, target, interval, salts=salts).start(sales, claims)

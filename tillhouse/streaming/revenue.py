@@ -1,8 +1,9 @@
 """Keep revenue totals current while later rows may replace lines that were already counted.
 
-A streaming aggregation can only add. Here every micro-batch is appended to a Parquet log, and for
-the keys it touches the winning line is worked out without and with the new rows. The totals lose
-the old winners and gain the new ones, so arrival order and batching don't affect the result.
+A streaming sum can only add. Here Spark's keyed state holds the versions of every line, and hands
+a micro-batch just those of the keys it touches. Their winner is worked out without and with the new
+rows. The totals lose the old winners and gain the new ones, so arrival order and batching don't
+affect the result, and a micro-batch costs what it brings however long the history is.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import WEEK_DAYS
-from tillhouse.operators.dedupe import keep_smallest
+from tillhouse.operators.dedupe import thin_repeats
 from tillhouse.operators.frames import Tables, union_all
-from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.time_series import with_calendar_aggregates
 from tillhouse.plans import features
 from tillhouse.plans.corrections import LINE_KEY, clean_each_batch, keyed_lines, latest_lines
-from tillhouse.schema import TOTAL_AMOUNT
+from tillhouse.schema import SALES, TOTAL_AMOUNT
+from tillhouse.sources.streams import watch_parquet
 from tillhouse.streaming.runner import StreamJob
 
 _AMOUNT = TOTAL_AMOUNT.simpleString()
@@ -30,11 +31,27 @@ _RANKING_SCHEMA = (
 _BEFORE_FIRST_EPOCH = -1
 
 
-def _contenders(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The rows that compete for the arrived keys: with `sign` -1 before this batch, and 1 after it."""
-    rivals = lookup_join(earlier, arrived.select(*LINE_KEY), LINE_KEY, "left_semi")
-    before_and_after = rivals.withColumn("sign", F.explode(F.lit([-1, 1])))
-    return before_and_after.unionByName(arrived.withColumn("sign", F.lit(1)))
+def _arrivals(raw_lines: DataFrame, *batch: str) -> DataFrame:
+    """Keyed lines, thinned so that few rows of a hot key reach its state, and stamped with their micro-batch.
+
+    On a stream the current timestamp is that of the micro-batch, and stays the same when it is replayed.
+    """
+    precedence = [name for name in SALES.columns if name not in LINE_KEY]
+    thinned = thin_repeats(keyed_lines(raw_lines), [*LINE_KEY, *batch], precedence)
+    return thinned.withColumn("arrived", F.current_timestamp())
+
+
+def _contenders(arrivals: DataFrame) -> DataFrame:
+    """The rows that compete for a micro-batch's keys: with `sign` -1 before it, and 1 after it."""
+    values = [name for name in arrivals.columns if name not in LINE_KEY]
+    return (
+        arrivals.groupBy(*LINE_KEY)
+        .agg(F.collect_set(F.struct(*values)).alias("versions"))
+        .where("array_contains(versions.arrived, current_timestamp())")
+        .select(*LINE_KEY, F.inline("versions"))
+        .selectExpr(*arrivals.columns, "explode(IF(arrived = current_timestamp(), array(1), array(-1, 1))) AS sign")
+        .drop("arrived")
+    )
 
 
 def _revise_totals(totals: DataFrame, winners: DataFrame, products: DataFrame, by: str) -> DataFrame:
@@ -55,13 +72,12 @@ class DailyRevenueJob(StreamJob):
 
     def start(self, raw_sales: DataFrame, dimensions: Tables) -> StreamingQuery:
         """Consume a stream of raw sale rows, checked against static Silver products and stores."""
-        lines = keyed_lines(raw_sales)
-        log = self._epoch_table("lines", lines.schema)
+        contenders = _contenders(_arrivals(raw_sales))
+        log = self._epoch_table("contenders", contenders.schema)
         snapshots = self._epoch_table("daily", _DAILY_SCHEMA)
 
         def update(batch: DataFrame, epoch: int) -> None:
-            arrived = log.write(epoch, keep_smallest(batch, LINE_KEY))
-            winners = clean_each_batch(_contenders(log.before(epoch), arrived), dimensions, ["sign"])
+            winners = clean_each_batch(log.write(epoch, batch), dimensions, ["sign"])
             previous = snapshots.latest(before=epoch).selectExpr(
                 "sale_date", "n_lines", "daily_revenue AS total_revenue"
             )
@@ -70,7 +86,7 @@ class DailyRevenueJob(StreamJob):
             rolling = {"rolling_7_day_revenue": F.sum("daily_revenue")}
             snapshots.write(epoch, with_calendar_aggregates(daily, rolling, "sale_date", 1 - WEEK_DAYS, 0))
 
-        return self._launch(lines.writeStream.foreachBatch(update))
+        return self._launch(contenders.writeStream.outputMode("update").foreachBatch(update), large_state=True)
 
     def daily_revenue(self) -> DataFrame:
         """The daily table after the latest micro-batch."""
@@ -81,9 +97,16 @@ class StoreRankingJob(StreamJob):
     """Store revenue and regional ranks under corrections. The highest batch_no wins, not the last."""
 
     def start(self, raw_updates: DataFrame, silver: Tables) -> StreamingQuery:
-        """Consume a stream of raw updates to stored Silver sales, products and stores."""
-        updates = keyed_lines(raw_updates)
-        log = self._epoch_table("updates", updates.schema)
+        """Consume a stream of raw updates to stored Silver sales, products and stores.
+
+        The first micro-batch also takes the Silver lines into the state. No later one reads them.
+        """
+        opening = self._epoch_table("opening_lines", silver["sales"].select(*SALES.columns).schema)
+        if not opening.is_written(_BEFORE_FIRST_EPOCH):
+            opening.write(_BEFORE_FIRST_EPOCH, silver["sales"])
+        counted = watch_parquet(self.spark, opening.folder(_BEFORE_FIRST_EPOCH), opening.latest().schema)
+        contenders = _contenders(union_all([_arrivals(raw_updates, "batch_no"), counted]))
+        log = self._epoch_table("contenders", contenders.schema)
         snapshots = self._epoch_table("ranking", _RANKING_SCHEMA)
 
         def rank(totals: DataFrame) -> DataFrame:
@@ -91,9 +114,7 @@ class StoreRankingJob(StreamJob):
             return features.rank_stores(silver["stores"], totals)
 
         def update(batch: DataFrame, epoch: int) -> None:
-            arrived = log.write(epoch, keep_smallest(batch, [*LINE_KEY, "batch_no"]))
-            earlier = union_all([log.before(epoch), silver["sales"]]).select(*updates.columns)
-            cleaned = clean_each_batch(_contenders(earlier, arrived), silver, ["sign", "batch_no"])
+            cleaned = clean_each_batch(log.write(epoch, batch), silver, ["sign", "batch_no"])
             previous = snapshots.latest(before=epoch)
             totals = _revise_totals(
                 previous.selectExpr("store_id", "n_lines", "total_store_revenue AS total_revenue"),
@@ -113,7 +134,7 @@ class StoreRankingJob(StreamJob):
             snapshots.write(
                 _BEFORE_FIRST_EPOCH, rank(totals).withColumn("rank_before", F.col("rank_by_region"))
             )
-        return self._launch(updates.writeStream.foreachBatch(update))
+        return self._launch(contenders.writeStream.outputMode("update").foreachBatch(update), large_state=True)
 
     def ranking(self) -> DataFrame:
         """Every store's revenue and rank after the latest micro-batch, and its rank before the first."""
