@@ -41,3 +41,29 @@ def test_the_bridge_separates_range_volume_and_mix(spark, tmp_path):
         ),
     )
     assert rows_of(queries.revenue_bridge(spark, folder)) == [("cat-1", 2023, 163, 7, -3, 80, 200, 447)]
+
+
+def test_a_closing_month_is_not_compared(spark, tmp_path):
+    dates = ["2022-01-15", "2022-03-15", "2023-03-01"]
+    sales = [(date, "st-1", "p-1", "30") for date in [*dates, "2023-04-15"]]
+    sales += [(date, "st-2", "p-1", units) for date, units in zip(dates, ["30", "30", "1"], strict=True)]
+    growth = queries.like_for_like_growth(spark, small_star.write_exports(tmp_path, sales=as_sales(*sales)))
+    assert rows_of(growth.where("month_start = '2023-03-01'"), "n_stores", "comparable_stores", "growth") == [(2, 1, 0)]
+
+
+def test_the_bridge_covers_new_and_vanished_categories(spark, tmp_path):
+    sales = as_sales(("2022-05-01", "st-1", "p-1", "100"), ("2023-05-01", "st-1", "p-2", "3"))
+    assert rows_of(queries.revenue_bridge(spark, small_star.write_exports(tmp_path, sales=sales))) == [
+        ("cat-1", 2023, 100_000, 0, -100_000, 0, 0, 0),
+        ("cat-2", 2023, 0, 6000, 0, 0, 0, 6000),
+    ]
+
+
+def test_monthly_growth_needs_a_positive_month_exactly_one_or_twelve_back(spark, tmp_path):
+    units = {"2022-02-10": "4", "2023-01-10": "-1", "2023-02-10": "5", "2023-03-10": "10", "2023-05-10": "1"}
+    folder = small_star.write_exports(tmp_path, sales=as_sales(*[(d, "st-1", "p-1", n) for d, n in units.items()]))
+    assert [row[2:] for row in rows_of(queries.monthly_category_growth(spark, folder))[2:]] == [
+        (5000, -1000, 4000, None, 0.25),
+        (10_000, 5000, None, 1, None),
+        (1000, None, None, None, None),
+    ]

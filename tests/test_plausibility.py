@@ -46,4 +46,15 @@ def test_only_a_silence_that_chance_cannot_explain_is_a_gap(spark, tmp_path):
         for line in range(count)
     ]
     gaps = queries.store_reporting_gaps(spark, small_star.write_exports(tmp_path, sales=sales))
-    assert rows_of(gaps) == [("st-2", day("2023-01-05"), day("2023-01-07"), 3, pytest.approx(170 / 372 * 30))]
+    assert rows_of(gaps) == [("st-2", day("2023-01-05"), day("2023-01-07"), 3, pytest.approx(170 / 372 * 30), False)]
+
+
+def test_a_store_that_has_stopped_reporting_has_an_ongoing_gap(spark, tmp_path):
+    sales = [
+        (f"{store}-{n}-{line}", f"2023-01-{n:02d}", store, "p-1", "1")
+        for store, last_day in {"st-1": 31, "st-2": 11}.items()
+        for n in range(1, last_day + 1)
+        for line in range(10)
+    ]
+    gaps = queries.store_reporting_gaps(spark, small_star.write_exports(tmp_path, sales=sales))
+    assert rows_of(gaps) == [("st-2", day("2023-01-12"), day("2023-01-31"), 20, 100, True)]

@@ -12,17 +12,19 @@ from tillhouse.plans.warehouse import Warehouse
 def like_for_like_growth(warehouse: Warehouse) -> DataFrame:
     """Per region and month, growth over the year before among the stores that traded in both.
 
-    Openings and closures are thus left out. So is the anniversary of a store's first month, in which
-    it may have been open for only a few days.
+    Openings and closures are thus left out. So are the months in which a store may have been open
+    for only a few days: its first one, and its last one if the chain trades on after it.
     """
     store = Window.partitionBy("store_id")
     year_before = store.orderBy("month").rangeBetween(-YEAR_MONTHS, -YEAR_MONTHS)
     established = F.col("month") - YEAR_MONTHS > F.min("month").over(store)
+    last_month = F.max("month").over(store)
+    closing = (F.col("month") == last_month) & (last_month < F.max("month").over(Window.partitionBy()))
     earlier, comparable = F.col("prev_year_revenue"), F.col("comparable_revenue")
     return (
         monthly_revenue(warehouse, "store_region", "store_id")
         .withColumn("month", month_number("month_start"))
-        .withColumn("prev_year_revenue", F.when(established, F.max("revenue").over(year_before)))
+        .withColumn("prev_year_revenue", F.when(established & ~closing, F.max("revenue").over(year_before)))
         .groupBy("store_region", "month_start")
         .agg(
             F.count("*").alias("n_stores"),
@@ -59,17 +61,19 @@ def revenue_bridge(warehouse: Warehouse) -> DataFrame:
         dropped_products: Lost with products that have none now.
         volume_effect: More or fewer units of the other products, at their earlier average price.
         mix_effect: The rest, a shift toward dearer or cheaper ones. List prices don't change here.
+
+    New and vanished categories have rows too, so a year's rows add up to the change of the chain.
     """
     sold_now, sold_before = F.isnotnull("units"), F.isnotnull("prev_units")
     kept = sold_now & sold_before
     units_before, revenue_before = sum_if(kept, "prev_units"), sum_if(kept, "prev_revenue")
     more_units = sum_if(kept, "units") - units_before
     volume_effect = F.zeroifnull(more_units * ratio(revenue_before, units_before))
+    year, chain = F.col("sale_year"), Window.partitionBy()
     return (
         _product_years(warehouse)
         .groupBy("category_id", "sale_year")
         .agg(
-            (F.bool_or(sold_now) & F.bool_or(sold_before)).alias("has_both_years"),
             sum_or_zero("prev_revenue").alias("prev_year_revenue"),
             sum_if(~sold_before, "revenue").alias("new_products"),
             (-sum_if(~sold_now, "prev_revenue")).alias("dropped_products"),
@@ -77,6 +81,8 @@ def revenue_bridge(warehouse: Warehouse) -> DataFrame:
             (as_double(sum_if(kept, "revenue") - revenue_before) - volume_effect).alias("mix_effect"),
             sum_or_zero("revenue").alias("revenue"),
         )
-        .where("has_both_years")
-        .drop("has_both_years")
+        # The extremes are the chain's first year and the one after its last.
+        .withColumn("comparable", (year > F.min(year).over(chain)) & (year < F.max(year).over(chain)))
+        .where("comparable")
+        .drop("comparable")
     )

@@ -23,7 +23,7 @@ totals AS (
     FULL JOIN (SELECT * REPLACE (sale_year + 1 AS sale_year) FROM years) AS earlier
         USING (category_id, product_id, sale_year)
     GROUP BY category_id, sale_year
-    HAVING count(this.units) > 0 AND count(earlier.units) > 0
+    HAVING sale_year > (SELECT min(sale_year) FROM years) AND sale_year <= (SELECT max(sale_year) FROM years)
 )
 SELECT
     category_id,

@@ -76,6 +76,9 @@ def reporting_gaps(warehouse: Warehouse, min_expected_sales: float = MIN_EXPECTE
     A store is expected to have its usual share of the sales that the whole chain made on those days,
     so holidays and quiet seasons raise no alarm, and nor does a short silence of a small store. Sales
     are counted and not lines, which come in clumps. Every window here holds at most one row per date.
+
+    A silence that lasts to the chain's last trading day is `ongoing`: the store has closed, or its
+    exports have stopped.
     """
     sales_per_day = (
         warehouse.lines()
@@ -88,23 +91,31 @@ def reporting_gaps(warehouse: Warehouse, min_expected_sales: float = MIN_EXPECTE
         store_days.groupBy("sale_date")
         .agg(F.sum("n_sales").alias("chain_sales"))
         .withColumn("chain_through", F.sum("chain_sales").over(Window.orderBy("sale_date")))
-        .selectExpr("sale_date", "chain_through - chain_sales AS chain_before", "chain_through")
+        .selectExpr(
+            "sale_date",
+            "chain_through - chain_sales AS chain_before",
+            "chain_through",
+            "max(chain_through) OVER () AS chain_total",
+            "max(sale_date) OVER () AS last_day",
+        )
     )
 
     store = Window.partitionBy("store_id")
     by_date = store.orderBy("sale_date")
     chain_while_open = F.max("chain_through").over(store) - F.min("chain_before").over(store)
     usual_share = ratio(F.sum("n_sales").over(store), chain_while_open)
-    chain_in_gap = F.col("chain_before") - F.lag("chain_through").over(by_date)
-    last_seen = F.lag("sale_date").over(by_date)
+    chain_in_gap = F.coalesce(F.lead("chain_before").over(by_date), "chain_total") - F.col("chain_through")
+    next_seen = F.lead("sale_date").over(by_date)
+    gap_end = F.coalesce(F.date_sub(next_seen, 1), "last_day")
     return (
         lookup_join(store_days, chain_days, "sale_date")
         .select(
             "store_id",
-            F.date_add(last_seen, 1).alias("gap_start"),
-            F.date_sub("sale_date", 1).alias("gap_end"),
-            (F.datediff("sale_date", last_seen) - 1).alias("n_days"),
+            F.date_add("sale_date", 1).alias("gap_start"),
+            gap_end.alias("gap_end"),
+            F.datediff(gap_end, "sale_date").alias("n_days"),
             (usual_share * chain_in_gap).alias("expected_sales"),
+            next_seen.isNull().alias("ongoing"),
         )
         .where((F.col("n_days") > 0) & (F.col("expected_sales") >= min_expected_sales))
     )

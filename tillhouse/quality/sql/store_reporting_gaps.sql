@@ -22,7 +22,8 @@ gaps AS (
     SELECT
         store_id,
         sale_date + 1 AS gap_start,
-        lead(sale_date) OVER (PARTITION BY store_id ORDER BY sale_date) - 1 AS gap_end
+        lead(sale_date) OVER (PARTITION BY store_id ORDER BY sale_date) AS next_seen,
+        coalesce(next_seen - 1, max(sale_date) OVER ()) AS gap_end
     FROM store_days
 )
 SELECT
@@ -30,9 +31,10 @@ SELECT
     gap_start,
     gap_end,
     (gap_end - gap_start + 1)::INTEGER AS n_days,
-    usual_share * sum(n)::DOUBLE AS expected_sales
+    usual_share * sum(n)::DOUBLE AS expected_sales,
+    next_seen IS NULL AS ongoing
 FROM gaps
 JOIN shares USING (store_id)
 JOIN chain_days ON sale_date BETWEEN gap_start AND gap_end
-GROUP BY store_id, gap_start, gap_end, usual_share
+GROUP BY store_id, gap_start, gap_end, next_seen, usual_share
 HAVING expected_sales >= 7
