@@ -31,7 +31,8 @@ def range_slices(
     """An expression that numbers slices of about equal size, or None if no group needs cutting.
 
     Runs a count and draws a sample whose size depends only on the number of slices. The
-    expression suits any table with these columns, so `rows` can be a cheap stand-in for it.
+    expression suits any table with these columns, so `rows` can be a cheap stand-in for it. It is
+    null in the groups that stay whole, which spares their rows the search and all lending.
     """
     n_rows = rows.count()
     most_slices = min(shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES)
@@ -42,12 +43,13 @@ def range_slices(
     keys = rows.select(*group, *order)
     position = F.struct(*group, *order)
     samples_per_slice = min(_SAMPLES_PER_SLICE, int(slice_rows))
-    n_cuts, cuts_json = (
+    group_hash = F.hash(F.lit(0), *group)
+    n_cuts, cuts_json, cut_groups = (
         keys.sample(samples_per_slice / slice_rows, seed=0)
         .withColumn("_place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
         .where(F.col("_place") % samples_per_slice == 0)
-        .agg(F.collect_set(position).alias("cuts"))
-        .select(F.size("cuts"), F.to_json("cuts"))
+        .agg(F.collect_set(position).alias("cuts"), F.collect_set(group_hash).alias("groups"))
+        .select(F.size("cuts"), F.to_json("cuts"), "groups")
         .first()
     )
     if n_cuts == 0:
@@ -56,13 +58,14 @@ def range_slices(
     # A binary search that counts the cuts at or before the row. The array folds to a constant.
     cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(keys.schema)))
     strides = [2**power for power in reversed(range(n_cuts.bit_length()))]
-    return F.aggregate(
+    cuts_passed = F.aggregate(
         F.lit(strides),
         F.lit(0),
         lambda passed, stride: F.when(
             F.try_element_at(cuts, passed + stride) <= position, passed + stride
         ).otherwise(passed),
     )
+    return F.when(group_hash.isin(cut_groups), cuts_passed)
 
 
 def _trailing_sum(value: str, in_order: WindowSpec, length: int) -> Column:
@@ -98,7 +101,8 @@ def with_trailing_sum(
     sliced = rows.withColumn(_SLICE, slices)
     in_slice = Window.partitionBy(*group, _SLICE)
     tails = (
-        sliced.select(*group, *order, value, _SLICE)
+        sliced.where(F.isnotnull(_SLICE))
+        .select(*group, *order, value, _SLICE)
         .withColumn("_from_end", F.row_number().over(in_slice.orderBy(*map(F.desc, order))))
         .where(F.col("_from_end") <= reach)
     )

@@ -19,6 +19,9 @@ PROFILE_SCHEMA = "table_name string, check_name string, column_name string, n bi
 
 # For each (table, check, column), the SQL for what one group of equal rows adds to its count.
 _Checks = dict[tuple[str, str, str], str]
+# A table and some of its columns, and for each such key the tables that refer to it.
+_Key = tuple[str, tuple[str, ...]]
+_References = Mapping[_Key, Sequence[tuple[str, ForeignKey]]]
 
 
 def _measure(groups: DataFrame, checks: _Checks) -> DataFrame:
@@ -44,31 +47,39 @@ def _check_rows(name: str, rows: DataFrame) -> DataFrame:
     return _measure(count_copies(rows, "_copies"), checks)
 
 
-def _check_key(
-    tables: Tables,
-    name: str,
-    key: Sequence[str],
-    is_primary: bool,
-    references: Sequence[tuple[str, ForeignKey]],
-) -> DataFrame:
-    """Check a key and all references to it by counting, per value, its rows in each table."""
-    holders = [(name, key), *[(child, reference.columns) for child, reference in references]]
-    values = union_all(
-        tables[holder].selectExpr(*map(quoted, columns), str(number)).toDF(*key, "_holder")
-        for number, (holder, columns) in enumerate(holders)
-    )
-    census = values.groupBy(*map(quoted, key)).agg(
-        *[F.expr(f"count_if(_holder = {number}) AS _in_{number}") for number in range(len(holders))]
-    )
+def _check_keys(tables: Tables, references: _References, primary: Sequence[_Key]) -> DataFrame:
+    """Check all keys and the references to them by counting, per key value, its rows in each table.
 
-    checks: _Checks = {}
-    if is_primary:
-        checks[name, "duplicate_pks", ",".join(key)] = "greatest(_in_0 - 1, 0)"
-        checks[name, "null_pks", ",".join(key)] = f"IF({_any_null(key)}, _in_0, 0)"
-    has_no_parent = f"_in_0 = 0 OR {_any_null(key)}"
-    for number, (child, reference) in enumerate(references, start=1):
-        checks[child, "invalid_fk", reference.label] = f"IF({has_no_parent}, _in_{number}, 0)"
-    return _measure(census, checks)
+    A table is scanned once for all its keys. They share one set of columns, a few for each type.
+    """
+    slots: dict[tuple[str, int], str] = {}
+    emitted, checks = defaultdict(list), {}
+    for key_no, ((name, key), children) in enumerate(references.items()):
+        holders = [(name, key), *[(child, reference.columns) for child, reference in children]]
+        stacked = union_all(tables[holder].select(*map(quoted, columns)).toDF(*key) for holder, columns in holders)
+        types = [data_type for _, data_type in stacked.dtypes]
+        used = [slots.setdefault((kind, types[:n].count(kind)), f"_{len(slots)}") for n, kind in enumerate(types)]
+        for number, (holder, columns) in enumerate(holders):
+            emitted[holder].append((key_no, number, dict(zip(used, map(quoted, columns), strict=True))))
+
+        if (name, key) in primary:
+            checks[name, "duplicate_pks", ",".join(key)] = f"IF(_key = {key_no}, greatest(_in_0 - 1, 0), 0)"
+            checks[name, "null_pks", ",".join(key)] = f"IF(_key = {key_no} AND ({_any_null(used)}), _in_0, 0)"
+        has_no_parent = f"_key = {key_no} AND (_in_0 = 0 OR {_any_null(used)})"
+        for number, (child, reference) in enumerate(children, start=1):
+            checks[child, "invalid_fk", reference.label] = f"IF({has_no_parent}, _in_{number}, 0)"
+
+    def key_values(holder: str) -> DataFrame:
+        cells = []
+        for key_no, number, columns in emitted[holder]:
+            values = [f"CAST({columns.get(slot, 'NULL')} AS {kind})" for (kind, _), slot in slots.items()]
+            cells += [str(key_no), str(number), *values]
+        rows = tables[holder].selectExpr(f"stack({len(emitted[holder])}, {', '.join(cells)})")
+        return rows.toDF("_key", "_holder", *slots.values())
+
+    most_holders = 1 + max(map(len, references.values()))
+    counts = [F.expr(f"count_if(_holder = {number}) AS _in_{number}") for number in range(most_holders)]
+    return _measure(union_all(map(key_values, emitted)).groupBy("_key", *slots.values()).agg(*counts), checks)
 
 
 def profile_tables(
@@ -97,8 +108,8 @@ def profile_tables(
 
     related = {**(other_parents or {}), **tables}
     reports = [_check_rows(name, rows) for name, rows in tables.items()]
-    for (name, key), children in references.items():
-        reports.append(_check_key(related, name, key, (name, key) in primary, children))
+    if references:
+        reports.append(_check_keys(related, references, primary))
     return union_all(reports)
 
 
