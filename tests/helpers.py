@@ -1,14 +1,18 @@
 """Small tools shared by the tests."""
 
+from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.schema import FILE_DELIVERIES_SCHEMA, LANDED_LINES_SCHEMA
+
 day = date.fromisoformat
 
 
@@ -22,6 +26,19 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return ordered((table.select(*columns) if columns else table).collect())
 
 
+def close_to(*rows: tuple) -> list[tuple]:
+    """Expected rows whose fractional numbers may differ by rounding noise."""
+    return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in rows]
+
+
+def write_landed(folder: Path, files: dict[str, list[str]], deliveries: Sequence[tuple] = ()) -> None:
+    """Write the lines of landed CSV files and the log of their deliveries."""
+    lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, start=1)]
+    write_parquet(folder / "raw_csv_lines.parquet", LANDED_LINES_SCHEMA, lines)
+    log = [(name, arrived and day(arrived)) for name, arrived in deliveries]
+    write_parquet(folder / "raw_file_deliveries.parquet", FILE_DELIVERIES_SCHEMA, log)
+
+
 def write_parquet(path: Path, schema: StructType, rows: list[tuple]) -> None:
     """Write one Parquet file without Spark."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -5,7 +5,14 @@ from datetime import date, timedelta
 from pathlib import Path
 
 from tests.helpers import write_parquet
-from tillhouse.schema import LANDED_LINES_SCHEMA, SALES_UPDATES_SCHEMA, STAR
+from tillhouse.schema import (
+    FILE_DELIVERIES_SCHEMA,
+    LANDED_LINES_SCHEMA,
+    PROMOTIONS_SCHEMA,
+    SALE_PRICES_SCHEMA,
+    SALES_UPDATES_SCHEMA,
+    STAR,
+)
 
 _ODD_DATES = [None, "", "tbc", "2023-02-30", "5-1-2023", " 2023-01-05", "0000-01-01", "1999-12-31"]
 _QUANTITIES = [*"11122345", "0", "-1", "-2 pcs", "3.0", "2.75", "1,200", "1-2", "n/a", None, "9" * 13]
@@ -50,6 +57,15 @@ class _Generator:
             self.random.choice(_QUANTITIES),
         )
 
+    def promotion(self, number: int) -> tuple:
+        start = date(2022, 10, 1) + timedelta(self.random.randrange(500))
+        end = self.random.choice([None, *(start + timedelta(days) for days in (-1, 0, 9, 90))])
+        stores, products = (
+            self.random.choice([None, None, [], *[[self.spelled(prefix, 30) for _ in range(9)]] * 3])
+            for prefix in ("shop", "item")
+        )
+        return number, None, start, end, stores, products
+
     def csv_line(self, width: int) -> str:
         width += self.random.choice([0] * 12 + [-1, 1, -width])
         fields = _FIELDS * 8 + _BROKEN_FIELDS
@@ -57,7 +73,7 @@ class _Generator:
 
 
 def write_exports(folder: Path, seed: int) -> str:
-    """Write the five raw tables, the updates and the landed lines."""
+    """Write the five raw tables, the updates, the landed files, the till prices and the promotions."""
     make = _Generator(seed)
     pick = make.random.choice
     tables = {
@@ -99,6 +115,17 @@ def write_exports(folder: Path, seed: int) -> str:
     for name, header in _HEADERS.items():
         texts = [header] + [make.csv_line(header.count(",") + 1) for _ in range(150)]
         lines += [(name, line_no, text) for line_no, text in enumerate(texts, start=3)]
+    price_lists = [f"products_list_{number}.csv" for number in range(9)]
+    for name in price_lists:
+        quotes = [f'{make.spelled("item", 40) or ""},x,group-{pick("0129")},,"{pick(_PRICES)}"' for _ in range(25)]
+        lines += [(name, number, text) for number, text in enumerate([_HEADERS["products_a.csv"], *quotes])]
     make.random.shuffle(lines)
     write_parquet(folder / "raw_csv_lines.parquet", LANDED_LINES_SCHEMA, lines)
+
+    arrivals = [None, *(date(2023, month, 1) for month in (1, 4, 7, 10))]
+    deliveries = [(pick([*price_lists, "lost.csv"]), pick(arrivals)) for _ in range(16)]
+    write_parquet(folder / "raw_file_deliveries.parquet", FILE_DELIVERIES_SCHEMA, deliveries)
+    charged = [(line[0], line[3], pick(_PRICES)) for line in make.random.choices(tables["sales"], k=5000)]
+    write_parquet(folder / "raw_sale_prices.parquet", SALE_PRICES_SCHEMA, charged)
+    write_parquet(folder / "raw_promotions.parquet", PROMOTIONS_SCHEMA, [make.promotion(n) for n in range(60)])
     return str(folder)

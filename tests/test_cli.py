@@ -1,6 +1,7 @@
 import pytest
 
-from tests.helpers import day, rows_of, write_parquet
+from tests import small_star
+from tests.helpers import data_files, day, rows_of, write_parquet
 from tillhouse.catalog import all_queries, all_streams
 from tillhouse.cli import main
 from tillhouse.plans.layouts import read_by_month
@@ -30,6 +31,24 @@ def test_a_job_that_writes_keeps_its_tables_under_the_target(spark, small_folder
     assert rows_of(stored["warranty"]) == rows_of(small_lake.read(GOLD)["warranty"])
 
 
+def test_each_stage_runs_alone(spark, tmp_path):
+    exports, lake = small_star.write_csv_exports(tmp_path / "exports"), tmp_path / "lake"
+    main(["stage", "bronze", str(lake), "--exports", exports])
+    main(["stage", "silver", str(lake)])
+    earlier_layers = data_files(lake)
+    main(["stage", "gold", str(lake), "--as-of", "2030-01-01"])
+    assert earlier_layers.items() <= data_files(lake).items()
+    assert rows_of(all_queries()["gold_products"](spark, str(lake)), "product_age_yrs") == [(8,), (9,), (None,)]
+    with pytest.raises(ValueError, match="as-of date"):
+        main(["stage", "gold", str(lake)])
+
+
+def test_a_date_is_honoured_on_a_lake_that_was_built_for_another(spark, small_lake, tmp_path):
+    output = str(tmp_path / "ages")
+    main(["query", "product_age_performance", small_lake.root, "--as-of", "2030-01-01", "--output", output])
+    assert rows_of(spark.read.parquet(output), "product_age_yrs") == [(8,), (9,), (None,)]
+
+
 def test_an_old_delivery_passed_alone_does_not_undo_a_newer_one(spark, small_lake, tmp_path):
     target = str(tmp_path / "corrected")
     deliveries = {

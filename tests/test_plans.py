@@ -7,6 +7,9 @@ import pytest
 from tests.helpers import day, executed_plan
 from tillhouse.analytics import queries
 from tillhouse.operators.integrity import drop_orphans
+from tillhouse.plans.layouts import wide_sales
+from tillhouse.plans.queries import gold_warranty
+from tillhouse.plans.warehouse import open_warehouse
 from tillhouse.quality.profiles import profile_star
 from tillhouse.schema import WARRANTY
 from tillhouse.sources.lake import SILVER
@@ -42,8 +45,42 @@ def test_a_report_on_stored_gold_prunes_columns_and_pushes_its_filter_down(spark
     assert "ReadSchema: struct<sale_date:date,total_revenue:decimal(23,2)>" in plan
 
 
-def test_a_profile_needs_no_join(small_cleaning):
-    assert "Join" not in executed_plan(profile_star(small_cleaning.standardized))
+def test_a_profile_needs_no_join_and_two_scans_of_the_sales(small_cleaning):
+    plan = executed_plan(profile_star(small_cleaning.standardized))
+    assert "Join" not in plan
+    assert len(re.findall(r"ReadSchema: struct<sale_id:string,(?:sale_date|store_id)", plan)) == 2
+    assert plan.count("FileScan") == 2 * 5
+
+
+def shuffles(table) -> list:
+    """The shuffles that are planned for a table, outside subqueries."""
+    found, pending = [], [table._jdf.queryExecution().executedPlan().initialPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+        found += [node] * (node.nodeName() == "Exchange")
+    return found
+
+
+@pytest.mark.parametrize("query", [gold_warranty, queries.early_failure_risk, queries.claim_rate_per_unit])
+def test_only_claimed_lines_are_shuffled_by_product(spark, small_folder, set_conf, query):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    by_product = [
+        shuffle
+        for shuffle in shuffles(query(spark, small_folder))
+        if re.findall(r"[a-z]+_id", shuffle.outputPartitioning().toString()) == ["product_id"]
+        and "sale_date" in shuffle.toString()
+    ]
+    assert by_product
+    for shuffle in by_product:
+        is_totalled = "Aggregate" in shuffle.child().nodeName()
+        assert is_totalled or re.search(r"sale_id#\d+\], LeftSemi", shuffle.toString())
+
+
+def test_the_wide_export_never_shuffles_lines_with_their_product_names(spark, small_folder, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    for shuffle in shuffles(wide_sales(open_warehouse(spark, small_folder))):
+        assert not {"sale_id", "product_name"} <= set(shuffle.schema().fieldNames())
 
 
 @pytest.mark.parametrize(("threshold", "first_step"), [("10m", "Join LeftSemi"), ("-1", "min(struct")])

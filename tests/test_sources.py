@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import ordered, rows_of
+from tests.helpers import day, ordered, rows_of
 from tillhouse.concurrency import run_together
 from tillhouse.plans import landing
 from tillhouse.schema import CATEGORY, LANDED_LINES_SCHEMA, PRODUCTS, SALES
@@ -78,7 +78,7 @@ def test_a_later_delivery_may_add_and_reorder_columns(frame, tmp_path):
     first = landed(frame, sales_1=[SALES_HEADER, "s1,d,st,p,1"])
     other_header = "Channel,quantity,product_id,store_id,sale_date,SALE_ID"
     second = landed(frame, sales_2=[other_header, "web,2,p,st,d,s2"])
-    for lines in (first, second):
+    for lines in (first, second, first):
         tables = landing.append_evolving(lines, landing.check_headers(lines), str(tmp_path))
     assert list(tables) == ["sales"]
     assert rows_of(tables["sales"], "sale_id", "quantity", "channel") == [
@@ -89,16 +89,19 @@ def test_a_later_delivery_may_add_and_reorder_columns(frame, tmp_path):
 
 def test_a_price_holds_until_a_later_list_changes_it(frame):
     header = "product_id,price,product_name,category_id,launch_date"
-    lists = [["P,on request", "p,10", "p,99"], ["p,$10.00"], ["q,5"], ["p,12"], ["p,10", "q,"]]
+    lists = [["P,on request", "p,10", "p,99"], ["p,$10.00"], ["q,5"], ["p,7"], ["p,12"], ["q,1"], ["p,10", "q,"]]
     lines = landed(
         frame, **{f"products_{n}": [header, *[f"{row},,," for row in rows]] for n, rows in enumerate(lists)}
     )
     parsed = landing.parse_feed(lines, landing.check_headers(lines), PRODUCTS)
-    assert rows_of(landing.price_history(parsed)) == [
-        ("p", 1, 10, None, "products_0", "products_3"),
-        ("p", 2, 12, 10, "products_3", "products_4"),
-        ("p", 3, 10, 12, "products_4", None),
-        ("q", 1, 5, None, "products_2", None),
+    first, second, third, fourth = (day(f"2023-0{month}-01") for month in range(1, 5))
+    arrivals = [(0, first), (0, fourth), (1, second), (2, second), (3, fourth), (4, third), (5, None), (6, fourth)]
+    deliveries = frame("file_name string, delivered_on date", [(f"products_{n}", on) for n, on in arrivals])
+    assert rows_of(landing.price_history(parsed, deliveries)) == [
+        ("p", 1, 10, None, first, third),
+        ("p", 2, 12, 10, third, fourth),
+        ("p", 3, 10, 12, fourth, None),
+        ("q", 1, 5, None, second, None),
     ]
 
 

@@ -8,10 +8,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, growth, products, report, revenue, stores, trends, warranty
+from tillhouse.analytics import baskets, growth, pricing, products, report, revenue, stores, trends, warranty
 from tillhouse.operators.standardize import decimals_as_doubles
+from tillhouse.plans import landing, layouts
 from tillhouse.plans.layers import finished_lake
 from tillhouse.plans.warehouse import DEFAULT_AS_OF, StoredWarehouse, open_warehouse
+from tillhouse.schema import PRODUCTS
+from tillhouse.sources.parquet import read_file_deliveries, read_sale_prices
+from tillhouse.sources.scratch import scratch_folder
 
 DEFAULT_REGION = "APAC"
 DEFAULT_START = date(2023, 1, 1)
@@ -35,14 +39,15 @@ def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_as_doubles(revenue.category_revenue(open_warehouse(spark, folder)))
 
 
-def store_vs_region(spark: SparkSession, folder: str, region: str = DEFAULT_REGION) -> DataFrame:
-    """Which stores lead a region, and how far is each from the regional average?"""
+def store_vs_region(spark: SparkSession, folder: str, region: str | None = DEFAULT_REGION) -> DataFrame:
+    """Which stores lead a region, and how far is each from the regional average?
+
+    An empty region stands for all of them.
+    """
     return decimals_as_doubles(stores.store_vs_region(open_warehouse(spark, folder), region))
 
 
-def product_age_performance(
-    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
+def product_age_performance(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Do newer products outsell older ones, in revenue and in units?"""
     warehouse = open_warehouse(spark, folder, as_of)
     return decimals_as_doubles(products.product_age_performance(warehouse))
@@ -206,3 +211,30 @@ def recall_signals(spark: SparkSession, folder: str) -> DataFrame:
 def store_failure_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Which stores see more early failures than the categories they sell would explain?"""
     return warranty.store_failure_signals(open_warehouse(spark, folder))
+
+
+def store_scorecard(
+    spark: SparkSession,
+    folder: str,
+    buckets: int = layouts.DEFAULT_BUCKETS,
+    region: str | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Each store's gap to its region's average, split into traffic, basket size and price.
+
+    The answer comes from sales and stores that are stored under `target`, bucketed by store.
+    """
+    warehouse, path = open_warehouse(spark, folder), f"{target or scratch_folder(spark, 'output')}/by_store"
+    stored = layouts.write_bucketed({"sales": warehouse.sales, "stores": warehouse.stores}, "store_id", path, buckets)
+    return decimals_as_doubles(stores.scorecard(layouts.sales_by_file_split(spark, path), stored["stores"], region))
+
+
+def price_elasticity(spark: SparkSession, folder: str, price_factor: float = 0.95) -> DataFrame:
+    """How each category's demand responds to the price paid, and what repricing would do to its revenue."""
+    return pricing.price_elasticity(open_warehouse(spark, folder), read_sale_prices(spark, folder), price_factor)
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per category at the list prices then in force, against that at the current ones."""
+    history = landing.price_history(landing.read_feed(spark, folder, PRODUCTS), read_file_deliveries(spark, folder))
+    return decimals_as_doubles(pricing.restated_revenue(open_warehouse(spark, folder), history))

@@ -12,15 +12,18 @@ from tillhouse.catalog import all_queries, all_streams
 from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.profile import verdicts
 from tillhouse.plans.deliveries import apply_deliveries
-from tillhouse.plans.layers import build_lake, read_profiles
+from tillhouse.plans.increments import load_landed_sales
+from tillhouse.plans.landing import first_occurrences, read_feed
+from tillhouse.plans.layers import build_lake, read_profiles, run_stage
+from tillhouse.plans.recovery import recover_late_products, recovered_totals
 from tillhouse.quality.reconciliation import malformed_records
-from tillhouse.schema import SALES_UPDATES_SCHEMA
+from tillhouse.schema import PRODUCTS, SALES_UPDATES_SCHEMA
 from tillhouse.session import local_session
-from tillhouse.sources.lake import BRONZE, Lake
+from tillhouse.sources.lake import BRONZE, GOLD, LAYERS, Lake
 from tillhouse.sources.parquet import read_table
 
 # How the text of an argument is read, by the type of its parameter. Anything else stays text.
-_ARGUMENT_TYPES = {date: date.fromisoformat, int: int, float: float}
+_ARGUMENT_TYPES = {date: date.fromisoformat, date | None: date.fromisoformat, int: int, float: float}
 _MAX_REPORT_ROWS = 1000
 
 
@@ -54,6 +57,24 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _print_report(status.orderBy(status.stage.desc(), "table_name"))
 
 
+def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    lake, multiline = Lake(spark, arguments.lake), not arguments.single_line
+    run_stage(lake, arguments.layer, arguments.as_of, arguments.exports, arguments.quarantine, multiline)
+
+
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    loaded = load_landed_sales(spark, arguments.landing, arguments.lake, arguments.cutoff, arguments.as_of)
+    _print_report(loaded.orderBy("delivered_on", "file_name"))
+
+
+def _recover(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    lake = Lake(spark, arguments.lake)
+    recover_late_products(lake, first_occurrences(read_feed(spark, arguments.landing, PRODUCTS), PRODUCTS))
+    if not lake.is_finished(GOLD):
+        run_stage(lake, GOLD, arguments.as_of)
+    _print_report(recovered_totals(lake).orderBy("revenue_recovered", ascending=False))
+
+
 def _correct(spark: SparkSession, arguments: argparse.Namespace) -> None:
     updates = read_table(spark, arguments.updates, SALES_UPDATES_SCHEMA)
     months = apply_deliveries(Lake(spark, arguments.lake), updates, arguments.target)
@@ -106,14 +127,32 @@ def _parser() -> argparse.ArgumentParser:
     build = commands.add_parser("build", help="take CSV exports through Bronze and Silver to Gold")
     build.add_argument("exports", help="folder with one <table>.csv per table")
     build.add_argument("lake", help="folder for the layers")
-    build.add_argument("--as-of", type=date.fromisoformat, required=True, help="date for product ages")
     build.add_argument("--resume", action="store_true", help="keep the layers that are finished")
-    build.add_argument("--quarantine", action="store_true", help="store rejected rows with reasons")
-    build.add_argument(
-        "--single-line", action="store_true", help="no value holds a line break, so large files can be split"
-    )
     build.set_defaults(run=_build)
 
+    stage = commands.add_parser("stage", help="build one layer again from the stored one before it")
+    stage.add_argument("layer", choices=LAYERS)
+    stage.add_argument("lake", help="folder of the layers")
+    stage.add_argument("--exports", help="for Bronze: folder with one <table>.csv per table")
+    stage.add_argument("--as-of", type=date.fromisoformat, help="for Gold: date for product ages")
+    stage.set_defaults(run=_stage)
+    for command in (build, stage):
+        command.add_argument("--quarantine", action="store_true", help="store rejected rows with reasons")
+        command.add_argument(
+            "--single-line", action="store_true", help="no value holds a line break, so large files can be split"
+        )
+
+    load = commands.add_parser("load", help="take newly landed sales files through all layers")
+    load.add_argument("--cutoff", type=date.fromisoformat, help="only files that arrived before this date")
+    load.set_defaults(run=_load)
+    recover = commands.add_parser("recover", help="admit late products and win back their sales and claims")
+    recover.set_defaults(run=_recover)
+    for command in (load, recover):
+        command.add_argument("landing", help="folder with the landed lines and the log of their deliveries")
+        command.add_argument("lake", help="folder of a finished lake")
+    for command in (build, load, recover):
+        command.add_argument("--as-of", type=date.fromisoformat, required=True, help="date for product ages")
+
     correct = commands.add_parser("correct", help="apply late and corrected sale lines without a rebuild")
     correct.add_argument("lake", help="folder of a finished lake")
     correct.add_argument("updates", help="Parquet table of raw sale lines with a batch_no")

@@ -109,22 +109,20 @@ def lead_lines(lines: DataFrame) -> DataFrame:
     return keep_smallest(lines, ["sale_id"], order=["sale_date", "product_id"])
 
 
-def claim_features(
-    claims: DataFrame, lines: DataFrame, early_days: int = EARLY_FAILURE_DAYS
-) -> DataFrame:
+def claimed_lines(claims: DataFrame, lines: DataFrame) -> DataFrame:
+    """The sale, date and product of the lines whose sale has a claim."""
+    narrow = lines.select("sale_id", "sale_date", "product_id")
+    return lookup_join(narrow, claims.select("sale_id").distinct(), "sale_id", "left_semi")
+
+
+def claim_features(claims: DataFrame, lines: DataFrame, early_days: int = EARLY_FAILURE_DAYS) -> DataFrame:
     """Add each claim's product, days since the sale and early-failure flag.
 
     A claim names a sale and not a line, so it is matched to the sale's lead line and never
-    multiplied. Claims without a sale drop out.
+    multiplied. Claims without a sale drop out. The `claimed_lines` are all that is needed.
     """
-    claimed_lines = lookup_join(
-        lines.select("sale_id", "sale_date", "product_id"),
-        claims.select("sale_id").distinct(),
-        "sale_id",
-        "left_semi",
-    )
     days = F.datediff("claim_date", "sale_date")
-    return lookup_join(claims, lead_lines(claimed_lines), "sale_id").select(
+    return lookup_join(claims, lead_lines(lines), "sale_id").select(
         *claims.columns,
         "product_id",
         days.alias("days_to_claim"),
@@ -132,12 +130,12 @@ def claim_features(
     )
 
 
-def with_claim_percentage(claims: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add to each claim how many claims its product has per hundred sale lines."""
+def with_claim_percentage(claims: DataFrame, line_counts: DataFrame) -> DataFrame:
+    """Add to each claim how many claims its product has per hundred of its `n_lines`."""
     percentages = (
         claims.groupBy("product_id")
         .agg(F.count("*").alias("n_claims"))
-        .join(lines.groupBy("product_id").agg(F.count("*").alias("n_lines")), "product_id")
+        .join(line_counts, "product_id")
         .select(
             "product_id",
             rounded_percent(F.col("n_claims"), F.col("n_lines")).alias("claim_pct_per_product"),

@@ -5,24 +5,32 @@ are needed. A job that writes does so under `target`, or without one in scratch
 result measured on what it wrote. Amounts come out as doubles.
 """
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.changes import column_changes
 from tillhouse.operators.dedupe import count_copies
+from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.medians import approximate_median
 from tillhouse.operators.standardize import decimals_as_doubles
-from tillhouse.plans import corrections, landing, layers, layouts
+from tillhouse.plans import corrections, increments, landing, layers, layouts, paid_prices, recovery
 from tillhouse.plans.cleaning import Cleaning, enforce_foreign_keys, fill_gaps
 from tillhouse.plans.history import SalesHistory
 from tillhouse.plans.warehouse import DEFAULT_AS_OF, DerivedWarehouse, open_warehouse
 from tillhouse.quality import reconciliation
-from tillhouse.schema import PRODUCTS, SALES, Table
+from tillhouse.schema import PRODUCTS, SALES, STAR
 from tillhouse.sources.lake import BRONZE, GOLD, QUARANTINE, SILVER, Lake, open_bronze
-from tillhouse.sources.parquet import read_landed_lines, read_sales_updates, write_table
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.parquet import (
+    read_file_deliveries,
+    read_landed_lines,
+    read_promotions,
+    read_sale_prices,
+    read_sales_updates,
+    write_table,
+)
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 
 def _clean(spark: SparkSession, folder: str) -> Cleaning:
@@ -33,13 +41,11 @@ def _output(spark: SparkSession, target: str | None) -> str:
     return target or scratch_folder(spark, "output")
 
 
-def _parse_landed(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
-    lines = read_landed_lines(spark, folder)
-    return landing.parse_feed(lines, landing.accepted_headers(lines), feed)
-
-
-def _merged_history(spark: SparkSession, folder: str, cleaning: Cleaning) -> SalesHistory:
-    history = SalesHistory.create(cleaning.silver["sales"], scratch_folder(spark, "sales-history"))
+def _merged_history(spark: SparkSession, folder: str, cleaning: Cleaning, target: str | None) -> SalesHistory:
+    path = f"{_output(spark, target)}/sales_history"
+    history = SalesHistory(spark, path)
+    if not history.commits():
+        SalesHistory.create(cleaning.silver["sales"], path)
     history.merge(read_sales_updates(spark, folder), cleaning.silver)
     return history
 
@@ -88,7 +94,7 @@ def silver_warranty(spark: SparkSession, folder: str) -> DataFrame:
     return _clean(spark, folder).of_claimed_sales().silver["warranty"]
 
 
-def gold_products(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def gold_products(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Silver products with their price tier and age in years."""
     return decimals_as_doubles(open_warehouse(spark, folder, as_of).products)
 
@@ -119,8 +125,11 @@ def gold_build(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:
     """Build the Gold layer from a stored Silver layer, and return its control totals."""
-    lake = Lake(spark, _output(spark, target))
-    layers.build_from_raw(folder, lake, as_of)
+    source, lake = Lake(spark, folder), Lake(spark, _output(spark, target))
+    if source.is_finished(SILVER):
+        layers.build_gold(source.read(SILVER), lake, as_of)
+    else:
+        layers.build_from_raw(folder, lake, as_of)
     return reconciliation.gold_control_totals(lake.read(GOLD))
 
 
@@ -141,24 +150,25 @@ def csv_sales_ingest(spark: SparkSession, folder: str, target: str | None = None
     """Load landed sales files into Bronze by their headers, setting corrupt lines aside."""
     lake = Lake(spark, _output(spark, target))
     paths = [lake.path(area, "landed_sales") for area in (BRONZE, QUARANTINE)]
-    return landing.store_parsed(_parse_landed(spark, folder, SALES), *paths)
+    return landing.store_parsed(landing.read_feed(spark, folder, SALES), *paths)
 
 
 def csv_products_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Each product as it first appears in the landed price lists."""
-    return decimals_as_doubles(landing.first_occurrences(_parse_landed(spark, folder, PRODUCTS), PRODUCTS))
+    return decimals_as_doubles(landing.first_occurrences(landing.read_feed(spark, folder, PRODUCTS), PRODUCTS))
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every price that a product has had in the landed price lists, with the lists it held for."""
-    return decimals_as_doubles(landing.price_history(_parse_landed(spark, folder, PRODUCTS)))
+    """Every price that a product has had in the landed price lists, with the days it held for."""
+    listed = landing.read_feed(spark, folder, PRODUCTS)
+    return decimals_as_doubles(landing.price_history(listed, read_file_deliveries(spark, folder)))
 
 
-def csv_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
+def csv_schema_evolution(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Keep one Bronze table per feed as files add and reorder columns, and report on each column."""
     lines = read_landed_lines(spark, folder)
     headers = landing.accepted_headers(lines)
-    tables = landing.append_evolving(lines, headers, scratch_folder(spark, "feeds"))
+    tables = landing.append_evolving(lines, headers, f"{_output(spark, target)}/feeds")
     return landing.column_coverage(headers, tables)
 
 
@@ -169,14 +179,21 @@ def gold_sales_by_month(spark: SparkSession, folder: str, target: str | None = N
     return decimals_as_doubles(layouts.month_totals(layouts.read_by_month(spark, path)))
 
 
-def sales_bucketed_by_product(spark: SparkSession, folder: str) -> DataFrame:
+def sales_bucketed_by_product(
+    spark: SparkSession, folder: str, buckets: int = layouts.DEFAULT_BUCKETS, target: str | None = None
+) -> DataFrame:
     """Store sales and products bucketed alike, and return each product's totals from them."""
-    output, buckets = scratch_folder(spark, "bucketed"), spark.sparkContext.defaultParallelism
-    sales, products = layouts.write_bucketed_by_product(
-        open_warehouse(spark, folder), output, f"tillhouse_{uuid.uuid4().hex}", buckets
-    )
-    sales = layouts.split_if_lopsided(sales, f"{output}/sales", buckets)
-    return decimals_as_doubles(layouts.catalogue_totals(sales, products))
+    warehouse, path = open_warehouse(spark, folder), f"{_output(spark, target)}/by_product"
+    tables = {"sales": warehouse.sales, "products": warehouse.products}
+    products = layouts.write_bucketed(tables, "product_id", path, buckets)["products"]
+    return decimals_as_doubles(layouts.catalogue_totals(layouts.sales_by_file_split(spark, path), products))
+
+
+def gold_paid_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish every sale line with the price paid, its discount from the list price and its promotion."""
+    paid = paid_prices.paid_lines(open_warehouse(spark, folder), read_sale_prices(spark, folder))
+    promoted = paid_prices.with_promotion(materialize(paid, "paid-lines"), read_promotions(spark, folder))
+    return decimals_as_doubles(write_table(promoted, Lake(spark, _output(spark, target)).path(GOLD, "paid_sales")))
 
 
 def sales_star_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -185,15 +202,15 @@ def sales_star_export(spark: SparkSession, folder: str, target: str | None = Non
     return write_table(wide, f"{_output(spark, target)}/wide_sales")
 
 
-def sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def sales_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge late and corrected lines into stored Silver sales, and return the resulting table."""
-    return _merged_history(spark, folder, _clean(spark, folder)).read()
+    return _merged_history(spark, folder, _clean(spark, folder), target).read()
 
 
-def sales_versions(spark: SparkSession, folder: str) -> DataFrame:
+def sales_versions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge each delivery as its own version of Silver sales, and audit what it changed."""
     cleaning = _clean(spark, folder)
-    history = _merged_history(spark, folder, cleaning)
+    history = _merged_history(spark, folder, cleaning, target)
     return decimals_as_doubles(history.audit(cleaning.silver["products"]))
 
 
@@ -203,3 +220,39 @@ def gold_month_refresh(spark: SparkSession, folder: str, target: str | None = No
     layouts.write_by_month(DerivedWarehouse(cleaning).sales, path)
     updates = read_sales_updates(spark, folder)
     return decimals_as_doubles(corrections.refresh_months(path, updates, cleaning.silver))
+
+
+def medallion_incremental_run(
+    spark: SparkSession, folder: str, cutoffs: str = "2024-09-01,2024-11-01,all,all", target: str | None = None
+) -> DataFrame:
+    """Build a lake, then take in the landed sales files run after run, and report on each run.
+
+    `cutoffs` lists, for each run, the date before which its files must have arrived, or 'all'.
+    """
+    dates = [None if cutoff == "all" else date.fromisoformat(cutoff) for cutoff in cutoffs.split(",")]
+    lake = Lake(spark, _output(spark, target))
+    layers.build_from_raw(folder, lake, DEFAULT_AS_OF)
+    return decimals_as_doubles(increments.load_in_runs(lake, folder, dates))
+
+
+def medallion_stage_rerun(
+    spark: SparkSession, folder: str, as_of: date = date(2025, 12, 31), target: str | None = None
+) -> DataFrame:
+    """Correct Silver sales, rerun the Gold stage alone for a new date, and count the values that changed."""
+    lake = Lake(spark, _output(spark, target))
+    layers.build_from_raw(folder, lake, DEFAULT_AS_OF)
+    before = {name: materialize(rows, f"gold-{name}") for name, rows in lake.read(GOLD).items()}
+
+    layers.replace_silver(lake, {"sales": corrections.upserted(lake.read(SILVER), read_sales_updates(spark, folder))})
+    layers.run_stage(lake, GOLD, as_of)
+    changes = {name: column_changes(before[name], rows, STAR[name].key) for name, rows in lake.read(GOLD).items()}
+    return union_labelled(changes, "table_name")
+
+
+def late_product_recovery(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Admit the products that turned up in landed lists, and win back their quarantined sales and claims."""
+    lake = Lake(spark, _output(spark, target))
+    layers.build_silver(open_bronze(spark, folder), lake, profile=False, quarantine=True)
+    listed = landing.first_occurrences(landing.read_feed(spark, folder, PRODUCTS), PRODUCTS)
+    recovery.recover_late_products(lake, listed)
+    return decimals_as_doubles(recovery.recovered_totals(lake))

@@ -1,20 +1,21 @@
 WITH quotes AS (
-    SELECT product_id, file_name, arg_min(price, line_no) AS price
+    SELECT product_id, delivered_on AS valid_from, price
     FROM listed_products
+    JOIN file_dates USING (file_name)
     WHERE price IS NOT NULL
-    GROUP BY ALL
+    QUALIFY row_number() OVER (PARTITION BY product_id, delivered_on ORDER BY file_name DESC, line_no) = 1
 ),
 changes AS (
     SELECT *
     FROM quotes
-    QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY file_name)
+    QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY valid_from)
 )
 SELECT
     product_id,
     (row_number() OVER in_order)::INTEGER AS version_no,
     price,
     lag(price) OVER in_order AS previous_price,
-    file_name AS valid_from_file,
-    lead(file_name) OVER in_order AS replaced_by_file
+    valid_from,
+    lead(valid_from) OVER in_order AS valid_to
 FROM changes
-WINDOW in_order AS (PARTITION BY product_id ORDER BY file_name)
+WINDOW in_order AS (PARTITION BY product_id ORDER BY valid_from)

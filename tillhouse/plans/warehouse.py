@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import years_since
 from tillhouse.operators.joins import lookup_join
 from tillhouse.plans import features
 from tillhouse.plans.cleaning import Cleaning
@@ -31,6 +32,7 @@ class Warehouse(ABC):
         category, products, stores, sales, warranty: The Gold tables.
         claims: `warranty`, but not necessarily with `claim_pct_per_product`.
         filed_claims: Claims with their Silver columns, possibly some whose sale was dropped.
+        located_stores: `stores`, but not necessarily with revenue and rank.
     """
 
     category: DataFrame
@@ -40,13 +42,14 @@ class Warehouse(ABC):
     warranty: DataFrame
     claims: DataFrame
     filed_claims: DataFrame
+    located_stores: DataFrame
 
     @abstractmethod
     def lines(self, *attributes: str) -> DataFrame:
         """The sale lines with `total_revenue` and the named columns of their product or store."""
 
     @abstractmethod
-    def _lines_before_product_join(self) -> DataFrame:
+    def lines_before_product_join(self) -> DataFrame:
         """The sale lines, possibly along with some that a join to `products` will drop."""
 
     def of_claimed_sales(self) -> "Warehouse":
@@ -61,7 +64,7 @@ class Warehouse(ABC):
         """
         measures = {"n_lines": F.count("*"), "units": F.sum("quantity"), **measures}
         return (
-            self._lines_before_product_join()
+            self.lines_before_product_join()
             .groupBy("product_id", *by)
             .agg(*[measure.alias(name) for name, measure in measures.items()])
             .join(self.products, "product_id")
@@ -70,13 +73,15 @@ class Warehouse(ABC):
 
 
 class StoredWarehouse(Warehouse):
-    """The finished Gold layer of a lake."""
+    """The finished Gold layer of a lake. With `as_of`, product ages are restated for that date."""
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, as_of: date | None = None):
         gold = lake.read(GOLD)
         self.category = gold["category"]
         self.products = gold["products"]
-        self.stores = gold["stores"]
+        if as_of:
+            self.products = self.products.withColumn("product_age_yrs", years_since("launch_date", as_of))
+        self.stores = self.located_stores = gold["stores"]
         self.sales = gold["sales"]
         self.warranty = self.claims = self.filed_claims = gold["warranty"]
 
@@ -89,7 +94,7 @@ class StoredWarehouse(Warehouse):
             lines = lookup_join(lines, self.products.select("product_id", *of_product), "product_id")
         return lines
 
-    def _lines_before_product_join(self) -> DataFrame:
+    def lines_before_product_join(self) -> DataFrame:
         return self.sales
 
 
@@ -116,17 +121,24 @@ class DerivedWarehouse(Warehouse):
     def stores(self) -> DataFrame:
         return features.store_features(self._cleaning.silver["stores"], self.lines())
 
+    @cached_property
+    def located_stores(self) -> DataFrame:
+        return features.with_region(self._cleaning.silver["stores"])
+
     @cached_property
     def sales(self) -> DataFrame:
         return features.sale_features(self.lines(), self._cleaning.standardized["sales"])
 
     @cached_property
     def warranty(self) -> DataFrame:
-        return features.with_claim_percentage(self.claims, self.lines())
+        return features.with_claim_percentage(self.claims, self.product_totals())
 
     @cached_property
     def claims(self) -> DataFrame:
-        return features.claim_features(self.filed_claims, self.lines())
+        # Only the few claimed lines are checked against the products.
+        claimed = features.claimed_lines(self.filed_claims, self.lines_before_product_join())
+        known = lookup_join(claimed, self.products.select("product_id"), "product_id", "left_semi")
+        return features.claim_features(self.filed_claims, known)
 
     @cached_property
     def filed_claims(self) -> DataFrame:
@@ -139,23 +151,20 @@ class DerivedWarehouse(Warehouse):
     def of_claimed_sales(self) -> Warehouse:
         return DerivedWarehouse(self._cleaning.of_claimed_sales(), self._as_of)
 
-    def _lines_before_product_join(self) -> DataFrame:
+    def lines_before_product_join(self) -> DataFrame:
         return self._in_known_stores([])
 
     def _in_known_stores(self, attributes: list[str]) -> DataFrame:
-        stores = self._cleaning.silver["stores"]
-        if "store_region" in attributes:
-            stores = features.with_region(stores)
-        lookup = stores.select("store_id", *attributes)
+        lookup = self.located_stores.select("store_id", *attributes)
         return lookup_join(self._cleaning.filled["sales"], lookup, "store_id")
 
 
-def open_warehouse(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> Warehouse:
+def open_warehouse(spark: SparkSession, folder: str, as_of: date | None = None) -> Warehouse:
     """Open a lake's finished Gold layer, or else derive one from Bronze or from raw Parquet exports.
 
-    `as_of` dates the product ages that are derived; a stored layer keeps the date it was built with.
+    `as_of` dates the product ages. Without it, a stored layer keeps the date it was built with.
     """
     lake = Lake(spark, folder)
     if lake.is_finished(GOLD):
-        return StoredWarehouse(lake)
-    return DerivedWarehouse(Cleaning(open_bronze(spark, folder)), as_of)
+        return StoredWarehouse(lake, as_of)
+    return DerivedWarehouse(Cleaning(open_bronze(spark, folder)), as_of or DEFAULT_AS_OF)

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DecimalType,
@@ -48,7 +49,6 @@ class Table:
             the one that is smallest in this column order is kept.
         key: Columns that identify a Silver row. The first is the table's own id.
         required: Columns without which a row is rejected.
-        dimension: Whether the table describes things and not events, and so is often small.
         flags: For a column, the name of the 0/1 flag that records it as missing.
         defaults: For a column, the value that stands in when it is missing.
         median_filled: Columns whose missing values become the column's median.
@@ -60,7 +60,6 @@ class Table:
     columns: Mapping[str, DataType]
     key: tuple[str, ...]
     required: tuple[str, ...]
-    dimension: bool = False
     flags: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
     median_filled: tuple[str, ...] = ()
@@ -93,7 +92,6 @@ CATEGORY = Table(
     columns={"category_id": TEXT, "category_name": TEXT},
     key=("category_id",),
     required=("category_id",),
-    dimension=True,
 )
 
 PRODUCTS = Table(
@@ -107,7 +105,6 @@ PRODUCTS = Table(
     },
     key=("product_id",),
     required=("product_id",),
-    dimension=True,
     flags={"launch_date": "missing_launch_date_flag"},
     defaults={"product_name": UNKNOWN},
     median_filled=("price",),
@@ -120,7 +117,6 @@ STORES = Table(
     columns={"store_id": TEXT, "store_name": TEXT, "city": TEXT, "country": TEXT},
     key=("store_id",),
     required=("store_id",),
-    dimension=True,
     defaults={"store_name": UNKNOWN, "country": UNKNOWN},
     features={
         "store_region": TEXT,
@@ -176,3 +172,22 @@ SALES_UPDATES_SCHEMA = SALES.bronze_schema.add("batch_no", LongType())
 
 # Unparsed CSV files, one row per line.
 LANDED_LINES_SCHEMA = _struct({"file_name": TEXT, "line_no": LongType(), "line_text": TEXT})
+
+# One row per arrival of a CSV file. A file may be delivered again.
+FILE_DELIVERIES_SCHEMA = _struct({"file_name": TEXT, "delivered_on": DATE})
+
+# The unit price that a till charged on a sale line.
+SALE_PRICE_COLUMNS = {"sale_id": TEXT, "product_id": TEXT, "paid_price": PRICE}
+SALE_PRICES_SCHEMA = _struct(dict.fromkeys(SALE_PRICE_COLUMNS, TEXT))
+
+# The marketing calendar. Both dates are included. A null list means all, and an empty one none.
+PROMOTIONS_SCHEMA = _struct(
+    {
+        "promotion_id": LongType(),
+        "promotion_name": TEXT,
+        "start_date": DATE,
+        "end_date": DATE,
+        "store_ids": ArrayType(TEXT),
+        "product_ids": ArrayType(TEXT),
+    }
+)

@@ -65,14 +65,18 @@ class Lake:
         return LazyTables(STAR, partial(self._read_table, layer))
 
     def _read_table(self, layer: str, name: str) -> DataFrame:
-        path = self.path(layer, name)
-        return read_table(self.spark, path, _schema(layer, name), STAR[name].dimension)
+        return read_table(self.spark, self.path(layer, name), _schema(layer, name))
 
-    def is_finished(self, layer: str, settings: str | None = None) -> bool:
-        """Whether the layer was built to its end, and with these settings if any are given."""
+    def settings(self, layer: str) -> str | None:
+        """What a finished layer was built with, or None if it isn't finished."""
         state = files.read_text(self.spark, self.path(layer, "_STATE")) or ""
         status, _, built_with = state.partition("\n")
-        return status == "finished" and settings in (None, built_with)
+        return built_with if status == "finished" else None
+
+    def is_finished(self, layer: str, settings: str | None = None) -> bool:
+        """Whether the layer was built to its end, and with these settings if any are given."""
+        built_with = self.settings(layer)
+        return built_with is not None and settings in (None, built_with)
 
     @contextmanager
     def building(self, layer: str, settings: str = "") -> Iterator[None]:

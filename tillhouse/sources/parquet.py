@@ -6,32 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import LazyTables, Tables
-from tillhouse.schema import LANDED_LINES_SCHEMA, SALES_UPDATES_SCHEMA, STAR
-from tillhouse.sources import files
+from tillhouse.schema import (
+    FILE_DELIVERIES_SCHEMA,
+    LANDED_LINES_SCHEMA,
+    PROMOTIONS_SCHEMA,
+    SALE_PRICES_SCHEMA,
+    SALES_UPDATES_SCHEMA,
+    STAR,
+)
 
-_ONE_TASK_BYTES = 2 * 1024 * 1024
+PROMOTIONS_FILE = "raw_promotions.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, dimension: bool = False) -> DataFrame:
-    """Read a table under its declared schema.
-
-    A `dimension` whose files are so small that one task would scan them anyway is marked as one
-    partition. Spark then groups it in place instead of scheduling a shuffle stage for every step.
-    """
-    rows = spark.read.schema(schema).parquet(path)
-    if dimension and files.size_in_bytes(spark, path) <= _ONE_TASK_BYTES:
-        return rows.coalesce(1)
-    return rows
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table under its declared schema."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_raw_star(spark: SparkSession, folder: str) -> Tables:
     """The five raw exports, stored as `raw_<table>.parquet` with every column as text."""
-
-    def read(name: str) -> DataFrame:
-        table = STAR[name]
-        return read_table(spark, f"{folder}/raw_{name}.parquet", table.bronze_schema, table.dimension)
-
-    return LazyTables(STAR, read)
+    return LazyTables(STAR, lambda name: read_table(spark, f"{folder}/raw_{name}.parquet", STAR[name].bronze_schema))
 
 
 def read_sales_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +38,21 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LANDED_LINES_SCHEMA).parquet(f"{folder}/raw_csv_lines.parquet")
 
 
+def read_file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of when each CSV file arrived, stored as `raw_file_deliveries.parquet`."""
+    return read_table(spark, f"{folder}/raw_file_deliveries.parquet", FILE_DELIVERIES_SCHEMA)
+
+
+def read_sale_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """What the tills charged per unit, stored as `raw_sale_prices.parquet`."""
+    return read_table(spark, f"{folder}/raw_sale_prices.parquet", SALE_PRICES_SCHEMA)
+
+
+def read_promotions(spark: SparkSession, folder: str) -> DataFrame:
+    """The marketing calendar, stored as `raw_promotions.parquet`."""
+    return read_table(spark, f"{folder}/{PROMOTIONS_FILE}", PROMOTIONS_SCHEMA)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at the path by these rows, and return it as read from storage."""
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
