@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import small_star
-from tests.helpers import day, rows_of
+from tests.helpers import day, rows_of, write_parquet
 from tillhouse.models import evaluation, queries
 from tillhouse.models.claim_risk import score_sales
 from tillhouse.models.promotions import promotion_impact
@@ -18,6 +18,7 @@ from tillhouse.models.reliability import fit_weibull
 from tillhouse.operators.clustering import k_means
 from tillhouse.plans.layers import finished_lake
 from tillhouse.plans.warehouse import DEFAULT_AS_OF, open_warehouse
+from tillhouse.schema import PROMOTIONS_SCHEMA
 
 LIFE_TABLE = "category_id string, age_days int, leaving bigint, failures bigint"
 LABELLED = "category_id string, product_id string, store_id string, label int"
@@ -92,6 +93,12 @@ def test_k_means_with_fewer_distinct_points_than_clusters(frame):
     assert k_means(points.limit(0), "position", 4, "weight").isEmpty()
 
 
+def test_k_means_refuses_to_stop_before_it_has_converged(frame):
+    points = frame("position array<double>, weight int", [([float(n)], 1) for n in range(9)])
+    with pytest.raises(RuntimeError, match="not converged"):
+        k_means(points, "position", 2, "weight", max_iterations=1)
+
+
 def test_store_segments_cover_every_store_with_purchases(spark, small_lake):
     assert rows_of(queries.store_segments(spark, small_lake.root)) == [("st-1", 2, 0, 0), ("st-3", 1, 1, 0)]
 
@@ -131,13 +138,35 @@ def test_one_sale_that_is_claimed_over_and_over_does_not_inflate_the_forecast(sp
     assert forecasts == [(100, pytest.approx(100, rel=0.05))] * 3
 
 
-def test_a_flood_of_sales_on_one_date_counts_for_ten_days_only(spark, tmp_path):
-    sales = trade("2023-01-01", 730, lambda date: 2)
+def test_a_launch_day_surge_is_reserved_for_in_full(spark, tmp_path):
+    sales = trade("2023-01-01", 730, lambda date: 1000 if date == day("2024-09-20") else 2)
     claims = [(sale_id, str(day(date) + timedelta(61)), sale_id, None) for sale_id, date, *_ in sales]
-    misdated = [(f"old-{n}", "2024-09-20", "st-1", "p-1", "1") for n in range(1000)]
-    folder = small_star.write_exports(tmp_path, sales=sales + misdated, warranty=claims)
-    excess = queries.claim_volume_forecast(spark, folder).selectExpr("sum(forecast_claims - actual_claims)")
-    assert 0 < excess.first()[0] <= 10 * 2
+    folder = small_star.write_exports(tmp_path, sales=sales, warranty=claims)
+    forecast = queries.claim_volume_forecast(spark, folder)
+    foreseen, actual = forecast.selectExpr("sum(forecast_claims)", "sum(actual_claims)").first()
+    # Rates are monthly, so a few percent of the surge is expected just after the horizon.
+    assert actual > 1100 and foreseen == pytest.approx(actual, rel=0.03)
+
+
+def test_demand_forecast_of_large_lines_a_new_category_and_a_new_level(spark, tmp_path):
+    units = {
+        "bulk": lambda date: 500,
+        "launched": lambda date: 7 * (date >= "2024-10-15"),
+        "tripled": lambda date: 3 if date >= "2024-10-15" else 1,
+    }
+    folder = small_star.write_exports(
+        tmp_path,
+        category=[(name, name) for name in units],
+        products=[(name, name, name, None, "100") for name in units],
+        sales=[
+            (sale_id, date, "st-1", name, str(units_on(date)))
+            for sale_id, date, *_ in trade("2024-01-01", 366, lambda date: 4)
+            for name, units_on in units.items()
+            if units_on(date)
+        ],
+    )
+    forecasts = rows_of(queries.demand_forecast(spark, folder), "category_id", "forecast_revenue")
+    assert set(forecasts) == {("bulk", 200_000), ("launched", 2800), ("tripled", 1200)}
 
 
 def test_a_model_that_failed_its_rehearsals_gives_way_to_the_baseline(spark, tmp_path):
@@ -185,7 +214,7 @@ def test_risk_when_training_has_nothing_to_tell_apart(frame, labels, risk):
 
 
 def test_roc_area_counts_ties_as_half(frame):
-    scored = frame("label int, risk double", [(0, 0.0), (0, 0.2), (1, 0.2), (1, 0.9)])
+    scored = frame("label int, risk double", [(0, 0.0), (0, 0.2), (1, 0.2), (1, 0.2000001)])
     areas = evaluation.roc_areas(scored.withColumn("flat", F.lit(0.5)), "label", "risk", "flat")
     assert rows_of(areas) == [("roc_area", 4, 0.875, 0.5)]
 
@@ -202,6 +231,26 @@ def test_promotion_uplift_is_net_of_purchases_brought_forward(spark, frame, tmp_
     assert (flop.promotion_revenue, flop.net_uplift) == pytest.approx((40_000, 0), abs=0.01)
 
 
+def test_neither_one_receipt_nor_one_store_makes_a_promotion(spark, tmp_path):
+    receipts = {("2024-02-01", "st-1"): 200, **{("2024-03-01", f"st-{n}"): 30 for n in (1, 2, 3)}}
+    sales = [
+        (f"{date}-{store}-{n}", date, store, "p-0", "500")
+        for _, date, *_ in trade("2024-01-01", 98, lambda date: 1)
+        for store in ("st-1", "st-2", "st-3")
+        for n in range(receipts.get((date, store), 10))
+    ] + [("long", "2024-01-15", "st-1", f"p-{n}", "1") for n in range(100)]
+    products = [(f"p-{n}", "", "cat-1", None, "2") for n in range(100)]
+    folder = small_star.write_exports(tmp_path, sales=sales, products=products)
+    found = queries.promotion_impact(spark, folder)
+    assert rows_of(found, "promotion_start", "promotion_revenue") == [(day("2024-03-01"), 90 * 500 * 2)]
+
+    everywhere, nowhere = day("2024-03-20"), day("2024-03-25")
+    planned = [(1, None, everywhere, everywhere, None, None), (2, None, nowhere, nowhere, [], None)]
+    write_parquet(tmp_path / "planned.parquet", PROMOTIONS_SCHEMA, planned)
+    listed = queries.promotion_impact(spark, folder, calendar=str(tmp_path / "planned.parquet"))
+    assert rows_of(listed, "promotion_start") == [(day("2024-03-20"),)]
+
+
 def test_promotions_without_any_effect_stay_within_their_error_bars(spark, frame, tmp_path):
     chance = random.Random(4)
     sales = trade("2020-01-01", 1800, lambda date: chance.randint(1, 9))
@@ -242,3 +291,29 @@ def test_each_lever_finds_the_store_that_needs_it(spark, tmp_path):
         ("sells-cheap", "price", None, 36_000),
         ("sells-cheap", "range", "dear", 40_000),
     ]
+
+
+def test_range_suggestions_are_the_best_of_all_pairs(spark, tmp_path):
+    chance = random.Random(6)
+    prices = {f"p-{n:02d}": chance.choice([10, 25, 70, 200]) for n in range(40)}
+    lines = {"strong": {product: chance.choice([2, 5, 9]) for product in prices}}
+    lines["weak"] = {product: chance.choice([0, 0, 1, 12]) for product in prices}
+    folder = small_star.write_exports(
+        tmp_path,
+        products=[(product, "", "cat-1", None, str(price)) for product, price in prices.items()],
+        stores=[(store, None, None, "France") for store in lines],
+        sales=[
+            (f"{store}-{product}-{n}", "2024-01-01", store, product, "500" if store == "strong" else "1")
+            for store, counts in lines.items()
+            for product, count in counts.items()
+            for n in range(count)
+        ],
+    )
+    scale, gains = sum(lines["weak"].values()) / sum(lines["strong"].values()), []
+    for product, price in prices.items():
+        expected = lines["strong"][product] * scale
+        if (missing := expected - lines["weak"][product]) >= 2 * math.sqrt(expected):
+            gains.append((-round(missing * price * 500, 2), product))
+    best = [(place, product, -gain) for place, (gain, product) in enumerate(sorted(gains)[:4], start=1)]
+    found = queries.revenue_optimization(spark, folder, k=4).where("lever = 'range'")
+    assert len(gains) > 4 and rows_of(found, "place", "subject", "estimated_gain") == best

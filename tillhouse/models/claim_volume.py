@@ -20,24 +20,18 @@ from tillhouse.sources.scratch import materialize
 # The model is run per category, from the real cut-off and from ones that lie some months back.
 _RUN = ["category_id", "months_back"]
 
-# One date counts for at most this many usual days. More points to sales that were given a wrong date.
-_MOST_CREDIBLE_DAYS = 10
-
 
 def _month(day: Column | str, cutoff: date) -> Column:
     return month_number(day) - month_number(F.lit(cutoff))
 
 
 def _purchases(warehouse: Warehouse, cutoff: date) -> DataFrame:
-    """The credible number of purchases per category and day before the cut-off, with its month."""
-    bought = F.count_if(F.col("quantity") > 0)
-    usual_day = F.percentile(F.nullifzero(bought), 0.5).over(Window.partitionBy("category_id"))
+    """The number of purchases per category and month before the cut-off."""
     return (
         warehouse.lines("category_id")
         .where(F.col("sale_date") < cutoff)
-        .groupBy("category_id", "sale_date")
-        .agg(F.least(bought, usual_day * _MOST_CREDIBLE_DAYS).alias("purchases"))
-        .withColumn("month", _month("sale_date", cutoff))
+        .groupBy("category_id", _month("sale_date", cutoff).alias("month"))
+        .agg(F.count_if(F.col("quantity") > 0).alias("purchases"))
     )
 
 

@@ -1,7 +1,7 @@
 """Suggest what weak stores could do differently, by comparing them with their region's strong ones.
 
 A gain is the revenue a store would have added over its history by matching its peers on that one
-point. It ranks things worth trying and is no causal estimate.
+point, with lines of median size. It ranks things worth trying and is no causal estimate.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import category_cooccurrence
 from tillhouse.functions.arithmetic import as_double, pooled_stddev, ratio
-from tillhouse.models.trading_days import ORDINARY_UNITS
 from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.joins import lookup_join
 from tillhouse.plans.warehouse import Warehouse
@@ -20,6 +19,7 @@ MIN_DEVIATIONS = 2
 
 _UNMAPPED = "UNMAPPED"
 _PEERS = ["store_region", "category_id"]
+_TIER = ["store_region", "peer_share"]
 
 
 def _purchases(warehouse: Warehouse) -> DataFrame:
@@ -34,7 +34,7 @@ def _purchases(warehouse: Warehouse) -> DataFrame:
             "product_id",
             "category_id",
             as_double("price").alias("price"),
-            F.least("quantity", F.lit(ORDINARY_UNITS)).alias("units"),
+            F.col("quantity").alias("units"),
         )
     )
 
@@ -42,7 +42,7 @@ def _purchases(warehouse: Warehouse) -> DataFrame:
 def _category_totals(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("store_id", *_PEERS).agg(
         F.count("*").alias("lines"),
-        F.sum("units").alias("units"),
+        F.median("units").alias("typical_units"),
         F.expr("sum(units * price) AS revenue"),
         F.avg("price").alias("price"),
         F.var_pop("price").alias("price_variance"),
@@ -80,11 +80,11 @@ def _suggestion(subject: Column, own: Column, peers: Column, gain: Column) -> li
     ]
 
 
-def _range_gaps(purchases: DataFrame, stores: DataFrame) -> DataFrame:
-    """Products that make up a clearly smaller share of a weak store's lines than of its peers'.
+def _staples(purchases: DataFrame, stores: DataFrame) -> DataFrame:
+    """The products that strong stores sell, in tiers of equal share and ranked there by line revenue.
 
     A shortfall can only be clear where at least MIN_DEVIATIONS ** 2 lines are expected, so products
-    too rare to reach that even in the region's busiest weak store are never paired with a store.
+    too rare to reach that even in the region's busiest weak store are left out.
     """
     regions = stores.groupBy("store_region").agg(
         F.expr("sum(IF(NOT weak, store_lines, 0)) AS peer_lines"),
@@ -93,18 +93,40 @@ def _range_gaps(purchases: DataFrame, stores: DataFrame) -> DataFrame:
     peer_products = (
         purchases.where("NOT weak")
         .groupBy(*_PEERS, "product_id")
-        .agg(F.count("*").alias("lines"), F.expr("avg(units * price) AS line_revenue"))
+        .agg(F.count("*").alias("lines"), F.expr("round(median(units) * max(price), 3) AS line_revenue"))
     )
-    staples = (
+    best_first = Window.partitionBy(*_TIER).orderBy(F.desc("line_revenue"), "category_id", "product_id")
+    return (
         lookup_join(peer_products, regions, "store_region")
         .withColumn("peer_share", ratio("lines", "peer_lines"))
         .where(F.expr("peer_share * most_weak_lines") >= MIN_DEVIATIONS**2)
+        .select(*_TIER, "category_id", "product_id", "line_revenue", F.row_number().over(best_first).alias("rank"))
+    )
+
+
+def _range_gaps(purchases: DataFrame, stores: DataFrame, k: int) -> DataFrame:
+    """Products that make up a clearly smaller share of a weak store's lines than of its peers'.
+
+    The products that a store sells are scored directly. Those that it doesn't sell differ, within a
+    tier, only in line revenue, so just the first `k` ranks that it lacks there can be among its best.
+    """
+    staples, weak = materialize(_staples(purchases, stores), "staples"), stores.where("weak")
+    counts = purchases.where("weak").groupBy("store_region", "store_id", "product_id").agg(F.count("*").alias("sold"))
+    stocked = materialize(lookup_join(counts, staples, ["store_region", "product_id"]), "stocked")
+
+    taken = F.coalesce("taken", F.array().cast("array<int>"))
+    first_free = F.slice(F.array_except(F.sequence(F.lit(1), F.size(taken) + k), taken), 1, k)
+    ranks = stocked.groupBy("store_id", *_TIER).agg(F.collect_list("rank").alias("taken"))
+    lacking = (
+        weak.join(staples.select(*_TIER).distinct(), "store_region")
+        .where(F.expr("peer_share * store_lines") >= MIN_DEVIATIONS**2)
+        .join(ranks, ["store_id", *_TIER], "left")
+        .select("store_id", *_TIER, F.explode(first_free).alias("rank"), F.lit(0).alias("sold"))
     )
-    sold = purchases.where("weak").groupBy("store_id", "product_id").agg(F.count("*").alias("sold"))
-    observed, expected = F.zeroifnull("sold"), F.expr("peer_share * store_lines")
+    candidates = stocked.unionByName(lookup_join(lacking, staples, [*_TIER, "rank"]))
+    observed, expected = F.col("sold"), F.expr("peer_share * store_lines")
     return (
-        staples.join(stores.where("weak"), "store_region")
-        .join(sold, ["store_id", "product_id"], "left")
+        lookup_join(candidates, weak.select("store_id", "store_lines"), "store_id")
         .where(_falls_short(observed, expected))
         .select(
             _suggestion(
@@ -125,7 +147,7 @@ def _peer_categories(categories: DataFrame) -> DataFrame:
         .agg(
             ratio(F.sum(lines * price), F.sum(lines)).alias("peer_price"),
             pooled_stddev(lines, price, F.col("price_variance")).alias("price_spread"),
-            ratio(F.sum("revenue"), F.sum(lines)).alias("line_revenue"),
+            ratio(F.sum(lines * price * F.col("typical_units")), F.sum(lines)).alias("line_revenue"),
         )
     )
 
@@ -133,15 +155,12 @@ def _peer_categories(categories: DataFrame) -> DataFrame:
 def _price_gaps(categories: DataFrame) -> DataFrame:
     """Categories in which a weak store sells clearly cheaper products than its peers."""
     gap = F.expr("peer_price - price")
+    gain = gap * F.expr("lines * typical_units")
     return (
         categories.where("weak")
         .join(_peer_categories(categories), _PEERS)
         .where(gap * F.sqrt("lines") > F.col("price_spread") * MIN_DEVIATIONS)
-        .select(
-            _suggestion(
-                F.lit(None).cast("string"), F.col("price"), F.col("peer_price"), gap * F.col("units")
-            )
-        )
+        .select(_suggestion(F.lit(None).cast("string"), F.col("price"), F.col("peer_price"), gain))
     )
 
 
@@ -187,7 +206,7 @@ def store_opportunities(warehouse: Warehouse, k: int = 3) -> DataFrame:
         range: Stock or push the product in `subject`; its share of all lines.
         bundle: Offer the category in `subject` with `category_id`; the attach rate.
         price: Lead customers to dearer products of the category; the mean list price per line.
-            Each product has one price everywhere, so the data can't show what repricing would do.
+            For what repricing would do, see `analytics.pricing.price_elasticity`.
     """
     purchases = materialize(_purchases(warehouse), "purchases")
     categories = materialize(_category_totals(purchases), "store-categories")
@@ -198,7 +217,7 @@ def store_opportunities(warehouse: Warehouse, k: int = 3) -> DataFrame:
         return lookup_join(rows, stores.select("store_id", "weak"), "store_id")
 
     levers = {
-        "range": _range_gaps(rated(purchases), stores),
+        "range": _range_gaps(rated(purchases), stores, k),
         "bundle": _bundle_gaps(rated(pairs), rated(categories)),
         "price": _price_gaps(rated(categories)),
     }

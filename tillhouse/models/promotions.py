@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import ratio, sum_if
-from tillhouse.models.trading_days import category_days, trading_days
+from tillhouse.functions.arithmetic import as_double, ratio, sum_if
+from tillhouse.models.trading_days import category_days, peak_days, trading_days
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.scratch import materialize
 
@@ -60,21 +60,20 @@ def promotion_impact(warehouse: Warehouse, promotion_days: DataFrame | None = No
     """Per promotion and category: the uplift over ordinary days, less the dip that follows.
 
     A promotion is a run of consecutive dates from the `sale_date` column of `promotion_days`.
-    Without such a calendar, chain-wide peaks in the number of lines are taken for promotions; that
+    Without such a calendar, chain-wide peaks in the number of receipts are taken for promotions; that
     misses the ones that flopped and counts peaks with other causes, so read it as an upper bound.
 
     Expected revenue comes from the control days on both sides, which cancels trend and season, and
-    is scaled to the weekdays at hand. Bulk orders count only up to an ordinary size. A `net_uplift`
-    of less than twice its `standard_error` may well be chance.
+    is scaled to the weekdays at hand. A `net_uplift` of less than twice its `standard_error` may
+    well be chance.
     """
     daily = materialize(category_days(warehouse), "category-days")
-    days = trading_days(daily)
-    if promotion_days is None:
-        days = days.withColumn("promoted", F.col("is_peak"))
-    else:
-        listed = promotion_days.select("sale_date", F.lit(True).alias("promoted")).distinct()
-        days = days.join(listed, "sale_date", "left").fillna({"promoted": False})
-    roles = materialize(_assign_roles(days), "promotion-days")
+    days = materialize(trading_days(daily), "trading-days")
+    promoted = peak_days(warehouse, days) if promotion_days is None else promotion_days
+    listed = materialize(promoted.select("sale_date", F.lit(True).alias("promoted")).distinct(), "promoted")
+    # A promotion stays in one piece over a day without trade, which has no weekday factor.
+    calendar = days.join(listed, "sale_date", "full").fillna({"promoted": False})
+    roles = materialize(_assign_roles(calendar), "promotion-days")
 
     exposure = roles.groupBy(*_PROMOTION).agg(
         *[_in_role(role, "weekday_factor").alias(f"{role}_days") for role in _ROLES],
@@ -82,10 +81,11 @@ def promotion_impact(warehouse: Warehouse, promotion_days: DataFrame | None = No
     )
     return (
         roles.join(daily, "sale_date")
-        .withColumn("square", F.expr("pow(ordinary_revenue, 2) / weekday_factor"))
+        .withColumn("revenue", as_double("revenue"))
+        .withColumn("square", F.expr("pow(revenue, 2) / weekday_factor"))
         .groupBy(*_PROMOTION, "category_id")
         .agg(
-            *[_in_role(role, "ordinary_revenue").alias(f"{role}_revenue") for role in _ROLES],
+            *[_in_role(role, "revenue").alias(f"{role}_revenue") for role in _ROLES],
             _in_role("control", "square").alias("control_squares"),
         )
         .join(exposure, _PROMOTION)

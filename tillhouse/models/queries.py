@@ -21,7 +21,11 @@ from tillhouse.models import (
     reliability,
     segments,
 )
+from tillhouse.plans.paid_prices import chain_wide_days
 from tillhouse.plans.warehouse import DEFAULT_AS_OF, open_warehouse
+from tillhouse.schema import PROMOTIONS_SCHEMA
+from tillhouse.sources import files
+from tillhouse.sources.parquet import PROMOTIONS_FILE, read_table
 from tillhouse.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -74,11 +78,18 @@ def store_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.store_segments(open_warehouse(spark, folder))
 
 
-def promotion_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """The extra revenue of each sales peak by category, net of trend, season and the dip after it."""
-    return promotions.promotion_impact(open_warehouse(spark, folder))
+def promotion_impact(spark: SparkSession, folder: str, calendar: str | None = None) -> DataFrame:
+    """The extra revenue of each chain-wide promotion by category, net of trend, season and the dip after it.
 
+    `calendar` is the path of a marketing calendar, by default the folder's own. If there is none,
+    peaks in the number of receipts are taken for promotions.
+    """
+    warehouse, path = open_warehouse(spark, folder), calendar or f"{folder}/{PROMOTIONS_FILE}"
+    if calendar is None and not files.exists(spark, path):
+        return promotions.promotion_impact(warehouse)
+    return promotions.promotion_impact(warehouse, chain_wide_days(read_table(spark, path, PROMOTIONS_SCHEMA)))
 
-def revenue_optimization(spark: SparkSession, folder: str) -> DataFrame:
-    """Range, bundle and price-level suggestions for stores that trail their region."""
-    return opportunities.store_opportunities(open_warehouse(spark, folder))
+
+def revenue_optimization(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k best range, bundle and price-level suggestions each, for every store that trails its region."""
+    return opportunities.store_opportunities(open_warehouse(spark, folder), k)

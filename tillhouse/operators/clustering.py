@@ -61,6 +61,7 @@ def k_means(
     There are `k` non-empty clusters, or one per distinct point if those are fewer. `seed_weight`
     makes well-founded points the starting centres instead of noisy outliers. Every iteration is
     one aggregation over `points`, which should be a stored table; only the centres are collected.
+    Raises if the clusters still change after `max_iterations`.
     """
     centres = _add_centres(points, features, seed_weight, [], k)
     if not centres:
@@ -68,7 +69,9 @@ def k_means(
 
     means = _cluster_means(points, features, centres)
     iterations = 1
-    while means != centres and (iterations < max_iterations or len(means) < len(centres)):
+    while means != centres:
+        if iterations >= max_iterations:
+            raise RuntimeError(f"k-means has not converged after {max_iterations} iterations")
         centres = _add_centres(points, features, seed_weight, means, len(centres))
         means = _cluster_means(points, features, centres)
         iterations += 1
