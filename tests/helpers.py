@@ -53,6 +53,16 @@ def executed_plan(table: DataFrame) -> str:
     return plans.partition("\n+- == Initial Plan ==")[0]
 
 
+def shuffles(table: DataFrame) -> list:
+    """The shuffles that are planned for a table, outside subqueries."""
+    found, pending = [], [table._jdf.queryExecution().executedPlan().initialPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+        found += [node] * (node.nodeName() == "Exchange")
+    return found
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """Every Parquet file under the folder, with the time it was written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.helpers import day, executed_plan
+from tests.helpers import day, executed_plan, shuffles
 from tillhouse.analytics import queries
 from tillhouse.operators.integrity import drop_orphans
 from tillhouse.plans.layouts import wide_sales
@@ -52,16 +52,6 @@ def test_a_profile_needs_no_join_and_two_scans_of_the_sales(small_cleaning):
     assert plan.count("FileScan") == 2 * 5
 
 
-def shuffles(table) -> list:
-    """The shuffles that are planned for a table, outside subqueries."""
-    found, pending = [], [table._jdf.queryExecution().executedPlan().initialPlan()]
-    while pending:
-        node = pending.pop()
-        pending += [node.children().apply(place) for place in range(node.children().size())]
-        found += [node] * (node.nodeName() == "Exchange")
-    return found
-
-
 @pytest.mark.parametrize("query", [gold_warranty, queries.early_failure_risk, queries.claim_rate_per_unit])
 def test_only_claimed_lines_are_shuffled_by_product(spark, small_folder, set_conf, query):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -186,7 +186,7 @@ def sales_bucketed_by_product(
     warehouse, path = open_warehouse(spark, folder), f"{_output(spark, target)}/by_product"
     tables = {"sales": warehouse.sales, "products": warehouse.products}
     products = layouts.write_bucketed(tables, "product_id", path, buckets)["products"]
-    return decimals_as_doubles(layouts.catalogue_totals(layouts.sales_by_file_split(spark, path), products))
+    return decimals_as_doubles(layouts.catalogue_totals(layouts.sales_by_file_split(spark, path), products, buckets))
 
 
 def gold_paid_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
