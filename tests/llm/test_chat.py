@@ -39,7 +39,8 @@ def test_attachments_become_ordered_placeholders_with_their_token_counts(frame):
         {"type": "audio", "uri": "purr.wav", "seconds": 2.5},
     ]
     answered = [{"type": "document", "uri": "cats.pdf", "pages": 2}, {"text": "!"}, {"type": "scent"}]
-    turns = frame(f"{TURNS}, content array<{PART}>", [(1, 1, "assistant", "See ", answered), (1, 0, "user", None, asked)])
+    rows = [(1, 1, "assistant", "See ", answered), (1, 0, "user", None, asked)]
+    turns = frame(f"{TURNS}, content array<{PART}>", rows)
     path = tokenizer_file(BYTE_TOKENIZER)
     (row,) = format_conversations(turns, path, parts_column="content").collect()
 

@@ -9,8 +9,8 @@ from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillhouse.llm.tokens import Encoder, tokenizer_file
 
 PARTS = [
-    *" \t\n\r\v\f\x1c\x85\xa0  　",
-    *["  ", " ", " ", "'s", "the", "ΟΔΟΣ", "é", "é", "́", "à", "12", ".", "!?", "漢", "<|endoftext|>"],
+    *" \t\n\r\v\f\x1c\x85\xa0\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}\N{COMBINING ACUTE ACCENT}",
+    *["  ", " ", " ", "'s", "the", "X", "ΟΔΟΣ", "é", "à", "12", ".", ",", "!?", "»", "漢", "<|endoftext|>"],
 ]
 
 
@@ -27,7 +27,7 @@ def assert_encodes_like_the_library(path: str) -> None:
 def test_encoding_word_by_word_changes_no_id_even_as_words_are_forgotten(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_PIECES", 900)
     assert_encodes_like_the_library(tokenizer_file(name))
-    assert Encoder(tokenizer_file(name))._separators == tokens.WHITE_SPACE
+    assert Encoder(tokenizer_file(name))._separators == tokens.WHITE_SPACE + b".,"
 
 
 @pytest.mark.parametrize("pattern", [r" ?\S+\n*|\s+(?!\S)|\s+", r"[\s\S]{1,7}"])

@@ -19,8 +19,9 @@ TOKEN_ID = np.dtype("<u4")
 _REMEMBERED_PIECES = 1_000_000
 _PIECES_PER_CALL = 2000
 _ID_LISTS = pa.list_(pa.uint32())
+_MARKS = b".,"
 # Puts every kind of character before and after white space, to see where a tokenizer may be cut.
-_PROBE = "It's  a test.\n\nLine 12 3\tends,\r\n (é) 漢 字 \n x!\nof the 's  y  \n"
+_PROBE = "It's  a test.\n\nLine 12 3\tends,\r\n (é) 漢 字 \n x!\nof the 's \xa0y  \ne.g.,so,1.x"
 # The last two UTF-8 bytes of the white space beyond ASCII, as numbers.
 _WIDE_SPACE_ENDS = [
     int.from_bytes(char.encode()[-2:], "big")
@@ -38,12 +39,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _cut(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts before each separator that ends a word. Returns the pieces and each text's bounds."""
+    """Cut the texts before each separator that ends a word. Returns the pieces and each text's bounds.
+
+    A punctuation mark ends a word only after an ASCII letter.
+    """
     data = b"".join(texts.cast(pa.binary()).to_pylist())
     text_bounds = bounds_of(pc.binary_length(texts).to_numpy())
     codes = np.frombuffer(data, np.uint8)
     is_separator = np.frombuffer(data.translate(bytes(byte in separators for byte in range(256))), bool)
     cuts = np.flatnonzero(is_separator[1:] & (codes[:-1] > ord(" "))) + 1
+    before = codes[cuts - 1] | 0x20
+    cuts = cuts[(codes[cuts] <= ord(" ")) | (before >= ord("a")) & (before <= ord("z"))]
     after_wide = cuts[codes[cuts - 1] >= 0x80]
     endings = codes[after_wide - 2].astype(np.int32) << 8 | codes[after_wide - 1]
 
@@ -83,16 +89,19 @@ class Encoder:
         """The characters before which a cut leaves the tokenizer's own splitting as it is."""
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         added = self.tokenizer.get_added_tokens_decoder().values()
-        if splitter is None or any(token.rstrip or [token.content] != token.content.split() for token in added):
+        if splitter is None or any(token.rstrip for token in added):
             return b""
 
         def split(text: str) -> list[str]:
             normal = text if normalizer is None else normalizer.normalize_str(text)
             return [part for part, _ in splitter.pre_tokenize_str(normal)]
 
-        for separators in (WHITE_SPACE, b" "):
-            pieces = _cut(pa.array([_PROBE]), separators)[0].to_pylist()
-            if list(chain.from_iterable(map(split, pieces))) == split(_PROBE):
+        def pieces(text: str, separators: bytes) -> list[str]:
+            return _cut(pa.array([text]), separators)[0].to_pylist()
+
+        for separators in (WHITE_SPACE + _MARKS, WHITE_SPACE, b" "):
+            splits_alike = list(chain.from_iterable(map(split, pieces(_PROBE, separators)))) == split(_PROBE)
+            if splits_alike and all(len(pieces(token.content, separators)) == 1 for token in added):
                 return separators
         return b""
 
