@@ -71,6 +71,15 @@ def test_a_loose_paraphrase_counts_only_with_its_answer_and_a_long_item_in_part(
     ]
 
 
+def test_common_words_in_the_right_order_are_no_leak(frame, documents):
+    rng, common = random.Random(3), "the to of is was that it and in a".split()
+    filler = " ".join(rng.choices(common, k=12))
+    rows = [(1, f"{filler} zebra quartz violin glacier mango"), (2, filler)]
+    rows += [(doc_id, " ".join(rng.choices(common, k=200))) for doc_id in range(3, 100)]
+    found = find_contamination(documents(rows), frame(ITEMS, rows[:1]), LeakRules(min_cosine=0.1))
+    assert rows_of(found.where("contaminated"), "doc_id") == [(1,)]
+
+
 def test_odd_rows_against_an_odd_benchmark(frame, documents, odd_rows):
     shared, ending = dict(ODD_ROWS)[4], " ".join(dict(ODD_ROWS)[8].split()[-30:])
     benchmark = frame(ITEMS, [(1, shared), (1, shared), (None, ending), (3, None), (4, ""), (5, "one")])

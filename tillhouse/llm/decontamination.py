@@ -37,6 +37,7 @@ class LeakRules:
     min_overlap         share of the compared words that must appear in order
     answered_overlap    the share that is enough if the answer appears too
     min_shared_words    words that must appear in order in any case, or all of a shorter item
+    min_weight          share of the compared words' IDF that must appear, as common words line up by chance
     min_item_words      an item with fewer words can't be told from chance, and matches nothing
     closing_words       how many of an item's last words stand in for a missing answer
     block_bytes         benchmark text that is broadcast and searched at once
@@ -47,6 +48,7 @@ class LeakRules:
     min_overlap: float = 0.6
     answered_overlap: float = 0.4
     min_shared_words: int = 10
+    min_weight: float = 0.4
     min_item_words: int = 5
     closing_words: int = 5
     block_bytes: int = 512 << 10
@@ -108,7 +110,10 @@ class _Searcher:
         if shared < min(rules.min_shared_words, target.n_words):
             return None
         overlap, answered = shared / target.n_words, target.answer in around.tobytes()
-        return (overlap, answered) if overlap >= (rules.answered_overlap if answered else rules.min_overlap) else None
+        if overlap < (rules.answered_overlap if answered else rules.min_overlap):
+            return None
+        present = self._space.weight(target.masks.keys() & around.tolist())
+        return (overlap, answered) if present >= rules.min_weight * self._space.weight(target.masks) else None
 
     def leaks(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
         """The best confirmed match of every pair of a document and an item."""

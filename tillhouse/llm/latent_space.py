@@ -6,7 +6,7 @@ its dominant row space. The second adds up the Gram matrix of the rows in that b
 eigenvectors give the right singular vectors. Tasks only ever exchange sums of fixed size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,11 +79,16 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """A vector per column: its inverse passage frequency times its right singular vector."""
+    """Per column, its inverse passage frequency, and that times its right singular vector."""
 
     vocabulary: Vocabulary
+    idf: np.ndarray
     term_vectors: np.ndarray
 
+    def weight(self, words: Iterable[int]) -> float:
+        """The summed inverse frequency of words, given by their hashes."""
+        return self.idf[self.vocabulary.columns(np.fromiter(words, np.uint64))].sum()
+
     def directions(self, passages: Passages) -> Iterator[tuple[int, np.ndarray]]:
         """The passages as unit vectors, in blocks. One without any known word is all zeros."""
         for begin, vectors in passages.project(self.term_vectors):
@@ -142,4 +147,4 @@ def fit_latent_space(texts: DataFrame, queries: pa.Array, rank: int) -> LatentSp
         texts, lambda chunk: _gram(Passages(chunk["text"], known.value), shared.value), (width, width)
     )
     _, rotation = np.linalg.eigh(gram + emphasis**2 * _gram(asked, weighted))
-    return LatentSpace(vocabulary, (weighted @ rotation[:, -rank:]).astype(np.float32))
+    return LatentSpace(vocabulary, idf.ravel(), (weighted @ rotation[:, -rank:]).astype(np.float32))
