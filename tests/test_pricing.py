@@ -1,12 +1,14 @@
 """Paid prices, promotions and list prices on made-up trade. Product p-1 lists at 1,000 and p-2 at 2,000."""
 
 import math
+from datetime import timedelta
 
 import pytest
 
 from tests import small_star
-from tests.helpers import day, rows_of, write_landed, write_parquet
-from tillhouse.analytics.queries import price_elasticity, revenue_restatement
+from tests.helpers import close_to, day, rows_of, write_landed, write_parquet
+from tillhouse.analytics.queries import price_elasticity, revenue_restatement, store_markdowns
+from tillhouse.models.queries import offer_impact
 from tillhouse.plans.queries import gold_paid_sales
 from tillhouse.schema import PROMOTIONS_SCHEMA, SALE_PRICES_SCHEMA
 
@@ -56,3 +58,36 @@ def test_revenue_is_restated_from_the_day_a_list_arrives(spark, tmp_path):
         ("cat-1", day("2023-01-01"), 3, 2, 6000, 2000 + 1800 + 1400, -800),
         ("cat-1", None, 1, 0, 2000, 2000, 0),
     ]
+
+
+def test_a_markdown_is_a_discount_that_no_promotion_explains(spark, tmp_path):
+    paid = {"2023-01-01": "800", "2023-01-02": "950", "2023-01-03": "1000", "2023-01-04": "1100", "2023-01-05": None}
+    folder = small_star.write_exports(tmp_path, sales=[(date, date, "st-1", "p-1", "2") for date in paid])
+    write_parquet(tmp_path / "raw_sale_prices.parquet", SALE_PRICES_SCHEMA, [(d, "p-1", paid[d]) for d in paid])
+    new_year = day("2023-01-01")
+    write_parquet(tmp_path / "raw_promotions.parquet", PROMOTIONS_SCHEMA, [(1, "", new_year, new_year, None, None)])
+    assert rows_of(store_markdowns(spark, folder)) == close_to(("st-1", 4, 1, 1, 8000, 400, 100, 1 / 3))
+
+
+def test_an_offer_is_credited_only_with_what_the_rest_of_the_trade_does_not_explain(spark, tmp_path):
+    # All trade triples on the first of March. Product p-1 in st-1 sells five more, and one less the day after.
+    offered, extra = day("2023-03-01"), {("2023-03-01", "st-1", "p-1"): 5, ("2023-03-02", "st-1", "p-1"): -1}
+    sales = [
+        (f"{date}-{store}-{n}", date, store, product, "1")
+        for date in (str(offered + timedelta(days)) for days in range(-40, 100))
+        for store in ("st-1", "st-2")
+        for product in ("p-1", "p-2")
+        for n in range((6 if date == str(offered) else 2) + extra.get((date, store, product), 0))
+    ]
+    later = day("2023-05-01")
+    promotions = [
+        (1, "works", offered, offered, ["ST-1"], ["p-1", " P-1"]),
+        (2, "flops", later, later, ["st-2"], None),
+        (3, "chain-wide", offered, offered, None, None),
+        (4, "draft", later, offered, ["st-2"], None),
+    ]
+    folder = small_star.write_exports(tmp_path, sales=sales)
+    write_parquet(tmp_path / "raw_promotions.parquet", PROMOTIONS_SCHEMA, promotions)
+    works, flops = rows_of(offer_impact(spark, folder))
+    assert works[3:] == pytest.approx((11_000, 6000, 5000, 1000, 4000, 0), abs=0.01)
+    assert flops[3:] == pytest.approx((6000, 6000, 0, 0, 0, 0), abs=0.01)

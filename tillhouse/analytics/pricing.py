@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import ratio, sum_if, sum_or_zero
 from tillhouse.operators.joins import lookup_join
-from tillhouse.plans.paid_prices import paid_lines
+from tillhouse.plans.paid_prices import paid_lines, with_promotion
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources.scratch import materialize
 
 # With less variation than this, in summed squares of the log price, a slope would be noise.
 MIN_PRICE_VARIATION = 0.0001
@@ -74,3 +75,30 @@ def restated_revenue(warehouse: Warehouse, price_history: DataFrame) -> DataFram
             sum_or_zero(F.expr("units * (price_then - zeroifnull(price))")).alias("difference"),
         )
     )
+
+
+def store_markdowns(warehouse: Warehouse, sale_prices: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Per store, what it gave away under promotions, and what through markdowns of its own.
+
+    Only purchases with a positive list price and a till record are judged. A markdown is a price
+    under the list price on a line that no promotion covers; undated lines can't be placed and are
+    left out. `markdown_rate` is the share of the uncovered lines that were marked down.
+    """
+    judged = paid_lines(warehouse, sale_prices).where(
+        "sale_date IS NOT NULL AND paid_price_missing_flag = 0 AND quantity > 0 AND total_revenue > 0"
+    )
+    promoted = F.isnotnull("promotion_id")
+    marked_down = ~promoted & (F.col("discount") > 0)
+    return (
+        with_promotion(materialize(judged, "paid-lines"), promotions)
+        .groupBy("store_id")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(promoted).alias("n_promoted"),
+            F.count_if(marked_down).alias("n_marked_down"),
+            F.sum("total_revenue").alias("list_revenue"),
+            sum_if(promoted, "discount").alias("promotion_discount"),
+            sum_if(marked_down, "discount").alias("markdown_discount"),
+            ratio(F.count_if(marked_down), F.count_if(~promoted)).alias("markdown_rate"),
+        )
+    )

@@ -14,7 +14,7 @@ from tillhouse.plans import landing, layouts
 from tillhouse.plans.layers import finished_lake
 from tillhouse.plans.warehouse import DEFAULT_AS_OF, StoredWarehouse, open_warehouse
 from tillhouse.schema import PRODUCTS
-from tillhouse.sources.parquet import read_file_deliveries, read_sale_prices
+from tillhouse.sources.parquet import read_file_deliveries, read_promotions, read_sale_prices
 from tillhouse.sources.scratch import scratch_folder
 
 DEFAULT_REGION = "APAC"
@@ -238,3 +238,9 @@ def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue per category at the list prices then in force, against that at the current ones."""
     history = landing.price_history(landing.read_feed(spark, folder, PRODUCTS), read_file_deliveries(spark, folder))
     return decimals_as_doubles(pricing.restated_revenue(open_warehouse(spark, folder), history))
+
+
+def store_markdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stores sell under the list price outside promotions, and what does that cost?"""
+    prices, calendar = read_sale_prices(spark, folder), read_promotions(spark, folder)
+    return decimals_as_doubles(pricing.store_markdowns(open_warehouse(spark, folder), prices, calendar))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import as_double, ratio, sum_if
 from tillhouse.models.trading_days import category_days, peak_days, trading_days
+from tillhouse.operators.frames import union_all
+from tillhouse.plans.paid_prices import with_standard_lists
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.scratch import materialize
 
@@ -18,7 +20,7 @@ _ROLES = ("promotion", "aftermath", "control")
 
 
 def _assign_roles(days: DataFrame) -> DataFrame:
-    """Per promotion, its own days, its aftermath and its control days, with their weekday factors."""
+    """Per promotion, its own days, its aftermath and its control days, with weekday factors as `exposure`."""
     by_date = Window.orderBy("sale_date")
     day, promoted = F.col("sale_date"), F.col("promoted")
     last_promoted = F.max(F.when(promoted, day)).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
@@ -30,7 +32,8 @@ def _assign_roles(days: DataFrame) -> DataFrame:
         .withColumn(
             "promotion_end", F.max(F.when(promoted, day)).over(Window.partitionBy("promotion_start"))
         )
-        .select(*_PROMOTION, "sale_date", "weekday_factor", role.otherwise("control").alias("role"))
+        .withColumnRenamed("weekday_factor", "exposure")
+        .select(*_PROMOTION, "sale_date", "exposure", role.otherwise("control").alias("role"))
     )
     affected = labelled.where("role <> 'control'")
     nearby = F.sequence(
@@ -56,6 +59,39 @@ def _standard_error() -> Column:
     return F.sqrt(daily_variance * affected_days * (1 + ratio(affected_days, "control_days")))
 
 
+def _uplift(roles: DataFrame, earned: DataFrame, promotion: list[str], *by: str) -> DataFrame:
+    """Hold the revenue of each role against the control days' revenue per unit of exposure.
+
+    `earned` holds the rows of `roles` that have any revenue, split by the columns `by`.
+    """
+    exposure = roles.groupBy(*promotion).agg(
+        *[_in_role(role, "exposure").alias(f"{role}_days") for role in _ROLES],
+        F.count_if(F.col("role") == "control").alias("n_controls"),
+    )
+    return (
+        earned.withColumn("revenue", as_double("revenue"))
+        .withColumn("square", ratio(F.pow("revenue", 2), "exposure"))
+        .groupBy(*promotion, *by)
+        .agg(
+            *[_in_role(role, "revenue").alias(f"{role}_revenue") for role in _ROLES],
+            _in_role("control", "square").alias("control_squares"),
+        )
+        .join(exposure, promotion)
+        .withColumn("usual_revenue", ratio("control_revenue", "control_days"))
+        .withColumn("standard_error", _standard_error())
+        .selectExpr(
+            *promotion,
+            *by,
+            "promotion_revenue",
+            "usual_revenue * promotion_days AS expected_revenue",
+            "promotion_revenue - expected_revenue AS gross_uplift",
+            "usual_revenue * aftermath_days - aftermath_revenue AS brought_forward",
+            "gross_uplift - brought_forward AS net_uplift",
+            "standard_error",
+        )
+    )
+
+
 def promotion_impact(warehouse: Warehouse, promotion_days: DataFrame | None = None) -> DataFrame:
     """Per promotion and category: the uplift over ordinary days, less the dip that follows.
 
@@ -74,31 +110,56 @@ def promotion_impact(warehouse: Warehouse, promotion_days: DataFrame | None = No
     # A promotion stays in one piece over a day without trade, which has no weekday factor.
     calendar = days.join(listed, "sale_date", "full").fillna({"promoted": False})
     roles = materialize(_assign_roles(calendar), "promotion-days")
+    return _uplift(roles, roles.join(daily, "sale_date"), _PROMOTION, "category_id")
 
-    exposure = roles.groupBy(*_PROMOTION).agg(
-        *[_in_role(role, "weekday_factor").alias(f"{role}_days") for role in _ROLES],
-        F.count_if(F.col("role") == "control").alias("n_controls"),
-    )
+
+def _covered_days(lines: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per offer and day around it, the lines and revenue of its products in its stores.
+
+    Joining by month as well means that a best-seller's lines meet only the offers of their own time.
+    """
+    lines = lines.withColumn("month", F.trunc("sale_date", "month"))
+    months = F.array_distinct(F.transform("watched", lambda day: F.trunc(day, "month")))
+    offers = offers.select("promotion_id", "store_ids", "product_ids", F.explode(months).alias("month"))
+    on_products = offers.select("promotion_id", "month", "store_ids", F.explode("product_ids").alias("product_id"))
+    on_range = offers.where("product_ids IS NULL").selectExpr("promotion_id", "month", "explode(store_ids) AS store_id")
+    covered = [
+        lines.join(on_products, ["product_id", "month"]).where("nvl(array_contains(store_ids, store_id), true)"),
+        lines.join(on_range, ["store_id", "month"]),
+    ]
     return (
-        roles.join(daily, "sale_date")
-        .withColumn("revenue", as_double("revenue"))
-        .withColumn("square", F.expr("pow(revenue, 2) / weekday_factor"))
-        .groupBy(*_PROMOTION, "category_id")
-        .agg(
-            *[_in_role(role, "revenue").alias(f"{role}_revenue") for role in _ROLES],
-            _in_role("control", "square").alias("control_squares"),
-        )
-        .join(exposure, _PROMOTION)
-        .withColumn("usual_revenue", ratio("control_revenue", "control_days"))
-        .withColumn("standard_error", _standard_error())
-        .selectExpr(
-            *_PROMOTION,
-            "category_id",
-            "promotion_revenue",
-            "usual_revenue * promotion_days AS expected_revenue",
-            "promotion_revenue - expected_revenue AS gross_uplift",
-            "usual_revenue * aftermath_days - aftermath_revenue AS brought_forward",
-            "gross_uplift - brought_forward AS net_uplift",
-            "standard_error",
-        )
+        union_all(covered)
+        .groupBy("promotion_id", "sale_date")
+        .agg(F.count("*").alias("covered_lines"), F.sum("total_revenue").alias("revenue"))
+    )
+
+
+def offer_impact(warehouse: Warehouse, calendar: DataFrame) -> DataFrame:
+    """The figures of `promotion_impact` for each promotion that is limited to some stores or products.
+
+    The covered trade is expected to move with the number of all other lines on the same day, which
+    allows for weekday, season and chain-wide promotions at once. Revenue is at list prices, so the
+    uplift is extra demand before the cost of any discount. Drafts without a valid run get no row.
+    """
+    start, end, day = F.col("start_date"), F.col("end_date"), F.col("sale_date")
+    offers = (
+        with_standard_lists(calendar)
+        .where("start_date <= end_date AND (store_ids IS NOT NULL OR product_ids IS NOT NULL)")
+        .withColumn("watched", F.sequence(F.date_sub(start, CONTROL_DAYS), F.date_add(end, CONTROL_DAYS)))
+    )
+    lines = materialize(warehouse.lines().select("sale_date", "store_id", "product_id", "total_revenue"), "lines")
+    role = F.when(day.between(start, end), "promotion").when(day.between(end, end + AFTERMATH_DAYS), "aftermath")
+    promotion = ["promotion_id", "start_date", "end_date"]
+    roles = materialize(
+        offers.select(*promotion, F.explode("watched").alias("sale_date"))
+        .join(lines.groupBy("sale_date").agg(F.count("*").alias("chain_lines")), "sale_date", "left")
+        .join(_covered_days(lines, offers), ["promotion_id", "sale_date"], "left")
+        .select(
+            *promotion,
+            role.when(F.isnotnull("chain_lines"), "control").alias("role"),
+            F.expr("chain_lines - zeroifnull(covered_lines) AS exposure"),
+            "revenue",
+        ),
+        "offer-days",
     )
+    return _uplift(roles, roles, promotion)

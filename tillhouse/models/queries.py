@@ -90,6 +90,15 @@ def promotion_impact(spark: SparkSession, folder: str, calendar: str | None = No
     return promotions.promotion_impact(warehouse, chain_wide_days(read_table(spark, path, PROMOTIONS_SCHEMA)))
 
 
+def offer_impact(spark: SparkSession, folder: str, calendar: str | None = None) -> DataFrame:
+    """The extra revenue of each promotion that is limited to some stores or products.
+
+    `calendar` is the path of a marketing calendar, by default the folder's own.
+    """
+    listed = read_table(spark, calendar or f"{folder}/{PROMOTIONS_FILE}", PROMOTIONS_SCHEMA)
+    return promotions.offer_impact(open_warehouse(spark, folder), listed)
+
+
 def revenue_optimization(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The k best range, bundle and price-level suggestions each, for every store that trails its region."""
     return opportunities.store_opportunities(open_warehouse(spark, folder), k)

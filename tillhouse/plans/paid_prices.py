@@ -40,8 +40,13 @@ def chain_wide_days(promotions: DataFrame) -> DataFrame:
     return whole.select(F.explode(F.sequence("start_date", "end_date")).alias("sale_date"))
 
 
-def _standard_ids(name: str) -> Column:
-    return F.array_distinct(F.array_compact(F.transform(name, lambda entry: F.lower(F.trim(entry)))))
+def with_standard_lists(promotions: DataFrame) -> DataFrame:
+    """The promotions with each listed store and product once, spelled as in Silver."""
+
+    def standard(name: str) -> Column:
+        return F.array_distinct(F.array_compact(F.transform(name, lambda entry: F.lower(F.trim(entry)))))
+
+    return promotions.withColumns({name: standard(name) for name in ("store_ids", "product_ids")})
 
 
 def _first_in_store(offers: str) -> Column:
@@ -59,7 +64,7 @@ def with_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """
     offer = F.struct("promotion_id", "store_ids")
     running = (
-        promotions.withColumns({name: _standard_ids(name) for name in ("store_ids", "product_ids")})
+        with_standard_lists(promotions)
         .withColumn("days", lines.agg(F.collect_set("sale_date")).scalar())
         .selectExpr("*", "explode(filter(days, day -> day >= start_date AND day <= end_date)) AS sale_date")
     )
