@@ -53,8 +53,9 @@ class Lexicon:
         """Weigh terms by their clean and toxic counts.
 
         A Dirichlet prior adds a few occurrences to each term, shared like the corpus itself. A stem
-        is weighed by the words that no longer term accounts for. Terms whose lean is weak, or could
-        be chance among so many, are pooled into the background.
+        is weighed by the words that longer terms leave over. If several toxic terms branch off it,
+        each adds one occurrence, as unseen variants are then likely. Terms whose lean is weak, or
+        could be chance among so many, are pooled into the background.
         """
         totals = counts[sizes == _ANY_WORD].sum(axis=0) + 1
         shares = totals / totals.sum()
@@ -62,15 +63,20 @@ class Lexicon:
         beyond_chance = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1) >= _MIN_G_STATISTIC
 
         terms, own, log_odds = words.copy(), counts.copy(), np.zeros(len(counts))
+        stem_of = np.arange(len(counts))
         for size in (_WHOLE_WORD, *_STEM_SIZES):
             here, longer = np.flatnonzero(beyond_chance & (sizes == size)), np.flatnonzero(log_odds >= _MIN_LOG_ODDS)
+            branches = np.zeros_like(counts)
             if size != _WHOLE_WORD:
                 terms[here] = _stems(prefixes[here], size)
                 place = dict(zip(terms[here].tolist(), here))
-                for term, stem in zip(longer, _stems(prefixes[longer], size).tolist()):
-                    if stem in place:
-                        own[place[stem]] -= own[term]
-            rates = (own[here] + _PRIOR_COUNT * shares) / totals
+                for term, stem in zip(longer, map(place.get, _stems(prefixes[longer], size).tolist())):
+                    if stem is not None:
+                        own[stem] -= own[term]
+                        if stem_of[term] == term or log_odds[stem_of[term]] < _MIN_LOG_ODDS:
+                            stem_of[term] = stem
+                            branches[stem, 1] += 1
+            rates = ((own + branches * (branches > 1))[here] + _PRIOR_COUNT * shares) / totals
             log_odds[here] = np.log(rates[:, 1] / rates[:, 0])
 
         marked = np.flatnonzero(log_odds >= _MIN_LOG_ODDS)
