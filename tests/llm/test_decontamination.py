@@ -7,9 +7,9 @@ import pyarrow as pa
 
 from tests.helpers import ordered, rows_of
 from tests.llm.corpus import ODD_ROWS, edited, prose
-from tillhouse.llm.decontamination import LeakRules, common_subsequence, find_contamination, word_masks
+from tillhouse.llm.decontamination import LeakRules, common_subsequence, find_contamination, share_a_run, word_masks
 from tillhouse.llm.documents import id_and_text
-from tillhouse.llm.latent_space import Passages, fit_latent_space
+from tillhouse.llm.latent_space import Passages, Vocabulary, fit_latent_space
 from tillhouse.llm.queries import benchmark_leaks, read
 
 ITEMS = "item_id long, text string"
@@ -27,6 +27,22 @@ def test_the_common_subsequence_matches_the_textbook_table():
         assert common_subsequence(word_masks(first), second) == row[-1]
 
 
+def test_shared_runs_match_a_comparison_of_all_windows():
+    rng = random.Random(0)
+    for _ in range(500):
+        first, second = (bytes(rng.choices(range(2), k=rng.randrange(most))) for most in (65, 150))
+        length = rng.randrange(1, 16)
+        expected = any(first[start : start + length] in second for start in range(len(first) - length + 1))
+        assert share_a_run(word_masks(first), second, length) == expected
+
+
+def test_every_term_has_a_column_of_its_own_and_no_stranger_has_one():
+    terms = np.unique(np.random.default_rng(0).integers(2**64, size=30_000, dtype=np.uint64))
+    vocabulary = Vocabulary(terms)
+    assert vocabulary.columns(terms).tolist() == list(range(len(terms)))
+    assert set(vocabulary.columns(terms + 1).tolist()) == {vocabulary.unknown}
+
+
 def test_the_latent_space_holds_nearly_as_much_as_an_exact_svd(documents):
     rng = random.Random(0)
     topics = [[f"t{topic}w{word}" for word in range(12)] for topic in range(6)]
@@ -61,7 +77,7 @@ def test_copied_and_reworded_items_are_found_in_every_block(frame, documents):
 def test_a_loose_paraphrase_counts_only_with_its_answer_and_a_long_item_in_part(frame, documents):
     rng = random.Random(2)
     question, essay = prose(rng, 30), prose(rng, 500)
-    half = " ".join(question.split()[:16])
+    half = " ".join([*question.split()[:8], "well", *question.split()[8:16]])
     benchmark = frame(f"{ITEMS}, answer string", [(1, question, "Forty-two moons"), (2, essay, None)])
     rows = [(1, f"{half} so forty two moons"), (2, f"{half} so nine moons"), (3, " ".join(essay.split()[300:380]))]
     assert rows_of(find_contamination(documents(rows), benchmark), "doc_id", "item_id", "answer_found") == [
@@ -71,6 +87,28 @@ def test_a_loose_paraphrase_counts_only_with_its_answer_and_a_long_item_in_part(
     ]
 
 
+def test_thirteen_quoted_words_are_a_leak_and_twelve_are_not(frame, documents):
+    rng = random.Random(4)
+    items, rows = [prose(rng, rng.randrange(40, 200)) for _ in range(60)], []
+    for n_words in (13, 12):
+        for words in map(str.split, items):
+            start = rng.randrange(len(words) - n_words + 1)
+            quote = " ".join(words[start : start + n_words])
+            rows.append(f"{prose(rng, rng.randrange(60))} quote {quote} unquote {prose(rng, 40)}")
+    found = find_contamination(documents(list(enumerate(rows))), frame(ITEMS, list(enumerate(items))))
+    flagged = rows_of(found.where("contaminated"), "doc_id", "item_ids")
+    assert all(item_ids == [doc_id] for doc_id, item_ids in flagged)
+    assert len(flagged) >= 0.9 * len(items)
+
+
+def test_short_items_are_found_among_the_words_of_other_items(frame, documents):
+    rng, words = random.Random(5), [f"w{number}" for number in range(400)]
+    items = [" ".join(rng.sample(words, 6)) for _ in range(200)]
+    rows = [" ".join([*rng.choices(words, k=rng.randrange(20, 60)), item, *rng.choices(words, k=40)]) for item in items]
+    found = find_contamination(documents(list(enumerate(rows))), frame(ITEMS, list(enumerate(items))))
+    assert found.where("array_contains(item_ids, doc_id)").count() >= 0.9 * len(items)
+
+
 def test_common_words_in_the_right_order_are_no_leak(frame, documents):
     rng, common = random.Random(3), "the to of is was that it and in a".split()
     filler = " ".join(rng.choices(common, k=12))

@@ -2,14 +2,15 @@
 
 Every passage of the corpus is compared with the benchmark's passages by its cosine in a latent
 semantic space. A candidate is then confirmed on the words themselves, ignoring case and
-punctuation: by their longest common subsequence with the item, or by a shorter one together with
-the item's answer. The benchmark travels to the texts, so no text is shuffled.
+punctuation: by their longest common subsequence with the item, or by a shorter one that is unbroken
+or comes with the item's answer. The benchmark travels to the texts, so no text is shuffled.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -33,11 +34,12 @@ class LeakRules:
     """What counts as a leak. A long item is compared 64 words at a time, and any stretch suffices.
 
     rank                dimensions of the latent space
-    min_cosine          from which a pair of passages is a candidate
+    min_cosine          from which a pair of passages is a candidate; lower for items under 16 words
     min_overlap         share of the compared words that must appear in order
     answered_overlap    the share that is enough if the answer appears too
     min_shared_words    words that must appear in order in any case, or all of a shorter item
     min_weight          share of the compared words' IDF that must appear, as common words line up by chance
+    quoted_words        consecutive words of an item that are a leak, however small a share of it
     min_item_words      an item with fewer words can't be told from chance, and matches nothing
     closing_words       how many of an item's last words stand in for a missing answer
     block_bytes         benchmark text that is broadcast and searched at once
@@ -49,6 +51,7 @@ class LeakRules:
     answered_overlap: float = 0.4
     min_shared_words: int = 10
     min_weight: float = 0.4
+    quoted_words: int = 13
     min_item_words: int = 5
     closing_words: int = 5
     block_bytes: int = 512 << 10
@@ -74,6 +77,17 @@ def common_subsequence(masks: dict[int, int], words: Sequence[int]) -> int:
     return (~row).bit_count()
 
 
+def share_a_run(masks: dict[int, int], words: Sequence[int], length: int) -> bool:
+    """Whether `length` consecutive words also follow each other among the at most 64 behind `masks`."""
+    positions = np.fromiter(map(masks.get, words, repeat(0)), np.uint64, len(words))
+    covered = 1
+    while covered < length and positions.any():
+        step = min(covered, length - covered)
+        positions = positions[:-step] & (positions[step:] >> step)
+        covered += step
+    return bool(positions.any())
+
+
 class _Target(NamedTuple):
     """What a benchmark passage stands for: the words to compare, of which `lead` come before it."""
 
@@ -99,6 +113,9 @@ class _Searcher:
             answer = answer if len(answer) else words[-rules.closing_words :]
             item_id = items["item_id"][item].as_py()
             self._targets.append(_Target(item_id, word_masks(compared), len(compared), start - first, answer.tobytes()))
+        # The other words of a passage dilute a short item, by the square root of its share.
+        filled = np.array([max(target.n_words, rules.min_item_words) / STRIDE for target in self._targets], np.float32)
+        self._min_cosines = rules.min_cosine * np.sqrt(np.minimum(filled, 1))
 
     def _confirm(self, target: _Target, words: np.ndarray, start: int) -> tuple[float, bool] | None:
         """The overlap and whether the answer is near, if the words around `start` leak the target."""
@@ -106,25 +123,28 @@ class _Searcher:
         if target.n_words < rules.min_item_words:
             return None
         around = words[max(aligned - PASSAGE_WORDS, 0) : aligned + target.n_words + PASSAGE_WORDS + STRIDE]
-        shared = common_subsequence(target.masks, around.tolist())
+        nearby = around.tolist()
+        shared = common_subsequence(target.masks, nearby)
         if shared < min(rules.min_shared_words, target.n_words):
             return None
         overlap, answered = shared / target.n_words, target.answer in around.tobytes()
+        if shared >= rules.quoted_words and share_a_run(target.masks, nearby, rules.quoted_words):
+            return overlap, answered
         if overlap < (rules.answered_overlap if answered else rules.min_overlap):
             return None
-        present = self._space.weight(target.masks.keys() & around.tolist())
+        present = self._space.weight(target.masks.keys() & nearby)
         return (overlap, answered) if present >= rules.min_weight * self._space.weight(target.masks) else None
 
     def leaks(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
         """The best confirmed match of every pair of a document and an item."""
         passages, best = Passages(chunk["text"], self._space.vocabulary), {}
         for begin, directions in self._space.directions(passages):
-            cosines = (directions @ self._directions).ravel()
-            for pair in np.flatnonzero(cosines >= self._rules.min_cosine).tolist():
+            cosines = directions @ self._directions
+            for pair in np.flatnonzero(cosines >= self._min_cosines).tolist():
                 passage, target = begin + pair // len(self._targets), self._targets[pair % len(self._targets)]
                 text, start = int(passages.text[passage]), int(passages.start[passage])
                 if confirmed := self._confirm(target, passages.words_of(text), start):
-                    match = (*confirmed, float(cosines[pair]), start)
+                    match = (*confirmed, float(cosines.flat[pair]), start)
                     best[text, target.item_id] = max(match, best.get((text, target.item_id), match))
         for (text, item_id), match in best.items():
             yield chunk["doc_id"][text].as_py(), chunk["text_hash"][text].as_py(), item_id, *match

@@ -21,6 +21,7 @@ STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
 _OVERSAMPLING = 16
 _SLOTS_PER_TERM = 64
+_SHARED_SLOT = -1
 _PASSAGES_AT_ONCE = 512
 
 
@@ -32,13 +33,15 @@ class Vocabulary:
         self.unknown = len(self._terms) - 1
         slot_bits = (len(self._terms) * _SLOTS_PER_TERM).bit_length()
         self._shift = 64 - slot_bits
-        # Of two terms in one slot, fewer than one in a hundred, the first counts as unknown.
+        slots, first, n_terms = np.unique(self._terms[:-1] >> self._shift, return_index=True, return_counts=True)
         self._slots = np.full(1 << slot_bits, self.unknown, np.int32)
-        self._slots[self._terms[:-1] >> self._shift] = np.arange(self.unknown)
+        self._slots[slots] = np.where(n_terms == 1, first, _SHARED_SLOT)
 
     def columns(self, hashes: np.ndarray) -> np.ndarray:
-        """The column of each word."""
+        """The column of each word. Only the few whose slot has several terms need a binary search."""
         columns = self._slots.take((hashes >> self._shift).view(np.int64))
+        shared = np.flatnonzero(columns == _SHARED_SLOT)
+        columns[shared] = np.searchsorted(self._terms[:-1], hashes[shared])
         return np.where(self._terms.take(columns) == hashes, columns, self.unknown)
 
 
