@@ -14,6 +14,7 @@ from tillhouse.schema import CATEGORY, LANDED_LINES_SCHEMA, PRODUCTS, SALES
 from tillhouse.sources import files
 from tillhouse.sources.csv_exports import read_csv, read_export, write_csv
 from tillhouse.sources.landing_folder import read_landing_folder
+from tillhouse.sources.parquet import write_table
 from tillhouse.sources.scratch import scratch_folder
 
 SALES_HEADER = "sale_id,sale_date,store_id,product_id,quantity"
@@ -113,6 +114,16 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     assert files.read_text(spark, path) == "fïrst"
 
 
+def test_a_table_is_replaced_but_a_folder_with_other_files_is_not(frame, tmp_path):
+    for number in (1, 2):
+        assert rows_of(write_table(frame("n int", [(number,)]), str(tmp_path))) == [(number,)]
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="not part of a table"):
+            write_table(frame("n int", [(3,)]), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def cluster_session(spark, settings: dict):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)

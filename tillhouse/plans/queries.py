@@ -243,7 +243,7 @@ def medallion_stage_rerun(
     layers.build_from_raw(folder, lake, DEFAULT_AS_OF)
     before = {name: materialize(rows, f"gold-{name}") for name, rows in lake.read(GOLD).items()}
 
-    layers.replace_silver(lake, {"sales": corrections.upserted(lake.read(SILVER), read_sales_updates(spark, folder))})
+    lake.amend_silver({"sales": corrections.upserted(lake.read(SILVER), read_sales_updates(spark, folder))})
     layers.run_stage(lake, GOLD, as_of)
     changes = {name: column_changes(before[name], rows, STAR[name].key) for name, rows in lake.read(GOLD).items()}
     return union_labelled(changes, "table_name")

@@ -9,7 +9,7 @@ from tillhouse.operators.integrity import require_parents
 from tillhouse.operators.medians import exact_median
 from tillhouse.plans import features
 from tillhouse.plans.cleaning import enforce_foreign_keys, fill_gaps
-from tillhouse.plans.layers import read_quarantine, replace_silver
+from tillhouse.plans.layers import read_quarantine
 from tillhouse.plans.quarantine import with_orphan_reason
 from tillhouse.schema import PRODUCTS, SALES, WARRANTY, Table
 from tillhouse.sources import files
@@ -55,8 +55,9 @@ def recover_late_products(lake: Lake, listed: DataFrame) -> None:
 
     `listed` has one standardized row per product, and Silver must have been built with a quarantine.
     Bronze isn't read and no Silver row changes. If no product is new, nothing is written; otherwise
-    Gold has to be built again.
+    Gold has to be built again. An interrupted recovery is finished by the next one.
     """
+    lake.finish_amendment()
     tables, rejected = dict(lake.read(SILVER)), read_quarantine(lake)
     late = materialize(_late_products(lake, listed, rejected["products"]), "late-products")
     if late.isEmpty():
@@ -70,7 +71,7 @@ def recover_late_products(lake: Lake, listed: DataFrame) -> None:
     changed = (PRODUCTS, SALES, WARRANTY)
     for table in changed:
         added[table.name].select(*table.key).write.mode("append").parquet(_record_path(lake, table))
-    replace_silver(lake, {name: tables[name] for name in added}, remaining)
+    lake.amend_silver({name: tables[name] for name in added}, remaining)
     silver = lake.read(SILVER)
     for table in changed:
         for key in table.foreign_keys:

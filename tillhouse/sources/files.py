@@ -1,6 +1,8 @@
 """Small control files on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether all names directly inside a folder match a glob pattern; true if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return True
+    matching = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return len(matching) == len(file_system.listStatus(location))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The contents of a small file, or None if it doesn't exist."""
     file_system, location = _locate(spark, path)
@@ -80,3 +91,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder in `parent` and yield its new random name. It is removed again unless the block fails."""
+    name = f"_staging-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, f"{parent}/{name}")
+    file_system.mkdirs(location)
+    yield name
+    file_system.delete(location, True)

@@ -1,6 +1,7 @@
 """A lake: one folder that holds the Bronze, Silver and Gold layers as Parquet tables."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -67,10 +68,21 @@ class Lake:
     def _read_table(self, layer: str, name: str) -> DataFrame:
         return read_table(self.spark, self.path(layer, name), _schema(layer, name))
 
+    def _state(self, layer: str) -> tuple[str, str]:
+        status, _, details = (files.read_text(self.spark, self.path(layer, "_STATE")) or "").partition("\n")
+        return status, details
+
+    def _set_state(self, layer: str, status: str, details: str = "") -> None:
+        files.write_text(self.spark, self.path(layer, "_STATE"), f"{status}\n{details}")
+
+    def _mark_unfinished(self, layers: Sequence[str]) -> None:
+        for layer in reversed(layers):
+            if files.exists(self.spark, self.path(layer, "_STATE")):
+                self._set_state(layer, "unfinished")
+
     def settings(self, layer: str) -> str | None:
         """What a finished layer was built with, or None if it isn't finished."""
-        state = files.read_text(self.spark, self.path(layer, "_STATE")) or ""
-        status, _, built_with = state.partition("\n")
+        status, built_with = self._state(layer)
         return built_with if status == "finished" else None
 
     def is_finished(self, layer: str, settings: str | None = None) -> bool:
@@ -84,11 +96,37 @@ class Lake:
 
         The layers derived from it stop counting as finished too, before anything is written.
         """
-        for outdated in reversed(LAYERS[LAYERS.index(layer) :]):
-            if self.is_finished(outdated):
-                files.write_text(self.spark, self.path(outdated, "_STATE"), "unfinished\n")
+        self._mark_unfinished(LAYERS[LAYERS.index(layer) :])
         yield
-        files.write_text(self.spark, self.path(layer, "_STATE"), f"finished\n{settings}")
+        self._set_state(layer, "finished", settings)
+
+    def amend_silver(self, tables: Tables, rejected: Tables | None = None, settings: str | None = None) -> None:
+        """Replace some tables of a finished Silver layer, and some of its quarantine. Gold becomes outdated.
+
+        The new rows may derive from the old ones: all are stored aside before any table is touched.
+        If the run fails after that, `finish_amendment` completes it from the stored rows.
+        """
+        if not self.is_finished(SILVER):
+            raise UnfinishedLayer(f"{self.root} has no finished {SILVER} layer")
+        settings = self.settings(SILVER) if settings is None else settings
+        new = {f"{SILVER}/{name}": require_schema(rows, _schema(SILVER, name)) for name, rows in tables.items()}
+        new |= {f"{QUARANTINE}/{name}": rows for name, rows in (rejected or {}).items()}
+        with files.staging_folder(self.spark, self.root) as staging:
+            for table, rows in new.items():
+                rows.write.parquet(self.path(staging, table))
+            self._mark_unfinished([GOLD])
+            plan = {"staging": staging, "tables": list(new), "settings": settings}
+            self._set_state(SILVER, "amending", json.dumps(plan))
+            self.finish_amendment()
+
+    def finish_amendment(self) -> None:
+        """Put the tables that `amend_silver` stored aside in their place, if any are waiting."""
+        status, details = self._state(SILVER)
+        if status == "amending":
+            plan = json.loads(details)
+            for table in plan["tables"]:
+                write_table(self.spark.read.parquet(self.path(plan["staging"], table)), f"{self.root}/{table}")
+            self._set_state(SILVER, "finished", plan["settings"])
 
 
 def open_bronze(spark: SparkSession, folder: str) -> Tables:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import LazyTables, Tables
@@ -14,8 +14,11 @@ from tillhouse.schema import (
     SALES_UPDATES_SCHEMA,
     STAR,
 )
+from tillhouse.sources import files
 
 PROMOTIONS_FILE = "raw_promotions.parquet"
+# What Spark leaves in a table's folder: data, partitions, markers, checksums and unfinished writes.
+_TABLE_CONTENTS = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -53,7 +56,14 @@ def read_promotions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, f"{folder}/{PROMOTIONS_FILE}", PROMOTIONS_SCHEMA)
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at the path. Raises if anything other than a table lies there."""
+    if not files.holds_only(rows.sparkSession, path, _TABLE_CONTENTS):
+        raise FileExistsError(f"{path} holds files that are not part of a table")
+    return rows.write.mode("overwrite")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at the path by these rows, and return it as read from storage."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
