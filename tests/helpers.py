@@ -63,6 +63,14 @@ def shuffles(table: DataFrame) -> list:
     return found
 
 
+def lose_executor_data(spark) -> None:
+    """Forget all shuffle output and cached blocks, as if every executor had been lost."""
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """Every Parquet file under the folder, with the time it was written."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

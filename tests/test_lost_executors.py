@@ -2,18 +2,11 @@
 
 import pytest
 
-from tests.helpers import rows_of
+from tests.helpers import lose_executor_data, rows_of
 from tillhouse.analytics.queries import product_revenue_concentration
 from tillhouse.plans.queries import gold_sales, sales_upsert
 
 
-def lose_executor_data(spark) -> None:
-    context = spark.sparkContext._jsc
-    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
-
-
 @pytest.mark.parametrize("query", [gold_sales, product_revenue_concentration, sales_upsert])
 def test_a_result_is_the_same_when_it_has_to_be_computed_again(spark, data_dir, query):
     result = query(spark, str(data_dir / "sf0.001"))
