@@ -2,6 +2,8 @@
 
 import random
 
+from xxhash import xxh64_intdigest
+
 SCHEMA = "doc_id long, text string"
 # Names that the operators use themselves.
 CLASHING = ["row", "key", "size", "text_hash", "kept", "n_rows", "range_no", "fingerprint", "shard", "odd.name"]
@@ -25,7 +27,12 @@ def edited(rng: random.Random, text: str, share: float) -> str:
 
 def by_id(row: tuple) -> tuple:
     """The order in which the operators put rows of id and text."""
-    return row[0] is None, row[0] or 0, (row[1] or "").encode()
+    return row[0] is None, row[0] or 0, xxh64_intdigest((row[1] or "").encode(), seed=42)
+
+
+def with_crowded_id(texts: list[str], crowded: int | None) -> list[tuple]:
+    """The texts as numbered rows, except that every third has the same id."""
+    return [(number if number % 3 else crowded, text) for number, text in enumerate(texts)]
 
 
 def _odd_rows() -> list[tuple]:

@@ -1,4 +1,5 @@
 import io
+import random
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ import zstandard
 from tokenizers import Tokenizer
 
 from tests.helpers import ordered, rows_of
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, prose, with_crowded_id
 from tillhouse.llm.queries import WORD_TOKENIZER
 from tillhouse.llm.seekable import DamagedFileError, TokenFileReader, TokenFileWriter
 from tillhouse.llm.token_files import read_token_files, write_token_files
@@ -59,6 +60,15 @@ def test_damage_is_noticed_and_spares_the_other_frames():
             TokenFileReader(io.BytesIO(content[:n_bytes]))
 
 
+def stored_rows(rows: list[tuple], tokenizer_path: str) -> list[tuple]:
+    tokenizer, expected, start = Tokenizer.from_file(tokenizer_path), [], 0
+    for doc_id, text in sorted(rows, key=by_id):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
+        start += len(ids)
+    return expected
+
+
 def test_a_corpus_comes_back_whole_and_in_order(spark, frame, documents, odd_rows, tmp_path):
     path, folder = tokenizer_file(WORD_TOKENIZER), tmp_path / "new token folder"
     write_token_files(documents(odd_rows[::-1]), str(folder), path, 2, frame_tokens=500, file_text_bytes=100_000)
@@ -66,13 +76,21 @@ def test_a_corpus_comes_back_whole_and_in_order(spark, frame, documents, odd_row
     # A made-up leftover of a task whose executor was lost.
     (folder / "tokens-00000-lost.zst").write_bytes(b"half a file")
 
-    tokenizer, expected, start = Tokenizer.from_file(path), [], 0
-    for doc_id, text in sorted(odd_rows, key=by_id):
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
-        expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
-        start += len(ids)
+    expected = stored_rows(odd_rows, path)
     assert rows_of(read_token_files(spark, str(folder))) == ordered(expected)
 
     wanted = [5, 5, 8, 99, None]
     some = read_token_files(spark, str(folder), frame("doc_id long", [(doc_id,) for doc_id in wanted]))
     assert rows_of(some) == ordered(row for row in expected if row[0] in wanted)
+
+
+@pytest.mark.parametrize("crowded", [None, 600])
+def test_an_id_with_a_third_of_the_rows_is_shared_among_files(spark, frame, documents, tmp_path, crowded):
+    rng, path = random.Random(4), tokenizer_file(WORD_TOKENIZER)
+    rows = with_crowded_id([prose(rng, 40) for _ in range(1200)], crowded)
+    write_token_files(documents(rows), str(tmp_path), path, 2, file_text_bytes=13_000)
+    assert max(rows_of(spark.read.parquet(str(tmp_path / "manifest")), "n_documents")) < (len(rows) / 6,)
+
+    wanted = [crowded, 599, 601, 1199]
+    some = read_token_files(spark, str(tmp_path), frame("doc_id long", [(doc_id,) for doc_id in wanted]))
+    assert rows_of(some) == ordered(row for row in stored_rows(rows, path) if row[0] in wanted)

@@ -125,17 +125,30 @@ class KeyHistogram:
         return sorted(around[target].nearest_edge(target) for target in targets)
 
 
+def with_id_ranges(rows: DataFrame, last_ids: Sequence[int]) -> DataFrame:
+    """Add each doc_id's `first_range` and `n_ranges`, which is more than 1 if several ranges end with it."""
+    repeats = Counter(last_ids)
+    is_last = F.get(constant_array(last_ids), "first_range") == F.col("doc_id")
+    n_ending = F.get(constant_array([repeats[last] for last in last_ids]), "first_range")
+    located = rows.withColumn("first_range", count_below(F.col("doc_id"), last_ids))
+    return located.withColumn("n_ranges", F.when(is_last, n_ending).otherwise(1).cast("int"))
+
+
 def in_id_order(texts: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Rows from `id_and_text` sorted by id, then text, in partitions of near-equal bytes.
+    """Rows from `id_and_text` sorted by id, then by a hash of the text, in partitions of near-equal bytes.
 
-    The added column `range_no` is the number of the partition.
+    The added column `range_no` is the number of the partition. An id that outweighs a range, as the
+    null id may, ends several ranges in a row. Those share its rows, and get up to twice the bytes.
     """
     sizes = stored(texts.select("doc_id", (F.octet_length("text") + 8).alias("size")), "sizes")
     histogram = KeyHistogram(sizes, F.col("doc_id"), F.col("size"))
     n_ranges = histogram.ranges_needed(range_bytes)
     boundaries = [splitter.key for splitter in histogram.splitters(n_ranges, tolerance=0.1)]
     return (
-        texts.withColumn("range_no", count_below(F.col("doc_id"), boundaries))
+        with_id_ranges(texts, boundaries)
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 32) / 2**32)
+        .selectExpr("doc_id", "text", "draw", "first_range + int(draw * n_ranges) AS range_no")
         .repartitionById(n_ranges, "range_no")
-        .sortWithinPartitions("doc_id", "text")
+        .sortWithinPartitions("doc_id", "draw", "text")
+        .drop("draw")
     )

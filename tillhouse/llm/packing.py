@@ -101,7 +101,7 @@ def pack_documents(
     sequence_id and offset gives back the whole corpus.
 
     A null or empty text is the end id alone, and a long one fills many sequences. Rows that share
-    an id are all packed, in the order of their texts, and null ids come last. Of equally cheap
+    an id are all packed, ordered by a hash of the text, and null ids come last. Of equally cheap
     cuts the latest is taken. An empty table gives no pieces, and other columns are ignored.
     """
     if length < 1 or min(penalties.between_sentences, penalties.within_sentence) < 0:

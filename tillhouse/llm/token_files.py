@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import id_and_text, id_of, with_null_ids
-from tillhouse.llm.histogram_sort import RANGE_BYTES, count_below, in_id_order
+from tillhouse.llm.histogram_sort import RANGE_BYTES, in_id_order, with_id_ranges
 from tillhouse.llm.seekable import FRAME_TOKENS, TokenFileReader, TokenFileWriter
 from tillhouse.llm.storage import open_location
 from tillhouse.llm.tasks import Batches, Columns, as_columns, chunks, map_partitions, rows_in
@@ -39,7 +39,7 @@ def write_token_files(
     read, and compress less well.
 
     A null or empty text is stored as the end id alone, and a long one spans many frames. Rows that
-    share an id are all stored, in the order of their texts, and null ids come last. An empty table
+    share an id are all stored, ordered by a hash of the text, and null ids come last. An empty table
     gives a manifest without files. Other columns aren't stored.
     """
     spark = docs.sparkSession
@@ -77,7 +77,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     little-endian unsigned 32-bit integers. A damaged frame fails the job if it is needed.
     """
     location = files.qualified(spark, folder)
-    in_order = Window.orderBy("last_doc_id")
+    in_order = Window.orderBy("last_doc_id", "file_name")
     listed = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     # The manifest has one row per range of the histogram sort, whose number is bounded.
     last_ids = sorted(row.last_doc_id for row in listed.select("last_doc_id").collect())
@@ -87,8 +87,10 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
         (F.sum("n_tokens").over(in_order) - F.col("n_tokens")).alias("start"),
     )
     if wanted is not None:
-        requests = wanted.groupBy(count_below(id_of(wanted), last_ids).alias("file_no"))
-        to_read = to_read.join(requests.agg(F.collect_set(id_of(wanted))), "file_no")
+        requests = with_id_ranges(wanted.select(id_of(wanted).alias("doc_id")).distinct(), last_ids).selectExpr(
+            "doc_id", "explode(sequence(first_range, first_range + n_ranges - 1)) AS file_no"
+        )
+        to_read = to_read.join(requests.groupBy("file_no").agg(F.collect_set("doc_id")), "file_no")
 
     def read_file(name: str, tokens_before: int, doc_ids: list[int] | None = None) -> Iterator[tuple]:
         file_system, path = open_location(f"{location}/{name}")
