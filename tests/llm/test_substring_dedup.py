@@ -1,7 +1,8 @@
 import random
 
-from tests.helpers import ordered, rows_of
-from tests.llm.corpus import by_id, edited, prose
+from tests.helpers import executed_plan, ordered, rows_of
+from tests.llm.corpus import by_id, edited, prose, with_crowded_id
+from tillhouse.llm import substring_dedup
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 from tillhouse.llm.words import Words
 
@@ -48,6 +49,31 @@ def test_densely_overlapping_repeats_match_brute_force(documents, set_conf):
     assert rows_of(found, *RESULT) == brute_force(rows, 5)
 
 
+def test_rows_without_an_id_visit_only_their_own_shards(spark, documents, monkeypatch):
+    n_excerpts, cut = spark.sparkContext.accumulator(0), substring_dedup._cut_excerpts
+
+    def counted(*row, window):
+        for excerpt in cut(*row, window=window):
+            n_excerpts.add(1)
+            yield excerpt
+
+    monkeypatch.setattr(substring_dedup, "_cut_excerpts", counted)
+    rng = random.Random(2)
+    texts = [prose(rng, 30) for _ in range(600)]
+    texts[::3] = [f"{prose(rng, rng.randrange(600))} {quoted}" for quoted in texts[1::3]]
+    rows = with_crowded_id(texts, None)
+    found = remove_repeated_passages(documents(rows), keep_layout=False, shard_words=100)
+    assert rows_of(found, *RESULT) == brute_force(rows, 13)
+    assert 0 < n_excerpts.value < len(rows)
+
+
+def test_the_texts_are_shuffled_once(spark, documents, set_conf, tmp_path):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    documents(with_crowded_id([prose(random.Random(3), 20)] * 9, None)).write.parquet(str(tmp_path / "docs"))
+    plan = executed_plan(remove_repeated_passages(spark.read.parquet(str(tmp_path / "docs"))))
+    assert any("ReusedExchange" in line and "text#" in line for line in plan.splitlines())
+
+
 def test_odd_rows_match_brute_force(documents, odd_rows):
     found = remove_repeated_passages(documents(odd_rows), keep_layout=False)
     assert rows_of(found, *RESULT) == brute_force(odd_rows, 13)

@@ -13,17 +13,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import mix, run_bounds
-from tillhouse.llm.documents import text_bytes
+from tillhouse.llm.documents import NO_ID, text_bytes
 from tillhouse.llm.storage import stored
 from tillhouse.llm.tasks import Batches, Columns, chunks, map_groups, map_partitions
 from tillhouse.llm.words import Words
 from tillhouse.operators.frames import shuffle_partitions
 
 SECTION_WINDOWS = 256
+POSITION_BITS = 32
 BUCKET_TEXT_BYTES = 4 << 20
 
 # A block is a matrix with a column per record. These are the rows of windows, and those of links.
@@ -33,6 +34,16 @@ _BLOCKS = "bucket int, linked boolean, block binary"
 _RECURRENCES = "doc_id long, section long, source_id long, source_start long, n_windows long"
 
 
+def first_word(row_hash: Column) -> Column:
+    """The position from which a row's words are counted: 0, unless the row has no id.
+
+    Rows without one may be a large part of a corpus. Each gets a stretch of positions of its own,
+    chosen by its `text_hash`, so that they aren't all handled like one document.
+    """
+    stretch = F.shiftleft(F.shiftrightunsigned(row_hash, POSITION_BITS + 1), POSITION_BITS)
+    return F.when(F.col("doc_id") == NO_ID, stretch).otherwise(0).alias("first_word")
+
+
 def _pack(records: np.ndarray, spread: np.ndarray, n_buckets: int) -> Columns:
     """One block per bucket. Bytes of equal significance lie together, so small numbers compress."""
     buckets = (spread.view(np.uint64) % n_buckets).astype(np.min_scalar_type(n_buckets))
@@ -74,6 +85,7 @@ def _scatter_windows(batches: Batches, window: int, n_buckets: int) -> Iterator[
     """Each chunk is linked within itself first, so a passage in every document leaves it only once."""
     for chunk in chunks(batches):
         hashes, rows, starts = Words(chunk["text"].to_pylist()).windows(window)
+        starts = starts + chunk["first_word"].to_numpy()[rows]
         windows, links = _link(np.array([chunk["doc_id"].to_numpy()[rows], starts, hashes.view(np.int64)]))
         yield _pack(windows, windows[_HASH], n_buckets)
         yield _pack_links(links, n_buckets)
@@ -101,7 +113,7 @@ def _chain(batches: Batches) -> Iterator[Columns]:
 
 
 def find_recurrences(texts: DataFrame, window: int, bucket_text_bytes: int = BUCKET_TEXT_BYTES) -> DataFrame:
-    """Which passages seem to recur where, in rows from `id_and_text`.
+    """Which passages seem to recur where, in rows from `id_and_text` with their `first_word`.
 
     A row says that `n_windows` consecutive windows, from word `source_start` of the document
     `source_id`, have the fingerprints of consecutive windows in a `section` of the later document
@@ -111,6 +123,6 @@ def find_recurrences(texts: DataFrame, window: int, bucket_text_bytes: int = BUC
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(math.ceil(n_bytes / bucket_text_bytes), shuffle_partitions(texts.sparkSession))
     scatter = partial(_scatter_windows, window=window, n_buckets=n_buckets)
-    windows = map_partitions(texts.select("doc_id", text_bytes()), scatter, _BLOCKS)
+    windows = map_partitions(texts.select("doc_id", "first_word", text_bytes()), scatter, _BLOCKS)
     links = map_groups(windows, ["bucket"], partial(_link_bucket, n_buckets=n_buckets), _BLOCKS)
     return stored(map_groups(links, ["bucket"], _chain, _RECURRENCES), "recurrences")

@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import id_and_text, text_bytes, text_hash, with_null_ids
-from tillhouse.llm.recurring_passages import BUCKET_TEXT_BYTES, SECTION_WINDOWS, find_recurrences
+from tillhouse.llm.recurring_passages import (
+    BUCKET_TEXT_BYTES,
+    POSITION_BITS,
+    SECTION_WINDOWS,
+    find_recurrences,
+    first_word,
+)
 from tillhouse.llm.tasks import Batches, Columns, as_columns, map_groups, map_rows, rows_in
 from tillhouse.operators.frames import shuffle_partitions
 from tillhouse.operators.joins import lookup_join
@@ -30,6 +36,7 @@ SHARD_WORDS = 100_000
 _VISITS_PER_COPY = 128
 _LONGEST_WORD_BYTES = 64
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
+_ROW_KEY = ["doc_id", "first_word"]
 _EXCERPTS = "shard long, is_passage boolean, doc_id long, text_hash long, start long, excerpt binary"
 _OCCURRENCES = "doc_id long, text_hash long, start long, stop long"
 _TRIMMED = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
@@ -48,12 +55,13 @@ def _requests(recurrences: DataFrame, window: int, shard_words: int) -> DataFram
     both_ends = f"""stack(2,
         source_id, true, source_start, n_windows,
         doc_id, false, section * {SECTION_WINDOWS}, bigint({SECTION_WINDOWS})
-    ) AS (doc_id, is_passage, start, n_windows)"""
+    ) AS (doc_id, is_passage, position, n_windows)"""
     return (
         lookup_join(visits, copies, "origin")
         .selectExpr("*", shard)
         .selectExpr("shard", both_ends)
-        .groupBy("doc_id")
+        .withColumn("start", F.col("position") % 2**POSITION_BITS)
+        .groupBy("doc_id", F.expr("position - start AS first_word"))
         .agg(F.collect_set(F.struct("shard", "is_passage", "start", "n_windows")).alias("requests"))
     )
 
@@ -137,14 +145,15 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    texts = id_and_text(docs)
+    texts = id_and_text(docs).select("*", first_word(text_hash()))
     row = ["doc_id", text_hash(), text_bytes()]
     requests = _requests(find_recurrences(texts, window, bucket_text_bytes), window, shard_words)
 
-    asked = lookup_join(texts, requests, "doc_id").select(*row, "requests")
+    asked = lookup_join(texts, requests, _ROW_KEY).select(*row, "requests")
     excerpts = map_rows(asked, partial(_cut_excerpts, window=window), _EXCERPTS)
     occurrences = map_groups(excerpts, ["shard"], _search_shard, _OCCURRENCES)
 
-    spans = occurrences.groupBy("doc_id").agg(F.collect_set(F.struct("text_hash", "start", "stop")).alias("spans"))
-    marked = lookup_join(texts, spans, "doc_id", "left").select(*row, "spans")
+    by_row = occurrences.groupBy("doc_id", first_word(F.col("text_hash")))
+    spans = by_row.agg(F.collect_set(F.struct("text_hash", "start", "stop")).alias("spans"))
+    marked = lookup_join(texts, spans, _ROW_KEY, "left").select(*row, "spans")
     return with_null_ids(map_rows(marked, partial(_trim, keep_layout=keep_layout), _TRIMMED))
