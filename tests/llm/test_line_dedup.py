@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import executed_plan, ordered, rows_of
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, with_crowded_id
 from tillhouse.llm.line_dedup import build_line_index, remove_frequent_lines
 from tillhouse.llm.perfect_hash import CountTable
 
@@ -53,6 +53,13 @@ def test_both_ways_of_probing_match_brute_force_at_any_threshold(documents):
     assert rows_of(remove_frequent_lines(docs, 12, index, resident_bytes=0)) == brute_force(rows, 12)
 
 
+def test_a_third_of_the_rows_may_share_an_id_when_hashes_go_to_the_shards(documents):
+    rng = random.Random(1)
+    lines = [prose(rng, 4) for _ in range(200)]
+    rows = with_crowded_id(["\n".join(rng.choices(lines, k=5)) for _ in range(300)], None)
+    assert rows_of(remove_frequent_lines(documents(rows), 8, resident_bytes=0)) == brute_force(rows, 8)
+
+
 @pytest.mark.parametrize("resident_bytes", [0, 1 << 20])
 def test_odd_rows_match_brute_force(documents, odd_rows, resident_bytes):
     cleaned = remove_frequent_lines(documents(odd_rows), 2, resident_bytes=resident_bytes)

@@ -54,24 +54,29 @@ def _hash_columns(rows: pa.Table) -> np.ndarray:
     return np.column_stack([rows["high"].to_numpy(), rows["low"].to_numpy()])
 
 
+def _owned_texts(docs: DataFrame) -> DataFrame:
+    """Ids and texts with their joint hash as `owner`, which keeps rows apart that share only one of them."""
+    return id_and_text(docs).select("doc_id", F.xxhash64("doc_id", "text").alias("owner"), text_bytes())
+
+
 def _document_keys(texts: DataFrame, min_chars: int) -> DataFrame:
-    """The hash of every key that is long enough, once per document."""
+    """The hash of every key that is long enough, once per row, beside that row's `owner`."""
 
     def distinct_keys(chunk: pa.RecordBatch) -> Columns:
         keys = [
             {key for key in map(bytes.strip, text.lower().split(b"\n")) if len(key.decode()) >= min_chars}
             for text in chunk["text"].to_pylist()
         ]
-        doc_ids = np.repeat(chunk["doc_id"].to_numpy(), list(map(len, keys)))
-        return doc_ids, *_hashes(chain.from_iterable(keys)).T
+        owners = np.repeat(chunk["owner"].to_numpy(), list(map(len, keys)))
+        return owners, *_hashes(chain.from_iterable(keys)).T
 
-    return map_chunks(texts, distinct_keys, "doc_id long, high long, low long")
+    return map_chunks(texts.select("owner", "text"), distinct_keys, "owner long, high long, low long")
 
 
 def build_line_index(docs: DataFrame, min_chars: int = 1, shard_keys: int = SHARD_KEYS) -> LineIndex:
     """Count the documents of every key of at least `min_chars` code points, and store the index."""
     spark = docs.sparkSession
-    keys = _document_keys(id_and_text(docs).select("doc_id", text_bytes()), min_chars)
+    keys = _document_keys(_owned_texts(docs), min_chars)
     counts = stored(keys.groupBy("high", "low").agg(F.count("*").alias("n")), "line-counts")
     n_single, n_recurring = counts.selectExpr("count_if(n = 1)", "count_if(n > 1)").first()
     n_shards = max(math.ceil(n_recurring / shard_keys), 1)
@@ -112,17 +117,17 @@ def _frequent_keys_by_document(texts: DataFrame, index: LineIndex, min_documents
 
     def probe(asking: pa.Table, shard: pa.Table) -> pa.Table:
         table = CountTable(*next(rows_in(shard.select(_TABLE_COLUMNS))))
-        return asking.select(["doc_id", "low"]).filter(table.counts_of(_hash_columns(asking)) >= min_documents)
+        return asking.select(["owner", "low"]).filter(table.counts_of(_hash_columns(asking)) >= min_documents)
 
     hashes = _document_keys(texts, min_chars=0).withColumn("shard", F.pmod("high", index.n_shards).cast("int"))
     probes = lookup_join(hashes, shards().select("shard", "n_copies"), "shard")
-    probes = probes.withColumn("copy", F.pmod(F.hash("doc_id", "low"), "n_copies"))
+    probes = probes.withColumn("copy", F.pmod(F.hash("owner", "low"), "n_copies"))
     copies = shards().withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
     return (
         probes.groupBy("shard", "copy")
         .cogroup(copies.groupBy("shard", "copy"))
-        .applyInArrow(probe, "doc_id long, low long")
-        .groupBy("doc_id")
+        .applyInArrow(probe, "owner long, low long")
+        .groupBy("owner")
         .agg(F.collect_set("low").alias("frequent"))
     )
 
@@ -144,10 +149,10 @@ def remove_frequent_lines(
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")
     index = index or build_line_index(docs)
-    texts = id_and_text(docs).select("doc_id", text_bytes())
+    texts = _owned_texts(docs)
     resident = index.n_bytes <= resident_bytes
     if not resident:
-        texts = lookup_join(texts, _frequent_keys_by_document(texts, index, min_documents), "doc_id", "left")
+        texts = lookup_join(texts, _frequent_keys_by_document(texts, index, min_documents), "owner", "left")
 
     def clean(chunk: pa.RecordBatch) -> Columns:
         lines = [text.split(b"\n") for text in chunk["text"].to_pylist()]
