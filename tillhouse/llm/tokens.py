@@ -133,6 +133,8 @@ class Encoder:
         pieces, piece_bounds = _cut(texts, self._separators)
         coded = pc.dictionary_encode(pieces)
         id_lists = self._ids_of(coded.dictionary).take(coded.indices)
+        # Arrow would hold on to the space of the remembered words' earlier copies, about 100 MB a worker.
+        pa.default_memory_pool().release_unused()
         ids, bounds = id_lists.flatten().to_numpy(), id_lists.offsets.to_numpy()[piece_bounds].astype(np.int64)
         if end_id is None:
             return ids, bounds
