@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -11,6 +12,7 @@ from tillhouse.llm.decontamination import LeakRules, common_subsequence, find_co
 from tillhouse.llm.documents import id_and_text
 from tillhouse.llm.latent_space import Passages, Vocabulary, fit_latent_space
 from tillhouse.llm.queries import benchmark_leaks, read
+from tillhouse.llm.words import Words
 
 ITEMS = "item_id long, text string"
 
@@ -106,7 +108,42 @@ def test_short_items_are_found_among_the_words_of_other_items(frame, documents):
     items = [" ".join(rng.sample(words, 6)) for _ in range(200)]
     rows = [" ".join([*rng.choices(words, k=rng.randrange(20, 60)), item, *rng.choices(words, k=40)]) for item in items]
     found = find_contamination(documents(list(enumerate(rows))), frame(ITEMS, list(enumerate(items))))
-    assert found.where("array_contains(item_ids, doc_id)").count() >= 0.9 * len(items)
+    assert found.where("array_contains(item_ids, doc_id)").count() == len(items)
+
+
+def test_a_word_counts_once_in_a_passage():
+    texts = pa.array(["a b c", "", "a " * 20 + "b c " * 6, "c c"])
+    vocabulary = Vocabulary(Words.folded(texts).hashes())
+    ((_, rows),) = Passages(texts, vocabulary).project(np.eye(4, 3))
+    assert np.sort(rows).tolist() == [[1, 1, 1], [0, 0, 0], [1, 1, 1], [0, 0, 1]]
+
+
+def test_items_are_found_in_a_text_that_repeats_one_word(frame, documents):
+    # The stuttering texts are made up for the test.
+    rng = random.Random(6)
+    items = [prose(rng, n_words) for n_words in range(5, 45)]
+    reworded = [" ".join(word if place % 4 else "hm" for place, word in enumerate(item.split())) for item in items]
+    planted = [*enumerate(items), *list(enumerate(reworded))[15:]]
+    rows = [(n, f"{'nt ' * rng.randrange(40, 80)}{text}{' nt' * rng.choice([0, 50])}") for n, text in planted]
+    clean = [(doc_id, prose(rng, 300)) for doc_id in range(100, 200)]
+    benchmark = frame(ITEMS, list(enumerate([*items, f"{prose(rng, 20)} nt"])))
+    found = find_contamination(documents(rows + clean), benchmark)
+    assert rows_of(found.where("contaminated"), "doc_id", "item_ids") == sorted((n, [n]) for n, _ in rows)
+
+
+def test_a_whole_item_is_found_at_every_offset_whatever_its_cosine(frame, documents):
+    rng = random.Random(7)
+    items = [prose(rng, n_words) for n_words in (5, 12, 13, 33, 150)]
+    others = [f"w{number}" for number in range(300)]
+    rows = [
+        (item_id, " ".join([*rng.sample(others, before), item, *rng.sample(others, after)]))
+        for item_id, item in enumerate(items)
+        for before in range(50)
+        for after in (0, 30)
+    ]
+    benchmark, rules = frame(ITEMS, list(enumerate([*items, " ".join(others)]))), LeakRules(min_cosine=math.inf)
+    found = find_contamination(documents(rows), benchmark, rules)
+    assert rows_of(found, "doc_id", "item_ids", "overlap") == [(item_id, [item_id], 1.0) for item_id, _ in rows]
 
 
 def test_common_words_in_the_right_order_are_no_leak(frame, documents):

@@ -1,7 +1,8 @@
 """Find benchmark items in a corpus, whether they were copied or reworded.
 
 Every passage of the corpus is compared with the benchmark's passages by its cosine in a latent
-semantic space. A candidate is then confirmed on the words themselves, ignoring case and
+semantic space. As the cosine depends on the surrounding words, runs of an item's words are also
+looked up exactly. A candidate of either kind is confirmed on the words themselves, ignoring case and
 punctuation: by their longest common subsequence with the item, or by a shorter one that is unbroken
 or comes with the item's answer. The benchmark travels to the texts, so no text is shuffled.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import id_and_text, text_hash, text_of, with_null_ids, without_rows
-from tillhouse.llm.latent_space import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, fit_latent_space
+from tillhouse.llm.latent_space import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, Vocabulary, fit_latent_space
 from tillhouse.llm.storage import stored
 from tillhouse.llm.tasks import Batches, Columns, as_columns, chunks, map_partitions
 from tillhouse.operators.frames import small_frame, union_all
@@ -98,6 +99,28 @@ class _Target(NamedTuple):
     answer: bytes
 
 
+class _RunIndex:
+    """The benchmark's passages, by the hash of the run of `length` words that opens their item."""
+
+    def __init__(self, asked: Passages, length: int):
+        hashes, items, places = asked.runs(length)
+        hashes, items, places = (column[places == 0] for column in (hashes, items, places))
+        self._length, self._runs = length, Vocabulary(hashes)
+        runs, self._asked = np.unique([self._runs.columns(hashes), asked.holding(items, places)], axis=1)
+        self._bounds = np.searchsorted(runs, np.arange(self._runs.unknown + 1))
+
+    def find(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """For every known run in the texts, in their order: the passage where it starts, and its number."""
+        hashes, texts, places = passages.runs(self._length)
+        runs = self._runs.columns(hashes)
+        known = np.flatnonzero(runs != self._runs.unknown)
+        return passages.holding(texts[known], places[known]), runs[known]
+
+    def sources(self, run: int) -> np.ndarray:
+        """All benchmark passages in which a run starts."""
+        return self._asked[self._bounds[run] : self._bounds[run + 1]]
+
+
 class _Searcher:
     """One block of the benchmark, ready to be held against chunks of the corpus."""
 
@@ -105,6 +128,7 @@ class _Searcher:
         self._space, self._rules = space, rules
         asked, answers = (Passages(items[name], space.vocabulary) for name in ("text", "answer"))
         self._directions = np.concatenate([block for _, block in space.directions(asked)]).T.copy()
+        self._index = _RunIndex(asked, max(rules.min_item_words, 1))
         self._targets = []
         for item, start in zip(asked.text.tolist(), asked.start.tolist()):
             words, answer = asked.words_of(item), answers.words_of(item)
@@ -138,9 +162,14 @@ class _Searcher:
     def leaks(self, chunk: pa.RecordBatch) -> Iterator[tuple]:
         """The best confirmed match of every pair of a document and an item."""
         passages, best = Passages(chunk["text"], self._space.vocabulary), {}
+        holders, runs = self._index.find(passages)
         for begin, directions in self._space.directions(passages):
             cosines = directions @ self._directions
-            for pair in np.flatnonzero(cosines >= self._min_cosines).tolist():
+            candidates = cosines >= self._min_cosines
+            within = slice(*np.searchsorted(holders, [begin, begin + len(cosines)]))
+            for passage, run in set(zip(holders[within].tolist(), runs[within].tolist())):
+                candidates[passage - begin, self._index.sources(run)] = True
+            for pair in np.flatnonzero(candidates).tolist():
                 passage, target = begin + pair // len(self._targets), self._targets[pair % len(self._targets)]
                 text, start = int(passages.text[passage]), int(passages.start[passage])
                 if confirmed := self._confirm(target, passages.words_of(text), start):

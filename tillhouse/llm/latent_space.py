@@ -4,6 +4,8 @@ The matrix has a TF-IDF row for every passage of the corpus and of a set of quer
 Martinsson and Tropp (2011), the first scan multiplies it by a random sign matrix to find a basis of
 its dominant row space. The second adds up the Gram matrix of the rows in that basis, whose
 eigenvectors give the right singular vectors. Tasks only ever exchange sums of fixed size.
+
+A word counts once in a passage, or one that is repeated would decide the passage's direction alone.
 """
 
 from collections.abc import Iterable, Iterator
@@ -50,6 +52,7 @@ class Passages:
 
     def __init__(self, texts: pa.Array, vocabulary: Vocabulary):
         words = Words.folded(texts)
+        self._words, self._unknown = words, vocabulary.unknown
         self._hashes, self._bounds = words.hashes(), words.bounds
         n_halves = np.maximum(-(-words.counts // STRIDE), 2)
         first_half = bounds_of(n_halves)
@@ -65,19 +68,33 @@ class Passages:
         """The hashes of all words of one text."""
         return self._hashes[self._bounds[text] : self._bounds[text + 1]]
 
-    def columns(self) -> np.ndarray:
-        """The column of every word, with one row per passage."""
-        return np.hstack([self._halves[self._first], self._halves[self._first + 1]])
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every run of `length` words: its hash, its text and its first word there."""
+        return self._words.windows(length)
+
+    def holding(self, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The last passage that holds each of these words, given by its text and its place there."""
+        first, end = (np.searchsorted(self.text, texts, side) for side in ("left", "right"))
+        return np.minimum(first + places // STRIDE, end - 1)
+
+    def columns(self, passages: slice = slice(None)) -> np.ndarray:
+        """The columns of each passage's distinct words, in a row that the unknown column fills up."""
+        first = self._first[passages]
+        columns = np.sort(np.hstack([self._halves[first], self._halves[first + 1]]))
+        np.putmask(columns[:, 1:], columns[:, 1:] == columns[:, :-1], self._unknown)
+        return np.sort(columns)
 
     def project(self, term_vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The sum of each passage's word vectors, in blocks, each with the number of its first passage."""
+        """The sum of each passage's term vectors, in blocks, each with the number of its first passage."""
         for begin in range(0, len(self._first), _PASSAGES_AT_ONCE):
-            first = self._first[begin : begin + _PASSAGES_AT_ONCE]
-            halves = self._halves[first[0] : first[-1] + 2]
-            sums = np.zeros((len(halves), term_vectors.shape[1]), term_vectors.dtype)
-            for columns in halves.T:
-                sums += term_vectors.take(columns, axis=0)
-            yield begin, (sums[:-1] + sums[1:])[first - first[0]]
+            columns = self.columns(slice(begin, begin + _PASSAGES_AT_ONCE))
+            known = columns != self._unknown
+            # With the fullest passages first, each step can stop where the known words end.
+            order = np.argsort(-known.sum(axis=1))
+            sums = np.zeros((len(columns), term_vectors.shape[1]), term_vectors.dtype)
+            for terms, n_known in zip(columns[order].T, known.sum(axis=0).tolist()):
+                sums[:n_known] += term_vectors.take(terms[:n_known], axis=0)
+            yield begin, sums[np.argsort(order)]
 
 
 @dataclass(frozen=True)
@@ -100,19 +117,19 @@ class LatentSpace:
 
 
 def _sketch(chunk: pa.RecordBatch, vocabulary: Vocabulary, width: int) -> np.ndarray:
-    """Term counts times a sparse sign matrix, and in a last column the passages that hold each term.
+    """Term presence times a sparse sign matrix, and in a last column the passages that hold each term.
 
     The unknown term's row counts all passages there. A passage's sign follows from its document and
     position, so neither partitioning nor a retry changes the sums.
     """
     passages = Passages(chunk["text"], vocabulary)
-    columns, n_terms = np.sort(passages.columns(), axis=1), vocabulary.unknown + 1
+    columns, n_terms = passages.columns(), vocabulary.unknown + 1
     draws = mix(mix(chunk["doc_id"].to_numpy())[passages.text] + passages.start.view(np.uint64))
     signed_target = (draws % (2 * width)).view(np.int64)[:, None]
     counts = np.bincount((columns * (2 * width) + signed_target).ravel(), minlength=n_terms * 2 * width)
     counts = counts.reshape(n_terms, 2, width)
 
-    holding = np.bincount(columns[np.diff(columns, axis=1, prepend=-1) > 0], minlength=n_terms)
+    holding = np.bincount(columns.ravel(), minlength=n_terms)
     holding[vocabulary.unknown] = len(columns)
     return np.column_stack([counts[:, 0] - counts[:, 1], holding])
 
