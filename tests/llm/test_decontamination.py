@@ -100,7 +100,7 @@ def test_thirteen_quoted_words_are_a_leak_and_twelve_are_not(frame, documents):
     found = find_contamination(documents(list(enumerate(rows))), frame(ITEMS, list(enumerate(items))))
     flagged = rows_of(found.where("contaminated"), "doc_id", "item_ids")
     assert all(item_ids == [doc_id] for doc_id, item_ids in flagged)
-    assert len(flagged) >= 0.9 * len(items)
+    assert len(flagged) == len(items)
 
 
 def test_short_items_are_found_among_the_words_of_other_items(frame, documents):
@@ -146,6 +146,25 @@ def test_a_whole_item_is_found_at_every_offset_whatever_its_cosine(frame, docume
     assert rows_of(found, "doc_id", "item_ids", "overlap") == [(item_id, [item_id], 1.0) for item_id, _ in rows]
 
 
+def test_the_quotes_from_a_full_block_are_those_of_a_brute_force_search(frame, documents):
+    def windows(words: list[str]) -> list[tuple]:
+        return [tuple(words[start : start + 13]) for start in range(len(words) - 12)]
+
+    rng = random.Random(8)
+    items, texts = [prose(rng, 64 + number % 100).split() for number in range(680)], []
+    assert 0.95 < sum(len(" ".join(words).encode()) for words in items) / LeakRules().block_bytes <= 1
+    for words in items:
+        start = rng.choice([0, rng.randrange(len(words) - 12), len(words) - 13])
+        quote = words[start : start + rng.choice([12, 13, 13, 16])]
+        texts.append([*prose(rng, rng.randrange(70)).split(), *quote, *prose(rng, rng.choice([0, 40])).split()])
+    sources = {window: item_id for item_id, words in enumerate(items) for window in windows(words)}
+    expected = [sorted({sources[window] for window in windows(words) if window in sources}) for words in texts]
+
+    docs = documents(list(enumerate(map(" ".join, texts))))
+    found = find_contamination(docs, frame(ITEMS, list(enumerate(map(" ".join, items)))))
+    assert rows_of(found, "doc_id", "item_ids") == list(enumerate(expected))
+
+
 def test_common_words_in_the_right_order_are_no_leak(frame, documents):
     rng, common = random.Random(3), "the to of is was that it and in a".split()
     filler = " ".join(rng.choices(common, k=12))

@@ -35,7 +35,8 @@ class LeakRules:
     """What counts as a leak. A long item is compared 64 words at a time, and any stretch suffices.
 
     rank                dimensions of the latent space
-    min_cosine          from which a pair of passages is a candidate; lower for items under 16 words
+    min_cosine          from which a pair of passages is a candidate; lower for items under 16 words.
+                        A pair that shares a run of min_item_words or quoted_words is one at any cosine
     min_overlap         share of the compared words that must appear in order
     answered_overlap    the share that is enough if the answer appears too
     min_shared_words    words that must appear in order in any case, or all of a shorter item
@@ -100,11 +101,10 @@ class _Target(NamedTuple):
 
 
 class _RunIndex:
-    """The benchmark's passages, by the hash of the run of `length` words that opens their item."""
+    """The benchmark's passages, by the hash of every run of `length` words that starts in them."""
 
     def __init__(self, asked: Passages, length: int):
         hashes, items, places = asked.runs(length)
-        hashes, items, places = (column[places == 0] for column in (hashes, items, places))
         self._length, self._runs = length, Vocabulary(hashes)
         runs, self._asked = np.unique([self._runs.columns(hashes), asked.holding(items, places)], axis=1)
         self._bounds = np.searchsorted(runs, np.arange(self._runs.unknown + 1))
@@ -128,7 +128,8 @@ class _Searcher:
         self._space, self._rules = space, rules
         asked, answers = (Passages(items[name], space.vocabulary) for name in ("text", "answer"))
         self._directions = np.concatenate([block for _, block in space.directions(asked)]).T.copy()
-        self._index = _RunIndex(asked, max(rules.min_item_words, 1))
+        # Every whole item and every quote holds a run of this length, and so do most rewordings.
+        self._index = _RunIndex(asked, max(min(rules.min_item_words, rules.quoted_words), 1))
         self._targets = []
         for item, start in zip(asked.text.tolist(), asked.start.tolist()):
             words, answer = asked.words_of(item), answers.words_of(item)
