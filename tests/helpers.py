@@ -63,6 +63,20 @@ def shuffles(table: DataFrame) -> list:
     return found
 
 
+def shuffled_rows(table: DataFrame) -> int:
+    """Run the table and count the rows that its shuffles wrote, outside subqueries."""
+    table.collect()
+    written, pending = {}, [table._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            written[node.id()] = node.metrics().apply("shuffleRecordsWritten").value()
+    return sum(written.values())
+
+
 def lose_executor_data(spark) -> None:
     """Forget all shuffle output and cached blocks, as if every executor had been lost."""
     context = spark.sparkContext._jsc

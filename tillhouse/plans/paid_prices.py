@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.key_filter import might_match
 from tillhouse.operators.standardize import standardize
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import SALE_PRICE_COLUMNS, SALES
@@ -16,21 +17,17 @@ def paid_lines(warehouse: Warehouse, sale_prices: DataFrame, *attributes: str) -
     in and the line is flagged.
     """
     charged = standardize(sale_prices, SALE_PRICE_COLUMNS).groupBy(*SALES.key).agg(F.min("paid_price").alias("charged"))
-    return (
-        warehouse.lines("price", *attributes)
-        .join(charged, list(SALES.key), "left")
-        .selectExpr(
-            *SALES.key,
-            "sale_date",
-            "store_id",
-            "quantity",
-            "total_revenue",
-            "coalesce(charged, price) AS paid_price",
-            "int(charged IS NULL) AS paid_price_missing_flag",
-            "quantity * paid_price AS paid_revenue",
-            "total_revenue - paid_revenue AS discount",
-            *attributes,
-        )
+    return warehouse.lines_with(charged, "price", *attributes).selectExpr(
+        *SALES.key,
+        "sale_date",
+        "store_id",
+        "quantity",
+        "total_revenue",
+        "coalesce(charged, price) AS paid_price",
+        "int(charged IS NULL) AS paid_price_missing_flag",
+        "quantity * paid_price AS paid_revenue",
+        "total_revenue - paid_revenue AS discount",
+        *attributes,
     )
 
 
@@ -56,11 +53,41 @@ def _first_in_store(offers: str) -> Column:
     return F.array_min(F.filter(offers, covers).promotion_id)
 
 
+def _with_listed_promotion(lines: DataFrame, running: DataFrame) -> DataFrame:
+    """Add the smallest `promotion_id` that lists each line's product and covers its day and store.
+
+    Products and stores are matched one after the other, so a list of stores is never copied for each
+    product and day. Only the lines that may be on a listed product's day are shuffled.
+    """
+    product_day = ["product_id", "sale_date"]
+    listings = running.selectExpr(
+        "promotion_id", "sale_date", "store_ids IS NULL AS everywhere", "explode(product_ids) AS product_id"
+    )
+    stores = running.selectExpr("promotion_id", "sale_date", "true AS in_store", "explode(store_ids) AS store_id")
+    maybe_listed = might_match(listings.select(*product_day), listings.count())
+    placed = lines.where(maybe_listed).withColumn("_place", F.struct(*product_day, "store_id"))
+    # Spark's size estimate doesn't see the exploded rows, so it must not be free to broadcast them.
+    first = (
+        placed.select("_place.*")
+        .distinct()
+        .join(listings.hint("merge"), product_day)
+        .join(stores.hint("merge"), ["promotion_id", "sale_date", "store_id"], "left")
+        .where("everywhere OR in_store")
+        .groupBy(F.struct(*product_day, "store_id").alias("_place"))
+        .agg(F.min("promotion_id").alias("promotion_id"))
+    )
+    return (
+        lookup_join(placed, first.hint("merge"), "_place", "left")
+        .drop("_place")
+        .unionByName(lines.where(~maybe_listed), allowMissingColumns=True)
+    )
+
+
 def with_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """Add the smallest `promotion_id` that covers each line's day, product and store, or null.
 
-    The promotions are first reduced to one row per trading day, or per day and listed product, so
-    both joins are on equal keys and never multiply a line. `lines` is read twice.
+    The promotions are first spread over the trading days, so all joins are on equal keys, and none
+    multiplies a line. Runs a job, and `lines` is read several times.
     """
     offer = F.struct("promotion_id", "store_ids")
     running = (
@@ -69,14 +96,7 @@ def with_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(filter(days, day -> day >= start_date AND day <= end_date)) AS sale_date")
     )
     on_range = running.where("product_ids IS NULL").groupBy("sale_date").agg(F.collect_list(offer).alias("on_range"))
-    on_product = (
-        running.withColumn("product_id", F.explode("product_ids"))
-        .groupBy("product_id", "sale_date")
-        .agg(F.collect_list(offer).alias("on_product"))
-    )
-    listed = lookup_join(lines, on_product, ["product_id", "sale_date"], "left").select(
-        *lines.columns, _first_in_store("on_product").alias("promotion_id")
-    )
+    listed = _with_listed_promotion(lines, running)
     return lookup_join(listed, on_range, "sale_date", "left").select(
         *lines.columns, F.least("promotion_id", _first_in_store("on_range")).alias("promotion_id")
     )
