@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arithmetic import sum_or_zero
 from tillhouse.operators.frames import Tables, small_frame, union_all
 from tillhouse.operators.integrity import require_parents
+from tillhouse.operators.joins import candidates
 from tillhouse.operators.medians import exact_median
 from tillhouse.plans import features
 from tillhouse.plans.cleaning import enforce_foreign_keys, fill_gaps
@@ -84,7 +85,8 @@ def recovered_totals(lake: Lake) -> DataFrame:
     late = silver["products"].join(_admitted_ids(lake, PRODUCTS), "product_id", "left_semi")
     lines = features.with_revenue(silver["sales"], late)
     claims = silver["warranty"].join(_admitted_ids(lake, WARRANTY), "claim_id", "left_semi")
-    claims = features.claim_features(claims, features.claimed_lines(claims, silver["sales"]))
+    maybe_claimed = candidates(silver["sales"], claims.select("sale_id"))
+    claims = features.claim_features(claims, features.claimed_lines(claims, maybe_claimed))
     totals = (
         union_all([lines, claims])
         .groupBy("product_id")
