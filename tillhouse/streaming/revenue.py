@@ -3,7 +3,7 @@
 A streaming sum can only add. Here Spark's keyed state holds the versions of every line, and hands
 a micro-batch just those of the keys it touches. Their winner is worked out without and with the new
 rows. The totals lose the old winners and gain the new ones, so arrival order and batching don't
-affect the result, and a micro-batch costs what it brings however long the history is.
+affect the result, and a micro-batch shuffles what it brings however long the history is.
 """
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import WEEK_DAYS
 from tillhouse.operators.dedupe import thin_repeats
 from tillhouse.operators.frames import Tables, union_all
+from tillhouse.operators.joins import candidates, lookup_join
 from tillhouse.operators.time_series import with_calendar_aggregates
 from tillhouse.plans import features
+from tillhouse.plans.cleaning import fill_gaps
 from tillhouse.plans.corrections import LINE_KEY, clean_each_batch, keyed_lines, latest_lines
 from tillhouse.schema import SALES, TOTAL_AMOUNT
-from tillhouse.sources.streams import watch_parquet
 from tillhouse.streaming.runner import StreamJob
 
 _AMOUNT = TOTAL_AMOUNT.simpleString()
@@ -41,19 +42,46 @@ def _arrivals(raw_lines: DataFrame, *batch: str) -> DataFrame:
     return thinned.withColumn("arrived", F.current_timestamp())
 
 
-def _contenders(arrivals: DataFrame) -> DataFrame:
-    """The rows that compete for a micro-batch's keys: with `sign` -1 before it, and 1 after it."""
+def _touched_versions(arrivals: DataFrame) -> DataFrame:
+    """Each key of a micro-batch with all its `versions` so far."""
     values = [name for name in arrivals.columns if name not in LINE_KEY]
     return (
         arrivals.groupBy(*LINE_KEY)
         .agg(F.collect_set(F.struct(*values)).alias("versions"))
         .where("array_contains(versions.arrived, current_timestamp())")
+    )
+
+
+def _contenders(arrivals: DataFrame) -> DataFrame:
+    """The rows that compete for a micro-batch's keys: with `sign` -1 before it, and 1 after it."""
+    return (
+        _touched_versions(arrivals)
         .select(*LINE_KEY, F.inline("versions"))
         .selectExpr(*arrivals.columns, "explode(IF(arrived = current_timestamp(), array(1), array(-1, 1))) AS sign")
         .drop("arrived")
     )
 
 
+def _best_contenders(arrivals: DataFrame) -> DataFrame:
+    """Of the `_contenders`, the smallest per key and sign, nulls last. A key's versions need no shuffle to meet."""
+    values = [name for name in arrivals.columns if name not in (*LINE_KEY, "arrived")]
+    sort_key = ", ".join(f"v.{name} IS NULL AS no_{name}, v.{name} AS {name}" for name in values)
+    competing = "filter(versions, v -> sign > 0 OR v.arrived <> current_timestamp())"
+    return (
+        _touched_versions(arrivals)
+        .selectExpr("*", "explode(array(-1, 1)) AS sign")
+        .selectExpr("*", f"inline(slice(sort_array(transform({competing}, v -> struct({sort_key}))), 1, 1))")
+        .select(*LINE_KEY, *values, "sign")
+    )
+
+
+def _with_opening_lines(contenders: DataFrame, opening: DataFrame) -> DataFrame:
+    """Add the opening lines of the contenders' keys, which compete both before and after the micro-batch."""
+    keys = contenders.select(*LINE_KEY)
+    counted = candidates(opening, keys).join(keys, LINE_KEY, "left_semi")
+    return union_all([contenders, counted.selectExpr("*", "explode(array(-1, 1)) AS sign")])
+
+
 def _revise_totals(totals: DataFrame, winners: DataFrame, products: DataFrame, by: str) -> DataFrame:
     """Add signed lines to totals of (by, n_lines, total_revenue). A total without lines goes."""
     changes = features.with_revenue(winners, products).selectExpr(
@@ -72,12 +100,14 @@ class DailyRevenueJob(StreamJob):
 
     def start(self, raw_sales: DataFrame, dimensions: Tables) -> StreamingQuery:
         """Consume a stream of raw sale rows, checked against static Silver products and stores."""
-        contenders = _contenders(_arrivals(raw_sales))
+        contenders = _best_contenders(_arrivals(raw_sales))
         log = self._epoch_table("contenders", contenders.schema)
         snapshots = self._epoch_table("daily", _DAILY_SCHEMA)
 
         def update(batch: DataFrame, epoch: int) -> None:
-            winners = clean_each_batch(log.write(epoch, batch), dimensions, ["sign"])
+            # Lines of unknown products drop out when they meet their price.
+            lines = fill_gaps(SALES, log.write(epoch, batch))
+            winners = lookup_join(lines, dimensions["stores"].select("store_id"), "store_id", "left_semi")
             previous = snapshots.latest(before=epoch).selectExpr(
                 "sale_date", "n_lines", "daily_revenue AS total_revenue"
             )
@@ -99,13 +129,13 @@ class StoreRankingJob(StreamJob):
     def start(self, raw_updates: DataFrame, silver: Tables) -> StreamingQuery:
         """Consume a stream of raw updates to stored Silver sales, products and stores.
 
-        The first micro-batch also takes the Silver lines into the state. No later one reads them.
+        The state holds only updates. The Silver lines are copied at the first start, and each
+        micro-batch scans that copy for the lines it touches.
         """
         opening = self._epoch_table("opening_lines", silver["sales"].select(*SALES.columns).schema)
         if not opening.is_written(_BEFORE_FIRST_EPOCH):
             opening.write(_BEFORE_FIRST_EPOCH, silver["sales"])
-        counted = watch_parquet(self.spark, opening.folder(_BEFORE_FIRST_EPOCH), opening.latest().schema)
-        contenders = _contenders(union_all([_arrivals(raw_updates, "batch_no"), counted]))
+        contenders = _contenders(_arrivals(raw_updates, "batch_no"))
         log = self._epoch_table("contenders", contenders.schema)
         snapshots = self._epoch_table("ranking", _RANKING_SCHEMA)
 
@@ -114,7 +144,8 @@ class StoreRankingJob(StreamJob):
             return features.rank_stores(silver["stores"], totals)
 
         def update(batch: DataFrame, epoch: int) -> None:
-            cleaned = clean_each_batch(log.write(epoch, batch), silver, ["sign", "batch_no"])
+            versions = _with_opening_lines(log.write(epoch, batch), opening.latest())
+            cleaned = clean_each_batch(versions, silver, ["sign", "batch_no"])
             previous = snapshots.latest(before=epoch)
             totals = _revise_totals(
                 previous.selectExpr("store_id", "n_lines", "total_store_revenue AS total_revenue"),
