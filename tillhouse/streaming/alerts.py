@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.dedupe import keep_first_arrival, thin_repeats
+from tillhouse.operators.dedupe import thin_repeats
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import salted_join
+from tillhouse.operators.key_filter import might_match
 from tillhouse.operators.missing import require_values
 from tillhouse.operators.standardize import standardize
 from tillhouse.plans.features import EARLY_FAILURE_DAYS
@@ -26,17 +28,42 @@ def _matchable(raw: DataFrame, table: Table, columns: list[str]) -> DataFrame:
     return require_values(standardize(raw, table.columns).select(*columns), columns)
 
 
+def _sales(rows: DataFrame) -> DataFrame:
+    return rows.where("product_id IS NOT NULL").select(*_SALE)
+
+
+def _claims(rows: DataFrame) -> DataFrame:
+    return rows.where("claim_id IS NOT NULL").select(*_CLAIM)
+
+
+def _early_failures(sales: DataFrame, claims: DataFrame, salts: int) -> DataFrame:
+    """The distinct alerts. Only rows within reach of the other side's dates and sales are shuffled."""
+    n_claims, first_claim, last_claim = claims.agg(F.count("*"), F.min("claim_date"), F.max("claim_date")).first()
+    sales = sales.where(F.col("sale_date").between(F.date_sub(F.lit(first_claim), EARLY_FAILURE_DAYS), last_claim))
+    n_sales, first_sale, last_sale = sales.agg(F.count("*"), F.min("sale_date"), F.max("sale_date")).first()
+    claims = claims.where(F.col("claim_date").between(first_sale, F.date_add(F.lit(last_sale), EARLY_FAILURE_DAYS)))
+    if n_claims <= n_sales:
+        sales = sales.where(might_match(claims.select("sale_id"), n_claims))
+    else:
+        claims = claims.where(might_match(sales.select("sale_id"), n_sales))
+    return (
+        salted_join(sales.distinct(), claims.distinct(), ["sale_id"], salts)
+        .select("claim_id", "sale_id", "product_id", "sale_date", "claim_date")
+        .withColumn("days_to_claim", F.datediff("claim_date", "sale_date"))
+        .where(F.col("days_to_claim").between(1, EARLY_FAILURE_DAYS))
+    )
+
+
 @dataclass(frozen=True)
 class EarlyFailureAlertJob(StreamJob):
     """Join two streams by sale, and alert once per claim and product of the sale.
 
-    Either side may be any amount late, so there is no watermark and both stay in the state. Repeated
-    sale rows are only thinned before the join. What remains of them is removed from the alerts, which
-    are far fewer to remember.
+    Either side may be any amount late, so all rows are kept. Few sales are ever claimed, so they are
+    appended to a Parquet log rather than put into keyed state one by one. A micro-batch matches its
+    rows with each other and with the logged rows whose dates are within reach.
 
     Attributes:
-        salts: How many tasks share the lines of one sale; each claim is stored that often. The
-            state depends on it, so it must stay the same when the job is restarted.
+        salts: How many tasks share the lines of one sale; each claim is shuffled that often.
     """
 
     salts: int = 8
@@ -44,17 +71,21 @@ class EarlyFailureAlertJob(StreamJob):
     def start(self, raw_sales: DataFrame, raw_claims: DataFrame) -> StreamingQuery:
         """Consume a stream of raw sale rows and a stream of raw claims."""
         sales = thin_repeats(_matchable(raw_sales, SALES, _SALE), _SALE)
-        claims = keep_first_arrival(_matchable(raw_claims, WARRANTY, _CLAIM), _CLAIM)
-        alerts = (
-            salted_join(sales, claims, ["sale_id"], self.salts)
-            .select("claim_id", "sale_id", "product_id", "sale_date", "claim_date")
-            .withColumn("days_to_claim", F.datediff("claim_date", "sale_date"))
-            .where(F.col("days_to_claim").between(1, EARLY_FAILURE_DAYS))
-            .dropDuplicates()
-        )
-        writer = alerts.writeStream.format("parquet").option("path", self._path("alerts"))
-        return self._launch(writer, large_state=True)
+        claims = thin_repeats(_matchable(raw_claims, WARRANTY, _CLAIM), _CLAIM)
+        arrivals = union_all([sales, claims])
+        log = self._epoch_table("arrivals", arrivals.schema)
+        alerts = self._epoch_table("alerts", _ALERTS_SCHEMA)
+
+        def update(batch: DataFrame, epoch: int) -> None:
+            new = log.write(epoch, batch)
+            found = [
+                _early_failures(_sales(new), _claims(log.before(epoch + 1)), self.salts),
+                _early_failures(_sales(log.before(epoch)), _claims(new), self.salts),
+            ]
+            alerts.write(epoch, union_all(found).subtract(alerts.before(epoch).hint("merge")))
+
+        return self._launch(arrivals.writeStream.foreachBatch(update))
 
     def alerts(self) -> DataFrame:
         """The alerts so far."""
-        return self.spark.read.schema(_ALERTS_SCHEMA).parquet(self._path("alerts"))
+        return self._epoch_table("alerts", _ALERTS_SCHEMA).all_epochs().drop("epoch")
