@@ -67,7 +67,7 @@ def early_failures(
 ) -> StreamingQuery:
     """Raise an alert as soon as a claim and its sale show a failure in under 90 days.
 
-    `salts` tasks share the lines of one sale. Keep it the same when the job is started again.
+    `salts` tasks share the lines of one sale.
     """
     sales = watch_parquet(spark, sales_inbox, SALES.bronze_schema)
     claims = watch_parquet(spark, claims_inbox, WARRANTY.bronze_schema)
