@@ -8,6 +8,7 @@ from tillhouse.operators.key_filter import might_match
 from tillhouse.operators.standardize import standardize
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import SALE_PRICE_COLUMNS, SALES
+from tillhouse.sources.scratch import materialize
 
 
 def paid_lines(warehouse: Warehouse, sale_prices: DataFrame, *attributes: str) -> DataFrame:
@@ -46,11 +47,26 @@ def with_standard_lists(promotions: DataFrame) -> DataFrame:
     return promotions.withColumns({name: standard(name) for name in ("store_ids", "product_ids")})
 
 
-def _first_in_store(offers: str) -> Column:
-    def covers(offer: Column) -> Column:
-        return offer.store_ids.isNull() | F.array_contains(offer.store_ids, F.col("store_id"))
+def _whole_range_promotions(running: DataFrame) -> DataFrame:
+    """Per day, the smallest promotion on all products: one for the whole chain, and one for each listed store.
 
-    return F.array_min(F.filter(offers, covers).promotion_id)
+    However many promotions overlap, the table has at most one entry per day and store. It is stored,
+    because Spark would judge by the size of the calendar whether to broadcast it.
+    """
+    every_store = F.isnull("store_id")
+    entry = F.when(~every_store, F.struct("store_id", "promotion_id"))
+    per_day = (
+        running.where("product_ids IS NULL")
+        .selectExpr("promotion_id", "sale_date", "explode(coalesce(store_ids, array(string(NULL)))) AS store_id")
+        .groupBy("sale_date", "store_id")
+        .agg(F.min("promotion_id").alias("promotion_id"))
+        .groupBy("sale_date")
+        .agg(
+            F.min(F.when(every_store, F.col("promotion_id"))).alias("_chain_wide"),
+            F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("_by_store"),
+        )
+    )
+    return materialize(per_day, "daily-promotions")
 
 
 def _with_listed_promotion(lines: DataFrame, running: DataFrame) -> DataFrame:
@@ -87,16 +103,15 @@ def with_promotion(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     """Add the smallest `promotion_id` that covers each line's day, product and store, or null.
 
     The promotions are first spread over the trading days, so all joins are on equal keys, and none
-    multiplies a line. Runs a job, and `lines` is read several times.
+    multiplies a line. Runs jobs, and `lines` is read several times.
     """
-    offer = F.struct("promotion_id", "store_ids")
     running = (
         with_standard_lists(promotions)
         .withColumn("days", lines.agg(F.collect_set("sale_date")).scalar())
         .selectExpr("*", "explode(filter(days, day -> day >= start_date AND day <= end_date)) AS sale_date")
     )
-    on_range = running.where("product_ids IS NULL").groupBy("sale_date").agg(F.collect_list(offer).alias("on_range"))
     listed = _with_listed_promotion(lines, running)
-    return lookup_join(listed, on_range, "sale_date", "left").select(
-        *lines.columns, F.least("promotion_id", _first_in_store("on_range")).alias("promotion_id")
+    first = F.least("promotion_id", "_chain_wide", F.try_element_at("_by_store", F.col("store_id")))
+    return lookup_join(listed, _whole_range_promotions(running), "sale_date", "left").select(
+        *lines.columns, first.alias("promotion_id")
     )

@@ -15,12 +15,14 @@ from tillhouse.operators.dedupe import count_copies
 from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.medians import approximate_median
 from tillhouse.operators.standardize import decimals_as_doubles
+from tillhouse.operators.task_size import task_settings
 from tillhouse.plans import corrections, increments, landing, layers, layouts, paid_prices, recovery
 from tillhouse.plans.cleaning import Cleaning, enforce_foreign_keys, fill_gaps
 from tillhouse.plans.history import SalesHistory
 from tillhouse.plans.warehouse import DEFAULT_AS_OF, DerivedWarehouse, open_warehouse
 from tillhouse.quality import reconciliation
 from tillhouse.schema import PRODUCTS, SALES, STAR
+from tillhouse.session import session_settings
 from tillhouse.sources.lake import BRONZE, GOLD, QUARANTINE, SILVER, Lake, open_bronze
 from tillhouse.sources.parquet import (
     read_file_deliveries,
@@ -191,9 +193,11 @@ def sales_bucketed_by_product(
 
 def gold_paid_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Publish every sale line with the price paid, its discount from the list price and its promotion."""
-    paid = paid_prices.paid_lines(open_warehouse(spark, folder), read_sale_prices(spark, folder))
-    promoted = paid_prices.with_promotion(materialize(paid, "paid-lines"), read_promotions(spark, folder))
-    return decimals_as_doubles(write_table(promoted, Lake(spark, _output(spark, target)).path(GOLD, "paid_sales")))
+    prices, path = read_sale_prices(spark, folder), Lake(spark, _output(spark, target)).path(GOLD, "paid_sales")
+    with session_settings(spark, task_settings(prices)):
+        paid = materialize(paid_prices.paid_lines(open_warehouse(spark, folder), prices), "paid-lines", compact=True)
+        promoted = paid_prices.with_promotion(paid, read_promotions(spark, folder))
+        return decimals_as_doubles(write_table(promoted, path, compact=True))
 
 
 def sales_star_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
