@@ -65,6 +65,11 @@ def shuffles(table: DataFrame) -> list:
 
 def shuffled_rows(table: DataFrame) -> int:
     """Run the table and count the rows that its shuffles wrote, outside subqueries."""
+    return shuffle_total(table, "shuffleRecordsWritten")
+
+
+def shuffle_total(table: DataFrame, metric: str) -> int:
+    """Run the table and add up one metric of its shuffles, outside subqueries."""
     table.collect()
     written, pending = {}, [table._jdf.queryExecution().executedPlan().executedPlan()]
     while pending:
@@ -73,7 +78,7 @@ def shuffled_rows(table: DataFrame) -> int:
         if node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
         elif node.nodeName() == "Exchange":
-            written[node.id()] = node.metrics().apply("shuffleRecordsWritten").value()
+            written[node.id()] = node.metrics().apply(metric).value()
     return sum(written.values())
 
 

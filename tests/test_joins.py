@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import executed_plan, rows_of
+from tests.helpers import executed_plan, rows_of, shuffle_total
 from tillhouse.operators.joins import lookup_join, salted_join
 
 
@@ -44,3 +44,10 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, crowded, se
     joined = salted_join(crowded, spark.range(90_000).toDF("key"), ["key"], 8)
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 90_000 and max(per_task) < 10_000
+
+
+def test_the_key_hash_adds_less_than_a_long_to_a_shuffled_row(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows, lookup = spark.range(20_000), spark.range(19_999, 39_999)
+    plain = shuffle_total(rows.join(lookup, "id"), "shuffleBytesWritten")
+    assert shuffle_total(lookup_join(rows, lookup, "id"), "shuffleBytesWritten") - plain < 6 * 40_000
