@@ -45,8 +45,10 @@ def _arrivals(raw_lines: DataFrame, *batch: str) -> DataFrame:
 def _touched_versions(arrivals: DataFrame) -> DataFrame:
     """Each key of a micro-batch with all its `versions` so far."""
     values = [name for name in arrivals.columns if name not in LINE_KEY]
+    # Collecting before the shuffle would sort a whole input split, and send each row as a bulky set of one.
     return (
-        arrivals.groupBy(*LINE_KEY)
+        arrivals.repartition(*LINE_KEY)
+        .groupBy(*LINE_KEY)
         .agg(F.collect_set(F.struct(*values)).alias("versions"))
         .where("array_contains(versions.arrived, current_timestamp())")
     )
