@@ -11,7 +11,10 @@ from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.operators.dedupe import count_copies
 from tillhouse.operators.frames import Tables, union_all
 from tillhouse.operators.integrity import ForeignKey
+from tillhouse.operators.joins import fits_a_broadcast
+from tillhouse.operators.key_filter import might_match
 from tillhouse.operators.missing import require_values
+from tillhouse.sources.scratch import materialize
 
 WHOLE_TABLE = "*"
 CHECK = ["table_name", "check_name", "column_name"]
@@ -37,21 +40,48 @@ def _any_null(columns: Sequence[str]) -> str:
     return " OR ".join(f"{quoted(name)} IS NULL" for name in columns)
 
 
-def _check_rows(name: str, rows: DataFrame) -> DataFrame:
+def _check_rows(name: str, rows: DataFrame, maybe_repeated: Column) -> DataFrame:
+    """Count rows, nulls and repeated rows. Only rows that meet the condition are shuffled and compared."""
+    columns = [quoted(column) for column in rows.columns]
+    gaps = {f"_null_{number}": F.isnull(column) for number, column in enumerate(columns)}
+    groups = (
+        rows.select(F.when(maybe_repeated, F.struct(*columns)), *gaps.values())
+        .toDF("_row", *gaps)
+        .transform(count_copies, "_copies")
+    )
     checks = {
         (name, "rows", WHOLE_TABLE): "_copies",
-        (name, "duplicate_rows", WHOLE_TABLE): "_copies - 1",
+        (name, "duplicate_rows", WHOLE_TABLE): "IF(_row IS NULL, 0, _copies - 1)",
     }
-    for column in rows.columns:
-        checks[name, "nulls", column] = f"IF({_any_null([column])}, _copies, 0)"
-    return _measure(count_copies(rows, "_copies"), checks)
+    for column, gap in zip(rows.columns, gaps, strict=True):
+        checks[name, "nulls", column] = f"IF({gap}, _copies, 0)"
+    return _measure(groups, checks)
+
 
+def _mark(columns: Sequence[str]) -> str:
+    """SQL for one of 64 bits. Equal rows set the same one, so rows that set as many as they number all differ."""
+    return f"shiftleft(1L, int(xxhash64({', '.join(dict.fromkeys(columns))}) & 63))"
 
-def _check_keys(tables: Tables, references: _References, primary: Sequence[_Key]) -> DataFrame:
+
+def _store_doubtful_keys(groups: DataFrame, checks: _Checks, slots: Sequence[str]) -> tuple[DataFrame, _Checks]:
+    """Store the key values whose rows may not all differ, with the others merged, and restate the checks for that."""
+    doubtful = "_marks <> 0 AND bit_count(_marks) < _in_0"
+    shares = {check: f"_share_{number}" for number, check in enumerate(checks)}
+    merged = groups.groupBy(*[F.expr(f"IF({doubtful}, {name}, NULL)").alias(name) for name in ("_key", *slots)]).agg(
+        *[F.expr(f"sum({checks[check]}) AS {name}") for check, name in shares.items()]
+    )
+    return materialize(merged, "doubtful-keys"), shares
+
+
+def _check_keys(
+    tables: Tables, references: _References, primary: Sequence[_Key]
+) -> tuple[DataFrame, dict[str, Column]]:
     """Check all keys and the references to them by counting, per key value, its rows in each table.
 
     A table is scanned once for all its keys. They share one set of columns, a few for each type.
+    Also returns, for each large table with a primary key, a condition that all its repeated rows meet.
     """
+    narrowed: dict[str, tuple[int, dict[str, Column]]] = {}
     slots: dict[tuple[str, int], str] = {}
     emitted, checks = defaultdict(list), {}
     for key_no, ((name, key), children) in enumerate(references.items()):
@@ -65,21 +95,34 @@ def _check_keys(tables: Tables, references: _References, primary: Sequence[_Key]
         if (name, key) in primary:
             checks[name, "duplicate_pks", ",".join(key)] = f"IF(_key = {key_no}, greatest(_in_0 - 1, 0), 0)"
             checks[name, "null_pks", ",".join(key)] = f"IF(_key = {key_no} AND ({_any_null(used)}), _in_0, 0)"
+            if not fits_a_broadcast(tables[name]):
+                in_slots = zip(used, key, types, strict=True)
+                narrowed[name] = key_no, {slot: F.col(quoted(column)).cast(kind) for slot, column, kind in in_slots}
         has_no_parent = f"_key = {key_no} AND (_in_0 = 0 OR {_any_null(used)})"
         for number, (child, reference) in enumerate(children, start=1):
             checks[child, "invalid_fk", reference.label] = f"IF({has_no_parent}, _in_{number}, 0)"
 
     def key_values(holder: str) -> DataFrame:
         cells = []
+        mark = _mark([column for _, _, columns in emitted[holder] for column in columns.values()])
         for key_no, number, columns in emitted[holder]:
             values = [f"CAST({columns.get(slot, 'NULL')} AS {kind})" for (kind, _), slot in slots.items()]
-            cells += [str(key_no), str(number), *values]
+            is_marked = number == 0 and holder in narrowed and narrowed[holder][0] == key_no
+            cells += [str(key_no), str(number), mark if is_marked else "0L", *values]
         rows = tables[holder].selectExpr(f"stack({len(emitted[holder])}, {', '.join(cells)})")
-        return rows.toDF("_key", "_holder", *slots.values())
+        return rows.toDF("_key", "_holder", "_mark", *slots.values())
 
     most_holders = 1 + max(map(len, references.values()))
     counts = [F.expr(f"count_if(_holder = {number}) AS _in_{number}") for number in range(most_holders)]
-    return _measure(union_all(map(key_values, emitted)).groupBy("_key", *slots.values()).agg(*counts), checks)
+    marks = F.bit_or("_mark").alias("_marks")
+    groups = union_all(map(key_values, emitted)).groupBy("_key", *slots.values()).agg(*counts, marks)
+    if narrowed:
+        groups, checks = _store_doubtful_keys(groups, checks, list(slots.values()))
+    maybe_repeated = {}
+    for name, (key_no, key_columns) in narrowed.items():
+        doubtful = groups.where(f"_key = {key_no}").select(*key_columns)
+        maybe_repeated[name] = might_match(doubtful, doubtful.count(), list(key_columns.values()))
+    return _measure(groups, checks), maybe_repeated
 
 
 def profile_tables(
@@ -95,6 +138,9 @@ def profile_tables(
     after the first of its kind, and null equals null. Everything is an aggregation and nothing a
     join, so neither a large parent nor a hot key needs special care.
 
+    If a large table has a primary key, the keys are checked at once, in a job. That shows which few
+    rows can be repeated at all, and only those are shuffled whole.
+
     Args:
         primary_keys: The key columns of each table that has any.
         foreign_keys: The references of each table that has any.
@@ -107,10 +153,9 @@ def profile_tables(
             references[key.parent, key.parent_columns or key.columns].append((child, key))
 
     related = {**(other_parents or {}), **tables}
-    reports = [_check_rows(name, rows) for name, rows in tables.items()]
-    if references:
-        reports.append(_check_keys(related, references, primary))
-    return union_all(reports)
+    key_report, maybe_repeated = _check_keys(related, references, primary) if references else (None, {})
+    reports = [_check_rows(name, rows, maybe_repeated.get(name, F.lit(True))) for name, rows in tables.items()]
+    return union_all([*reports, key_report] if references else reports)
 
 
 def profile_table(
