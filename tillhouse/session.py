@@ -2,24 +2,46 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+_lock = Lock()
+# For each open block, oldest first: its session, and the values that it has to put back.
+_open_blocks: dict[object, tuple[SparkSession, dict[str, str | None]]] = {}
+
+
+def _close(block: object) -> None:
+    """Put back a block's earlier values, or leave that to a younger block that has changed them again."""
+    younger = list(_open_blocks.values())[list(_open_blocks).index(block) + 1 :]
+    spark, earlier = _open_blocks.pop(block)
+    for key, value in earlier.items():
+        heirs = [values for session, values in younger if session is spark and key in values]
+        if heirs:
+            heirs[0][key] = value
+        elif value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    """Change settings of the session for the length of a block. Blocks of concurrent jobs may end in any order."""
+    block = object()
+    with _lock:
+        _open_blocks[block] = spark, {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+        except BaseException:
+            _close(block)
+            raise
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _lock:
+            _close(block)
 
 
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
