@@ -11,6 +11,7 @@ from tillhouse.operators.frames import small_frame
 from tillhouse.plans.cleaning import Cleaning
 from tillhouse.plans.layers import build_gold, build_silver
 from tillhouse.session import local_session
+from tillhouse.sources import parquet
 from tillhouse.sources.lake import SILVER, Lake
 from tillhouse.sources.parquet import read_raw_star
 
@@ -52,6 +53,19 @@ def set_conf(spark) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def written_tables(monkeypatch) -> list[DataFrame]:
+    """Every table that is written during one test, to a lake or to scratch space, with its lineage."""
+    tables, replacing = [], parquet.replacing
+
+    def recording(rows: DataFrame, path: str):
+        tables.append(rows)
+        return replacing(rows, path)
+
+    monkeypatch.setattr(parquet, "replacing", recording)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def small_folder(tmp_path_factory) -> str:
     """The hand-made star as raw Parquet exports."""

@@ -19,8 +19,10 @@ from tillhouse.operators.integrity import (
     require_parents,
 )
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.key_filter import might_match
 from tillhouse.plans.cleaning import Cleaning
 from tillhouse.schema import PRODUCTS, STAR, WARRANTY
+from tillhouse.sources.scratch import materialize
 
 _GATE_SCHEMA = (
     "stage string, table_name string, column_name string, n_invalid bigint, passed boolean, "
@@ -75,27 +77,47 @@ def _lost_lines(cleaning: Cleaning, lost_products: DataFrame) -> DataFrame:
     return lookup_join(lines, lost_products, "product_id")
 
 
-def _lost_claims(cleaning: Cleaning, lost_products: DataFrame) -> DataFrame:
+def _line_losses(cleaning: Cleaning, lost_products: DataFrame) -> DataFrame:
+    """The lost lines and revenue by category and sale. Sales that can't have a claim share a null sale_id."""
+    lines = _lost_lines(cleaning.narrowed_to(lost_products.select("product_id")), lost_products)
+    claimed = cleaning.standardized["warranty"].select("sale_id")
+    sale_id = F.when(might_match(claimed, claimed.count()), F.col("sale_id")).alias("sale_id")
+    return lines.groupBy("category_id", sale_id).agg(
+        F.count("*").alias("lines_lost"), F.expr("sum(quantity * price) AS revenue_lost")
+    )
+
+
+def _claims_per_sale(cleaning: Cleaning, sales: DataFrame) -> DataFrame:
+    """The number of cleaned claims by sale_id, which is complete only for the given sales."""
+    # A claim's rows may name different sales, so all of them take part in choosing the one that is kept.
+    naming = cleaning.standardized["warranty"].where(might_match(sales, sales.count()))
+    claim_ids = materialize(naming.select("claim_id").distinct(), "claims-at-stake")
+    return cleaning.narrowed_to(claim_ids).filled["warranty"].groupBy("sale_id").agg(F.count("*").alias("claims_lost"))
+
+
+def _lost_claims(cleaning: Cleaning, line_losses: DataFrame) -> DataFrame:
     """The claims of every sale that has lost lines and no surviving one, once per category to blame."""
-    claimed = cleaning.of_claimed_sales()
-    claims = claimed.filled["warranty"].groupBy("sale_id").agg(F.count("*").alias("claims_lost"))
-    surviving_sales = claimed.silver["sales"].select("sale_id").distinct()
-    to_blame = _lost_lines(claimed, lost_products).select("sale_id", "category_id").distinct()
+    to_blame = line_losses.where("sale_id IS NOT NULL").select("sale_id", "category_id")
+    at_stake = materialize(to_blame.select("sale_id").distinct(), "sales-at-stake")
+    surviving_sales = cleaning.narrowed_to(at_stake).silver["sales"].select("sale_id").distinct()
+    claims = _claims_per_sale(cleaning, at_stake)
     return lookup_join(to_blame, claims.join(surviving_sales, "sale_id", "left_anti"), "sale_id")
 
 
 def missing_category_losses(cleaning: Cleaning) -> DataFrame:
     """Per missing category: the products, lines, revenue and claims that Silver loses through it.
 
-    Lines in unknown stores are left out, since they would be lost anyway. Only the lines of lost
-    products and of claimed sales are cleaned for this.
+    Lines in unknown stores are left out, since they would be lost anyway. Each step of the loss is
+    found in a job and narrows the next: only the lines of lost products are cleaned, and then only
+    the claims and other lines of their sales.
     """
-    lost_products = orphans(cleaning.filled["products"], cleaning.silver["category"], *PRODUCTS.foreign_keys)
-    lost_lines = _lost_lines(cleaning.narrowed_to(lost_products.select("product_id")), lost_products)
+    orphaned = orphans(cleaning.filled["products"], cleaning.silver["category"], *PRODUCTS.foreign_keys)
+    lost_products = materialize(orphaned.select("product_id", "category_id", "price"), "lost-products")
+    line_losses = materialize(_line_losses(cleaning, lost_products), "lost-lines")
     losses = [
         lost_products.selectExpr("category_id", "1 AS products_lost"),
-        lost_lines.selectExpr("category_id", "1 AS lines_lost", "quantity * price AS revenue_lost"),
-        _lost_claims(cleaning, lost_products).select("category_id", "claims_lost"),
+        line_losses.drop("sale_id"),
+        _lost_claims(cleaning, line_losses).select("category_id", "claims_lost"),
     ]
     figures = ["products_lost", "lines_lost", "revenue_lost", "claims_lost"]
     return (
