@@ -11,10 +11,10 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.scratch import materialize
 
 
-def product_age_performance(warehouse: Warehouse) -> DataFrame:
+def product_age_performance(warehouse: Warehouse, per_product: DataFrame | None = None) -> DataFrame:
     """Revenue, net units and number of sold products by product age; unknown age first."""
     return (
-        warehouse.product_totals()
+        (warehouse.product_totals() if per_product is None else per_product)
         .groupBy("product_age_yrs")
         .agg(
             F.sum("revenue").alias("total_revenue"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import product_age_performance
-from tillhouse.analytics.revenue import category_revenue
+from tillhouse.analytics.revenue import category_revenue, product_figures
 from tillhouse.analytics.stores import store_vs_region
 from tillhouse.analytics.trends import daily_revenue_trend
 from tillhouse.analytics.warranty import early_failure_risk
@@ -14,6 +14,7 @@ from tillhouse.functions.arithmetic import as_double
 from tillhouse.operators.frames import union_labelled
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schema import UNKNOWN
+from tillhouse.sources.scratch import materialize
 
 
 def _as_metrics(answer: DataFrame, key: str, metrics: list[str]) -> DataFrame:
@@ -23,10 +24,14 @@ def _as_metrics(answer: DataFrame, key: str, metrics: list[str]) -> DataFrame:
 
 
 def business_report(warehouse: Warehouse, region: str, start: date, end: date) -> DataFrame:
-    """Rows of (question, subject, metric, metric_value) on categories, stores, age, risk and trend."""
+    """Rows of (question, subject, metric, metric_value) on categories, stores, age, risk and trend.
+
+    Three of the answers start from the sales of each product. Those are added up once, in a job.
+    """
+    per_product = materialize(product_figures(warehouse), "product-figures")
     answers = {
         "category_revenue": _as_metrics(
-            category_revenue(warehouse),
+            category_revenue(warehouse, per_product),
             "category_id",
             ["total_revenue", "avg_txn_revenue", "revenue_volatility"],
         ),
@@ -36,12 +41,12 @@ def business_report(warehouse: Warehouse, region: str, start: date, end: date) -
             ["total_store_revenue", "rank_by_region", "revenue_vs_region_avg"],
         ),
         "product_age_performance": _as_metrics(
-            product_age_performance(warehouse),
+            product_age_performance(warehouse, per_product),
             "product_age_yrs",
             ["total_revenue", "units_sold", "num_products"],
         ),
         "early_failure_risk": _as_metrics(
-            early_failure_risk(warehouse),
+            early_failure_risk(warehouse, per_product),
             "product_id",
             ["units_sold", "early_failures", "avg_days_to_claim", "early_failure_rate"],
         ),

@@ -12,12 +12,19 @@ from tillhouse.plans.features import REVENUE_BUCKETS, revenue_bucket
 from tillhouse.plans.warehouse import Warehouse
 
 
-def category_revenue(warehouse: Warehouse) -> DataFrame:
+def product_figures(warehouse: Warehouse) -> DataFrame:
+    """The product totals that the reports on categories, product age and failures can share as `per_product`."""
+    return warehouse.product_totals(quantity_variance=F.var_pop("quantity")).select(
+        "product_id", "category_id", "price", "product_age_yrs", "n_lines", "units", "revenue", "quantity_variance"
+    )
+
+
+def category_revenue(warehouse: Warehouse, per_product: DataFrame | None = None) -> DataFrame:
     """Total revenue per category, with the mean and standard deviation per line; best first."""
     price = as_double("price")
     mean, variance = ratio("units", "n_lines") * price, F.col("quantity_variance") * price * price
     totals = (
-        warehouse.product_totals(quantity_variance=F.var_pop("quantity"))
+        (product_figures(warehouse) if per_product is None else per_product)
         .groupBy("category_id")
         .agg(
             F.sum("revenue").alias("total_revenue"),

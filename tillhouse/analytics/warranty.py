@@ -40,7 +40,7 @@ def sale_outcomes(warehouse: Warehouse, *attributes: str) -> DataFrame:
     )
 
 
-def early_failure_risk(warehouse: Warehouse) -> DataFrame:
+def early_failure_risk(warehouse: Warehouse, per_product: DataFrame | None = None) -> DataFrame:
     """Claimed products by early failures per net unit sold, worst first.
 
     `avg_days_to_claim` is over all of a product's claims, not only the early ones.
@@ -50,7 +50,7 @@ def early_failure_risk(warehouse: Warehouse) -> DataFrame:
         F.avg("days_to_claim").alias("avg_days_to_claim"),
     )
     return (
-        warehouse.product_totals()
+        (warehouse.product_totals() if per_product is None else per_product)
         .selectExpr("product_id", "units AS units_sold")
         .join(claims, "product_id")
         .withColumn("early_failure_rate", ratio("early_failures", "units_sold"))
